@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.errors import UnansweredError, require_positive
+from policyloom.functions.vectors import is_usable
 from policyloom.jobs.index import VectorIndex
 from policyloom.models.answerers import AnswerModel
 from policyloom.models.embedders import Embedder
@@ -66,9 +67,12 @@ class Assistant:
 
     def answer(self, questions: DataFrame) -> DataFrame:
         """Answer rows of `question_id`, `question` and `num_results`; see `answering.answer_from_hits`."""
+        is_embedded = is_usable("query_vector", self.dimensions)
         if self.embedder:
+            # The zeros of a question without words are its true embedding; they just match nothing.
+            is_embedded = F.lit(True)
             questions = checkpoint(embed_questions(questions, self.embedder, self.batch_size))
-        return answering.ask(questions, self.search, self.dimensions, self.model, self.instructions)
+        return answering.ask(questions, is_embedded, self.search, self.model, self.instructions)
 
     def answer_requests(self, requests: DataFrame, presets: DataFrame) -> DataFrame:
         """Answer requests, each of which has free text, a `preset` or neither."""

@@ -3,12 +3,11 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from policyloom.errors import ModelError
-from policyloom.functions.vectors import is_usable
 from policyloom.models.answerers import AnswerModel, Passage
 from policyloom.operators.prompts import DEFAULT_INSTRUCTIONS, gather_passages, source_list, with_prompts
 
@@ -29,14 +28,18 @@ Search = Callable[[DataFrame], DataFrame]
 
 
 def ask(
-    questions: DataFrame, search: Search, dimensions: int, model: AnswerModel, instructions: str = DEFAULT_INSTRUCTIONS
+    questions: DataFrame,
+    is_embedded: Column,
+    search: Search,
+    model: AnswerModel,
+    instructions: str = DEFAULT_INSTRUCTIONS,
 ) -> DataFrame:
     """Retrieve passages for `questions` and answer them; see `answer_from_hits` for the result.
 
-    `questions` has `question_id`, `question`, `query_vector` and `num_results`. `search` receives the
-    valid ones and returns their ranked hits.
+    `questions` has `question_id`, `question`, `query_vector` and `num_results`. `search` receives
+    those that ask for a result and for which `is_embedded` holds, and returns their ranked hits.
     """
-    refusal = F.when(F.col("num_results") < 1, BAD_K).when(~is_usable("query_vector", dimensions), NO_EMBEDDING)
+    refusal = F.when(F.col("num_results") < 1, BAD_K).when(~is_embedded, NO_EMBEDDING)
     graded = questions.withColumn("refusal", refusal)
     return answer_from_hits(graded, search(graded.where(F.col("refusal").isNull())), model, instructions)
 

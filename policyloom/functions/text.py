@@ -11,13 +11,13 @@ MISSING_VALUE = "None"
 MISSING_CATEGORY = "(none)"
 
 
-def text_windows(text: Column | str, size: int, step: int) -> Column:
-    """Windows of up to `size` code points, one starting every `step`.
+def text_windows(text: Column | str, size: int, step: int, shortest: int = 1) -> Column:
+    """Windows of `shortest` to `size` code points, one starting every `step`.
 
     One regular-expression scan takes time in proportion to the text. A `substring` per window
     would walk the UTF-8 bytes from the start each time, which is quadratic for long documents.
     """
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{size}}})).{{1,{step}}}"), 1)
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{shortest},{size}}}+)).{{1,{step}}}+"), 1)
 
 
 def code_points(text: Column | str) -> Column:

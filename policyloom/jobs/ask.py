@@ -1,6 +1,7 @@
 """Answering questions from prepared tables. Asking never changes Gold or the index."""
 
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from policyloom.jobs.index import VectorIndex
 from policyloom.models.answerers import AnswerModel
 from policyloom.models.embedders import Embedder
 from policyloom.operators import answering
+from policyloom.operators.answering import Search
 from policyloom.operators.embedding import embed_questions
 from policyloom.operators.prompts import DEFAULT_INSTRUCTIONS, PASSAGE_COLUMNS
 from policyloom.operators.quality import Check
@@ -32,9 +34,20 @@ class SuiteReport:
     answers: DataFrame = field(repr=False)
 
 
-def passages_of(gold: DataFrame, dimensions: int) -> DataFrame:
-    """Gold's searchable rows, with the columns that a prompt needs."""
-    return searchable_rows(gold, dimensions).select(*PASSAGE_COLUMNS, "embedding")
+def search_passages(passages: DataFrame, dimensions: int, exact: bool = False) -> Search:
+    """Search `passages`, one per chunk key, as they lie: always exactly if `exact`, else as `Retriever` sees fit."""
+    return partial(exact_search, corpus=passages, ranking=Ranking(dimensions)) if exact else Retriever(passages, dimensions)
+
+
+def search_gold(gold: DataFrame, dimensions: int, exact: bool = False) -> Search:
+    """Search a Gold that may repeat keys. Only keys and vectors are shuffled; text is fetched for the hits alone."""
+    search = search_passages(searchable_rows(gold, dimensions).select("chunk_key", "embedding"), dimensions, exact)
+    return lambda questions: with_details(search(questions), latest_embeddings(gold).select(*PASSAGE_COLUMNS))
+
+
+def search_index(index: VectorIndex, gold: DataFrame) -> Search:
+    """Search a stored index and fetch the hits' text from Gold. A hit that Gold has lost is left out."""
+    return lambda questions: with_details(index.search(questions), latest_embeddings(gold).select("chunk_key", "chunk"))
 
 
 @dataclass(frozen=True)
@@ -45,26 +58,13 @@ class Assistant:
     chunks. Without one, they bring their own `query_vector`.
     """
 
-    search: answering.Search
+    search: Search
     dimensions: int
     model: AnswerModel
     embedder: Embedder | None = None
     batch_size: int = 1
     instructions: str = DEFAULT_INSTRUCTIONS
 
-    @classmethod
-    def over(cls, passages: DataFrame, dimensions: int, model: AnswerModel, exact: bool = False, **options) -> "Assistant":
-        """Search `passages` directly: always exactly if `exact`, else as `Retriever` sees fit."""
-        if exact:
-            return cls(lambda asked: exact_search(asked, passages, Ranking(dimensions)), dimensions, model, **options)
-        return cls(Retriever(passages, dimensions), dimensions, model, **options)
-
-    @classmethod
-    def through(cls, index: VectorIndex, gold: DataFrame, model: AnswerModel, **options) -> "Assistant":
-        """Search a stored index and fetch the hits' text from Gold. A hit that Gold has lost is left out."""
-        texts = latest_embeddings(gold).select("chunk_key", "chunk")
-        return cls(lambda asked: with_details(index.search(asked), texts, "chunk_key"), index.dimensions, model, **options)
-
     def answer(self, questions: DataFrame) -> DataFrame:
         """Answer rows of `question_id`, `question` and `num_results`; see `answering.answer_from_hits`."""
         is_embedded = is_usable("query_vector", self.dimensions)

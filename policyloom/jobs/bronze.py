@@ -21,6 +21,9 @@ from policyloom.streaming.runner import Batch, run_stream
 
 logger = logging.getLogger(__name__)
 
+# Spark gives a task 32 files at most, however tiny, which would leave Bronze with tiny files too.
+_TASKS_MERGED = 16
+
 
 @dataclass
 class BronzeReport:
@@ -52,9 +55,10 @@ def ingest(
             return
         stamp = now or utc_now()
         is_malformed = F.col("documents").isNull()
+        tasks = max(spark.sparkContext.defaultParallelism, batch.rows.rdd.getNumPartitions() // _TASKS_MERGED)
         # Many small files are costly to open, so they are read and parsed once.
         files = checkpoint_counted(
-            with_documents(batch.rows).withColumn("body", F.when(is_malformed, F.col("body"))),
+            with_documents(batch.rows.coalesce(tasks)).withColumn("body", F.when(is_malformed, F.col("body"))),
             malformed=F.count_if(is_malformed),
             documents=F.zeroifnull(F.sum(F.array_size("documents"))),
         )

@@ -1,0 +1,29 @@
+"""The row changes between two versions of a stored table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from policyloom.operators.changes import INSERT, table_changes
+from policyloom.sources.table import Table
+
+
+def changes_since(table: Table, version: int, keys: Sequence[str]) -> DataFrame:
+    """The net changes since `version`, tagged as by `table_changes`. Rows with the same `keys` must be copies.
+
+    Files that both versions share are not read, so the cost follows the change and not the table.
+    """
+    earlier = table.at(version)
+    shared = set(earlier.files) & set(table.files)
+    new = table.read(set(table.files) - shared)
+    old = new.limit(0).unionByName(earlier.read(set(earlier.files) - shared), allowMissingColumns=True)
+    return table_changes(old.distinct(), new.distinct(), keys)
+
+
+def appended_since(table: Table, version: int) -> DataFrame:
+    """The rows appended since `version`, repeats included, for a table without a key, such as Bronze."""
+    earlier = set(table.at(version).files)
+    if not earlier.issubset(table.files):
+        raise ValueError(f"Files of {table.path} have been rewritten since version {version}")
+    return table.read(set(table.files) - earlier).withColumn("change_type", F.lit(INSERT))

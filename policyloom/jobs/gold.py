@@ -16,7 +16,7 @@ from policyloom.operators.chunking import CHUNK_COLUMNS, DEFAULT_CHUNKING, Chunk
 from policyloom.operators.embedding import GOLD_COLUMNS, embed_chunks
 from policyloom.operators.embedding_replies import grade_replies, parse_embedding_replies, recovered_rows
 from policyloom.operators.history import live_chunks, rows_of
-from policyloom.operators.quality import Check, check_embeddings, require_columns
+from policyloom.operators.quality import Check, check_embeddings, duplicate_keys, require_columns
 from policyloom.operators.skew import broadcast_if_small
 from policyloom.scratch import Counted, checkpoint_counted
 from policyloom.sources.table import Table
@@ -93,9 +93,9 @@ def migrate_model(
     gold: Table, embedder: Embedder, retired_models: Collection[str], now: datetime, batch_size: int = 1
 ) -> GoldReport:
     """Embed again the chunks whose latest row has a retired model or a broken vector; `written` has their `action`."""
-    latest = worklist.latest_embeddings(gold.read())
-    needed = worklist.migration_worklist(latest, retired_models, embedder.dimensions).select(*CHUNK_COLUMNS, "action")
-    return _replace_rows(gold, checkpoint_counted(embed_chunks(needed, embedder, now, batch_size)))
+    needed = worklist.migration_worklist(gold.read(), retired_models, embedder.dimensions)
+    embedded = embed_chunks(needed.select(*CHUNK_COLUMNS, "action"), embedder, now, batch_size)
+    return _replace_rows(gold, checkpoint_counted(embedded))
 
 
 def recover_embeddings(
@@ -121,7 +121,13 @@ def recover_embeddings(
 
 
 def _replace_rows(gold: Table, written: Counted) -> GoldReport:
-    upsert(gold, written.select(*GOLD_COLUMNS), ["chunk_key"])
+    """Upsert `written`. The same change reduces any other repeated key to its latest row, leaving one row per key."""
+    repeated = checkpoint_counted(duplicate_keys(gold.read(), "chunk_key").select("chunk_key"))
+    repeats = gold.read().join(broadcast_if_small(repeated.rows, repeated.count), "chunk_key", "left_semi")
+    replaced = broadcast_if_small(written.rows.select("chunk_key"), written.count)
+    kept = checkpoint_counted(worklist.latest_embeddings(repeats.join(replaced, "chunk_key", "left_anti")))
+    new = kept.rows.unionByName(written.rows.select(*GOLD_COLUMNS), allowMissingColumns=True)
+    upsert(gold, Counted(new, kept.count + written.count), ["chunk_key"])
     return _report(gold, written)
 
 

@@ -26,6 +26,9 @@ logger = logging.getLogger(__name__)
 # What the index copies from Gold.
 ENTRY_COLUMNS = ("chunk_key", "source_file", "category", "embedding_model", "embedding")
 
+# Cells share a shelf until it has about this many rows.
+SHELF_ROWS = 25_000
+
 
 @dataclass(frozen=True)
 class SyncReport:
@@ -35,7 +38,10 @@ class SyncReport:
 
 
 class VectorIndex:
-    """Two tables under `path`: the cells' `centres`, and the `entries` in one folder per cell.
+    """Two tables under `path`: the cells' `centres`, and the `entries` in folders called shelves.
+
+    A shelf holds one cell, so that a cell can be read alone. Cells too small to be worth a file each
+    share a shelf, sorted by cell.
 
     Each version of the entries names the version of the centres that it was made with, so a reader
     never sees a mixture, even while the index is being built again.
@@ -44,7 +50,7 @@ class VectorIndex:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._centres_path = f"{path}/centres"
-        self.entries = Table(spark, f"{path}/entries", partition_by=["cell"])
+        self.entries = Table(spark, f"{path}/entries", partition_by=["shelf"])
         self._centres: np.ndarray | None = None
 
     @property
@@ -61,27 +67,30 @@ class VectorIndex:
             self._centres = to_matrix(stored.read().toArrow().sort_by("cell")["centre"], dimensions)
         return self._centres
 
-    def build(self, gold: DataFrame, dimensions: int, seed: int = 0) -> "VectorIndex":
+    def build(self, gold: DataFrame, dimensions: int, seed: int = 0, shelf_rows: int = SHELF_ROWS) -> "VectorIndex":
         """Index Gold's searchable rows, and report how many chunks are left out for an unusable vector."""
         usable = is_usable("embedding", dimensions)
         latest = checkpoint_counted(latest_embeddings(gold).select(*ENTRY_COLUMNS), usable=F.count_if(usable))
         indexed = latest.totals["usable"]
         level = logging.WARNING if indexed < latest.count else logging.INFO
         logger.log(level, "Indexing %d chunks; %d are left out as unusable", indexed, latest.count - indexed)
-        return self.load(Counted(latest.rows.where(usable), indexed), dimensions, seed)
+        return self.load(Counted(latest.rows.where(usable), indexed), dimensions, seed, shelf_rows)
 
-    def load(self, entries: Counted, dimensions: int, seed: int = 0) -> "VectorIndex":
+    def load(self, entries: Counted, dimensions: int, seed: int = 0, shelf_rows: int = SHELF_ROWS) -> "VectorIndex":
         """Learn cells for `entries` and store both, replacing what the index held."""
         centres = centres_for(entries, dimensions, seed)
         rows = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "centre": to_vectors(centres, np.float64)})
         stored = Table(self._spark, self._centres_path).overwrite(self._spark.createDataFrame(rows).coalesce(1))
-        notes = {"centres_version": stored.version, "dimensions": dimensions}
-        self.entries.overwrite(_by_cell(with_cells(entries.rows, "embedding", centres)), notes)
+        cells_per_shelf = max(1, shelf_rows * len(centres) // max(entries.count, 1))
+        notes = {"centres_version": stored.version, "dimensions": dimensions, "cells_per_shelf": cells_per_shelf}
+        self.entries.overwrite(_shelved(entries.rows, centres, cells_per_shelf), notes)
         self._centres = centres
         return self
 
     def read_cell(self, cell: int) -> DataFrame:
-        return self.entries.read().where(F.col("cell") == cell)
+        """One cell's entries. Only the files of its shelf are opened."""
+        shelf = cell // self.entries.notes["cells_per_shelf"]
+        return self.entries.read().where((F.col("shelf") == shelf) & (F.col("cell") == cell))
 
     def search(self, questions: DataFrame, recall: float = DEFAULT_RECALL, probes: int | None = None) -> DataFrame:
         """Approximate cosine hits with their `chunk_key`, `source_file` and `category`; see `CellIndex.search`."""
@@ -110,11 +119,10 @@ class VectorIndex:
         if not keys.count:
             return
         replaced = broadcast_if_small(keys.rows.select("chunk_key"), keys.count)
-        placed = with_cells(entries, "embedding", self.centres)
         self.entries.merge(
             affected=lambda rows: rows.join(replaced, "chunk_key", "left_semi"),
             change=lambda rows: rows.join(replaced, "chunk_key", "left_anti"),
-            added=_by_cell(placed),
+            added=_shelved(entries, self.centres, self.entries.notes["cells_per_shelf"]),
             notes=notes,
         )
 
@@ -127,6 +135,7 @@ def check_readiness(gold: DataFrame, entries: DataFrame, dimensions: int) -> tup
     return status, Check("Index readiness", ready, ", ".join(f"{n} {name}" for name, n in counts.items())).report()
 
 
-def _by_cell(entries: DataFrame) -> DataFrame:
-    """Bring each cell's rows together for writing. Unlike `repartition`, this splits a crowded cell over tasks."""
-    return entries.hint("rebalance", "cell")
+def _shelved(entries: DataFrame, centres: np.ndarray, cells_per_shelf: int) -> DataFrame:
+    """Entries with their cell and shelf, gathered for writing. Rebalancing splits a crowded shelf over tasks."""
+    placed = with_cells(entries, "embedding", centres).withColumn("shelf", F.floor(F.col("cell") / cells_per_shelf))
+    return placed.hint("rebalance", "shelf").sortWithinPartitions("shelf", "cell")

@@ -1,8 +1,8 @@
 """An embedder learnt from the corpus itself by latent semantic analysis (Deerwester et al., 1990)."""
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from policyloom.errors import require_positive
 from policyloom.matrices import sum_over, to_matrix, to_vectors
-from policyloom.models.embedders import words
+from policyloom.models.words import find_words
 from policyloom.scratch import Counted
 from policyloom.sources.table import Table
 
 # The model travels to every task: 25 MB at this many words and 64 dimensions.
 VOCABULARY_SIZE = 50_000
 
+# Texts weighed together, in a dense matrix over just the words that they use.
+_TEXTS_AT_ONCE = 256
+
 
 @dataclass(frozen=True, eq=False)
 class CorpusEmbedder:
@@ -32,16 +35,23 @@ class CorpusEmbedder:
     def dimensions(self) -> int:
         return self.directions.shape[1]
 
-    def __call__(self, texts: Sequence[str]) -> list[np.ndarray]:
-        return [weights @ self.directions[known] for known, weights in map(self.weigh, texts)]
-
-    def weigh(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of a text's known words, and their weights scaled to unit length."""
-        counts = Counter(map(self.vocabulary.get, words(text)))
-        counts.pop(None, None)
-        known = np.fromiter(counts, np.intp, len(counts))
-        weights = np.log1p(np.fromiter(counts.values(), float, len(counts))) * self.rarity[known]
-        return known, weights / (np.sqrt(weights @ weights) or 1)
+    def __call__(self, texts: Sequence[str]) -> np.ndarray:
+        return np.vstack([weights @ self.directions[known] for known, weights in self.weigh(texts)])
+
+    def weigh(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one run of texts after another: the numbers of their known words, and a row of unit weights per text."""
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            run = texts[start : start + _TEXTS_AT_ONCE]
+            found = find_words(run)
+            numbers = np.fromiter(map(self.vocabulary.get, found.words, repeat(-1)), np.intp, len(found.words))
+            known = np.unique(numbers[numbers >= 0])
+            spots = found.text * len(known) + np.searchsorted(known, numbers)[found.word]
+            spots, counts = np.unique(spots[numbers[found.word] >= 0], return_counts=True)
+            text, word = np.divmod(spots, max(len(known), 1))
+            values = np.log1p(counts) * self.rarity[known[word]]
+            weights = np.zeros((len(run), len(known)))
+            weights[text, word] = values / np.sqrt(np.bincount(text, values**2))[text]
+            yield known, weights
 
 
 def learn_embedder(
@@ -93,10 +103,10 @@ def _frequent_words(corpus: DataFrame, limit: int) -> pa.Table:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = Counter()
-            for text in batch["text"].to_pylist():
-                seen.update(set(words(text)))
-            yield pa.record_batch({"word": pa.array(seen, pa.string()), "texts": pa.array(seen.values(), pa.int64())})
+            found = find_words(batch["text"].to_pylist())
+            pairs = pa.table({"text": found.text, "word": pa.array(found.words, pa.string()).take(found.word)})
+            seen = pairs.group_by("word", use_threads=False).aggregate([("text", "count_distinct")])
+            yield from seen.rename_columns(["word", "texts"]).to_batches()
 
     counts = corpus.mapInArrow(count, "word string, texts bigint").groupBy("word").agg(F.sum("texts").alias("texts"))
     return counts.orderBy(F.desc("texts"), "word").limit(limit).toArrow()
@@ -108,8 +118,8 @@ def _sharpen(corpus: DataFrame, model: CorpusEmbedder) -> np.ndarray:
 
     def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
         current = CorpusEmbedder(**shared.value)
-        for known, weights in map(current.weigh, batch["text"].to_pylist()):
-            total[known] += np.outer(weights, weights @ current.directions[known])
+        for known, weights in current.weigh(batch["text"].to_pylist()):
+            total[known] += weights.T @ (weights @ current.directions[known])
 
     basis, _ = np.linalg.qr(sum_over(corpus, model.directions.shape, add))
     shared.unpersist()

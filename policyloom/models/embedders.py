@@ -1,15 +1,14 @@
 """Embedders turn texts into vectors."""
 
 import hashlib
-import re
 from collections.abc import Sequence
 from typing import Protocol
 
 import numpy as np
 
 from policyloom.errors import require_positive
+from policyloom.models.words import find_words
 
-_WORD = re.compile(r"[^\W_]+")
 _REMEMBERED_WORDS = 500_000
 
 
@@ -22,11 +21,6 @@ class Embedder(Protocol):
     def __call__(self, texts: Sequence[str]) -> Sequence[Sequence[float]]: ...
 
 
-def words(text: str) -> list[str]:
-    """The lower-cased text's maximal runs of Unicode letters and numbers."""
-    return _WORD.findall(text.lower())
-
-
 class HashingEmbedder:
     """Counts a text's words in buckets chosen by MD5 (feature hashing, Weinberger et al., 2009).
 
@@ -39,11 +33,11 @@ class HashingEmbedder:
         self.dimensions = dimensions
         self._buckets = _Buckets(dimensions)
 
-    def __call__(self, texts: Sequence[str]) -> list[np.ndarray]:
-        bucket_of = self._buckets.__getitem__
-        return [
-            np.bincount(np.fromiter(map(bucket_of, words(text)), np.intp), minlength=self.dimensions) for text in texts
-        ]
+    def __call__(self, texts: Sequence[str]) -> np.ndarray:
+        found = find_words(texts)
+        buckets = np.fromiter(map(self._buckets.__getitem__, found.words), np.intp, len(found.words))
+        counts = np.bincount(found.text * self.dimensions + buckets[found.word], minlength=len(texts) * self.dimensions)
+        return counts.reshape(len(texts), self.dimensions)
 
 
 class _Buckets(dict):

@@ -43,7 +43,7 @@ class Chunking:
 
     def chunks(self, text: Column | str) -> Column:
         """The kept windows of a text. Only the last ones can be short, so positions are window numbers."""
-        return F.slice(text_windows(text, self.size, self.step), 1, self.count(code_points(text)).cast("int"))
+        return text_windows(text, self.size, self.step, self.min_chars + 1)
 
     def count(self, length: Column) -> Column:
         """How many chunks a text of `length` code points gives."""

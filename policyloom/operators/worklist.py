@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from policyloom.functions.keys import fingerprint
 from policyloom.functions.vectors import is_usable
+from policyloom.operators.chunking import DEFAULT_CHUNKING, Chunking
+from policyloom.operators.history import live_chunks
 from policyloom.operators.skew import latest_per_key, lookup_join, top_per_key
+from policyloom.scratch import checkpoint
 
 # Why a chunk is on the worklist.
 NEW_DOCUMENT = "new_document"
@@ -77,22 +80,24 @@ def orphan_keys(gold: DataFrame, live: DataFrame) -> DataFrame:
 
 
 def migration_worklist(gold: DataFrame, retired_models: Collection[str], dimensions: int) -> DataFrame:
-    """Gold rows to embed again, with the `action` `migrated` for a retired model or `repaired` for a bad vector."""
+    """Chunks to embed again, with the `action` `migrated` or `repaired` if their latest row is retired or broken."""
     action = F.when(F.col("embedding_model").isin(list(retired_models)), "migrated").when(
         ~is_usable("embedding", dimensions), "repaired"
     )
-    return gold.withColumn("action", action).where(F.col("action").isNotNull())
+    return latest_embeddings(gold.withColumn("action", action)).where(F.col("action").isNotNull())
 
 
-def with_donors(chunks: DataFrame, donors: DataFrame) -> DataFrame:
-    """Add `donor_key` and `embedding` from the newest of the Gold rows `donors` that has exactly the chunk's text.
+def reusable_vectors(
+    history: DataFrame, gold: DataFrame, model: str, dimensions: int, chunking: Chunking = DEFAULT_CHUNKING
+) -> DataFrame:
+    """Each live chunk that Gold lacks, with the `donor_key` and `embedding` of `model`'s newest vector of its text.
 
-    Donors are reduced to one per text before the join, so boilerplate shared by many documents
-    produces no pairs.
+    Texts are fingerprinted before any shuffle. Donors are reduced to one per text before the join,
+    so boilerplate that many documents share produces no pairs.
     """
-    offers = donors.select(
-        fingerprint("chunk").alias("text"), F.col("chunk_key").alias("donor_key"), "embedding", "embedded_at"
-    )
-    best = top_per_key(offers, ["text"], [F.desc("embedded_at"), "donor_key"], 1)
-    wanted = chunks.withColumn("text", fingerprint("chunk"))
-    return lookup_join(wanted, best.select("text", "donor_key", "embedding"), "text", "left", ["chunk_key"]).drop("text")
+    live = live_chunks(history.withColumn("text", fingerprint("chunk")), chunking)
+    wanted = checkpoint(missing_chunks(live, gold).select("chunk_key", "record_id", "text"))
+    stored = searchable_rows(gold.withColumn("text", fingerprint("chunk")), dimensions)
+    best = top_per_key(stored.where(F.col("embedding_model") == model), ["text"], [F.desc("embedded_at"), "chunk_key"], 1)
+    donors = best.select("text", F.col("chunk_key").alias("donor_key"), "embedding")
+    return lookup_join(wanted, donors, "text", "left", ["chunk_key"]).drop("text")

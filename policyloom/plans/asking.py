@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyloom.jobs.ask import SUITE_RESULTS, Assistant, passages_of
+from policyloom.jobs.ask import SUITE_RESULTS, Assistant, search_gold, search_index, search_passages
 from policyloom.jobs.gold import refresh_gold
+from policyloom.jobs.index import VectorIndex
 from policyloom.jobs.silver import refresh_silver, silver_table
 from policyloom.models.answerers import AnswerModel, QuotingAnswerer
 from policyloom.models.embedders import HashingEmbedder
@@ -68,7 +69,7 @@ def ask_one_question(
     embedder = HashingEmbedder()
     chunks = live_chunks(data["chunk_history"]).select(*prompts.PASSAGE_COLUMNS)
     gold = embed_chunks(chunks, embedder, MERGE_CLOCK, LOCAL_BATCH_SIZE).select(*chunks.columns, "embedding")
-    assistant = Assistant.over(gold, embedder.dimensions, model, exact=True, embedder=embedder)
+    assistant = Assistant(search_passages(gold, embedder.dimensions, exact=True), embedder.dimensions, model, embedder)
     answered = assistant.answer_one(data["question_presets"], question, preset, num_results)
     return answered.select("question", "answer", F.inline("passages")).select(
         F.col("hit_rank").alias("source_no"), "question", "chunk_key", "source_file", "category", "score", "answer"
@@ -78,10 +79,15 @@ def ask_one_question(
 def ask_all_requests(spark: SparkSession, data_dir: str, model: AnswerModel = QUOTE_BEST_PASSAGE) -> DataFrame:
     """Answer every request from the stored vectors, and store the answers with their sources."""
     data = Dataset(spark, data_dir)
-    assistant = Assistant.over(passages_of(data["chunk_embeddings"], DIMENSIONS), DIMENSIONS, model)
-    answers = assistant.answer_requests(data["ask_requests"], data["question_presets"])
-    stored = scratch_table(spark, "answers").overwrite(answers)
-    return stored.read().selectExpr("question_id", "question", "status", "passages.chunk_key AS chunk_keys", "answer")
+    return _stored_answers(data, Assistant(search_gold(data["chunk_embeddings"], DIMENSIONS), DIMENSIONS, model))
+
+
+def ask_through_index(spark: SparkSession, data_dir: str, model: AnswerModel = QUOTE_BEST_PASSAGE) -> DataFrame:
+    """Build a stored index over Gold and answer every request through it, as a running service does."""
+    data = Dataset(spark, data_dir)
+    gold = data["chunk_embeddings"]
+    index = VectorIndex(spark, scratch_folder(spark, "index")).build(gold, DIMENSIONS)
+    return _stored_answers(data, Assistant(search_index(index, gold), DIMENSIONS, model))
 
 
 def smoke_test_suite(
@@ -89,7 +95,7 @@ def smoke_test_suite(
 ) -> DataFrame:
     """Run the question suite through exact retrieval and answering, and report its successes and failures."""
     data = Dataset(spark, data_dir)
-    assistant = Assistant.over(passages_of(data["chunk_embeddings"], DIMENSIONS), DIMENSIONS, model, exact=True)
+    assistant = Assistant(search_gold(data["chunk_embeddings"], DIMENSIONS, exact=True), DIMENSIONS, model)
     report = assistant.run_suite(data["suite_questions"], num_results)
     return report.answers.select(
         "question_id",
@@ -114,7 +120,14 @@ def refresh_then_ask(
 
     # Gold has just passed its uniqueness check, so it is searched as it lies, without a shuffle.
     passages = (gold.read() if gold.exists else report.written).select(*prompts.PASSAGE_COLUMNS, "embedding")
-    assistant = Assistant.over(passages, embedder.dimensions, QUOTE_BEST_PASSAGE, exact=True, embedder=embedder)
+    search = search_passages(passages, embedder.dimensions, exact=True)
+    assistant = Assistant(search, embedder.dimensions, QUOTE_BEST_PASSAGE, embedder)
     return assistant.answer(asking_for(data["suite_questions"], num_results)).selectExpr(
         "question_id", "status", "passages.chunk_key AS chunk_keys", "passages[0].score AS top_score", "answer"
     )
+
+
+def _stored_answers(data: Dataset, assistant: Assistant) -> DataFrame:
+    answers = assistant.answer_requests(data["ask_requests"], data["question_presets"])
+    stored = scratch_table(answers.sparkSession, "answers").overwrite(answers)
+    return stored.read().selectExpr("question_id", "question", "status", "passages.chunk_key AS chunk_keys", "answer")

@@ -25,8 +25,11 @@ from policyloom.plans.dataset import (
     Dataset,
     scratch_table,
 )
+from policyloom.scratch import checkpoint_counted
 from policyloom.sources.table import Table
 
+_ACTION_COLUMNS = ("chunk_key", "record_id", "action", "embedding_model", "embedded_at", "new_embedding")
+
 
 def gold_first_build(
     spark: SparkSession,
@@ -51,15 +54,28 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, now: datetime =
     data = Dataset(spark, data_dir)
     gold = scratch_table(spark, "gold").adopt(data.path("chunk_embeddings"))
     report = refresh_gold(data["chunk_history"], gold, HashingEmbedder(DIMENSIONS), now, LOCAL_BATCH_SIZE)
-    outcome = _with_outcome(gold, report.written.withColumn("action", F.lit("added")), report)
-    return outcome.select(*CHUNK_COLUMNS, "embedding_model", "embedded_at", "new_embedding")
+    return _with_actions(gold, report).select(*CHUNK_COLUMNS, "embedding_model", "embedded_at", "new_embedding")
+
+
+def gold_refresh_with_pruning(spark: SparkSession, data_dir: str, now: datetime = MERGE_CLOCK) -> DataFrame:
+    """Prune the stored Gold and then refresh it, so that its keys are exactly the live chunks', and return it.
+
+    Pruning first also spares a document that holds an old version beside its current one from being embedded again.
+    """
+    data = Dataset(spark, data_dir)
+    history = data["chunk_history"]
+    gold = scratch_table(spark, "gold").adopt(data.path("chunk_embeddings"))
+    prune_orphans(history, gold)
+    report = refresh_gold(history, gold, HashingEmbedder(DIMENSIONS), now, LOCAL_BATCH_SIZE)
+    return _with_actions(gold, report).select(*_ACTION_COLUMNS)
 
 
 def embedding_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the chunks that need embedding, and why."""
     data = Dataset(spark, data_dir)
     live, gold = live_chunks(data["chunk_history"]), data["chunk_embeddings"]
-    needed = worklist.embedding_worklist(live, gold, worklist.stale_documents(live, gold))
+    stale = checkpoint_counted(worklist.stale_documents(live, gold))
+    needed = worklist.embedding_worklist(live, gold, stale.rows, stale.count)
     return needed.select("chunk_key", "record_id", "content_hash", "chunk_index", "chunk", "reason")
 
 
@@ -85,17 +101,17 @@ def embedding_retry_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_embedding_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover a stopped embedding run from its log, and return what happened to each chunk of Gold."""
     data = Dataset(spark, data_dir)
-    gold = scratch_table(spark, "gold").overwrite(worklist.latest_embeddings(data["chunk_embeddings"]))
+    gold = scratch_table(spark, "gold").adopt(data.path("chunk_embeddings"))
     rejected = scratch_table(spark, "rejected-calls")
     report = recover_embeddings(data["embedding_calls"], data["chunk_history"], gold, rejected, DIMENSIONS)
-    return _actions(gold, report)
+    return _with_actions(gold, report).select(*_ACTION_COLUMNS)
 
 
 def embedding_model_migration(spark: SparkSession, data_dir: str, now: datetime = MERGE_CLOCK) -> DataFrame:
     """Embed again the rows of a retired model and those with a broken vector, and return what happened to each."""
-    latest = worklist.latest_embeddings(Dataset(spark, data_dir)["chunk_embeddings"])
-    gold = scratch_table(spark, "gold").overwrite(latest)
-    return _actions(gold, migrate_model(gold, HashingEmbedder(DIMENSIONS), [RETIRED_MODEL], now, LOCAL_BATCH_SIZE))
+    gold = scratch_table(spark, "gold").adopt(Dataset(spark, data_dir).path("chunk_embeddings"))
+    report = migrate_model(gold, HashingEmbedder(DIMENSIONS), [RETIRED_MODEL], now, LOCAL_BATCH_SIZE)
+    return _with_actions(gold, report).select(*_ACTION_COLUMNS)
 
 
 def prune_orphan_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,12 +135,8 @@ def prune_orphan_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def reuse_unchanged_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each chunk that Gold lacks, find a stored vector of the same text that saves calling the model."""
     data = Dataset(spark, data_dir)
-    gold = data["chunk_embeddings"]
-    missing = worklist.missing_chunks(live_chunks(data["chunk_history"]), gold)
-    donors = worklist.searchable_rows(gold, DIMENSIONS).where(F.col("embedding_model") == SERVING_MODEL)
-    return worklist.with_donors(missing, donors).selectExpr(
-        "chunk_key", "record_id", "donor_key", "embedding", "donor_key IS NULL AS needs_model"
-    )
+    found = worklist.reusable_vectors(data["chunk_history"], data["chunk_embeddings"], SERVING_MODEL, DIMENSIONS)
+    return found.withColumn("needs_model", F.col("donor_key").isNull())
 
 
 def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,14 +145,10 @@ def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_changes(data["index_entries"].select(*ENTRY_COLUMNS), data.searchable(), ["chunk_key"])
 
 
-def _with_outcome(gold: Table, written: DataFrame, report: GoldReport) -> DataFrame:
+def _with_actions(gold: Table, report: GoldReport) -> DataFrame:
     """Stored Gold with the `action` and `new_embedding` of the rows just written; all other rows are `kept`."""
     row = ["chunk_key", "embedded_at"]
-    marked = gold.read().join(broadcast_if_small(written.select(*row, "action"), report.written_rows), row, "left")
+    action = "action" if "action" in report.written.columns else F.lit("added").alias("action")
+    marked = gold.read().join(broadcast_if_small(report.written.select(*row, action), report.written_rows), row, "left")
     is_new = F.col("action").isNotNull()
     return marked.withColumn("new_embedding", F.when(is_new, F.col("embedding"))).fillna({"action": "kept"})
-
-
-def _actions(gold: Table, report: GoldReport) -> DataFrame:
-    outcome = _with_outcome(gold, report.written, report)
-    return outcome.select("chunk_key", "record_id", "action", "embedding_model", "embedded_at", "new_embedding")

@@ -47,6 +47,12 @@ SILVER_FIRST_LOAD = f"WITH {LATEST} SELECT * FROM {opened_from('latest', MERGE_C
 
 SILVER_INCREMENTAL_MERGE = f"WITH {LATEST}, {silver_merge(MERGE_CLOCK)} SELECT * FROM merged"
 
+SILVER_MERGE_CHANGES = f"""
+WITH {LATEST}, {silver_merge(MERGE_CLOCK)}
+SELECT chunk_key, valid_from, 'insert' AS change_type, record_id, chunk, valid_to, is_current FROM opened
+UNION SELECT chunk_key, valid_from, 'update_preimage', record_id, chunk, valid_to, is_current FROM closed
+UNION SELECT chunk_key, valid_from, 'update_postimage', record_id, chunk, {MERGE_CLOCK}, false FROM closed"""
+
 HISTORY_BACKFILL = f"""
 WITH {BRONZE},
 counting AS (SELECT DISTINCT ON (record_id, ingested_at) * FROM bronze ORDER BY source_path DESC, content_hash DESC),

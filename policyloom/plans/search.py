@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyloom.functions.text import fold_label
+from policyloom.jobs.ask import search_gold
 from policyloom.jobs.index import ENTRY_COLUMNS, VectorIndex
 from policyloom.models.embedders import HashingEmbedder
 from policyloom.operators.chunking import explode_chunks
@@ -25,9 +26,8 @@ def search_top_k(spark: SparkSession, data_dir: str, num_results: int = 5) -> Da
     """Find exactly the nearest chunks for every suite question, with their text and source."""
     data = Dataset(spark, data_dir)
     questions = asking_for(data["suite_questions"], num_results)
-    details = ["chunk", "source_file", "category"]
-    hits = exact_search(questions, data.searchable().select("chunk_key", "embedding", *details), Ranking(DIMENSIONS))
-    return hits.select("question_id", "hit_rank", "chunk_key", "score", *details)
+    hits = search_gold(data["chunk_embeddings"], DIMENSIONS, exact=True)(questions)
+    return hits.select("question_id", "hit_rank", "chunk_key", "score", "chunk", "source_file", "category")
 
 
 def search_other_metrics(spark: SparkSession, data_dir: str, num_results: int = 3) -> DataFrame:
@@ -87,9 +87,9 @@ def related_documents(spark: SparkSession, data_dir: str, num_results: int = 3)
 
 
 def build_vector_index(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Build a stored index over Gold, and return each entry's cell and its distance from the cell's centre."""
+    """Build a stored index over Gold with a folder per cell, and return each entry's cell and distance from it."""
     gold = Dataset(spark, data_dir)["chunk_embeddings"]
-    index = VectorIndex(spark, scratch_folder(spark, "index")).build(gold, DIMENSIONS, seed)
+    index = VectorIndex(spark, scratch_folder(spark, "index")).build(gold, DIMENSIONS, seed, shelf_rows=1)
     return index.entries.read().select("chunk_key", "cell", "distance")
 
 

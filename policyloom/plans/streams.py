@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyloom.jobs.ask import Assistant, passages_of
+from policyloom.jobs.ask import Assistant, search_passages
 from policyloom.jobs.index import ENTRY_COLUMNS
 from policyloom.jobs.silver import silver_table
 from policyloom.models.answerers import QuotingAnswerer
 from policyloom.models.embedders import HashingEmbedder
 from policyloom.operators.deliveries import with_keys
 from policyloom.operators.history import current_rows
+from policyloom.operators.prompts import PASSAGE_COLUMNS
 from policyloom.plans.dataset import DIMENSIONS, LOCAL_BATCH_SIZE, Dataset, scratch_table
 from policyloom.plans.search import stored_index
 from policyloom.scratch import checkpoint, scratch_folder
@@ -70,8 +71,9 @@ def stream_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ask_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests as they arrive, against the prepared vectors, and return the stored answers."""
     data = Dataset(spark, data_dir)
-    passages = checkpoint(passages_of(data["chunk_embeddings"], DIMENSIONS))
-    assistant, presets = Assistant.over(passages, DIMENSIONS, QuotingAnswerer()), data["question_presets"]
+    passages = checkpoint(data.searchable().select(*PASSAGE_COLUMNS, "embedding"))
+    assistant = Assistant(search_passages(passages, DIMENSIONS), DIMENSIONS, QuotingAnswerer())
+    presets = data["question_presets"]
     answers, progress = scratch_table(spark, "answers"), scratch_folder(spark, "progress")
     for stream in replay(data["ask_requests"]):
         requests.answer_requests(stream, presets, assistant, answers, progress)

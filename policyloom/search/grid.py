@@ -15,6 +15,9 @@ from policyloom.search.ranking import Ranking, Shortlist, candidate_schema, rank
 # About how many corpus rows, and how many questions, meet in one group.
 GROUP_ROWS = 20_000
 
+_LEAST_TASK_ROWS = 4_000
+_MOST_TASK_ROWS = 1_000_000
+
 
 def grid_search(questions: DataFrame, entries: DataFrame, ranking: Ranking, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Each question's exact best hits among the `entries` whose `cell` is one of the question's `cells`.
@@ -67,7 +70,12 @@ def grid_search(questions: DataFrame, entries: DataFrame, ranking: Ranking, grou
         found = shortlist.candidates()
         return pa.Table.from_batches(found) if found else nothing
 
-    candidates = left.groupBy(*group).cogroup(right.groupBy(*group)).applyInArrow(meet, schema)
+    # Left to itself Spark sizes tasks by bytes, and would pack groups that are small but costly into one.
+    rows = sum(probing * ceil(held / group_rows) + held * ceil(probing / group_rows) for probing, held in loads.values())
+    cores = questions.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(ceil(rows / _LEAST_TASK_ROWS), 4 * cores), ceil(rows / _MOST_TASK_ROWS), 1)
+    left, right = (side.repartition(tasks, *group).groupBy(*group) for side in (left, right))
+    candidates = left.cogroup(right).applyInArrow(meet, schema)
     return rank_candidates(candidates, ranking, most_results)
 
 
@@ -80,5 +88,8 @@ def _cell_loads(probes: DataFrame, entries: DataFrame) -> dict[int, tuple[int, i
 
 def _without_surplus_copies(entries: DataFrame, ranking: Ranking, most_results: int) -> DataFrame:
     """Rows with one vector tie for every question, so only their first `most_results` keys can ever be hits."""
-    alike = ["cell", "embedding", *filter(None, [ranking.scope, ranking.one_per])]
-    return top_per_key(entries, alike, [F.asc_nulls_last(key) for key in ranking.keys], most_results).drop("_rank")
+    # Sorting by 128 bits of hash is many times faster than sorting by arrays that are mostly equal.
+    hashed = entries.withColumns({f"_hash_{seed}": F.xxhash64(F.lit(seed), "embedding") for seed in (1, 2)})
+    alike = ["_hash_1", "_hash_2", "cell", *filter(None, [ranking.scope, ranking.one_per])]
+    order = [F.asc_nulls_last(key) for key in ranking.keys]
+    return top_per_key(hashed, alike, order, most_results).select(*entries.columns)

@@ -103,14 +103,17 @@ class Shortlist:
         return pa.table([*asked.columns, pa.array(self._merit), *self._rows[0].columns], names).to_batches()
 
     def _contenders(self, merit: np.ndarray, tile: slice, block: "_Block") -> np.ndarray:
-        """Flat positions in the tile that could still be hits: all winners, all that tie with them, and few others."""
-        floor, wanted = self._floor[tile], self._wanted[tile]
-        passing = merit >= floor[:, None]
-        if np.count_nonzero(passing) > 8 * wanted.sum():
-            best = block.best_per_group(merit)
-            if wanted.max() < best.shape[1]:
-                cut = np.partition(best, -wanted.max(), axis=1)[:, -wanted.max()]
-                passing = merit >= np.maximum(floor, cut - 2 / _PRECISION)[:, None]
+        """Flat positions in the tile of all pairs that could still be hits, and of few others.
+
+        Each sieve costs more than the one before, and runs only if too many pairs are left.
+        """
+        wanted = self._wanted[tile].max()
+        few = 4 * wanted * len(merit)
+        passing = merit >= self._floor[tile, None]
+        if np.count_nonzero(passing) > few:
+            passing &= block.near_top(merit, wanted, slack=2 / _PRECISION)
+        if np.count_nonzero(passing) > few:
+            passing &= block.near_top(block.untied(merit), wanted, slack=0)
         return np.flatnonzero(passing)
 
     def _keep_best(self, asker: np.ndarray, merit: np.ndarray, rows: pa.Table) -> None:
@@ -139,11 +142,20 @@ class _Block:
         if ranking.one_per:
             self._group = np.asarray(pc.index_in(rows[ranking.one_per], rows[ranking.one_per].unique()))
 
-    def best_per_group(self, merit: np.ndarray) -> np.ndarray:
-        if self._group is None:
-            return merit
-        order = np.argsort(self._group)
-        return np.maximum.reduceat(merit[:, order], np.unique(self._group[order], return_index=True)[1], axis=1)
+    def near_top(self, merit: np.ndarray, count: int, slack: float) -> np.ndarray:
+        """Where a merit is within `slack` of its question's best `count`, and of its own group's best."""
+        best, bar = merit, -np.inf
+        if self._group is not None:
+            order = np.argsort(self._group)
+            best = np.maximum.reduceat(merit[:, order], np.unique(self._group[order], return_index=True)[1], axis=1)
+            bar = best[:, self._group]
+        if count < best.shape[1]:
+            bar = np.maximum(bar, np.partition(best, -count, axis=1)[:, [-count]])
+        return merit >= bar - slack
+
+    def untied(self, merit: np.ndarray) -> np.ndarray:
+        """Rounded merits, lowered by less than half a step so that tied rows fall into the order of their keys."""
+        return _rounded(merit) - self._tie_break / (2 * _PRECISION * len(self._tie_break))
 
     def leaders(
         self, asker: np.ndarray, merit: np.ndarray, place: np.ndarray, wanted: np.ndarray

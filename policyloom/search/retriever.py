@@ -3,8 +3,10 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from policyloom.operators.skew import lookup_join
+from policyloom.operators.skew import BROADCAST_ROWS, lookup_join
+from policyloom.scratch import checkpoint_counted
 from policyloom.search.cells import DEFAULT_RECALL, CellIndex
 from policyloom.search.exact import BROADCAST_QUESTIONS, scan_search, take_if_few
 from policyloom.search.ranking import Ranking
@@ -44,8 +46,15 @@ class Retriever:
         return CellIndex.build(self._corpus.select(self._key, "embedding"), self._ranking.dimensions)
 
 
-def with_details(hits: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    """Add the wide columns that were kept out of the search. A popular row may be every other question's hit."""
+def with_details(hits: DataFrame, details: DataFrame, key: str = "chunk_key") -> DataFrame:
+    """Add to `hits` the wide columns of `details`, one row per `key`, that were kept out of the search.
+
+    Few hits are broadcast, as a semi join that Spark moves ahead of any shuffle behind `details`.
+    Among many hits, one popular row may be found by every other question.
+    """
     if details.columns == [key]:
         return hits
-    return lookup_join(hits, details, key, "inner", ["question_id"])
+    found = checkpoint_counted(hits)
+    if found.count <= BROADCAST_ROWS:
+        return details.join(F.broadcast(found.rows), key, "left_semi").join(F.broadcast(found.rows), key)
+    return lookup_join(found.rows, details, key, "inner", ["question_id"])

@@ -17,6 +17,9 @@ _UNSAFE_IN_NAME = re.compile(r"^[_.]|[:%/]")
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
+# The binary file source opens a file many times faster than the text source does.
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3"}
 
@@ -54,10 +57,10 @@ def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int) ->
     files = (
         spark.readStream.option("maxFileAge", _ANY_AGE)
         .option("maxFilesPerTrigger", max_files_per_batch)
-        .text(folder, wholetext=True, recursiveFileLookup=True)
+        .load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
     )
-    stored_path = _percent_decoded(F.col("_metadata.file_path"))
-    return files.select(_percent_decoded(stored_path).alias("source_path"), F.col("value").alias("body"))
+    body = F.make_valid_utf8(F.col("content").cast("string"))
+    return files.select(_percent_decoded(F.col("path")).alias("source_path"), body.alias("body"))
 
 
 def file_name(source_path: Column | str = "source_path") -> Column:

@@ -13,8 +13,7 @@ from functools import reduce
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from policyloom.errors import ConcurrentWriteError
@@ -24,6 +23,8 @@ Transform = Callable[[DataFrame], DataFrame]
 Notes = Mapping[str, Any] | None
 
 _FILE = "_file"
+_FILE_OF_ROW = f"named_struct('uri', _metadata.file_path, 'size', _metadata.file_size) AS {_FILE}"
+_NO_FILE = f"named_struct('uri', '', 'size', 0L) AS {_FILE}"
 
 
 class Table:
@@ -64,11 +65,15 @@ class Table:
 
     def read(self, files: Collection[str] | None = None) -> DataFrame:
         """All rows, or those in some of the table's files."""
-        return self._scan(files).drop(_FILE)
+        return self._scan(files, with_file=False)
+
+    def at(self, version: int) -> "Table":
+        """The table as it was when `version` was published."""
+        return Table(self.spark, self.path, version=version)
 
     def file_sizes(self) -> dict[str, int]:
         """The bytes in each file that holds a row."""
-        return {_plain_path(uri): size for uri, size in self._scan(None).select(f"{_FILE}.*").distinct().collect()}
+        return {_plain_path(uri): size for uri, size in self._scan().select(f"{_FILE}.*").distinct().collect()}
 
     def adopt(self, parquet_path: str, schema: StructType | None = None) -> "Table":
         """Create the table from existing Parquet files, which are neither copied nor ever changed.
@@ -102,7 +107,7 @@ class Table:
         """
         if not self.exists:
             return self.append(added, notes)
-        found = affected(self._scan(None)).select(f"{_FILE}.uri").distinct().collect()
+        found = affected(self._scan()).select(f"{_FILE}.uri").distinct().collect()
         files = {_plain_path(row.uri) for row in found}
         rows = change(self.read(files)).select(*self.schema.names)
         if added is not None:
@@ -125,7 +130,7 @@ class Table:
         columns = {field.name: field for field in [*(self.schema if self.exists else ()), *rows.schema]}
         return self._publish(StructType(list(columns.values())), groups, notes)
 
-    def _scan(self, files: Collection[str] | None) -> DataFrame:
+    def _scan(self, files: Collection[str] | None = None, with_file: bool = True) -> DataFrame:
         """One Parquet scan per group of files that share a layout, brought to the table's schema."""
         schema = self.schema
         wanted = set(self.files if files is None else files)
@@ -133,12 +138,12 @@ class Table:
         for group in self._listing["groups"]:
             if paths := [file for file in group["files"] if file in wanted]:
                 stored = StructType.fromJson(group["schema"])
-                reader = self.spark.read.schema(stored).options(**{"basePath": group["base"]} if group["base"] else {})
-                scans.append(reader.parquet(*paths).select(*_conform(stored, schema), _file_column()))
+                reader = self.spark.read.schema(stored)
+                rows = (reader.option("basePath", group["base"]) if group["base"] else reader).parquet(*paths)
+                scans.append(rows.selectExpr(*_conform(stored, schema), *[_FILE_OF_ROW] * with_file))
         if not scans:
-            no_file = F.lit(None).cast("struct<uri: string, size: bigint>")
-            return self.spark.range(0).limit(0).select(*_conform(StructType(), schema), no_file.alias(_FILE))
-        return reduce(DataFrame.union, scans)
+            return self.spark.range(0).limit(0).selectExpr(*_conform(StructType(), schema), *[_NO_FILE] * with_file)
+        return reduce(lambda left, right: left.union(right), scans)
 
     def _write(self, rows: DataFrame) -> dict[str, Any]:
         # Naming the folder like a partition lets one scan cover the files of many writes.
@@ -178,21 +183,14 @@ class Table:
         return version
 
 
-def _file_column() -> Column:
-    return F.expr("named_struct('uri', _metadata.file_path, 'size', _metadata.file_size)").alias(_FILE)
-
-
-def _conform(stored: StructType, wanted: StructType) -> list[Column | str]:
-    """Columns that read files of schema `stored` as `wanted`."""
-    types = {field.name: field.dataType for field in stored}
-    columns = []
+def _conform(stored: StructType, wanted: StructType) -> list[str]:
+    """SQL expressions that read files of schema `stored` as `wanted`."""
+    expressions = []
     for field in wanted:
-        if types.get(field.name) == field.dataType:
-            columns.append(field.name)
-        else:
-            value = F.col(field.name) if field.name in types else F.lit(None)
-            columns.append(value.cast(field.dataType).alias(field.name))
-    return columns
+        value = f"`{field.name}`" if field.name in stored.names else "NULL"
+        is_same = field.name in stored.names and stored[field.name].dataType == field.dataType
+        expressions.append(value if is_same else f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`")
+    return expressions
 
 
 def _plain_path(uri: str) -> str:

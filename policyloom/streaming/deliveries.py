@@ -20,6 +20,9 @@ from policyloom.streaming.runner import Batch, run_stream
 # A revision that reaches Bronze more than a week after it was saved is late.
 LATE_AFTER = 168 * HOUR
 
+# Spark saves a file per partition of state in every batch, however little it holds.
+_LITTLE_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def track_latest_versions(deliveries: DataFrame, versions: Table, progress: str, every: str | None = None) -> None:
     """Keep one row per document in `versions`: its latest delivery, its first arrival and its number of deliveries.
@@ -111,7 +114,7 @@ def monitor_ingestion(deliveries: DataFrame, metrics: Table, progress: str, ever
         # A repeated batch must be computed again for Spark to save its state; storing its totals again is harmless.
         upsert(metrics, checkpoint_counted(batch.rows), ["window_start", "category"])
 
-    run_stream(daily_ingest_metrics(deliveries), progress, store, every, output_mode="update")
+    run_stream(daily_ingest_metrics(deliveries), progress, store, every, "update", _LITTLE_STATE)
 
 
 def _stored_for(documents: Counted, table: Table) -> DataFrame:

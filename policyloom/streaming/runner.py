@@ -1,11 +1,12 @@
 """Running a stream into tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from policyloom.sources.table import Table
 
@@ -36,11 +37,13 @@ def run_stream(
     handle: Callable[[Batch], None],
     every: str | None = None,
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Pass each micro-batch to `handle`, resuming from the progress saved in the folder `progress`.
 
     Returns once the available input is drained. With an interval such as `every="30 seconds"` it
     runs until the query is stopped. An error in `handle` is raised here as itself.
+    Spark `settings` apply to this query alone.
     """
     stream_id: Future[str] = Future()
     failures: list[Exception] = []
@@ -53,7 +56,9 @@ def run_stream(
             raise
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress).foreachBatch(on_batch)
-    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with _temporarily(stream.sparkSession, settings or {}):
+        query = writer.start()
     stream_id.set_result(str(query.id))
     try:
         query.awaitTermination()
@@ -63,3 +68,16 @@ def run_stream(
         raise
     finally:
         query.stop()
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so the session's own can be put back at once."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

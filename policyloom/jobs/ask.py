@@ -17,7 +17,7 @@ from policyloom.operators.embedding import embed_questions
 from policyloom.operators.prompts import DEFAULT_INSTRUCTIONS, PASSAGE_COLUMNS
 from policyloom.operators.quality import Check
 from policyloom.operators.questions import DEFAULT_PRESET, DEFAULT_RESULTS, resolve_questions
-from policyloom.operators.worklist import latest_embeddings, searchable_rows
+from policyloom.operators.worklist import searchable_rows
 from policyloom.scratch import checkpoint, checkpoint_counted
 from policyloom.search.exact import exact_search
 from policyloom.search.ranking import Ranking, asking_for
@@ -42,12 +42,14 @@ def search_passages(passages: DataFrame, dimensions: int, exact: bool = False) -
 def search_gold(gold: DataFrame, dimensions: int, exact: bool = False) -> Search:
     """Search a Gold that may repeat keys. Only keys and vectors are shuffled; text is fetched for the hits alone."""
     search = search_passages(searchable_rows(gold, dimensions).select("chunk_key", "embedding"), dimensions, exact)
-    return lambda questions: with_details(search(questions), latest_embeddings(gold).select(*PASSAGE_COLUMNS))
+    details = gold.select(*PASSAGE_COLUMNS, "embedded_at")
+    return lambda questions: with_details(search(questions), details, latest_by="embedded_at")
 
 
 def search_index(index: VectorIndex, gold: DataFrame) -> Search:
     """Search a stored index and fetch the hits' text from Gold. A hit that Gold has lost is left out."""
-    return lambda questions: with_details(index.search(questions), latest_embeddings(gold).select("chunk_key", "chunk"))
+    texts = gold.select("chunk_key", "chunk", "embedded_at")
+    return lambda questions: with_details(index.search(questions), texts, latest_by="embedded_at")
 
 
 @dataclass(frozen=True)

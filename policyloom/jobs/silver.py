@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyloom.operators.chunking import DEFAULT_CHUNKING, Chunking, chunk_deliveries
+from policyloom.functions.text import code_points
+from policyloom.operators.chunking import DEFAULT_CHUNKING, Chunking, chunk_deliveries, explode_chunk_keys
 from policyloom.operators.deliveries import BRONZE_COLUMNS, latest_deliveries
 from policyloom.operators.history import changed_documents, close_chunks, current_rows, open_chunks, rows_of
 from policyloom.operators.quality import check_unique, enforce, require_columns
@@ -58,9 +59,9 @@ def merge_deliveries(
     """
     bronze = require_columns(bronze, BRONZE_COLUMNS, "Bronze").select(*BRONZE_COLUMNS)
     if not silver.exists:
-        opened = _checked_chunks(bronze, now, chunking)
-        silver.overwrite(opened.rows, notes)
-        return Merge(opened.totals["documents"], 0, opened.count)
+        latest, opened = _open_latest(bronze, now, chunking)
+        silver.overwrite(opened, notes)
+        return Merge(latest.count, 0, latest.totals["chunks"])
 
     changes = checkpoint_counted(
         changed_documents(bronze, current_rows(silver.read()), chunking),
@@ -71,18 +72,19 @@ def merge_deliveries(
     if merge.closed_rows or merge.opened_rows:
         changed = changes.rows.select("record_id")
         deliveries = lookup_join(bronze, changed, "record_id", "left_semi", ["source_path"], changes.count)
+        _, opened = _open_latest(deliveries, now, chunking)
         silver.merge(
             affected=lambda rows: rows_of(current_rows(rows), changed, changes.count),
             change=lambda rows: close_chunks(rows, changed, now, changes.count),
-            added=_checked_chunks(deliveries, now, chunking).rows,
+            added=opened,
             notes=notes,
         )
     return merge
 
 
-def _checked_chunks(deliveries: DataFrame, now: datetime, chunking: Chunking) -> Counted:
-    """New history rows for the latest of `deliveries`. Raises `DataQualityError` if a chunk key repeats."""
-    rows = open_chunks(chunk_deliveries(latest_deliveries(deliveries), chunking), now)
-    opened = checkpoint_counted(rows, documents=F.count_if(F.col("chunk_index") == 0))
-    enforce([check_unique(opened.rows, "chunk_key", "the incoming chunks")])
-    return opened
+def _open_latest(deliveries: DataFrame, now: datetime, chunking: Chunking) -> tuple[Counted, DataFrame]:
+    """The latest of `deliveries`, and their new history rows. Raises `DataQualityError` if a chunk key repeats."""
+    chunks = chunking.count(code_points("content"))
+    latest = checkpoint_counted(latest_deliveries(deliveries), chunks=F.zeroifnull(F.sum(chunks)))
+    enforce([check_unique(explode_chunk_keys(latest.rows, chunks), "chunk_key", "the incoming chunks")])
+    return latest, open_chunks(chunk_deliveries(latest.rows, chunking), now)

@@ -13,9 +13,11 @@ from policyloom.errors import ModelError, require_positive
 from policyloom.models.answerers import Message, Passage
 
 # HTTP statuses that mean "busy, try again": too many requests, bad gateway and unavailable.
-# Timeouts are not retried here, because the embedding operator answers them with smaller batches.
 _BUSY_STATUSES = (429, 502, 503)
 
+# HTTP statuses for a timeout. It is not retried here, because the embedding operator answers it with smaller batches.
+_TIMEOUT_STATUSES = (408, 504)
+
 # Where an object under "predictions" may keep its answer, in order of preference.
 PREDICTION_TEXT_FIELDS = ("content", "text", "generated_text")
 
@@ -48,6 +50,8 @@ class Endpoint:
                 with urllib.request.urlopen(request, timeout=self.timeout_seconds) as reply:
                     return json.load(reply)
             except urllib.error.HTTPError as refusal:
+                if refusal.code in _TIMEOUT_STATUSES:
+                    raise TimeoutError(f"{self.url} timed out") from refusal
                 if refusal.code not in _BUSY_STATUSES or attempt == self.attempts:
                     raise
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))

@@ -70,6 +70,12 @@ def chunk_deliveries(deliveries: DataFrame, chunking: Chunking = DEFAULT_CHUNKIN
     return explode_chunks(deliveries, "content", chunking).withColumn("chunk_key", keys.chunk_key())
 
 
+def explode_chunk_keys(versions: DataFrame, chunks: Column) -> DataFrame:
+    """The keys that `chunk_deliveries` would give versions with this many `chunks`, without cutting any text."""
+    numbered = versions.withColumn("chunk_index", F.explode(F.when(chunks > 0, F.sequence(F.lit(0), chunks - 1))))
+    return numbered.select(keys.chunk_key().alias("chunk_key"), "record_id", "content_hash")
+
+
 def setting_costs(documents: DataFrame, text: str, settings: Sequence[Chunking]) -> DataFrame:
     """For each setting, how much there would be to embed and how much text no chunk would hold."""
 

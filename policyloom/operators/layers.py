@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.errors import require_positive
-from policyloom.functions import keys
 from policyloom.operators.changes import pair_snapshots
-from policyloom.operators.chunking import DEFAULT_CHUNKING, Chunking
+from policyloom.operators.chunking import DEFAULT_CHUNKING, Chunking, explode_chunk_keys
 from policyloom.operators.history import changed_documents, current_rows, live_chunks
 from policyloom.operators.worklist import embedding_worklist, stale_documents, without_documents
 from policyloom.scratch import checkpoint, checkpoint_counted
@@ -91,14 +90,9 @@ def pending_work(
         rows_to_close=F.sum("rows_to_close"),
         chunks_to_open=F.sum("chunks_to_open"),
     )
-    identity = ["chunk_key", "record_id", "content_hash"]
-    opened = (
-        changes.rows.where("chunks_to_open > 0")
-        .withColumn("chunk_index", F.explode(F.sequence(F.lit(0), F.col("chunks_to_open") - 1)))
-        .withColumn("chunk_key", keys.chunk_key())
-    )
+    opened = explode_chunk_keys(changes.rows, F.col("chunks_to_open"))
     untouched = live_chunks(without_documents(history, changes.rows, changes.count), chunking)
-    live = checkpoint(untouched.select(identity).union(opened.select(identity)))
+    live = checkpoint(untouched.select(*opened.columns).union(opened))
     stale = checkpoint_counted(stale_documents(live, gold), rows_to_delete=F.sum("gold_rows"))
 
     def constants(**figures: int | None) -> list[Column]:

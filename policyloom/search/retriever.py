@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyloom.operators.skew import BROADCAST_ROWS, lookup_join
+from policyloom.operators.skew import BROADCAST_ROWS, latest_per_key, lookup_join
 from policyloom.scratch import checkpoint_counted
 from policyloom.search.cells import DEFAULT_RECALL, CellIndex
 from policyloom.search.exact import BROADCAST_QUESTIONS, scan_search, take_if_few
@@ -46,15 +46,20 @@ class Retriever:
         return CellIndex.build(self._corpus.select(self._key, "embedding"), self._ranking.dimensions)
 
 
-def with_details(hits: DataFrame, details: DataFrame, key: str = "chunk_key") -> DataFrame:
-    """Add to `hits` the wide columns of `details`, one row per `key`, that were kept out of the search.
+def with_details(hits: DataFrame, details: DataFrame, key: str = "chunk_key", latest_by: str | None = None) -> DataFrame:
+    """Add to `hits` the wide columns of `details` that were kept out of the search.
 
-    Few hits are broadcast, as a semi join that Spark moves ahead of any shuffle behind `details`.
-    Among many hits, one popular row may be found by every other question.
+    `details` has one row per `key`, or several of which the greatest `latest_by` counts. Few hits are
+    broadcast, so that no other row is shuffled. Among many hits, one row may be found by every other question.
     """
     if details.columns == [key]:
         return hits
     found = checkpoint_counted(hits)
-    if found.count <= BROADCAST_ROWS:
-        return details.join(F.broadcast(found.rows), key, "left_semi").join(F.broadcast(found.rows), key)
+    are_few = found.count <= BROADCAST_ROWS
+    if are_few:
+        details = details.join(F.broadcast(found.rows), key, "left_semi")
+    if latest_by:
+        details = latest_per_key(details, [key], [latest_by]).drop(latest_by)
+    if are_few:
+        return details.join(F.broadcast(found.rows), key)
     return lookup_join(found.rows, details, key, "inner", ["question_id"])

@@ -24,7 +24,9 @@ def replay(rows: DataFrame, drops: int = 3) -> Iterator[DataFrame]:
     dealt.write.partitionBy("replay_drop").parquet(f"{folder}/waiting")
     store.make_folder(f"{folder}/arrived")
     for drop in range(drops):
-        waiting = f"{folder}/waiting/replay_drop={drop}"
+        waiting, arrived = f"{folder}/waiting/replay_drop={drop}", f"{folder}/arrived/{drop}"
         if store.exists(waiting):
-            store.move(waiting, f"{folder}/arrived/{drop}")
+            store.move(waiting, arrived)
+        else:
+            rows.limit(0).write.parquet(arrived)
         yield spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(f"{folder}/arrived")

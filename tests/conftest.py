@@ -1,11 +1,16 @@
 import os
 
 import pytest
+from pyspark import cloudpickle
 
+import tests
 from policyloom.jobs.locations import Locations
 from policyloom.session import get_session
 from tests import awkward_tables
 
+# Test doubles run inside tasks, whose processes cannot import this package.
+cloudpickle.register_pickle_by_value(tests)
+
 
 @pytest.fixture(scope="session")
 def spark():

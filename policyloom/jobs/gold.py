@@ -15,7 +15,7 @@ from policyloom.operators import worklist
 from policyloom.operators.chunking import CHUNK_COLUMNS, DEFAULT_CHUNKING, Chunking
 from policyloom.operators.embedding import GOLD_COLUMNS, embed_chunks
 from policyloom.operators.embedding_replies import grade_replies, parse_embedding_replies, recovered_rows
-from policyloom.operators.history import live_chunks, rows_of
+from policyloom.operators.history import current_rows, live_chunks, rows_of, with_text
 from policyloom.operators.quality import Check, check_embeddings, duplicate_keys, require_columns
 from policyloom.operators.skew import broadcast_if_small
 from policyloom.scratch import Counted, checkpoint_counted
@@ -28,7 +28,10 @@ _NEEDED_OF_SILVER = (*CHUNK_COLUMNS, "valid_from", "is_current")
 
 @dataclass(frozen=True)
 class GoldReport:
-    """What a job did to Gold. `written` holds the rows that it added; `checks` are those of the whole table."""
+    """What a job did to Gold, and the `checks` of the whole table.
+
+    `written` has at least the `chunk_key`, `record_id` and `embedded_at` of each row that the job added.
+    """
 
     written_rows: int
     total_rows: int
@@ -47,30 +50,32 @@ def refresh_gold(
 ) -> GoldReport:
     """Embed the chunks of new and changed documents and any that Gold lacks, replacing the changed documents' rows.
 
-    An absent Gold is created, unless there is nothing to embed. Vectors are saved before the table
-    is touched, so a failing embedder leaves Gold as it was. With `replace_other_models`, documents
+    An absent Gold is created, unless there is nothing to embed. Deletions and additions are published
+    together, so a failing embedder leaves Gold as it was. With `replace_other_models`, documents
     embedded by another model count as changed. Failed checks are reported, not raised; pass them to
     `quality.enforce` to stop on them.
     """
     require_positive("batch_size", batch_size)
-    live = live_chunks(require_columns(history, _NEEDED_OF_SILVER, "Silver"), chunking).select(*CHUNK_COLUMNS)
+    require_columns(history, _NEEDED_OF_SILVER, "Silver")
+
+    def embedded(chunks: DataFrame) -> DataFrame:
+        return embed_chunks(chunks.select(*CHUNK_COLUMNS), embedder, now, batch_size)
+
     if not gold.exists:
-        embedded = checkpoint_counted(embed_chunks(live, embedder, now, batch_size))
-        if embedded.count:
-            gold.overwrite(embedded.rows)
-        return _report(gold, embedded)
-
-    stored = gold.read()
-    stale = checkpoint_counted(worklist.stale_documents(live, stored, embedder.name if replace_other_models else None))
-    needed = worklist.embedding_worklist(live, stored, stale.rows, stale.count).drop("reason")
-    embedded = checkpoint_counted(embed_chunks(needed, embedder, now, batch_size))
-    if embedded.count:
+        rows = embedded(live_chunks(history, chunking))
+        if with_text(current_rows(history), chunking).isEmpty():
+            return _report(gold, rows.limit(0), 0)
+        return _report(gold, gold.overwrite(rows).read(), None)
+
+    model = embedder.name if replace_other_models else None
+    work = worklist.plan_embedding(live_chunks(history, chunking), gold.read(), model)
+    if work.chunks.count:
         gold.merge(
-            affected=lambda rows: rows_of(rows, stale.rows, stale.count),
-            change=lambda rows: worklist.without_documents(rows, stale.rows, stale.count),
-            added=embedded.rows,
+            affected=lambda rows: rows_of(rows, work.stale.rows, work.stale.count),
+            change=lambda rows: worklist.without_documents(rows, work.stale.rows, work.stale.count),
+            added=embedded(work.with_text(history, chunking)),
         )
-    return _report(gold, embedded)
+    return _report(gold, work.chunks.rows.withColumn("embedded_at", F.lit(now)), work.chunks.count)
 
 
 def prune_orphans(history: DataFrame, gold: Table, chunking: Chunking = DEFAULT_CHUNKING) -> int:
@@ -128,11 +133,12 @@ def _replace_rows(gold: Table, written: Counted) -> GoldReport:
     kept = checkpoint_counted(worklist.latest_embeddings(repeats.join(replaced, "chunk_key", "left_anti")))
     new = kept.rows.unionByName(written.rows.select(*GOLD_COLUMNS), allowMissingColumns=True)
     upsert(gold, Counted(new, kept.count + written.count), ["chunk_key"])
-    return _report(gold, written)
+    return _report(gold, written.rows, written.count)
 
 
-def _report(gold: Table, written: Counted) -> GoldReport:
+def _report(gold: Table, written: DataFrame, written_rows: int | None) -> GoldReport:
+    """Check and count the table. Without `written_rows`, all of its rows are new."""
     total, checks = check_embeddings(gold.read()) if gold.exists else (0, [])
-    report = GoldReport(written.count, total, [check.report() for check in checks], written.rows)
+    report = GoldReport(total if written_rows is None else written_rows, total, [*map(Check.report, checks)], written)
     logger.info("Wrote %d rows to %s, which now holds %d", report.written_rows, gold.path, report.total_rows)
     return report

@@ -12,7 +12,7 @@ from policyloom.operators.chunking import DEFAULT_CHUNKING, Chunking, chunk_deli
 from policyloom.operators.deliveries import BRONZE_COLUMNS, latest_deliveries
 from policyloom.operators.history import changed_documents, close_chunks, current_rows, open_chunks, rows_of
 from policyloom.operators.quality import check_unique, enforce, require_columns
-from policyloom.operators.skew import lookup_join
+from policyloom.operators.skew import broadcast_if_small, sieve
 from policyloom.scratch import Counted, checkpoint_counted
 from policyloom.sources.table import Notes, Table
 
@@ -59,7 +59,7 @@ def merge_deliveries(
     """
     bronze = require_columns(bronze, BRONZE_COLUMNS, "Bronze").select(*BRONZE_COLUMNS)
     if not silver.exists:
-        latest, opened = _open_latest(bronze, now, chunking)
+        latest, opened = _open_versions(latest_deliveries(bronze), now, chunking)
         silver.overwrite(opened, notes)
         return Merge(latest.count, 0, latest.totals["chunks"])
 
@@ -71,8 +71,8 @@ def merge_deliveries(
     merge = Merge(changes.count, changes.totals["closing"], changes.totals["opening"])
     if merge.closed_rows or merge.opened_rows:
         changed = changes.rows.select("record_id")
-        deliveries = lookup_join(bronze, changed, "record_id", "left_semi", ["source_path"], changes.count)
-        _, opened = _open_latest(deliveries, now, chunking)
+        latest = latest_deliveries(sieve(bronze, changes, "record_id"))
+        _, opened = _open_versions(latest.join(broadcast_if_small(changed, changes.count), "record_id"), now, chunking)
         silver.merge(
             affected=lambda rows: rows_of(current_rows(rows), changed, changes.count),
             change=lambda rows: close_chunks(rows, changed, now, changes.count),
@@ -82,9 +82,9 @@ def merge_deliveries(
     return merge
 
 
-def _open_latest(deliveries: DataFrame, now: datetime, chunking: Chunking) -> tuple[Counted, DataFrame]:
-    """The latest of `deliveries`, and their new history rows. Raises `DataQualityError` if a chunk key repeats."""
+def _open_versions(deliveries: DataFrame, now: datetime, chunking: Chunking) -> tuple[Counted, DataFrame]:
+    """`deliveries`, counted, and their new history rows. Raises `DataQualityError` if a chunk key repeats."""
     chunks = chunking.count(code_points("content"))
-    latest = checkpoint_counted(latest_deliveries(deliveries), chunks=F.zeroifnull(F.sum(chunks)))
+    latest = checkpoint_counted(deliveries, chunks=F.zeroifnull(F.sum(chunks)))
     enforce([check_unique(explode_chunk_keys(latest.rows, chunks), "chunk_key", "the incoming chunks")])
     return latest, open_chunks(chunk_deliveries(latest.rows, chunking), now)

@@ -6,7 +6,7 @@ from typing import Protocol
 
 import numpy as np
 
-from policyloom.errors import require_positive
+from policyloom.errors import ModelError, require_positive
 from policyloom.models.words import find_words
 
 _REMEMBERED_WORDS = 500_000
@@ -25,15 +25,19 @@ class HashingEmbedder:
     """Counts a text's words in buckets chosen by MD5 (feature hashing, Weinberger et al., 2009).
 
     It needs no network and no training, and measures shared words rather than shared meaning.
+    With `call_limit` it times out, as a hosted model might, on calls of more texts than that.
     """
 
-    def __init__(self, dimensions: int = 256):
+    def __init__(self, dimensions: int = 256, call_limit: int | None = None):
         require_positive("dimensions", dimensions)
         self.name = f"hash-{dimensions}"
         self.dimensions = dimensions
+        self._call_limit = call_limit
         self._buckets = _Buckets(dimensions)
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
+        if self._call_limit is not None and len(texts) > self._call_limit:
+            raise ModelError("Request Timed Out")
         found = find_words(texts)
         buckets = np.fromiter(map(self._buckets.__getitem__, found.words), np.intp, len(found.words))
         counts = np.bincount(found.text * self.dimensions + buckets[found.word], minlength=len(texts) * self.dimensions)

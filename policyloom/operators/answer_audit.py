@@ -119,7 +119,7 @@ def citation_validity(hits: DataFrame, requests: DataFrame, history: DataFrame)
         (end, nothing, end),
     ]
     events = F.array(*[F.struct(a.alias("at"), b.alias("lasts_until"), c.alias("ended")) for a, b, c in boundaries])
-    served = history.join(hits.select("chunk_key").distinct(), "chunk_key", "left_semi")
+    served = lookup_join(history, hits.select("chunk_key").distinct(), "chunk_key", "left_semi", ["valid_from"])
     marks = served.select("chunk_key", F.inline(events)).where(F.col("at").isNotNull()).distinct()
 
     # At the same instant a boundary, whose question_id is null, sorts before a hit.

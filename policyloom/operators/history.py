@@ -24,10 +24,13 @@ def rows_in_force(history: DataFrame, moment: datetime) -> DataFrame:
     return history.where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
 
 
+def with_text(rows: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+    return rows.where(F.col("chunk").isNotNull() & (F.col("chunk_length") > chunking.min_chars))
+
+
 def embeddable(rows: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
     """Of some history rows, those with enough text to embed: one per chunk key, from its latest period."""
-    with_text = rows.where(F.col("chunk").isNotNull() & (F.col("chunk_length") > chunking.min_chars))
-    return latest_per_key(with_text, ["chunk_key"], ["valid_from"])
+    return latest_per_key(with_text(rows, chunking), ["chunk_key"], ["valid_from"])
 
 
 def live_chunks(history: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:

@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.errors import require_positive
 from policyloom.operators.changes import pair_snapshots
 from policyloom.operators.chunking import DEFAULT_CHUNKING, Chunking, explode_chunk_keys
 from policyloom.operators.history import changed_documents, current_rows, live_chunks
-from policyloom.operators.worklist import embedding_worklist, stale_documents, without_documents
-from policyloom.scratch import checkpoint, checkpoint_counted
+from policyloom.operators.worklist import plan_embedding, without_documents
+from policyloom.scratch import checkpoint_counted
 
 
 def tally(key: str, *parts: DataFrame) -> DataFrame:
@@ -92,18 +92,22 @@ def pending_work(
     )
     opened = explode_chunk_keys(changes.rows, F.col("chunks_to_open"))
     untouched = live_chunks(without_documents(history, changes.rows, changes.count), chunking)
-    live = checkpoint(untouched.select(*opened.columns).union(opened))
-    stale = checkpoint_counted(stale_documents(live, gold), rows_to_delete=F.sum("gold_rows"))
-
-    def constants(**figures: int | None) -> list[Column]:
-        return [F.lit(figure or 0).cast("bigint").alias(name) for name, figure in figures.items()]
-
-    work = embedding_worklist(live, gold, stale.rows, stale.count).agg(F.count("*").alias("chunks_to_embed"))
-    return work.select(
-        F.explode(F.array(*map(F.lit, batch_sizes))).alias("batch_size"),
-        *constants(changed_documents=changes.count, **changes.totals, stale_documents=stale.count, **stale.totals),
-        "chunks_to_embed",
-    ).withColumn("batches", F.ceil(F.col("chunks_to_embed") / F.col("batch_size")))
+    work = plan_embedding(untouched.select(*opened.columns).union(opened), gold)
+    figures = {
+        "changed_documents": changes.count,
+        **changes.totals,
+        "stale_documents": work.stale.count,
+        "rows_to_delete": work.stale.totals["gold_rows"],
+    }
+    return (
+        work.chunks.rows.agg(F.count("*").alias("chunks_to_embed"))
+        .select(
+            F.explode(F.array(*map(F.lit, batch_sizes))).alias("batch_size"),
+            *[F.lit(figure or 0).cast("bigint").alias(name) for name, figure in figures.items()],
+            "chunks_to_embed",
+        )
+        .withColumn("batches", F.ceil(F.col("chunks_to_embed") / F.col("batch_size")))
+    )
 
 
 def index_status(searchable: DataFrame, entries: DataFrame) -> DataFrame:

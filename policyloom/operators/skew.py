@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policyloom.functions.times import HOUR, whole
+from policyloom.scratch import Counted
 
 # The most rows of keys and other short values that are ever broadcast: about 100 MB.
 BROADCAST_ROWS = 500_000
 
+# The most 8-byte hashes of keys that are ever broadcast: about 150 MB as a hash table.
+SIEVE_KEYS = 4_000_000
+
 # A key with more rows than this is split over several tasks.
 ROWS_PER_LANE = 250_000
 
@@ -39,6 +43,17 @@ def broadcast_if_small(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= BROADCAST_ROWS else keys
 
 
+def sieve(rows: DataFrame, wanted: Counted, key: str) -> DataFrame:
+    """Drop nearly all rows whose `key` is not `wanted`, where they lie, to spare a later shuffle and exact join.
+
+    The wanted keys' hashes are broadcast. If there are too many of them for that, no row is dropped.
+    """
+    if wanted.count > SIEVE_KEYS:
+        return rows
+    hashes = F.broadcast(wanted.rows.select(F.xxhash64(key).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

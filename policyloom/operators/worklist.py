@@ -1,6 +1,7 @@
 """Deciding what to embed, keep and delete in Gold. Change detection reads keys and hashes, never vectors."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from policyloom.functions.keys import fingerprint
 from policyloom.functions.vectors import is_usable
 from policyloom.operators.chunking import DEFAULT_CHUNKING, Chunking
 from policyloom.operators.history import live_chunks
-from policyloom.operators.skew import latest_per_key, lookup_join, top_per_key
-from policyloom.scratch import checkpoint
+from policyloom.operators.skew import broadcast_if_small, latest_per_key, lookup_join, sieve, top_per_key
+from policyloom.scratch import Counted, checkpoint, checkpoint_counted
 
 # Why a chunk is on the worklist.
 NEW_DOCUMENT = "new_document"
@@ -54,14 +55,27 @@ def stale_documents(live: DataFrame, gold: DataFrame, model: str | None = None)
     return documents.where(F.col("reason").isNotNull())
 
 
-def embedding_worklist(live: DataFrame, gold: DataFrame, stale: DataFrame, stale_count: int | None = None) -> DataFrame:
-    """The `live` chunks to embed, each with its `reason`: all those of `stale` documents, and any that Gold lacks."""
+@dataclass(frozen=True)
+class Worklist:
+    """What a refresh of Gold has to do: the `stale` documents, and the keys of the `chunks` to embed."""
+
+    stale: Counted
+    chunks: Counted
+
+    def with_text(self, history: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+        """The listed chunks' rows of `history`, with their `reason`. If they are few, no other text is shuffled."""
+        listed = broadcast_if_small(self.chunks.rows.select("chunk_key", "reason"), self.chunks.count)
+        return live_chunks(sieve(history, self.chunks, "chunk_key"), chunking).join(listed, "chunk_key")
+
+
+def plan_embedding(live: DataFrame, gold: DataFrame, model: str | None = None) -> Worklist:
+    """List the `live` chunks to embed, each with its `reason`: all those of stale documents, and any that Gold lacks."""
     stored = gold.select("chunk_key").distinct().withColumn("is_stored", F.lit(True))
-    # Live chunks arrive partitioned by chunk key, so this join comes first and needs no shuffle of them.
-    marked = live.join(stored, "chunk_key", "left")
-    marked = lookup_join(marked, stale.select("record_id", "reason"), "record_id", "left", ["chunk_key"], stale_count)
-    needed = marked.where("reason IS NOT NULL OR is_stored IS NULL")
-    return needed.select(*live.columns, F.coalesce("reason", F.lit(MISSING_CHUNK)).alias("reason"))
+    marked = checkpoint(live.select("chunk_key", "record_id", "content_hash").join(stored, "chunk_key", "left"))
+    stale = checkpoint_counted(stale_documents(marked, gold, model), gold_rows=F.zeroifnull(F.sum("gold_rows")))
+    judged = lookup_join(marked, stale.rows.drop("gold_rows"), "record_id", "left", ["chunk_key"], stale.count)
+    needed = judged.where("reason IS NOT NULL OR is_stored IS NULL").fillna({"reason": MISSING_CHUNK})
+    return Worklist(stale, checkpoint_counted(needed.select("chunk_key", "record_id", "reason")))
 
 
 def missing_chunks(live: DataFrame, gold: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policyloom.operators.deliveries import with_keys
+from policyloom.operators.deliveries import BRONZE_COLUMNS, with_keys
+from policyloom.operators.quality import require_columns
 from policyloom.operators.questions import resolve_questions
 from policyloom.operators.worklist import searchable_rows
 from policyloom.scratch import scratch_folder
@@ -40,7 +41,9 @@ class Dataset:
         return f"{self._data_dir}/{name}.parquet"
 
     def bronze(self) -> DataFrame:
-        return with_keys(self["policy_deliveries"])
+        """The delivery log with its keys."""
+        delivered = [name for name in BRONZE_COLUMNS if name not in ("record_id", "content_hash")]
+        return with_keys(require_columns(self["policy_deliveries"], delivered, "Bronze"))
 
     def searchable(self) -> DataFrame:
         return searchable_rows(self["chunk_embeddings"], DIMENSIONS)

@@ -91,6 +91,17 @@ merged AS (
     UNION ALL BY NAME SELECT * FROM opened)"""
 
 
+def gold_work(gold: str = "chunk_embeddings") -> str:
+    """From `live` and `gold`: the `stale` documents and the chunks `to_embed`."""
+    return f"""
+stale AS (
+    SELECT DISTINCT l.record_id
+    FROM (SELECT DISTINCT record_id, content_hash FROM live) l
+    LEFT JOIN (SELECT DISTINCT record_id, content_hash FROM {gold}) g ON g.record_id = l.record_id
+    WHERE g.content_hash IS DISTINCT FROM l.content_hash),
+to_embed AS (SELECT * FROM live WHERE record_id IN (FROM stale) OR chunk_key NOT IN (SELECT chunk_key FROM {gold}))"""
+
+
 def best_hits(questions: str, corpus: str, count: int, keys: str = "chunk_key") -> str:
     """The `count` best rows of `corpus` for each of `questions`, by cosine. Zero vectors match nothing."""
     return f"""(
@@ -115,17 +126,6 @@ SEARCHABLE = f"{NEWEST},\nsearchable AS MATERIALIZED (SELECT * FROM newest WHERE
 
 USABLE_SUITE = f"suite AS MATERIALIZED (SELECT * FROM suite_questions WHERE {usable('query_vector')})"
 
-# From `live` and the stored Gold: the `stale` documents and the chunks `to_embed`.
-GOLD_WORK = """
-stale AS (
-    SELECT DISTINCT l.record_id
-    FROM (SELECT DISTINCT record_id, content_hash FROM live) l
-    LEFT JOIN (SELECT DISTINCT record_id, content_hash FROM chunk_embeddings) g ON g.record_id = l.record_id
-    WHERE g.content_hash IS DISTINCT FROM l.content_hash),
-to_embed AS (
-    SELECT * FROM live
-    WHERE record_id IN (FROM stale) OR chunk_key NOT IN (SELECT chunk_key FROM chunk_embeddings))"""
-
 # Each landed file's top-level `elements`, and the `objects` of the sound files.
 LANDED = r"""
 files AS (

@@ -25,7 +25,6 @@ from policyloom.plans.dataset import (
     Dataset,
     scratch_table,
 )
-from policyloom.scratch import checkpoint_counted
 from policyloom.sources.table import Table
 
 _ACTION_COLUMNS = ("chunk_key", "record_id", "action", "embedding_model", "embedded_at", "new_embedding")
@@ -73,9 +72,8 @@ def gold_refresh_with_pruning(spark: SparkSession, data_dir: str, now: datetime
 def embedding_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the chunks that need embedding, and why."""
     data = Dataset(spark, data_dir)
-    live, gold = live_chunks(data["chunk_history"]), data["chunk_embeddings"]
-    stale = checkpoint_counted(worklist.stale_documents(live, gold))
-    needed = worklist.embedding_worklist(live, gold, stale.rows, stale.count)
+    history = data["chunk_history"]
+    needed = worklist.plan_embedding(live_chunks(history), data["chunk_embeddings"]).with_text(history)
     return needed.select("chunk_key", "record_id", "content_hash", "chunk_index", "chunk", "reason")
 
 
@@ -87,6 +85,15 @@ def embed_questions(spark: SparkSession, data_dir: str, embedder: Embedder | Non
     return embedded.withColumn("embedding_model", F.lit(embedder.name))
 
 
+def embed_with_timeout_split(spark: SparkSession, data_dir: str, batch_size: int = 16, call_limit: int = 3) -> DataFrame:
+    """Embed the live chunks through a model that times out on more than `call_limit` texts, halving such batches.
+
+    `batch_size` and `call_size` show how far each chunk's batch was halved, which helps to choose a batch size.
+    """
+    chunks = live_chunks(Dataset(spark, data_dir)["chunk_history"]).select("chunk_key", "chunk")
+    return embed_texts(chunks, "chunk", HashingEmbedder(call_limit=call_limit), batch_size, trace_calls=True).drop("chunk")
+
+
 def parse_embedding_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn logged embedding responses into vectors paired with their chunks, flagging bad calls."""
     replies = embedding_replies.parse_embedding_replies(Dataset(spark, data_dir)["embedding_calls"])

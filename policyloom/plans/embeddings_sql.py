@@ -2,12 +2,12 @@
 
 from policyloom.plans.dataset_sql import (
     CHUNK_COLUMNS,
-    GOLD_WORK,
     LIVE,
     MERGE_CLOCK,
     NEWEST,
     QUESTIONS,
     SEARCHABLE,
+    gold_work,
     hashed,
     usable,
 )
@@ -43,14 +43,21 @@ SELECT {CHUNK_COLUMNS}, embedding, 'hash-256' AS embedding_model, {MERGE_CLOCK}
 FROM {hashed("live", "chunk", 256)}"""
 
 GOLD_INCREMENTAL_REFRESH = f"""
-WITH {LIVE}, {GOLD_WORK}
+WITH {LIVE}, {gold_work()}
 SELECT {CHUNK_COLUMNS}, embedding_model, embedded_at, NULL::FLOAT[] AS new_embedding
 FROM chunk_embeddings WHERE record_id NOT IN (FROM stale)
 UNION ALL
 SELECT {CHUNK_COLUMNS}, 'hash-64', {MERGE_CLOCK}, embedding FROM {hashed("to_embed", "chunk", 64)}"""
 
+GOLD_REFRESH_WITH_PRUNING = f"""
+WITH {LIVE}, pruned AS (SELECT * FROM chunk_embeddings SEMI JOIN live USING (chunk_key)), {gold_work("pruned")}
+SELECT chunk_key, record_id, 'kept' AS action, embedding_model, embedded_at, NULL::FLOAT[] AS new_embedding
+FROM pruned WHERE record_id NOT IN (FROM stale)
+UNION ALL
+SELECT chunk_key, record_id, 'added', 'hash-64', {MERGE_CLOCK}, embedding FROM {hashed("to_embed", "chunk", 64)}"""
+
 EMBEDDING_WORKLIST = f"""
-WITH {LIVE}, {GOLD_WORK}
+WITH {LIVE}, {gold_work()}
 SELECT chunk_key, record_id, content_hash, chunk_index, chunk,
        CASE WHEN record_id NOT IN (SELECT record_id FROM chunk_embeddings) THEN 'new_document'
             WHEN record_id IN (FROM stale) THEN 'changed_document' ELSE 'missing_chunk' END AS reason

@@ -3,7 +3,6 @@
 from policyloom.plans.dataset_sql import (
     BRONZE,
     CHUNK_COLUMNS,
-    GOLD_WORK,
     LANDED_DOCUMENTS,
     LATEST,
     LIVE,
@@ -11,6 +10,7 @@ from policyloom.plans.dataset_sql import (
     REFRESH_CLOCK,
     SEARCHABLE,
     chunked,
+    gold_work,
     hashed,
     latest_of,
     live_of,
@@ -32,7 +32,7 @@ ingested AS (SELECT * FROM bronze UNION ALL BY NAME SELECT *, {REFRESH_CLOCK} AS
 latest AS {latest_of("ingested")},
 {silver_merge(REFRESH_CLOCK)},
 live AS {live_of("merged")},
-{GOLD_WORK},
+{gold_work()},
 tagged AS (
     SELECT record_id, 'bronze' AS tag FROM ingested
     UNION ALL SELECT record_id, if(is_current, 'current', 'past') FROM merged
@@ -47,7 +47,7 @@ SELECT record_id, count(*) FILTER (tag = 'bronze') AS bronze_rows,
 FROM tagged GROUP BY record_id"""
 
 PENDING_WORK = f"""
-WITH {LATEST}, {silver_merge(MERGE_CLOCK)}, live AS {live_of("merged")}, {GOLD_WORK}
+WITH {LATEST}, {silver_merge(MERGE_CLOCK)}, live AS {live_of("merged")}, {gold_work()}
 SELECT batch_size, (SELECT count(*) FROM changed) AS changed_documents, (SELECT count(*) FROM closed) AS rows_to_close,
        (SELECT count(*) FROM opened) AS chunks_to_open, (SELECT count(*) FROM stale) AS stale_documents,
        (SELECT count(*) FROM chunk_embeddings WHERE record_id IN (FROM stale)) AS rows_to_delete,

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
@@ -97,12 +98,13 @@ class CellIndex:
         drawn = asked.orderBy(F.xxhash64("question_id")).limit(_CALIBRATION_QUESTIONS).toArrow()
         true_hits = scan_search(drawn, asked, self.entries.select(*ranking.keys, "embedding", "cell"), ranking)
         units = unit_rows(to_matrix(drawn["query_vector"], ranking.dimensions))
-        depth_of_cell = np.argsort(nearest_cells(units, self.centres, len(self.centres)), axis=1)
-        place = {question_id: place for place, question_id in enumerate(drawn["question_id"].to_pylist())}
+        found = true_hits.groupBy("question_id", "cell").count().toArrow()
 
         hits_at_depth = np.zeros(len(self.centres))
-        for question_id, cell, hits in true_hits.groupBy("question_id", "cell").count().collect():
-            hits_at_depth[depth_of_cell[place[question_id], cell]] += hits
+        for question_id, unit in zip(drawn["question_id"], units):
+            own = found.filter(pc.field("question_id") == question_id)
+            depth_of_cell = np.argsort(nearest_cells(unit[None], self.centres, len(self.centres))[0])
+            hits_at_depth[depth_of_cell[np.asarray(own["cell"])]] += np.asarray(own["count"])
         probes = int(np.searchsorted(hits_at_depth.cumsum(), recall * hits_at_depth.sum())) + 1
         logger.info("Probing %d of %d cells for a recall of %.2f", probes, len(self.centres), recall)
         return probes
@@ -121,7 +123,7 @@ class CellIndex:
         found = true_hits.join(routes, ["question_id", "cell"], "left").select("depth", F.lit(1).alias("hits"))
         visits = routes.join(sizes, "cell", "left").select("depth", F.zeroifnull("rows").alias("rows"))
 
-        def within(probes: int, column: str):
+        def within(probes: int, column: str) -> Column:
             return F.zeroifnull(F.sum(F.when(F.col("depth") < probes, F.col(column))))
 
         corpus_rows = self.entries.count()

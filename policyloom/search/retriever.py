@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyloom.operators.skew import BROADCAST_ROWS, latest_per_key, lookup_join
+from policyloom.operators.skew import BROADCAST_ROWS, latest_per_key, lookup_join, sieve
 from policyloom.scratch import checkpoint_counted
 from policyloom.search.cells import DEFAULT_RECALL, CellIndex
 from policyloom.search.exact import BROADCAST_QUESTIONS, scan_search, take_if_few
@@ -55,11 +55,8 @@ def with_details(hits: DataFrame, details: DataFrame, key: str = "chunk_key", la
     if details.columns == [key]:
         return hits
     found = checkpoint_counted(hits)
-    are_few = found.count <= BROADCAST_ROWS
-    if are_few:
-        details = details.join(F.broadcast(found.rows), key, "left_semi")
     if latest_by:
-        details = latest_per_key(details, [key], [latest_by]).drop(latest_by)
-    if are_few:
+        details = latest_per_key(sieve(details, found, key), [key], [latest_by]).drop(latest_by)
+    if found.count <= BROADCAST_ROWS:
         return details.join(F.broadcast(found.rows), key)
     return lookup_join(found.rows, details, key, "inner", ["question_id"])

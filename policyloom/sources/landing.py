@@ -1,6 +1,7 @@
 """The landing folder, where JSON files arrive."""
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -42,7 +43,7 @@ def land_files(files: DataFrame, folder: str) -> int:
         for batch in batches:
             for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
                 safe_name = _UNSAFE_IN_NAME.sub(lambda unsafe: f"%{ord(unsafe.group()):02X}", name)
-                draft = f"{root}/.{safe_name}.draft"
+                draft = f"{root}/.{uuid.uuid4().hex}.draft"
                 with system.open_output_stream(draft, compression=None) as stream:
                     stream.write(body.as_buffer())
                 system.move(draft, f"{root}/{safe_name}")

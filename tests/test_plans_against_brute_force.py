@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from policyloom.plans import asking, ingestion, learning, search, streams
+from policyloom.plans import asking, embeddings, ingestion, learning, search, streams
 from policyloom.plans.dataset_sql import BRONZE, LIVE
 from tests import brute_force
 from tests.brute_force import Cosines, is_usable, question_vectors, read, searchable, unit
@@ -75,6 +75,17 @@ def test_answers_are_generated_from_the_served_hits(spark, data_dir):
             assert row[1:] == ("ok", "{chunk} ({source_file})".format_map(hits[min(hits)]), None)
 
 
+def test_halving_batches_changes_no_vector(spark, data_dir):
+    live = run_sql(f"WITH {LIVE} SELECT chunk_key, chunk FROM live ORDER BY chunk_key", data_dir).to_pylist()
+    rows = sorted(embeddings.embed_with_timeout_split(spark, data_dir).collect())
+    assert [row[:2] for row in rows] == [(row["chunk_key"], brute_force.hashed(row["chunk"], 256)) for row in live]
+
+    def pieces(size: int) -> set[int]:
+        return {size} if size <= 3 else pieces(size // 2) | pieces(size - size // 2)
+
+    assert max(row.batch_size for row in rows) == 16 and all(row.call_size in pieces(row.batch_size) for row in rows)
+
+
 def test_index_search_gives_true_scores_and_high_recall(spark, data_dir):
     entries = {row["chunk_key"]: row for row in read(data_dir, "index_entries") if is_usable(row["embedding"])}
     questions = question_vectors(data_dir, "ask_requests")

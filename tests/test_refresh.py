@@ -166,5 +166,6 @@ def test_recovering_the_same_calls_again_changes_nothing(spark, datasets, gold,
 
 def test_changes_too_large_to_broadcast_give_the_same_tables(spark, datasets, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(skew, "SIEVE_KEYS", -1)
     refreshed = layers.refresh_incremental(spark, datasets["awkward"])
     assert_same_rows(refreshed, run_sql(layers_sql.REFRESH_INCREMENTAL, datasets["awkward"]))

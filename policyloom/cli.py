@@ -45,6 +45,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         batch_size=options.batch_size,
         prune=not options.keep_withdrawn,
         replace_other_models=True,
+        reuse_vectors=options.reuse_vectors,
     )
 
 
@@ -84,11 +85,13 @@ def _smoke_test(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the small files of Bronze, Silver and Gold."""
+    """Merge the small files of Bronze, Silver, Gold and the index."""
     locations = Locations.under(options.root)
     compact(Table(spark, locations.bronze), ["record_id", "ingested_at", "source_path"])
     compact(Table(spark, locations.silver), ["record_id", "valid_from", "chunk_key"])
     compact(Table(spark, locations.gold), ["record_id", "chunk_key"])
+    if (entries := VectorIndex(spark, locations.index).entries).exists:
+        compact(entries, ["cell", "chunk_key"])
 
 
 def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -135,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     sized.add_argument("--dimensions", type=int, default=256, help="length of a vector (default: %(default)s)")
 
     embedding = argparse.ArgumentParser(add_help=False, parents=[stored, sized])
-    embedding.add_argument("--embedding-endpoint", nargs=2, metavar=("MODEL", "URL"), help="default: hash words offline")
+    embedding.add_argument("--embedding-endpoint", nargs=2, metavar=("MODEL", "URL"), help="default: hashed words")
     embedding.add_argument("--batch-size", type=int, default=1, help="texts per embedding call (default: %(default)s)")
     embedding.add_argument("--token-variable", help="the executors' environment variable that holds a bearer token")
 
@@ -156,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--landing", help="the folder where JSON files arrive (default: ROOT/landing)")
     refreshing.add_argument("--environment", default="dev")
     refreshing.add_argument("--keep-withdrawn", action="store_true", help="leave withdrawn documents' vectors in Gold")
+    refreshing.add_argument("--reuse-vectors", action="store_true", help="do not embed text that Gold holds already")
 
     command("index", _index, stored, sized).add_argument("action", choices=["build", "sync", "check"])
 

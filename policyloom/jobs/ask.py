@@ -36,7 +36,9 @@ class SuiteReport:
 
 def search_passages(passages: DataFrame, dimensions: int, exact: bool = False) -> Search:
     """Search `passages`, one per chunk key, as they lie: always exactly if `exact`, else as `Retriever` sees fit."""
-    return partial(exact_search, corpus=passages, ranking=Ranking(dimensions)) if exact else Retriever(passages, dimensions)
+    if exact:
+        return partial(exact_search, corpus=passages, ranking=Ranking(dimensions))
+    return Retriever(passages, dimensions)
 
 
 def search_gold(gold: DataFrame, dimensions: int, exact: bool = False) -> Search:
@@ -83,8 +85,13 @@ class Assistant:
     def answer_one(
         self, presets: DataFrame, question: str = "", preset: str = DEFAULT_PRESET, num_results: int = DEFAULT_RESULTS
     ) -> DataFrame:
-        """Answer one question, as one row. Raises `UnansweredError` without an embedding, a hit or an answer."""
+        """Answer one question, as one row.
+
+        An empty embedding fails the job. No hits, or an empty answer, raise `UnansweredError`.
+        """
         require_positive("num_results", num_results)
+        if not self.embedder:
+            raise ValueError("A question given as text needs an embedder")
         request = presets.sparkSession.range(1, numPartitions=1).select(
             F.col("id").alias("question_id"),
             F.lit(question).cast("string").alias("question"),

@@ -79,7 +79,7 @@ def ingest(
     landed = stream_files(configure(spark), locations.landing, max_files_per_batch)
     run_stream(landed, f"{locations.progress}/bronze", append)
     if not Table(spark, locations.bronze).exists:
-        append(Batch(spark.createDataFrame([], landed.schema), "none", 0))
+        append(Batch(spark.createDataFrame([], landed.schema), "without files", 0))
     report.total_rows = Table(spark, locations.bronze).read().count()
     logger.info("Ingested %s: %s", locations.landing, report)
     return report

@@ -34,11 +34,11 @@ def compact(table: Table, cluster_by: Sequence[str], target_bytes: int = TARGET_
     require_positive("target_bytes", target_bytes)
     before = after = table.file_sizes()
     small = {file: size for file, size in before.items() if size < _FULL_ENOUGH * target_bytes}
-    tasks = math.ceil(sum(small.values()) / target_bytes)
+    tasks = max(1, math.ceil(sum(small.values()) / target_bytes))
     rows = table.read(small)
     # A task whose range crosses from one partition into the next writes a file in each.
     crossings = rows.select(*table.partition_by).distinct().count() - 1 if table.partition_by and small else 0
-    if tasks + crossings < len(small):
+    if tasks + max(crossings, 0) < len(small):
         order = [*table.partition_by, *cluster_by]
         table.replace_files(small, rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order))
         after = table.file_sizes()

@@ -13,12 +13,12 @@ from policyloom.jobs.upsert import upsert
 from policyloom.models.embedders import Embedder
 from policyloom.operators import worklist
 from policyloom.operators.chunking import CHUNK_COLUMNS, DEFAULT_CHUNKING, Chunking
-from policyloom.operators.embedding import GOLD_COLUMNS, embed_chunks
+from policyloom.operators.embedding import GOLD_COLUMNS, embed_chunks, with_model_stamp
 from policyloom.operators.embedding_replies import grade_replies, parse_embedding_replies, recovered_rows
 from policyloom.operators.history import current_rows, live_chunks, rows_of, with_text
 from policyloom.operators.quality import Check, check_embeddings, duplicate_keys, require_columns
 from policyloom.operators.skew import broadcast_if_small
-from policyloom.scratch import Counted, checkpoint_counted
+from policyloom.scratch import Counted, checkpoint, checkpoint_counted
 from policyloom.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -47,13 +47,16 @@ def refresh_gold(
     batch_size: int = 1,
     chunking: Chunking = DEFAULT_CHUNKING,
     replace_other_models: bool = False,
+    reuse_vectors: bool = False,
 ) -> GoldReport:
     """Embed the chunks of new and changed documents and any that Gold lacks, replacing the changed documents' rows.
 
     An absent Gold is created, unless there is nothing to embed. Deletions and additions are published
-    together, so a failing embedder leaves Gold as it was. With `replace_other_models`, documents
-    embedded by another model count as changed. Failed checks are reported, not raised; pass them to
-    `quality.enforce` to stop on them.
+    together, so a failing embedder leaves Gold as it was. Failed checks are reported, not raised;
+    pass them to `quality.enforce` to stop on them.
+
+    With `replace_other_models`, documents embedded by another model count as changed. With
+    `reuse_vectors`, a chunk whose text Gold holds under this model takes that vector without a call.
     """
     require_positive("batch_size", batch_size)
     require_columns(history, _NEEDED_OF_SILVER, "Silver")
@@ -61,6 +64,12 @@ def refresh_gold(
     def embedded(chunks: DataFrame) -> DataFrame:
         return embed_chunks(chunks.select(*CHUNK_COLUMNS), embedder, now, batch_size)
 
+    def reused_or_embedded(chunks: DataFrame) -> DataFrame:
+        texts = worklist.with_text_fingerprint(chunks.select(*CHUNK_COLUMNS))
+        matched = checkpoint(worklist.with_donors(texts, gold.read(), embedder.name, embedder.dimensions))
+        reused = with_model_stamp(matched.where("donor_key IS NOT NULL").drop("donor_key"), embedder, now)
+        return reused.unionByName(embedded(matched.where("donor_key IS NULL")))
+
     if not gold.exists:
         rows = embedded(live_chunks(history, chunking))
         if with_text(current_rows(history), chunking).isEmpty():
@@ -70,10 +79,11 @@ def refresh_gold(
     model = embedder.name if replace_other_models else None
     work = worklist.plan_embedding(live_chunks(history, chunking), gold.read(), model)
     if work.chunks.count:
+        chunks = work.with_text(history, chunking)
         gold.merge(
             affected=lambda rows: rows_of(rows, work.stale.rows, work.stale.count),
             change=lambda rows: worklist.without_documents(rows, work.stale.rows, work.stale.count),
-            added=embedded(work.with_text(history, chunking)),
+            added=reused_or_embedded(chunks) if reuse_vectors else embedded(chunks),
         )
     return _report(gold, work.chunks.rows.withColumn("embedded_at", F.lit(now)), work.chunks.count)
 

@@ -98,7 +98,7 @@ class VectorIndex:
         return CellIndex(entries, self.centres).search(questions, Ranking(self.dimensions), recall, probes)
 
     def sync(self, gold: DataFrame) -> SyncReport:
-        """Make the entries equal Gold's searchable rows by applying only the differences. The cells stay as they are."""
+        """Make the entries equal Gold's searchable rows by applying only the differences, keeping the cells."""
         held = self.entries.read().select(*ENTRY_COLUMNS)
         change_type = F.col("change_type")
         feed = checkpoint_counted(

@@ -1,7 +1,7 @@
 """One refresh at a time."""
 
+import re
 import time
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
@@ -20,9 +20,9 @@ def single_writer(spark: SparkSession, folder: str, lease: timedelta) -> Iterato
     others for `lease` at most. It saves duplicate model calls; the tables themselves are safe without it.
     """
     store = FileStore(spark, folder)
-    name = f"{int(time.time() + lease.total_seconds())}-{uuid.uuid4().hex}.lock"
-    with store.marker(f"{folder}/{name}"):
-        others = [other for other in store.names(folder) if other.endswith(".lock") and other != name]
-        if held := [other for other in others if int(other.partition("-")[0]) > time.time()]:
-            raise ConcurrentWriteError(f"Another run holds the lock {folder}/{held[0]}")
+    with store.temporary_marker(folder, f"lock-until-{int(time.time() + lease.total_seconds())}") as own:
+        for name in store.names(folder):
+            lock = re.match(r"lock-until-(\d+)", name)
+            if lock and name != own and int(lock[1]) > time.time():
+                raise ConcurrentWriteError(f"Another run holds the lock {folder}/{name}")
         yield

@@ -11,7 +11,7 @@ from policyloom.jobs.bronze import BronzeReport, ingest
 from policyloom.jobs.gold import GoldReport, prune_orphans, refresh_gold
 from policyloom.jobs.locations import Locations
 from policyloom.jobs.lock import single_writer
-from policyloom.jobs.silver import SilverReport, refresh_silver, silver_table
+from policyloom.jobs.silver import SilverReport, catch_up, silver_table
 from policyloom.models.embedders import Embedder
 from policyloom.operators.chunking import DEFAULT_CHUNKING, Chunking
 from policyloom.operators.quality import enforce
@@ -37,6 +37,7 @@ def refresh(
     chunking: Chunking = DEFAULT_CHUNKING,
     prune: bool = False,
     replace_other_models: bool = False,
+    reuse_vectors: bool = False,
     enforce_checks: bool = True,
     lease: timedelta = timedelta(hours=6),
 ) -> RefreshReport:
@@ -44,19 +45,20 @@ def refresh(
 
     Each stage reads the stored table of the stage before and publishes its own in one step. A failed
     stage stops the run, and calling this again carries on from what is stored. `now` fixes the clock.
-    `prune` also deletes the vectors of withdrawn text, which otherwise stay retrievable.
+    `prune` also deletes the vectors of withdrawn text, which otherwise stay retrievable. For the
+    other options see `refresh_gold`.
     """
     require_positive("batch_size", batch_size)
     with single_writer(spark, locations.locks, lease):
         bronze_report = ingest(spark, locations, environment, now)
 
         silver = silver_table(spark, locations.silver)
-        silver_report = refresh_silver(Table(spark, locations.bronze).read(), silver, now or utc_now(), chunking)
+        silver_report = catch_up(Table(spark, locations.bronze), silver, now or utc_now(), chunking)
 
         gold = Table(spark, locations.gold)
         pruned = prune_orphans(silver.read(), gold, chunking) if prune and gold.exists else 0
         gold_report = refresh_gold(
-            silver.read(), gold, embedder, now or utc_now(), batch_size, chunking, replace_other_models
+            silver.read(), gold, embedder, now or utc_now(), batch_size, chunking, replace_other_models, reuse_vectors
         )
     if enforce_checks:
         enforce(gold_report.checks)

@@ -37,11 +37,26 @@ def silver_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, partition_by=["is_current"])
 
 
+def catch_up(bronze: Table, silver: Table, now: datetime, chunking: Chunking = DEFAULT_CHUNKING) -> SilverReport:
+    """Refresh Silver from the stored Bronze, reading only the deliveries that can change it.
+
+    Silver notes the version of Bronze that it last merged. A delivery can matter only if it arrived
+    no earlier than the earliest one added since, and that filter skips the older files' data.
+    """
+    note = f"merged {bronze.path}"
+    deliveries = bronze.read()
+    if note in silver.notes:
+        added = set(bronze.files).difference(bronze.at(silver.notes[note]).files)
+        earliest = bronze.read(added).agg(F.unix_micros(F.min("ingested_at"))).first()[0]
+        deliveries = deliveries.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+    return refresh_silver(deliveries, silver, now, chunking, {note: bronze.version})
+
+
 def refresh_silver(
-    bronze: DataFrame, silver: Table, now: datetime, chunking: Chunking = DEFAULT_CHUNKING
+    bronze: DataFrame, silver: Table, now: datetime, chunking: Chunking = DEFAULT_CHUNKING, notes: Notes = None
 ) -> SilverReport:
-    """Merge `bronze` into Silver, then count and report Silver's rows."""
-    merge = merge_deliveries(bronze, silver, now, chunking)
+    """Merge the deliveries `bronze` into Silver, then count and report Silver's rows."""
+    merge = merge_deliveries(bronze, silver, now, chunking, notes)
     current, total = silver.read().agg(F.count_if("is_current"), F.count("*")).first()
     report = SilverReport(**vars(merge), current_rows=current, total_rows=total)
     logger.info("Refreshed %s: %s", silver.path, report)

@@ -74,7 +74,8 @@ class CategoryModel:
         return with_computed(documents, {"predicted": StringType(), "confidence": DoubleType()}, classify)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        rows = pa.table({"label": pa.array(self.labels, pa.string()), "centroid": to_vectors(self.centroids, np.float64)})
+        labels = pa.array(self.labels, pa.string())
+        rows = pa.table({"label": labels, "centroid": to_vectors(self.centroids, np.float64)})
         Table(spark, path).overwrite(spark.createDataFrame(rows).coalesce(1), {"dimensions": self.centroids.shape[1]})
 
     @classmethod

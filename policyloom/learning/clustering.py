@@ -43,8 +43,8 @@ def learn_centres(
 ) -> np.ndarray:
     """Up to `count` centres for the unit-length vectors in `column`.
 
-    Passes over all rows go on until at most the share `tolerance` of them lies nearer to another
-    cell's mean than to its own cell's. Without a usable vector there is one centre, at the origin.
+    Passes go on until at most the share `tolerance` of the rows lies nearer to another cell's mean
+    than to its own cell's. Without a usable vector there is one centre, at the origin.
     """
     require_positive("count", count)
     centres = _seed_centres(vectors, column, dimensions, min(count, CENTRE_BYTES // (8 * dimensions)), seed)

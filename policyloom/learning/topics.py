@@ -15,7 +15,8 @@ from policyloom.scratch import checkpoint, checkpoint_counted
 
 def question_topics(requests: DataFrame, dimensions: int, topics: int, seed: int = 0) -> DataFrame:
     """Each request's `topic`, the topic's size, the `distance` to its mean and whether it `is_example` of it."""
-    asked = checkpoint_counted(requests.where(is_usable("query_vector", dimensions)).select("question_id", "query_vector"))
+    usable = requests.where(is_usable("query_vector", dimensions))
+    asked = checkpoint_counted(usable.select("question_id", "query_vector"))
     centres = learn_centres(asked, "query_vector", dimensions, topics, seed, tolerance=0.04)
 
     def place(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -51,7 +51,10 @@ def embed_texts(
 
 def embed_chunks(chunks: DataFrame, embedder: Embedder, now: datetime, batch_size: int = 1) -> DataFrame:
     """Turn chunks into Gold rows: add their vector, the model's name and the time."""
-    embedded = embed_texts(chunks, "chunk", embedder, batch_size)
+    return with_model_stamp(embed_texts(chunks, "chunk", embedder, batch_size), embedder, now)
+
+
+def with_model_stamp(embedded: DataFrame, embedder: Embedder, now: datetime) -> DataFrame:
     return embedded.withColumns({"embedding_model": F.lit(embedder.name), "embedded_at": F.lit(now)})
 
 

@@ -1,6 +1,7 @@
 """Reports across Bronze, Silver, Gold and the index."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from policyloom.errors import require_positive
 from policyloom.operators.changes import pair_snapshots
 from policyloom.operators.chunking import DEFAULT_CHUNKING, Chunking, explode_chunk_keys
-from policyloom.operators.history import changed_documents, current_rows, live_chunks
+from policyloom.operators.history import changed_documents, current_rows, live_chunks, with_text
+from policyloom.operators.skew import latest_per_key
 from policyloom.operators.worklist import plan_embedding, without_documents
 from policyloom.scratch import checkpoint_counted
 
@@ -76,10 +78,11 @@ def pending_work(
     bronze: DataFrame,
     history: DataFrame,
     gold: DataFrame,
+    now: datetime,
     batch_sizes: Sequence[int] = (1,),
     chunking: Chunking = DEFAULT_CHUNKING,
 ) -> DataFrame:
-    """What the next refresh would do, and how many model calls it would make at each batch size.
+    """What a refresh at `now` would do, and how many model calls it would make at each batch size.
 
     The chunks that the merge would open follow from text lengths, so no text is cut or shuffled.
     """
@@ -90,9 +93,10 @@ def pending_work(
         rows_to_close=F.sum("rows_to_close"),
         chunks_to_open=F.sum("chunks_to_open"),
     )
-    opened = explode_chunk_keys(changes.rows, F.col("chunks_to_open"))
-    untouched = live_chunks(without_documents(history, changes.rows, changes.count), chunking)
-    work = plan_embedding(untouched.select(*opened.columns).union(opened), gold)
+    opened = explode_chunk_keys(changes.rows, F.col("chunks_to_open")).withColumn("valid_from", F.lit(now))
+    untouched = without_documents(with_text(current_rows(history), chunking), changes.rows, changes.count)
+    live = latest_per_key(untouched.select(*opened.columns).union(opened), ["chunk_key"], ["valid_from"])
+    work = plan_embedding(live, gold)
     figures = {
         "changed_documents": changes.count,
         **changes.totals,

@@ -27,8 +27,8 @@ def gather_passages(hits: DataFrame) -> DataFrame:
     A group holds the results that one request asked for, all of which go into its one prompt.
     Copies are merged before the shuffle.
     """
-    details = [name for name in hits.columns if name not in ("question_id", "hit_rank")]
-    return hits.groupBy("question_id").agg(F.sort_array(F.collect_set(F.struct("hit_rank", *details))).alias("passages"))
+    passage = F.struct("hit_rank", *[name for name in hits.columns if name not in ("question_id", "hit_rank")])
+    return hits.groupBy("question_id").agg(F.sort_array(F.collect_set(passage)).alias("passages"))
 
 
 def context(passages: Column | str = "passages") -> Column:

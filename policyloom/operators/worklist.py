@@ -69,7 +69,7 @@ class Worklist:
 
 
 def plan_embedding(live: DataFrame, gold: DataFrame, model: str | None = None) -> Worklist:
-    """List the `live` chunks to embed, each with its `reason`: all those of stale documents, and any that Gold lacks."""
+    """List the `live` chunks to embed, with the `reason`: all those of stale documents, and any that Gold lacks."""
     stored = gold.select("chunk_key").distinct().withColumn("is_stored", F.lit(True))
     marked = checkpoint(live.select("chunk_key", "record_id", "content_hash").join(stored, "chunk_key", "left"))
     stale = checkpoint_counted(stale_documents(marked, gold, model), gold_rows=F.zeroifnull(F.sum("gold_rows")))
@@ -101,17 +101,18 @@ def migration_worklist(gold: DataFrame, retired_models: Collection[str], dimensi
     return latest_embeddings(gold.withColumn("action", action)).where(F.col("action").isNotNull())
 
 
-def reusable_vectors(
-    history: DataFrame, gold: DataFrame, model: str, dimensions: int, chunking: Chunking = DEFAULT_CHUNKING
-) -> DataFrame:
-    """Each live chunk that Gold lacks, with the `donor_key` and `embedding` of `model`'s newest vector of its text.
+def with_text_fingerprint(chunks: DataFrame) -> DataFrame:
+    """Add `fingerprint`. Done ahead of a shuffle, it lets Spark leave the text behind."""
+    return chunks.withColumn("fingerprint", fingerprint("chunk"))
 
-    Texts are fingerprinted before any shuffle. Donors are reduced to one per text before the join,
-    so boilerplate that many documents share produces no pairs.
+
+def with_donors(chunks: DataFrame, gold: DataFrame, model: str, dimensions: int) -> DataFrame:
+    """Add to fingerprinted `chunks` the `donor_key` and `embedding` of `model`'s newest vector of their text, if any.
+
+    Donors are reduced to one per text before the join, so boilerplate that many documents share
+    produces no pairs.
     """
-    live = live_chunks(history.withColumn("text", fingerprint("chunk")), chunking)
-    wanted = checkpoint(missing_chunks(live, gold).select("chunk_key", "record_id", "text"))
-    stored = searchable_rows(gold.withColumn("text", fingerprint("chunk")), dimensions)
-    best = top_per_key(stored.where(F.col("embedding_model") == model), ["text"], [F.desc("embedded_at"), "chunk_key"], 1)
-    donors = best.select("text", F.col("chunk_key").alias("donor_key"), "embedding")
-    return lookup_join(wanted, donors, "text", "left", ["chunk_key"]).drop("text")
+    stored = searchable_rows(with_text_fingerprint(gold), dimensions).where(F.col("embedding_model") == model)
+    best = top_per_key(stored, ["fingerprint"], [F.desc("embedded_at"), "chunk_key"], 1)
+    donors = best.select("fingerprint", F.col("chunk_key").alias("donor_key"), "embedding")
+    return lookup_join(checkpoint(chunks), donors, "fingerprint", "left", ["chunk_key"]).drop("fingerprint")

@@ -20,7 +20,8 @@ contexts AS (
     SELECT question_id, count(*)::INT AS sources, string_agg(block, chr(10) || chr(10) ORDER BY hit_rank) AS context
     FROM (SELECT *, concat_ws(chr(10),
                               '[Source ' || row_number() OVER (PARTITION BY question_id ORDER BY hit_rank) || ']',
-                              'source_file: ' || coalesce(source_file, 'None'), 'category: ' || coalesce(category, 'None'),
+                              'source_file: ' || coalesce(source_file, 'None'),
+                              'category: ' || coalesce(category, 'None'),
                               'chunk_key: ' || chunk_key, 'text: ' || chunk) AS block
           FROM hits)
     GROUP BY question_id)"""

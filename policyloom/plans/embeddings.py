@@ -85,13 +85,16 @@ def embed_questions(spark: SparkSession, data_dir: str, embedder: Embedder | Non
     return embedded.withColumn("embedding_model", F.lit(embedder.name))
 
 
-def embed_with_timeout_split(spark: SparkSession, data_dir: str, batch_size: int = 16, call_limit: int = 3) -> DataFrame:
+def embed_with_timeout_split(
+    spark: SparkSession, data_dir: str, batch_size: int = 16, call_limit: int = 3
+) -> DataFrame:
     """Embed the live chunks through a model that times out on more than `call_limit` texts, halving such batches.
 
     `batch_size` and `call_size` show how far each chunk's batch was halved, which helps to choose a batch size.
     """
     chunks = live_chunks(Dataset(spark, data_dir)["chunk_history"]).select("chunk_key", "chunk")
-    return embed_texts(chunks, "chunk", HashingEmbedder(call_limit=call_limit), batch_size, trace_calls=True).drop("chunk")
+    embedder = HashingEmbedder(call_limit=call_limit)
+    return embed_texts(chunks, "chunk", embedder, batch_size, trace_calls=True).drop("chunk")
 
 
 def parse_embedding_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +145,9 @@ def prune_orphan_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def reuse_unchanged_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each chunk that Gold lacks, find a stored vector of the same text that saves calling the model."""
     data = Dataset(spark, data_dir)
-    found = worklist.reusable_vectors(data["chunk_history"], data["chunk_embeddings"], SERVING_MODEL, DIMENSIONS)
+    live, gold = live_chunks(worklist.with_text_fingerprint(data["chunk_history"])), data["chunk_embeddings"]
+    missing = worklist.missing_chunks(live, gold).select("chunk_key", "record_id", "fingerprint")
+    found = worklist.with_donors(missing, gold, SERVING_MODEL, DIMENSIONS)
     return found.withColumn("needs_model", F.col("donor_key").isNull())
 
 

@@ -19,7 +19,8 @@ listed AS (
     SELECT *, list_transform(
         if(json_array_length(reply, '$.data') > 0, reply -> '$.data[*]', reply -> '$.predictions[*]'),
         lambda item: if(json_array_length(item, '$.embedding') > 0,
-                        json_extract_string(item, '$.embedding[*]'), json_extract_string(item, '$.embeddings[*]'))) AS items
+                        json_extract_string(item, '$.embedding[*]'),
+                        json_extract_string(item, '$.embeddings[*]'))) AS items
     FROM calls),
 graded AS (
     SELECT *, CASE
@@ -75,7 +76,8 @@ WITH failed AS (
            contains(lower(error_text), 'timeout') OR contains(lower(error_text), 'timed out') AS timed_out
     FROM embedding_calls WHERE error_text IS NOT NULL),
 pieces AS (
-    SELECT call_id, 1 AS piece, 'retry' AS action, chunk_keys[:half] AS chunk_keys FROM failed WHERE timed_out AND half > 0
+    SELECT call_id, 1 AS piece, 'retry' AS action, chunk_keys[:half] AS chunk_keys
+    FROM failed WHERE timed_out AND half > 0
     UNION ALL SELECT call_id, 2, 'retry', chunk_keys[half + 1:] FROM failed WHERE timed_out AND half > 0
     UNION ALL SELECT call_id, 0, if(timed_out, 'single_timeout', 'other_error'), chunk_keys
               FROM failed WHERE NOT (timed_out AND half > 0))
@@ -94,7 +96,8 @@ applied AS (
     WHERE g.embedded_at IS NULL OR called_at > g.embedded_at)
 SELECT * FROM applied
 UNION ALL
-SELECT chunk_key, record_id, 'kept', embedding_model, embedded_at, NULL FROM newest ANTI JOIN applied USING (chunk_key)"""
+SELECT chunk_key, record_id, 'kept', embedding_model, embedded_at, NULL
+FROM newest ANTI JOIN applied USING (chunk_key)"""
 
 EMBEDDING_MODEL_MIGRATION = f"""
 WITH {NEWEST},

@@ -120,15 +120,17 @@ counted AS (
            len(texts_before) - texts_kept AS texts_removed
     FROM ordered)
 SELECT record_id, version_no, valid_from, content_hash,
-       CASE WHEN version_no = 1 THEN 'first' WHEN content_hash = hash_before THEN 'repeat' WHEN seen_before THEN 'revert'
-            WHEN texts_added + texts_removed = 0 THEN 'same_text' ELSE 'edit' END AS change_kind,
+       CASE WHEN version_no = 1 THEN 'first' WHEN content_hash = hash_before THEN 'repeat'
+            WHEN seen_before THEN 'revert' WHEN texts_added + texts_removed = 0 THEN 'same_text'
+            ELSE 'edit' END AS change_kind,
        texts_added, texts_kept, texts_removed
 FROM counted"""
 
 REASSEMBLE_DOCUMENTS = f"""
 WITH {LIVE},
 pieces AS (
-    SELECT *, lead(chunk_key) OVER (PARTITION BY record_id, content_hash ORDER BY chunk_index, chunk_key) IS NULL AS is_last
+    SELECT *, lead(chunk_key) OVER (PARTITION BY record_id, content_hash ORDER BY chunk_index, chunk_key) IS NULL
+              AS is_last
     FROM live),
 stitched AS (
     SELECT record_id, content_hash,

@@ -12,7 +12,8 @@ LANDING_FILE_VALIDATION = f"""
 WITH {LANDED},
 gaps AS (
     SELECT file_name,
-           list_filter(['content', 'path', 'source_file'], lambda name: NOT list_contains(json_keys(object), name)) AS lacking
+           list_filter(['content', 'path', 'source_file'], lambda name: NOT list_contains(json_keys(object), name))
+               AS lacking
     FROM objects),
 counts AS (
     SELECT file_name, count(*) AS documents, count(*) FILTER (len(lacking) > 0) AS incomplete,

@@ -12,7 +12,7 @@ from policyloom.jobs.silver import silver_table
 from policyloom.models.embedders import HashingEmbedder
 from policyloom.operators import layers, quality
 from policyloom.operators.history import current_rows
-from policyloom.plans.dataset import DIMENSIONS, LOCAL_BATCH_SIZE, REFRESH_CLOCK, Dataset
+from policyloom.plans.dataset import DIMENSIONS, LOCAL_BATCH_SIZE, MERGE_CLOCK, REFRESH_CLOCK, Dataset
 from policyloom.scratch import checkpoint_counted, scratch_folder
 from policyloom.sources.landing import land_files
 from policyloom.sources.table import Table
@@ -62,7 +62,7 @@ def refresh_incremental(spark: SparkSession, data_dir: str, now: datetime = REFR
 def pending_work(spark: SparkSession, data_dir: str, batch_sizes: tuple[int, ...] = (1, 32)) -> DataFrame:
     """Size the next refresh without running it: documents changed, chunks to embed and model calls."""
     data = Dataset(spark, data_dir)
-    return layers.pending_work(data.bronze(), data["chunk_history"], data["chunk_embeddings"], batch_sizes)
+    return layers.pending_work(data.bronze(), data["chunk_history"], data["chunk_embeddings"], MERGE_CLOCK, batch_sizes)
 
 
 def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:

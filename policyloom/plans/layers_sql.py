@@ -70,7 +70,8 @@ GROUP BY layer"""
 LAYER_RECONCILIATION = f"""
 WITH {LATEST}, {LIVE},
 documents AS (
-    SELECT record_id FROM latest UNION SELECT record_id FROM chunk_history UNION SELECT record_id FROM chunk_embeddings),
+    SELECT record_id FROM latest UNION SELECT record_id FROM chunk_history
+    UNION SELECT record_id FROM chunk_embeddings),
 current AS (SELECT record_id, list(DISTINCT content_hash) AS hashes FROM chunk_history WHERE is_current GROUP BY ALL),
 stored AS (SELECT DISTINCT record_id, chunk_key FROM chunk_embeddings),
 lags AS (

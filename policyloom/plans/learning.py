@@ -68,7 +68,9 @@ def train_corpus_embedder(spark: SparkSession, data_dir: str, num_results: int =
     answered = suite.join(hits.agg(F.sort_array(F.collect_list(hit)).alias("hits")), "question_id", "left")
     found = F.coalesce("hits", F.array())
     relevant = F.filter(found["category"], lambda category: category == F.col("category"))
-    return answered.select("question_id", found["chunk_key"].alias("chunk_keys"), F.size(relevant).alias("relevant_hits"))
+    return answered.select(
+        "question_id", found["chunk_key"].alias("chunk_keys"), F.size(relevant).alias("relevant_hits")
+    )
 
 
 def _serving_rows(spark: SparkSession, data_dir: str) -> DataFrame:

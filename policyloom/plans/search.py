@@ -37,10 +37,9 @@ def search_other_metrics(spark: SparkSession, data_dir: str, num_results: int =
     corpus = data.searchable().select("chunk_key", "embedding", "source_file")
 
     def by(metric: str) -> DataFrame:
-        hits = exact_search(questions, corpus, Ranking(DIMENSIONS, metric))
-        return hits.select("question_id", F.lit(metric).alias("metric"), "hit_rank", "chunk_key", "score", "source_file")
+        return exact_search(questions, corpus, Ranking(DIMENSIONS, metric)).withColumn("metric", F.lit(metric))
 
-    return by("l2").union(by("dot"))
+    return by("l2").union(by("dot")).select("question_id", "metric", "hit_rank", "chunk_key", "score", "source_file")
 
 
 def search_within_category(spark: SparkSession, data_dir: str, num_results: int = 3) -> DataFrame:

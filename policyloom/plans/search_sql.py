@@ -15,7 +15,8 @@ _IN_FORCE = f"valid_from <= {QUARTER_START} AND (valid_to IS NULL OR valid_to >
 
 SEARCH_TOP_K = f"""
 WITH {SEARCHABLE}, {USABLE_SUITE}
-SELECT question_id, hit_rank, chunk_key, score, chunk, source_file, category FROM {best_hits("suite", "searchable", 5)}"""
+SELECT question_id, hit_rank, chunk_key, score, chunk, source_file, category
+FROM {best_hits("suite", "searchable", 5)}"""
 
 SEARCH_OTHER_METRICS = f"""
 WITH {SEARCHABLE}, {USABLE_SUITE},

@@ -30,8 +30,8 @@ parsed AS (
     FROM texts),
 final AS (
     SELECT DISTINCT ON (question_id) *,
-           coalesce(nullif(regexp_extract(lower(answer), '^\PL*(allowed|not allowed|conditional|not found)(\PL|$)', 1), ''),
-                    'none') AS verdict
+           coalesce(nullif(regexp_extract(lower(answer), '^\PL*(allowed|not allowed|conditional|not found)(\PL|$)', 1),
+                           ''), 'none') AS verdict
     FROM parsed WHERE status = 'ok' ORDER BY replied_at DESC, reply_id DESC)"""
 
 PARSE_ANSWER_REPLIES = f"WITH {_ANSWERS} SELECT reply_id, question_id, status, answer FROM parsed"

@@ -77,9 +77,8 @@ def stream_ask_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     answers, progress = scratch_table(spark, "answers"), scratch_folder(spark, "progress")
     for stream in replay(data["ask_requests"]):
         requests.answer_requests(stream, presets, assistant, answers, progress)
-    return answers.read().selectExpr(
-        "question_id", "status", "zeroifnull(array_size(passages)) AS hits", "passages.chunk_key AS chunk_keys", "answer"
-    )
+    hits = F.zeroifnull(F.array_size("passages")).alias("hits")
+    return answers.read().select("question_id", "status", hits, F.expr("passages.chunk_key AS chunk_keys"), "answer")
 
 
 def stream_request_reply_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +86,8 @@ def stream_request_reply_join(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     matches, events = scratch_table(spark, "matches"), scratch_table(spark, "events")
     progress = scratch_folder(spark, "progress")
-    for asked, replied in zip(replay(data["ask_requests"].select("question_id", "asked_at")), replay(data["answer_replies"])):
+    request_times = data["ask_requests"].select("question_id", "asked_at")
+    for asked, replied in zip(replay(request_times), replay(data["answer_replies"])):
         requests.match_replies(asked, replied, matches, events, progress)
     return matches.read()
 

@@ -15,7 +15,8 @@ SELECT chunk_key, record_id, content_hash, chunk_index, chunk, chunk_length FROM
 
 STREAM_INGEST_METRICS = """
 SELECT to_timestamp(floor(epoch(ingested_at) / 86400) * 86400) AS window_start, label AS category,
-       count(*) AS deliveries, sum(n)::BIGINT AS content_chars, sum(greatest(ceil((n - 50) / 400), 0))::BIGINT AS chunks,
+       count(*) AS deliveries, sum(n)::BIGINT AS content_chars,
+       sum(greatest(ceil((n - 50) / 400), 0))::BIGINT AS chunks,
        count(*) FILTER (n <= 50) AS without_chunks,
        count(*) FILTER (epoch_us(ingested_at) - epoch_us(revised_at) > 168 * 3600000000) AS late_revisions
 FROM (SELECT ingested_at, revised_at, coalesce(category, '(none)') AS label, coalesce(length(content), 0) AS n
@@ -34,7 +35,8 @@ FROM (SELECT * FROM chunk_embeddings WHERE {usable("embedding")} UNION ALL BY NA
 ORDER BY embedded_at DESC NULLS LAST"""
 
 STREAM_REQUEST_REPLY_JOIN = """
-SELECT q.question_id, count(reply_id) AS timely_replies, first(reply_id ORDER BY replied_at, reply_id) AS first_reply_id,
+SELECT q.question_id, count(reply_id) AS timely_replies,
+       first(reply_id ORDER BY replied_at, reply_id) AS first_reply_id,
        min(epoch_us(replied_at) - epoch_us(asked_at)) // 1000 AS latency_ms, count(reply_id) = 0 AS overdue
 FROM ask_requests q
 LEFT JOIN (SELECT DISTINCT * FROM answer_replies WHERE response IS NOT NULL) r

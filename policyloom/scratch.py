@@ -1,7 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import uuid
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -26,8 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder inside the shared one. It is removed when the application ends."""
-    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    return FileStore(spark, folder).make_temporary_folder(folder)
+    parent = shared_folder(spark)
+    return FileStore(spark, parent).make_temporary_folder(parent, label)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

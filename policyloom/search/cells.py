@@ -4,6 +4,7 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,22 @@ DEFAULT_RECALL = 0.98
 # How many questions are also searched exactly, to learn how many cells the recall takes.
 _CALIBRATION_QUESTIONS = 256
 
+# A mean of this many rows is settled; more would only make every pass of the clustering dearer.
+_TRAINING_ROWS_PER_CELL = 2_000
+
 
 def centres_for(corpus: Counted, dimensions: int, seed: int = 0) -> np.ndarray:
-    """Centres for the square root of as many cells as rows, which balances choosing cells against reading them."""
-    return learn_centres(corpus, "embedding", dimensions, max(1, math.ceil(math.sqrt(corpus.count))), seed)
+    """Centres for the square root of as many cells as rows, which balances choosing cells against reading them.
+
+    Past a few million rows, the centres are learnt from a share of them, drawn by hash. Every row is
+    still given its nearest cell afterwards.
+    """
+    cells = max(1, math.ceil(math.sqrt(corpus.count)))
+    share = _TRAINING_ROWS_PER_CELL * cells / max(corpus.count, 1)
+    if share < 1:
+        lot = F.abs(F.hash(F.lit(seed), *corpus.rows.columns) / 2**31)
+        corpus = checkpoint_counted(corpus.rows.where(lot < share).select("embedding"))
+    return learn_centres(corpus, "embedding", dimensions, cells, seed)
 
 
 @dataclass(frozen=True)
@@ -59,7 +72,7 @@ class CellIndex:
             raise ValueError("Cells serve plain cosine search; use exact_search for other rankings")
         questions = questions.where(is_usable("query_vector", ranking.dimensions))
         probes = self.calibrate(questions, ranking, recall) if probes is None else probes
-        return grid_search(self.route(questions, probes, self.cell_sizes()), self.entries, ranking)
+        return grid_search(self.route(questions, probes, self.cell_sizes), self.entries, ranking)
 
     def route(self, questions: DataFrame, probes: int, sizes: np.ndarray | None = None) -> DataFrame:
         """Add each question's `cells`, nearest first. Given the cells' `sizes`, they hold `num_results` rows."""
@@ -82,6 +95,7 @@ class CellIndex:
 
         return with_computed(questions, {"cells": ArrayType(IntegerType())}, choose)
 
+    @cached_property
     def cell_sizes(self) -> np.ndarray:
         counts = self.entries.where("cell >= 0").groupBy("cell").count().toArrow()
         sizes = np.zeros(len(self.centres), np.int64)

@@ -18,6 +18,11 @@ GROUP_ROWS = 20_000
 _LEAST_TASK_ROWS = 4_000
 _MOST_TASK_ROWS = 1_000_000
 
+_GROUP = ("cell", "lane", "shard")
+
+# For each cell, its numbers of questions and of entries.
+Loads = dict[int, tuple[int, int]]
+
 
 def grid_search(questions: DataFrame, entries: DataFrame, ranking: Ranking, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Each question's exact best hits among the `entries` whose `cell` is one of the question's `cells`.
@@ -30,32 +35,11 @@ def grid_search(questions: DataFrame, entries: DataFrame, ranking: Ranking, grou
     probes = asked.rows.withColumn("cell", F.explode("cells")).drop("cells")
 
     loads = _cell_loads(probes, entries)
-    if crowded := [cell for cell, (_, held) in loads.items() if held > group_rows]:
-        is_crowded = F.col("cell").isin(crowded)
+    if crowded := _crowded_cells(loads, group_rows):
+        is_crowded = F.expr(f"cell IN ({', '.join(map(str, crowded))})")
         thinned = checkpoint(_without_surplus_copies(entries.where(is_crowded), ranking, most_results))
         entries = entries.where(~is_crowded).unionByName(thinned)
-        loads = _cell_loads(probes, entries)
-    splits = pa.table(
-        {
-            "cell": pa.array(loads, pa.int32()),
-            "lanes": pa.array([ceil(probing / group_rows) for probing, _ in loads.values()], pa.int32()),
-            "shards": pa.array([ceil(held / group_rows) for _, held in loads.values()], pa.int32()),
-        }
-    )
-    # One row per cell, and cells are no more numerous than their centres, which are bounded.
-    grid = F.broadcast(questions.sparkSession.createDataFrame(splits))
-
-    def one_of(parts: str, *keys: str) -> Column:
-        return F.pmod(F.hash(*keys), F.col(parts))
-
-    def all_of(parts: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-
-    group = ["cell", "lane", "shard"]
-    left = probes.join(grid, "cell").withColumn("lane", one_of("lanes", "question_id"))
-    right = entries.join(grid, "cell").withColumn("shard", one_of("shards", *ranking.keys))
-    left = left.withColumn("shard", all_of("shards")).drop("lanes", "shards")
-    right = right.withColumn("lane", all_of("lanes")).drop("lanes", "shards")
+        loads |= _cell_loads(probes, thinned)
 
     carried = entries.drop("embedding", "cell")
     carried_names = carried.columns
@@ -70,22 +54,24 @@ def grid_search(questions: DataFrame, entries: DataFrame, ranking: Ranking, grou
         found = shortlist.candidates()
         return pa.Table.from_batches(found) if found else nothing
 
-    # Left to itself Spark sizes tasks by bytes, and would pack groups that are small but costly into one.
-    rows = sum(probing * ceil(held / group_rows) + held * ceil(probing / group_rows) for probing, held in loads.values())
-    cores = questions.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(ceil(rows / _LEAST_TASK_ROWS), 4 * cores), ceil(rows / _MOST_TASK_ROWS), 1)
-    left, right = (side.repartition(tasks, *group).groupBy(*group) for side in (left, right))
-    candidates = left.cogroup(right).applyInArrow(meet, schema)
+    left, right = _split_into_groups(probes, entries, ranking, loads, group_rows)
+    candidates = left.groupBy(*_GROUP).cogroup(right.groupBy(*_GROUP)).applyInArrow(meet, schema)
     return rank_candidates(candidates, ranking, most_results)
 
 
-def _cell_loads(probes: DataFrame, entries: DataFrame) -> dict[int, tuple[int, int]]:
-    """The numbers of questions and of entries in each cell that has both."""
+def _cell_loads(probes: DataFrame, entries: DataFrame) -> Loads:
+    """The loads of the cells that have both questions and entries. Cells are as bounded in number as their centres."""
     sides = probes.select("cell", F.lit(True).alias("asks")).union(entries.select("cell", F.lit(False)))
     counts = sides.groupBy("cell").agg(F.count_if("asks"), F.count_if(~F.col("asks")))
     return {cell: (probing, held) for cell, probing, held in counts.collect() if probing and held}
 
 
+def _crowded_cells(loads: Loads, group_rows: int) -> list[int]:
+    """Cells far larger than the others. Clustering cannot split copies of one vector, so that is the usual cause."""
+    average = sum(held for _, held in loads.values()) / max(len(loads), 1)
+    return [cell for cell, (_, held) in loads.items() if held > max(4 * average, group_rows / 10)]
+
+
 def _without_surplus_copies(entries: DataFrame, ranking: Ranking, most_results: int) -> DataFrame:
     """Rows with one vector tie for every question, so only their first `most_results` keys can ever be hits."""
     # Sorting by 128 bits of hash is many times faster than sorting by arrays that are mostly equal.
@@ -93,3 +79,29 @@ def _without_surplus_copies(entries: DataFrame, ranking: Ranking, most_results:
     alike = ["_hash_1", "_hash_2", "cell", *filter(None, [ranking.scope, ranking.one_per])]
     order = [F.asc_nulls_last(key) for key in ranking.keys]
     return top_per_key(hashed, alike, order, most_results).select(*entries.columns)
+
+
+def _split_into_groups(
+    probes: DataFrame, entries: DataFrame, ranking: Ranking, loads: Loads, group_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their `lane` and `shard`, partitioned alike."""
+    spark = probes.sparkSession
+    lanes = [ceil(probing / group_rows) for probing, _ in loads.values()]
+    shards = [ceil(held / group_rows) for _, held in loads.values()]
+    splits = pa.table([pa.array(column, pa.int32()) for column in (loads, lanes, shards)], ["cell", "lanes", "shards"])
+    grid = F.broadcast(spark.createDataFrame(splits))
+
+    def one_of(parts: str, *keys: str) -> Column:
+        return F.pmod(F.hash(*keys), F.col(parts))
+
+    def all_of(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+    left = probes.join(grid, "cell").withColumns({"lane": one_of("lanes", "question_id"), "shard": all_of("shards")})
+    right = entries.join(grid, "cell").withColumns({"lane": all_of("lanes"), "shard": one_of("shards", *ranking.keys)})
+
+    # Left to itself Spark sizes tasks by bytes, and would pack groups that are small but costly into one.
+    rows = sum(probing * across + held * down for (probing, held), down, across in zip(loads.values(), lanes, shards))
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(min(ceil(rows / _LEAST_TASK_ROWS), 4 * cores), ceil(rows / _MOST_TASK_ROWS), 1)
+    return tuple(side.drop("lanes", "shards").repartition(tasks, *_GROUP) for side in (left, right))

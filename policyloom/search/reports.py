@@ -42,4 +42,4 @@ def related_documents(
     # A document usually finds itself, so it asks for one hit more than it keeps.
     hits = search(asking_for(documents.toDF("question_id", "query_vector"), num_results + 1))
     others = top_per_key(hits.where("question_id != related_id"), ["question_id"], ["hit_rank"], num_results, "place")
-    return others.select(F.col("question_id").alias("record_id"), F.col("place").alias("hit_rank"), "related_id", "score")
+    return others.selectExpr("question_id AS record_id", "place AS hit_rank", "related_id", "score")

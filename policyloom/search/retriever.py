@@ -46,7 +46,9 @@ class Retriever:
         return CellIndex.build(self._corpus.select(self._key, "embedding"), self._ranking.dimensions)
 
 
-def with_details(hits: DataFrame, details: DataFrame, key: str = "chunk_key", latest_by: str | None = None) -> DataFrame:
+def with_details(
+    hits: DataFrame, details: DataFrame, key: str = "chunk_key", latest_by: str | None = None
+) -> DataFrame:
     """Add to `hits` the wide columns of `details` that were kept out of the search.
 
     `details` has one row per `key`, or several of which the greatest `latest_by` counts. Few hits are

@@ -30,22 +30,23 @@ class FileStore:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, folder: str) -> str:
-        """Create `folder`, which must be new, and have it removed when the application ends."""
-        if self.exists(folder):
-            raise FileExistsError(folder)
+    def make_temporary_folder(self, parent: str, label: str) -> str:
+        """Create a folder of a unique name in `parent`, to be removed when the application ends."""
+        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
         self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
         return self.qualified(folder)
 
     @contextmanager
-    def marker(self, path: str) -> Iterator[None]:
-        """Create an empty file, which must be new, for the duration of a `with` block."""
-        self._system.create(self._path(path), False).close()
+    def temporary_marker(self, folder: str, label: str) -> Iterator[str]:
+        """Create an empty file of a unique name in `folder` for the duration of a `with` block, and yield the name."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        marker = self._path(f"{folder}/{name}")
+        self._system.create(marker, False).close()
         try:
-            yield
+            yield name
         finally:
-            self._system.delete(self._path(path), False)
+            self._system.delete(marker, False)
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

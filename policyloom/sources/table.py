@@ -72,8 +72,9 @@ class Table:
         return Table(self.spark, self.path, version=version)
 
     def file_sizes(self) -> dict[str, int]:
-        """The bytes in each file that holds a row."""
-        return {_plain_path(uri): size for uri, size in self._scan().select(f"{_FILE}.*").distinct().collect()}
+        """The bytes in each file, counting none for a file without rows."""
+        filled = self._scan().select(f"{_FILE}.*").distinct().collect()
+        return dict.fromkeys(self.files, 0) | {_plain_path(uri): size for uri, size in filled}
 
     def adopt(self, parquet_path: str, schema: StructType | None = None) -> "Table":
         """Create the table from existing Parquet files, which are neither copied nor ever changed.

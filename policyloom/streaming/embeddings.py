@@ -48,7 +48,9 @@ def maintain_gold(
     run_stream(history.where("is_current"), progress, embed, every)
 
 
-def maintain_index(gold: DataFrame, index: VectorIndex, rejected: Table, progress: str, every: str | None = None) -> None:
+def maintain_index(
+    gold: DataFrame, index: VectorIndex, rejected: Table, progress: str, every: str | None = None
+) -> None:
     """Upsert a stream of Gold rows into the index; the latest `embedded_at` of a chunk wins, whenever it comes.
 
     Rows with an unusable vector change nothing and are appended to `rejected`. Nothing is deleted;

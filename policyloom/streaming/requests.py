@@ -77,10 +77,10 @@ def match_replies(
         arrived = checkpoint(batch.rows.distinct())
         if not batch.has_reached(events):
             events.append(arrived, batch.receipt)
-        question_id = F.col("question_id")
-        touched = checkpoint_counted(arrived.select(question_id).distinct(), low=F.min(question_id), high=F.max(question_id))
+        key = F.col("question_id")
+        touched = checkpoint_counted(arrived.select(key).distinct(), low=F.min(key), high=F.max(key))
         # Where ids grow with time, this range lets the scan skip all of the older log.
-        recent = events.read().where(question_id.between(touched.totals["low"], touched.totals["high"]))
+        recent = events.read().where(key.between(touched.totals["low"], touched.totals["high"]))
         known = lookup_join(recent, touched.rows, "question_id", "left_semi", ["reply_id"], touched.count)
         is_reply = F.col("reply_id").isNotNull()
         latencies = reply_latencies(known.where(~is_reply), known.where(is_reply), deadline_micros, touched.count)

@@ -1,4 +1,4 @@
-"""Small tables full of ties, nulls, copies, boundary values and broken JSON. Everything here is made up for the tests."""
+"""Small tables full of ties, nulls, copies, boundary values and broken JSON. All of it is made up for the tests."""
 
 import hashlib
 import json
@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 TICK = timedelta(microseconds=1)
+WEEK = timedelta(hours=168)
 WORDS = ["Leave", "leave", "hotel", "MEAL", "café", "café", "a_b", "42", "規則", "𠀀", "🧳", "%s", "{x}", "\r\n", " "]
 CATEGORIES = ["leave", "LEAVE", " leave ", "travel", "travel", "", "(none)", None]
 IDENTITIES = [("a", None), (None, "a"), (None, None), ("", None), ("x||y", "z"), ("x", "y||z")]
@@ -35,7 +36,8 @@ ANSWER_REPLIES = [
     '{"choices": [{"message": {"content": 7}}]}',
     '{"choices": [{"message": {"content": []}}]}',
     '{"choices": [{"message": {"content": [{"type": "text", "text": 7}, null, {"type": "Text", "text": "x"}]}}]}',
-    '{"choices": [{"message": {"content": [{"type": "text", "text": "Condi"}, "x", {"type": "text", "text": "tional"}]}}]}',
+    '{"choices": [{"message": {"content": [{"type": "text", "text": "Condi"}, "x", '
+    '{"type": "text", "text": "tional"}]}}]}',
     '{"choices": [{"message": {}}], "predictions": ["Allowed"]}',
     '{"choices": [null], "predictions": ["Allowed"]}',
     '{"choices": "none", "predictions": ["Not found\\nanywhere"]}',
@@ -65,14 +67,16 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
         "served_hits": _with_copies(draw, _served_hits(draw, keys)),
         "answer_replies": _with_copies(draw, _answer_replies(draw)),
         "suite_questions": [
-            {"question_id": number, "question": text, "category": draw.choice(CATEGORIES), "query_vector": _vector(draw)}
-            for number, text in enumerate(["???", "", "hotel", "HOTEL", *(_text(draw, 30) for _ in range(16))])
+            {"question_id": n, "question": text, "category": draw.choice(CATEGORIES), "query_vector": _vector(draw)}
+            for n, text in enumerate(["???", "", "hotel", "HOTEL", *(_text(draw, 30) for _ in range(16))])
         ],
         "question_presets": [
             {"preset": "leave allowance", "question": "How much  Leave?"},
             {"preset": "hotel limits", "question": " hotel "},
         ],
-        "documents": [{"doc_id": 20 - n, "text": text, "source": draw.choice(FILES)} for n, text in enumerate(texts * 2)],
+        "documents": [
+            {"doc_id": 20 - n, "text": text, "source": draw.choice(FILES)} for n, text in enumerate(texts * 2)
+        ],
         "benchmark": [{"item_id": number, "text": text} for number, text in enumerate(texts)],
     }
 
@@ -126,7 +130,7 @@ def _deliveries(draw: random.Random, texts: list) -> list[dict]:
     rows = []
     for _ in range(80):
         arrived = _moment(draw)
-        saved = draw.choice([None, _moment(draw), arrived - timedelta(hours=168), arrived - timedelta(hours=168) - TICK])
+        saved = draw.choice([None, _moment(draw), arrived - WEEK, arrived - WEEK - TICK])
         document = _document(draw, texts)
         # Colliding identities get files of their own, since nothing else would settle a tie between them.
         source_path = f"{draw.choice('aBé')}/{IDENTITIES.index((document['source_file'], document['path']))}"
@@ -137,7 +141,8 @@ def _deliveries(draw: random.Random, texts: list) -> list[dict]:
 def _landing_files(draw: random.Random, texts: list) -> list[dict]:
     def document() -> dict:
         extras = [{}, {"revision": 3}, {"revision": "3b"}, {"years": 2.5}, {"Content": 1, "record_id": "mine"}]
-        extras += [{"steward": {"desk": {"floor": 2}, "site": None}, "steward.site": "x"}, {"tags": [{"a": 1}], "": True}]
+        extras += [{"steward": {"desk": {"floor": 2}, "site": None}, "steward.site": "x"}]
+        extras += [{"tags": [{"a": 1}], "": True}]
         return _document(draw, texts) | draw.choice(extras)
 
     bodies = ["", " \r\n\t", " ", "[ ]", "{}", "null", "7", '"{}"', "[{}, 1]", "[{}, null]", "[[{}]]", "<html>"]
@@ -149,8 +154,8 @@ def _landing_files(draw: random.Random, texts: list) -> list[dict]:
     names = ["export_{}.json", "_{}.json", ".{}", "a b+c {}.json", "{}%20[x]*.json", "12:00 é{}.json", "{}.json.gz"]
     second_drop = datetime(2025, 3, 8, tzinfo=timezone.utc)
     return [
-        {"file_name": names[number % len(names)].format(number), "landed_at": second_drop - number % 2 * TICK, "body": body}
-        for number, body in enumerate(bodies)
+        {"file_name": names[n % len(names)].format(n), "landed_at": second_drop - n % 2 * TICK, "body": body}
+        for n, body in enumerate(bodies)
     ]
 
 
@@ -172,11 +177,14 @@ def _history(draw: random.Random, texts: list) -> list[dict]:
         }
         for index, offset in enumerate(range(0, len(content) - 50, 400)):
             chunk = content[offset : offset + 500]
-            sound = (chunk, len(chunk))
-            chunk, length = draw.choice([sound] * 12 + [(None, None), (None, 99), ("short", 5), (chunk, None), (chunk, 77)])
+            damaged = [(None, None), (None, 99), ("short", 5), (chunk, None), (chunk, 77)]
+            chunk, length = draw.choice([(chunk, len(chunk))] * 12 + damaged)
             key = _key(version["record_id"], version["content_hash"], index)
+            if rows and draw.random() < 0.1:
+                key, _ = draw.choice(list(rows))
+            described = {"chunk_key": key, "chunk_index": index, "chunk": chunk, "chunk_length": length}
             if draw.random() < 0.92:
-                rows[key, start] = version | {"chunk_key": key, "chunk_index": index, "chunk": chunk, "chunk_length": length}
+                rows[key, start] = version | described
     return list(rows.values())
 
 
@@ -205,7 +213,7 @@ def _embedding_calls(draw: random.Random, keys: list[str]) -> list[dict]:
         sent = draw.choices(keys, k=draw.choice([0, 1, 1, 2, 5]))
         items = [{"embedding": _good_vector(draw)} for _ in sent]
         quoted = [{"embedding": [], "embeddings": list(map(str, item["embedding"]))} for item in items]
-        bad = draw.choice([[1], None, {"embedding": [1, None]}, {"embedding": [True]}, {"embedding": ["NaN"]}, {"embeddings": []}])
+        bad = draw.choice([[1], None, *({"embedding": numbers} for numbers in ([1, None], [True], ["NaN"], []))])
         replies = [{"data": items}] * 5 + [{"data": [], "predictions": quoted}, {"data": "x", "predictions": items}]
         replies += [{}, [], {"data": items * 2}, {"data": [bad, *items[1:]]}, {"data": [{"embedding": [0, "1e2"]}]}]
         response = draw.choice([None, '{"data": [', *map(json.dumps, replies)])

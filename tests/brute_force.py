@@ -19,9 +19,8 @@ def is_usable(vector: list | None) -> bool:
 def searchable(data_dir: str, model: str | None = None) -> dict[str, dict]:
     by_time = sorted(read(data_dir, "chunk_embeddings"), key=lambda row: row["embedded_at"])
     latest = {row["chunk_key"]: row for row in by_time}
-    return {
-        key: row for key, row in latest.items() if is_usable(row["embedding"]) and model in (None, row["embedding_model"])
-    }
+    usable = {key: row for key, row in latest.items() if is_usable(row["embedding"])}
+    return {key: row for key, row in usable.items() if model in (None, row["embedding_model"])}
 
 
 def question_vectors(data_dir: str, table: str) -> dict[int, list]:

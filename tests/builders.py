@@ -15,7 +15,9 @@ from policyloom.jobs.locations import Locations
 from policyloom.models.embedders import HashingEmbedder
 from policyloom.operators.deliveries import with_keys
 
-DELIVERY_SCHEMA = "source_file string, path string, category string, content string, source_path string, ingested_at timestamp"
+DELIVERY_SCHEMA = (
+    "source_file string, path string, category string, content string, source_path string, ingested_at timestamp"
+)
 
 
 def day(number: int) -> datetime:

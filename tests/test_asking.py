@@ -31,7 +31,7 @@ def questions(spark, *texts: str):
 
 
 def test_the_model_gets_the_whole_prompt_as_one_user_message(search, presets):
-    assistant = Assistant(search, 64, lambda messages, passages: repr(messages), EMBEDDER, instructions="Be brief: 5%d\n")
+    assistant = Assistant(search, 64, lambda messages, _: repr(messages), EMBEDDER, instructions="Be brief: 5%d\n")
     prompt = (
         "Be brief: 5%d\nPolicy context:\n"
         "[Source 1]\nsource_file: hotel.txt\ncategory: None\nchunk_key: k1\ntext: hotel {rates} 100%s\n\n"
@@ -43,9 +43,12 @@ def test_the_model_gets_the_whole_prompt_as_one_user_message(search, presets):
     assert tuples(answered, "answer", "sources") == [(repr([{"role": "user", "content": prompt}]), sources)]
 
 
-@pytest.mark.parametrize(("preset", "answer"), [("hotels", "hotel {rates} 100%s (hotel.txt)"), ("custom", "leave days (None)")])
+@pytest.mark.parametrize(
+    ("preset", "answer"), [("hotels", "hotel {rates} 100%s (hotel.txt)"), ("custom", "leave days (None)")]
+)
 def test_an_empty_question_falls_back_to_a_preset(search, presets, preset, answer):
-    assert Assistant(search, 64, QuotingAnswerer(), EMBEDDER).answer_one(presets, preset=preset).first().answer == answer
+    assistant = Assistant(search, 64, QuotingAnswerer(), EMBEDDER)
+    assert assistant.answer_one(presets, preset=preset).first().answer == answer
 
 
 def test_one_question_fails_loudly(search, presets):

@@ -19,7 +19,8 @@ def evaluate(spark, kind: str, values: list, expression) -> list:
 
 def test_keys_have_their_known_values(spark):
     rows = [("a.txt", "hr/a.txt", "hello", "hr", 0), ("a.txt", "hr/a.txt", "hello", None, 0)]
-    keyed = with_keys(frame(spark, rows, "source_file string, path string, content string, category string, chunk_index int"))
+    schema = "source_file string, path string, content string, category string, chunk_index int"
+    keyed = with_keys(frame(spark, rows, schema))
     labelled, unlabelled = keyed.withColumn("chunk_key", keys.chunk_key()).collect()
     assert labelled.record_id == "a0e5686e88ba0a47aa6129a2059238f8f951c9cd34cc627df324d463c354ac2a"
     assert labelled.content_hash == "34f737fe20c4916c7d8e5b219d17772524993bb5af2d5a050d8ff45b768cd8d5"

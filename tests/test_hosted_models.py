@@ -40,7 +40,8 @@ def test_a_busy_endpoint_is_tried_again_with_its_token(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("statuses", "error"), [([401], urllib.error.HTTPError), ([429, 429], urllib.error.HTTPError), ([504], TimeoutError)]
+    ("statuses", "error"),
+    [([401], urllib.error.HTTPError), ([429, 429], urllib.error.HTTPError), ([504], TimeoutError)],
 )
 def test_other_refusals_are_raised(monkeypatch, statuses, error):
     seen = serve(monkeypatch, *statuses)

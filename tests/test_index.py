@@ -14,7 +14,8 @@ GOLD_SCHEMA = (
 @pytest.fixture(scope="module")
 def gold(spark):
     vectors = np.random.default_rng(1).standard_normal((100, 8)).tolist() + [None]
-    return frame(spark, [(f"k{n}", "a.txt", None, "model", vector, day(1)) for n, vector in enumerate(vectors)], GOLD_SCHEMA)
+    rows = [(f"k{n}", "a.txt", None, "model", vector, day(1)) for n, vector in enumerate(vectors)]
+    return frame(spark, rows, GOLD_SCHEMA)
 
 
 def test_one_cell_is_read_from_its_own_files(spark, gold, tmp_path, caplog):

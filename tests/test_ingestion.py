@@ -63,7 +63,8 @@ def test_no_value_is_lost_as_the_schema_evolves(spark, locations):
 
 
 def test_fields_never_take_over_other_columns(spark, locations):
-    land(locations, "1.json", document("a", "text", **{"Content": "1", "record_id": "2", "a.b": "3", "a b": "4", "": "5"}))
+    clashing = {"Content": "1", "record_id": "2", "a.b": "3", "a b": "4", "": "5"}
+    land(locations, "1.json", document("a", "text", **clashing))
     ingest(spark, locations)
     columns = ["content", "length(record_id)", "Content_2", "record_id_2", "a_b_2", "a_b", "field_"]
     assert tuples(Table(spark, locations.bronze).read(), *columns) == [("text", 64, "1", "2", "3", "4", "5")]

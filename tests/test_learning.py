@@ -21,11 +21,12 @@ def test_partial_sums_add_up_with_and_without_a_shuffle(spark, monkeypatch, coll
         numbers = np.asarray(batch["id"])
         np.add.at(total, (numbers % 3, numbers % 2), numbers)
 
-    assert matrices.sum_over(spark.range(12, numPartitions=5), (4, 2), add).tolist() == [[6, 12], [14, 8], [10, 16], [0, 0]]
+    sums = matrices.sum_over(spark.range(12, numPartitions=5), (4, 2), add)
+    assert sums.tolist() == [[6, 12], [14, 8], [10, 16], [0, 0]]
 
 
 def test_centres_do_not_depend_on_partitioning(spark):
-    vectors = frame(spark, [(row,) for row in np.random.default_rng(0).standard_normal((600, 5)).tolist()], "v array<float>")
+    vectors = frame(spark, np.random.default_rng(0).standard_normal((600, 1, 5)).tolist(), "v array<float>")
     first, second = (learn_centres(checkpoint_counted(vectors.repartition(parts)), "v", 5, 9) for parts in (1, 7))
     assert np.array_equal(first, second)
 
@@ -52,7 +53,8 @@ def test_a_saved_category_model_predicts_alike(spark, tmp_path):
 
 
 def test_a_saved_corpus_embedder_serves_the_refresh(spark, tmp_path):
-    history = checkpoint_counted(backfill_history(deliveries(spark, ("a", prose("hotel"), 1), ("b", prose("leave"), 1))))
+    bronze = deliveries(spark, ("a", prose("hotel"), 1), ("b", prose("leave"), 1))
+    history = checkpoint_counted(backfill_history(bronze))
     learnt = learn_embedder(history, "chunk", dimensions=4)
     save_embedder(learnt, spark, str(tmp_path / "model"))
     embedder = load_embedder(spark, str(tmp_path / "model"))

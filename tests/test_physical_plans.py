@@ -37,7 +37,8 @@ def test_text_and_json_are_handled_without_python(spark, datasets, explain, plan
 def test_change_detection_reads_no_vectors_and_shuffles_no_text(spark, datasets, explain):
     data = Dataset(spark, datasets["awkward"])
     stale = explain(stale_documents(live_chunks(data["chunk_history"]), data["chunk_embeddings"]))
-    assert "embedding:" not in stale and "record_id" in shuffled_columns(stale) and "chunk" not in shuffled_columns(stale)
+    assert "embedding:" not in stale
+    assert "record_id" in shuffled_columns(stale) and "chunk" not in shuffled_columns(stale)
     assert "content" not in shuffled_columns(explain(history.changed_documents(spark, datasets["awkward"])))
 
 

@@ -66,7 +66,7 @@ def test_every_request_is_answered_from_near_chunks(spark, data_dir, plan):
 def test_answers_are_generated_from_the_served_hits(spark, data_dir):
     served = grouped(read(data_dir, "served_hits"), "question_id")
     rows = asking.generate_answers(spark, data_dir).collect()
-    assert sorted(row.question_id for row in rows) == sorted(row["question_id"] for row in read(data_dir, "ask_requests"))
+    assert sorted(row.question_id for row in rows) == sorted(grouped(read(data_dir, "ask_requests"), "question_id"))
     for row in rows:
         hits = {hit["hit_rank"]: hit for hit in served[row.question_id]}
         if not hits or sum(len(hit["chunk"]) for hit in hits.values()) > 3000:

@@ -15,7 +15,9 @@ from policyloom.jobs.refresh import refresh
 from policyloom.jobs.silver import SilverReport, refresh_silver, silver_table
 from policyloom.models.embedders import HashingEmbedder
 from policyloom.operators import skew
+from policyloom.operators.chunking import CHUNK_COLUMNS
 from policyloom.operators.deliveries import with_keys
+from policyloom.operators.embedding import embed_chunks
 from policyloom.operators.history import backfill_history, live_chunks
 from policyloom.operators.history_audit import audit_history, reassemble
 from policyloom.plans import layers, layers_sql
@@ -43,7 +45,8 @@ def test_three_loads_of_edits_withdrawals_and_reverts(spark, datasets, silver, g
         """
         SELECT CASE WHEN load = 2 AND doc_id % 10 = 0 THEN text || ' [rev 2]'
                     WHEN load = 2 AND doc_id % 10 = 3 THEN 'withdrawn' ELSE text END AS content,
-               CASE WHEN load = 2 AND doc_id % 10 = 1 THEN 'reclassified' WHEN doc_id % 17 != 0 THEN lang END AS category,
+               CASE WHEN load = 2 AND doc_id % 10 = 1 THEN 'reclassified'
+                    WHEN doc_id % 17 != 0 THEN lang END AS category,
                'doc_' || doc_id AS source_file, source AS path, 'landing' AS source_path,
                make_timestamp(2024, 1, load, 0, 0, 0, 'UTC') AS ingested_at
         FROM {documents} LATERAL VIEW explode(array(1, 2, 3)) AS load
@@ -74,7 +77,7 @@ def test_a_second_refresh_writes_nothing(spark, locations, tmp_path):
     refresh(spark, locations, EMBEDDER)
     idle = RecordingEmbedder(tmp_path)
     report = refresh(spark, locations, idle, prune=True)
-    assert (report.silver, report.gold.total_rows, idle.calls) == (SilverReport(1, 0, 0, 1, 1), 1, [])
+    assert (report.silver, report.gold.total_rows, idle.calls) == (SilverReport(0, 0, 0, 1, 1), 1, [])
     assert [Table(spark, path).version for path in (locations.bronze, locations.silver, locations.gold)] == [1, 1, 1]
 
 
@@ -84,7 +87,8 @@ def test_a_refresh_resumes_after_its_embedder_fails(spark, locations, tmp_path):
     land(locations, "2.json", [document("edited", prose("new")), document("withdrawn", "")])
     with pytest.raises(PythonException, match="no route"):
         refresh(spark, locations, UnreachableEmbedder(16), now=day(2))
-    assert tuples(Table(spark, locations.gold).read(), "chunk") == [(prose(n),) for n in ("edited", "kept", "withdrawn")]
+    first_texts = [(prose(name),) for name in ("edited", "kept", "withdrawn")]
+    assert tuples(Table(spark, locations.gold).read(), "chunk") == first_texts
 
     embedder = RecordingEmbedder(tmp_path)
     report = refresh(spark, locations, embedder, now=day(2), prune=True)
@@ -92,6 +96,25 @@ def test_a_refresh_resumes_after_its_embedder_fails(spark, locations, tmp_path):
     assert tuples(Table(spark, locations.gold).read(), "chunk") == [(prose("kept"),), (prose("new"),)]
 
 
+def test_a_clock_that_stands_still_or_runs_backwards_loses_no_delivery(spark, locations):
+    land(locations, "5.json", document("a", prose("first")))
+    refresh(spark, locations, EMBEDDER, now=day(5))
+    land(locations, "4.json", document("a", prose("lower")))
+    refresh(spark, locations, EMBEDDER, now=day(5))
+    land(locations, "9.json", [document("a", prose("earlier")), document("b", prose("new"))])
+    refresh(spark, locations, EMBEDDER, now=day(1))
+    assert tuples(Table(spark, locations.silver).read(), "chunk") == [(prose("first"),), (prose("new"),)]
+
+
+def test_an_edit_can_reuse_the_vectors_of_unchanged_text(spark, silver, gold, tmp_path):
+    opening, embedder = prose("alpha", 500), RecordingEmbedder(tmp_path)
+    for number, model in [(1, EMBEDDER), (2, embedder)]:
+        refresh_silver(deliveries(spark, ("a", f"{opening} ending {number}", number)), silver, day(number))
+        refresh_gold(silver.read(), gold, model, day(number), reuse_vectors=True)
+    assert embedder.texts == [f"{opening[400:]} ending 2"]
+    assert_same_rows(gold.read(), embed_chunks(live_chunks(silver.read()).select(*CHUNK_COLUMNS), EMBEDDER, day(2)))
+
+
 def test_no_stage_runs_after_one_fails(spark, locations):
     land(locations, "1.json", {"unrelated": 1})
     with pytest.raises(MissingColumnsError):
@@ -112,7 +135,7 @@ def test_one_refresh_runs_at_a_time(spark, locations):
     with single_writer(spark, locations.locks, timedelta(hours=1)), pytest.raises(ConcurrentWriteError):
         refresh(spark, locations, EMBEDDER)
     with single_writer(spark, locations.locks, timedelta(0)), single_writer(spark, locations.locks, timedelta(hours=1)):
-        assert len([name for name in os.listdir(locations.locks) if name.endswith(".lock")]) == 2
+        assert len([name for name in os.listdir(locations.locks) if name.startswith("lock")]) == 2
 
 
 def test_each_layer_names_its_missing_columns(spark, silver, gold):

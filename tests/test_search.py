@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from policyloom.models.embedders import HashingEmbedder
 from policyloom.operators.embedding import embed_questions
-from policyloom.search import retriever
+from policyloom.search import cells, retriever
 from policyloom.search.cells import CellIndex
 from policyloom.search.compression import compress
 from policyloom.search.exact import embedding_on_the_fly, exact_search
@@ -32,10 +32,10 @@ def tie_ridden(seed: int, rows: int = 120) -> tuple[list[tuple], list[tuple]]:
         return [float(draw.randint(-2, 2)) for _ in range(3)]
 
     questions = [(n, vector(), draw.choice([0, 1, 2, 3]), draw.choice([None, "a", "b", "unknown"])) for n in range(12)]
-    corpus = [
-        (f"k{key}", draw.choice([[1.0, 1.0, 0.0], vector(), vector()]), f"r{draw.randrange(6)}", draw.choice([None, *"abc"]))
-        for key in draw.sample(range(1000), rows)
-    ]
+    corpus = []
+    for key in draw.sample(range(1000), rows):
+        embedding = draw.choice([[1.0, 1.0, 0.0], vector(), vector()])
+        corpus.append((f"k{key}", embedding, f"r{draw.randrange(6)}", draw.choice([None, *"abc"])))
     return questions, corpus
 
 
@@ -46,10 +46,11 @@ def brute_force_hits(questions: list[tuple], corpus: list[tuple], ranking: Ranki
         for key, vector, record, label in corpus:
             if any(asked) and any(vector) and (not ranking.scope or area in (None, label)):
                 dot = float(np.dot(asked, vector))
-                score = {"dot": dot, "l2": math.dist(asked, vector), "cosine": dot / math.hypot(*asked) / math.hypot(*vector)}
+                cosine = dot / math.hypot(*asked) / math.hypot(*vector)
+                score = {"dot": dot, "l2": math.dist(asked, vector), "cosine": cosine}
                 scored.append((round(score[ranking.metric], 6), key, record if ranking.one_per else key))
-        best = {}
-        for score, key, group in sorted(scored, key=lambda hit: (hit[0] if ranking.metric == "l2" else -hit[0], hit[1])):
+        best, sign = {}, 1 if ranking.metric == "l2" else -1
+        for score, key, group in sorted(scored, key=lambda hit: (sign * hit[0], hit[1])):
             best.setdefault(group, (key, score))
         hits += [(question_id, rank, *hit) for rank, hit in enumerate(list(best.values())[:wanted], 1)]
     return sorted(hits, key=repr)
@@ -69,8 +70,9 @@ rankings = st.builds(
 @given(st.integers(), st.integers(1, 150), st.integers(1, 150), rankings)
 def test_a_shortlist_equals_brute_force_however_the_rows_are_batched(seed, rows, batch_rows, ranking):
     questions, corpus = tie_ridden(seed, rows)
-    names = ["question_id", "query_vector", "num_results"]
-    asked = pa.table([*list(zip(*questions))[:3], pa.array([row[3] for row in questions], pa.string())], [*names, "area"])
+    names = ["question_id", "query_vector", "num_results", "area"]
+    *columns, scopes = zip(*questions)
+    asked = pa.table([*columns, pa.array(scopes, pa.string())], names)
     shortlist = Shortlist(asked, ranking)
     for start in range(0, rows, batch_rows):
         keys, vectors, records, areas = zip(*corpus[start : start + batch_rows])
@@ -83,7 +85,9 @@ def test_a_shortlist_equals_brute_force_however_the_rows_are_batched(seed, rows,
     )
 
 
-@pytest.mark.parametrize("ranking", [Ranking(3), Ranking(3, "l2"), Ranking(3, "dot", scope="area", one_per="record_id")])
+@pytest.mark.parametrize(
+    "ranking", [Ranking(3), Ranking(3, "l2"), Ranking(3, "dot", scope="area", one_per="record_id")]
+)
 def test_broadcast_and_shuffled_search_both_equal_brute_force(spark, ranking):
     questions, corpus = tie_ridden(1)
     questions.append((99, [1.0, 1.0, 0.0], 7, None))
@@ -92,15 +96,18 @@ def test_broadcast_and_shuffled_search_both_equal_brute_force(spark, ranking):
     assert tuples(exact_search(asked, rows, ranking), *HIT) == expected
     assert tuples(exact_search(asked, rows, ranking, broadcast_limit=2), *HIT) == expected
 
-    one_cell = asked.withColumn("cells", F.array(F.lit(0))), rows.withColumn("cell", F.lit(0))
-    assert tuples(grid_search(*one_cell, ranking, group_rows=5), *HIT) == expected
+    # Every question probes every cell, and the copies crowd one of them.
+    probing = asked.withColumn("cells", F.expr("sequence(0, 19)"))
+    placed = rows.withColumn("cell", F.expr("pmod(hash(embedding), 20)"))
+    assert tuples(grid_search(probing, placed, ranking, group_rows=4), *HIT) == expected
 
 
 def test_texts_are_searched_alike_with_and_without_broadcast(spark):
     embedder = HashingEmbedder(32)
     texts = frame(spark, [(f"k{n}", f"word{n % 5} word{n % 3}") for n in range(30)], "chunk_key string, chunk string")
     asked = frame(spark, [(1, "WORD1"), (2, "word2 word4"), (3, "?")], "question_id int, question string")
-    arguments = asking_for(embed_questions(asked, embedder), 2), texts, Ranking(32), embedding_on_the_fly("chunk", embedder, 9)
+    questions = asking_for(embed_questions(asked, embedder), 2)
+    arguments = questions, texts, Ranking(32), embedding_on_the_fly("chunk", embedder, 9)
     hits = tuples(exact_search(*arguments))
     assert len(hits) == 4 and hits == tuples(exact_search(*arguments, broadcast_limit=0))
 
@@ -124,13 +131,20 @@ def test_probes_are_raised_until_the_recall_is_reached(formless):
     exact = set(tuples(exact_search(questions, corpus, ranking), "question_id", "chunk_key"))
 
     def recall(**options) -> float:
-        return len(exact.intersection(tuples(index.search(questions, ranking, **options), "question_id", "chunk_key"))) / 2000
+        found = tuples(index.search(questions, ranking, **options), "question_id", "chunk_key")
+        return len(exact.intersection(found)) / len(exact)
 
     assert recall(probes=1) < 0.6 and 0.95 < recall() < 1 and recall(recall=1) == 1
     curve = {row.probes: row.recall for row in index.recall_curve(questions, ranking, [3]).collect()}
     assert curve["3"] == recall(probes=3)
 
 
+def test_every_row_is_indexed_when_centres_are_learnt_from_a_share(formless, monkeypatch):
+    monkeypatch.setattr(cells, "_TRAINING_ROWS_PER_CELL", 10)
+    sizes = CellIndex.build(formless[1], 16).cell_sizes
+    assert (len(sizes), sizes.sum()) == (45, 2000) and sizes.all()
+
+
 def test_a_question_visits_more_cells_when_its_own_hold_too_few_rows(formless):
     questions, corpus = formless
     greedy = questions.where("question_id < 2").withColumn("num_results", F.expr("int(300 + question_id * 5000)"))

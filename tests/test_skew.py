@@ -33,7 +33,8 @@ def test_hot_keys_beyond_the_bound_are_still_joined(spark, lopsided, monkeypatch
 @pytest.mark.parametrize("then_by", [[], ["id"]])
 def test_sliced_running_aggregates_equal_one_window_per_key(spark, slice_micros, then_by):
     draw = random.Random(slice_micros)
-    rows = [(n, draw.choice("aaab"), draw.randint(-30, 30), draw.choice([None, draw.randint(0, 999)])) for n in range(200)]
+    values = [draw.choice([None, draw.randint(0, 999)]) for _ in range(200)]
+    rows = [(n, draw.choice("aaab"), draw.randint(-30, 30), value) for n, value in enumerate(values)]
     events = frame(spark, rows, "id int, key string, at bigint, value int")
     ordered = Window.partitionBy("key").orderBy("at", *then_by)
     earlier = (ordered.rowsBetween if then_by else ordered.rangeBetween)(Window.unboundedPreceding, -1)

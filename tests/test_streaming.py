@@ -70,8 +70,8 @@ def test_a_late_delivery_does_not_undo_a_withdrawal(spark, locations, tmp_path):
     for content, arrival in [(prose("first"), 1), (None, 3), (prose("late"), 2), (prose("first"), 4)]:
         stream = arrive(deliveries(spark, ("a", content, arrival)), tmp_path / "arrivals")
         delivery_streams.maintain_silver(stream, silver, heads, locations.progress, clock)
-    periods = tuples(silver.read(), "chunk", "unix_seconds(valid_from)", "unix_seconds(valid_to)")
-    assert periods == [(prose("first"), day(10).timestamp(), day(11).timestamp()), (prose("first"), day(13).timestamp(), None)]
+    periods = tuples(silver.read(), "chunk", "valid_from", "valid_to")
+    assert periods == [(prose("first"), day(10), day(11)), (prose("first"), day(13), None)]
 
 
 def test_chunks_that_gold_holds_never_reach_the_embedder(spark, locations, tmp_path):

@@ -1,6 +1,5 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import functions as F
 
 from policyloom.errors import ConcurrentWriteError
 from policyloom.jobs.change_feed import appended_since, changes_since
@@ -61,9 +60,7 @@ def test_appended_rows_form_a_feed_until_files_are_rewritten(spark, table):
 
 def test_a_failed_write_changes_nothing(spark, table):
     table.append(pairs(spark, (1, "a")))
-    failing = spark.range(4, numPartitions=4).select(
-        F.col("id").cast("int").alias("key"), F.when(F.col("id") == 3, F.raise_error("lost")).otherwise("x").alias("value")
-    )
+    failing = spark.range(4).selectExpr("int(id) AS key", "if(id = 3, raise_error('lost'), 'x') AS value")
     with pytest.raises(SparkRuntimeException, match="lost"):
         table.append(failing)
     assert tuples(Table(spark, table.path).read()) == [(1, "a")]

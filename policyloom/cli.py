@@ -6,6 +6,7 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from policyloom.errors import ConcurrentWriteError, UnansweredError
 from policyloom.jobs.ask import SUITE_RESULTS, Assistant, search_gold, search_index
@@ -112,7 +113,9 @@ def _embedder(options: argparse.Namespace) -> Embedder:
 
 def _assistant(spark: SparkSession, options: argparse.Namespace) -> Assistant:
     locations = Locations.under(options.root)
-    gold = Table(spark, locations.gold).read()
+    embedder = _embedder(options)
+    # Another model's vectors lie in another space, where nearness to this question means nothing.
+    gold = Table(spark, locations.gold).read().where(F.col("embedding_model") == embedder.name)
     if options.use_index:
         search = search_index(VectorIndex(spark, locations.index), gold)
     else:
@@ -121,7 +124,7 @@ def _assistant(spark: SparkSession, options: argparse.Namespace) -> Assistant:
     if options.chat_endpoint:
         name, url = options.chat_endpoint
         model = HostedAnswerer(name, Endpoint(url, options.token_variable))
-    return Assistant(search, options.dimensions, model, _embedder(options), options.batch_size)
+    return Assistant(search, options.dimensions, model, embedder, options.batch_size)
 
 
 def _presets(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

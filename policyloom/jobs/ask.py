@@ -3,6 +3,7 @@
 from dataclasses import dataclass, field
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from policyloom.models.answerers import AnswerModel
 from policyloom.models.embedders import Embedder
 from policyloom.operators import answering
 from policyloom.operators.answering import Search
-from policyloom.operators.embedding import embed_questions
+from policyloom.operators.embedding import try_embed_questions
 from policyloom.operators.prompts import DEFAULT_INSTRUCTIONS, PASSAGE_COLUMNS
 from policyloom.operators.quality import Check
 from policyloom.operators.questions import DEFAULT_PRESET, DEFAULT_RESULTS, resolve_questions
@@ -71,12 +72,13 @@ class Assistant:
 
     def answer(self, questions: DataFrame) -> DataFrame:
         """Answer rows of `question_id`, `question` and `num_results`; see `answering.answer_from_hits`."""
-        is_embedded = is_usable("query_vector", self.dimensions)
         if self.embedder:
             # The zeros of a question without words are its true embedding; they just match nothing.
-            is_embedded = F.lit(True)
-            questions = checkpoint(embed_questions(questions, self.embedder, self.batch_size))
-        return answering.ask(questions, is_embedded, self.search, self.model, self.instructions)
+            questions = checkpoint(try_embed_questions(questions, self.embedder, self.batch_size))
+        else:
+            error = F.when(~is_usable("query_vector", self.dimensions), "The question has no usable vector")
+            questions = questions.withColumn("embedding_error", error)
+        return answering.ask(questions, self.search, self.model, self.instructions)
 
     def answer_requests(self, requests: DataFrame, presets: DataFrame) -> DataFrame:
         """Answer requests, each of which has free text, a `preset` or neither."""
@@ -85,19 +87,12 @@ class Assistant:
     def answer_one(
         self, presets: DataFrame, question: str = "", preset: str = DEFAULT_PRESET, num_results: int = DEFAULT_RESULTS
     ) -> DataFrame:
-        """Answer one question, as one row.
-
-        An empty embedding fails the job. No hits, or an empty answer, raise `UnansweredError`.
-        """
+        """Answer one question, as one row. Raises `UnansweredError` without an embedding, a hit or an answer."""
         require_positive("num_results", num_results)
         if not self.embedder:
             raise ValueError("A question given as text needs an embedder")
-        request = presets.sparkSession.range(1, numPartitions=1).select(
-            F.col("id").alias("question_id"),
-            F.lit(question).cast("string").alias("question"),
-            F.lit(preset).cast("string").alias("preset"),
-            F.lit(num_results).alias("num_results"),
-        )
+        row = {"question_id": 0, "question": question or "", "preset": preset or "", "num_results": num_results}
+        request = presets.sparkSession.createDataFrame(pa.Table.from_pylist([row]))
         answered = checkpoint_counted(self.answer_requests(request, presets), error=F.max("error_text"))
         if answered.totals["error"]:
             raise UnansweredError(answered.totals["error"])

@@ -1,7 +1,8 @@
 """An embedder learnt from the corpus itself by latent semantic analysis (Deerwester et al., 1990)."""
 
+import hashlib
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import repeat
 
 import numpy as np
@@ -73,10 +74,11 @@ def learn_embedder(
     vocabulary = {word: number for number, word in enumerate(frequent["word"].to_pylist())}
     rarity = np.log((texts.count + 1) / np.asarray(frequent["texts"]))
     directions = np.random.default_rng(seed).standard_normal((len(vocabulary), dimensions))
-    model = CorpusEmbedder(f"corpus-{dimensions}", vocabulary, rarity, directions)
+    model = CorpusEmbedder("unfinished", vocabulary, rarity, directions)
     for _ in range(passes if vocabulary else 0):
-        model = CorpusEmbedder(model.name, vocabulary, rarity, _sharpen(corpus, model))
-    return model
+        model = replace(model, directions=_sharpen(corpus, model))
+    # Each training makes its own vector space, so the name must tell them apart in Gold.
+    return replace(model, name=f"corpus-{dimensions}-{hashlib.sha256(model.directions.tobytes()).hexdigest()[:8]}")
 
 
 def save_embedder(model: CorpusEmbedder, spark: SparkSession, path: str) -> None:

@@ -1,6 +1,6 @@
 """Answering tables of questions. A question that fails gets a status and never stops the others."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,30 +18,22 @@ NO_HITS = "no_hits"
 MODEL_ERROR = "model_error"
 OK = "ok"
 
-_EXPLANATIONS = {
-    BAD_K: "The number of results must be at least 1",
-    NO_EMBEDDING: "The question has no usable embedding",
-    NO_HITS: "No passage was found for the question",
-}
-
 Search = Callable[[DataFrame], DataFrame]
 
 
 def ask(
-    questions: DataFrame,
-    is_embedded: Column,
-    search: Search,
-    model: AnswerModel,
-    instructions: str = DEFAULT_INSTRUCTIONS,
+    questions: DataFrame, search: Search, model: AnswerModel, instructions: str = DEFAULT_INSTRUCTIONS
 ) -> DataFrame:
     """Retrieve passages for `questions` and answer them; see `answer_from_hits` for the result.
 
-    `questions` has `question_id`, `question`, `query_vector` and `num_results`. `search` receives
-    those that ask for a result and for which `is_embedded` holds, and returns their ranked hits.
+    `questions` has `question_id`, `question`, `num_results`, `query_vector` and an `embedding_error`
+    that is null if the vector is good. `search` receives the valid ones and returns their ranked hits.
     """
-    refusal = F.when(F.col("num_results") < 1, BAD_K).when(~is_embedded, NO_EMBEDDING)
-    graded = questions.withColumn("refusal", refusal)
-    return answer_from_hits(graded, search(graded.where(F.col("refusal").isNull())), model, instructions)
+    bad_k = F.when(F.col("num_results") < 1, _refusal(BAD_K, "The number of results must be at least 1"))
+    unembedded = F.when(F.col("embedding_error").isNotNull(), _refusal(NO_EMBEDDING, F.col("embedding_error")))
+    graded = questions.withColumn("refusal", F.coalesce(bad_k, unembedded))
+    valid = questions.where("num_results > 0 AND embedding_error IS NULL")
+    return answer_from_hits(graded, search(valid), model, instructions)
 
 
 def answer_from_hits(
@@ -50,18 +42,19 @@ def answer_from_hits(
     """Build each question's prompt from its `hits` and send it to `model` as one user message.
 
     The result has one row per question: `question_id`, `question`, the `passages` used and their
-    printable `sources`, `status`, `answer` and `error_text`. A question without hits, or with a
-    non-null `refusal` column, makes no call. The model is called whenever the result is computed,
+    printable `sources`, `status`, `answer` and `error_text`. A question without hits, or one
+    that `ask` has refused, makes no call. The model is called whenever the result is computed,
     so write it before reusing it.
     """
     refusal = F.col("refusal") if "refusal" in questions.columns else F.lit(None)
+    without_hits = F.when(F.col("passages").isNull(), _refusal(NO_HITS, "No passage was found for the question"))
     prompted = with_prompts(questions.join(gather_passages(hits), "question_id", "left"), instructions)
     calls = prompted.select(
         "question_id",
         "question",
         "passages",
         source_list().alias("sources"),
-        F.coalesce(refusal, F.when(F.col("passages").isNull(), NO_HITS)).alias("refusal"),
+        F.coalesce(refusal, without_hits).alias("refusal"),
         "prompt",
     )
     kept = [field for field in calls.schema if field.name not in ("refusal", "prompt")]
@@ -78,12 +71,16 @@ def answer_from_hits(
     return calls.mapInArrow(answer, StructType(kept + [StructField(name, StringType()) for name in outcome_names]))
 
 
+def _refusal(status: str, reason: Column | str) -> Column:
+    return F.struct(F.lit(status).alias("status"), F.lit(reason).alias("reason"))
+
+
 def _outcome(
-    model: AnswerModel, refusal: str | None, prompt: str, passages: Sequence[Passage]
+    model: AnswerModel, refusal: Mapping[str, str] | None, prompt: str, passages: Sequence[Passage]
 ) -> tuple[str, str | None, str | None]:
     """Status, answer and error text of one question."""
     if refusal:
-        return refusal, None, _EXPLANATIONS.get(refusal, refusal)
+        return refusal["status"], None, refusal["reason"]
     try:
         text = model([{"role": "user", "content": prompt}], passages)
         if not text:

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator, Sequence
 from datetime import datetime
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,32 @@ def embed_questions(questions: DataFrame, embedder: Embedder, batch_size: int =
     return embed_texts(questions.drop("query_vector"), "question", embedder, batch_size, into="query_vector")
 
 
+def try_embed_questions(questions: DataFrame, embedder: Embedder, batch_size: int = 1) -> DataFrame:
+    """Like `embed_questions`, but a question that the embedder fails on gets zeros and an `embedding_error`.
+
+    The questions of a failed batch are tried one by one, so that none suffers for another.
+    """
+    require_positive("batch_size", batch_size)
+    types = {"query_vector": ArrayType(FloatType()), "embedding_error": StringType()}
+
+    def attempts(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[str | None]]]:
+        try:
+            yield embed_column(texts, embedder, batch_size)[0], [None] * len(texts)
+        except Exception as error:
+            if len(texts) == 1:
+                yield np.zeros((1, embedder.dimensions)), [repr(error)]
+            else:
+                for place in range(len(texts)):
+                    yield from attempts(texts.slice(place, 1))
+
+    def embed(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        calls = [batch["question"].slice(start, batch_size) for start in range(0, len(batch), batch_size)]
+        vectors, errors = zip(*chain.from_iterable(map(attempts, calls)))
+        return dict(zip(types, [to_vectors(np.vstack(vectors)), pa.array(chain(*errors), pa.string())]))
+
+    return with_computed(questions.drop("query_vector"), types, embed)
+
+
 def embed_column(column: pa.Array, embedder: Embedder, batch_size: int) -> tuple[np.ndarray, np.ndarray]:
     """Inside a task: one vector per text, and for each the sizes of its first and its successful call."""
     texts = column.fill_null("").to_numpy(zero_copy_only=False).tolist()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from policyloom.functions.text import shown
 
 DEFAULT_INSTRUCTIONS = (
-    "The numbered sources below are excerpts from company policies. Base your reply on them and on nothing else.\n"
+    "The context below holds numbered excerpts from company policies. Base your reply on that context only.\n"
     "Open with one verdict: Allowed, Not allowed, Conditional or Not found.\n"
     "Then explain briefly, naming the source_file of every excerpt that you rely on.\n"
     "When the excerpts do not settle the question, reply: Not found in the provided policies.\n\n"

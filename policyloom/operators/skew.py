@@ -120,7 +120,7 @@ def with_earlier(
     return sliced.join(carried, [key, "_slice"]).select(*rows.columns, *added)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share out rows that come from fewer files than there are cores. Larger inputs are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 0 < len(rows.inputFiles()) < cores else rows
+def spread(scanned: DataFrame, key: str) -> DataFrame:
+    """Share out the rows of a scan that is too small to keep every core busy. Larger scans are not shuffled."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, key) if scanned.rdd.getNumPartitions() <= cores else scanned

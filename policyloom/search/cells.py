@@ -34,12 +34,14 @@ _TRAINING_ROWS_PER_CELL = 2_000
 
 
 def centres_for(corpus: Counted, dimensions: int, seed: int = 0) -> np.ndarray:
-    """Centres for the square root of as many cells as rows, which balances choosing cells against reading them.
+    """Centres for up to the square root of as many cells as rows, which balances choosing cells and reading them.
 
-    Past a few million rows, the centres are learnt from a share of them, drawn by hash. Every row is
-    still given its nearest cell afterwards.
+    A large corpus gets somewhat fewer, because each further cell that a question visits costs a
+    shuffled row. Past a million rows or so, the centres are learnt from a share of the rows, drawn by
+    hash. Every row is still given its nearest cell afterwards.
     """
-    cells = max(1, math.ceil(math.sqrt(corpus.count)))
+    root = math.sqrt(corpus.count)
+    cells = max(1, math.ceil(min(root, 40 + 0.6 * root)))
     share = _TRAINING_ROWS_PER_CELL * cells / max(corpus.count, 1)
     if share < 1:
         lot = F.abs(F.hash(F.lit(seed), *corpus.rows.columns) / 2**31)

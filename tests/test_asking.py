@@ -81,6 +81,19 @@ def test_a_failing_question_leaves_the_others_intact(spark, search):
     ]
 
 
+class FussyEmbedder(HashingEmbedder):
+    def __call__(self, texts):
+        return [[] if "refuse" in text else vector for text, vector in zip(texts, super().__call__(texts))]
+
+
+def test_a_question_that_cannot_be_embedded_fails_alone(spark, search, presets):
+    assistant = Assistant(search, 64, QuotingAnswerer(), FussyEmbedder(64), batch_size=3)
+    answers = assistant.answer(asking_for(questions(spark, "hotel", "refuse", "leave", "leave").coalesce(1), 1))
+    assert tuples(answers, "question_id", "status") == [(0, "ok"), (1, "no_embedding"), (2, "ok"), (3, "ok")]
+    with pytest.raises(UnansweredError, match="not 64 numbers long"):
+        assistant.answer_one(presets, "refuse")
+
+
 def test_a_suite_fails_only_after_every_question(spark, search):
     assistant = Assistant(search, 64, moody, EMBEDDER)
     assert assistant.run_suite(questions(spark, "hotel", "leave")).check.passed

@@ -3,8 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The look-behind lets a run of white space be tried once, not once per character in it.
-_OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# The characters that Unicode counts as white space.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # How a missing value appears in prompts and source lists, and a missing category in reports.
 MISSING_VALUE = "None"
@@ -27,7 +30,7 @@ def code_points(text: Column | str) -> Column:
 
 def strip_white_space(text: Column | str) -> Column:
     """Remove Unicode white space from both ends. Spark's `trim` removes plain spaces only."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def fold_wording(text: Column | str) -> Column:

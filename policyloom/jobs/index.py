@@ -26,8 +26,17 @@ logger = logging.getLogger(__name__)
 # What the index copies from Gold.
 ENTRY_COLUMNS = ("chunk_key", "source_file", "category", "embedding_model", "embedding")
 
-# Cells share a shelf until it has about this many rows.
-SHELF_ROWS = 25_000
+
+@dataclass(frozen=True)
+class Layout:
+    """How an index is laid out: the `seed` of its cells, whether they may be `rough`, and the rows per shelf."""
+
+    seed: int = 0
+    rough: bool = True
+    shelf_rows: int = 25_000
+
+
+DEFAULT_LAYOUT = Layout()
 
 
 @dataclass(frozen=True)
@@ -67,21 +76,21 @@ class VectorIndex:
             self._centres = to_matrix(stored.read().toArrow().sort_by("cell")["centre"], dimensions)
         return self._centres
 
-    def build(self, gold: DataFrame, dimensions: int, seed: int = 0, shelf_rows: int = SHELF_ROWS) -> "VectorIndex":
+    def build(self, gold: DataFrame, dimensions: int, layout: Layout = DEFAULT_LAYOUT) -> "VectorIndex":
         """Index Gold's searchable rows, and report how many chunks are left out for an unusable vector."""
         usable = is_usable("embedding", dimensions)
         latest = checkpoint_counted(latest_embeddings(gold).select(*ENTRY_COLUMNS), usable=F.count_if(usable))
         indexed = latest.totals["usable"]
         level = logging.WARNING if indexed < latest.count else logging.INFO
         logger.log(level, "Indexing %d chunks; %d are left out as unusable", indexed, latest.count - indexed)
-        return self.load(Counted(latest.rows.where(usable), indexed), dimensions, seed, shelf_rows)
+        return self.load(Counted(latest.rows.where(usable), indexed), dimensions, layout)
 
-    def load(self, entries: Counted, dimensions: int, seed: int = 0, shelf_rows: int = SHELF_ROWS) -> "VectorIndex":
+    def load(self, entries: Counted, dimensions: int, layout: Layout = DEFAULT_LAYOUT) -> "VectorIndex":
         """Learn cells for `entries` and store both, replacing what the index held."""
-        centres = centres_for(entries, dimensions, seed)
+        centres = centres_for(entries, dimensions, layout.seed, layout.rough)
         rows = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "centre": to_vectors(centres, np.float64)})
         stored = Table(self._spark, self._centres_path).overwrite(self._spark.createDataFrame(rows).coalesce(1))
-        cells_per_shelf = max(1, shelf_rows * len(centres) // max(entries.count, 1))
+        cells_per_shelf = max(1, layout.shelf_rows * len(centres) // max(entries.count, 1))
         notes = {"centres_version": stored.version, "dimensions": dimensions, "cells_per_shelf": cells_per_shelf}
         self.entries.overwrite(_shelved(entries.rows, centres, cells_per_shelf), notes)
         self._centres = centres

@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, StringType
 
 from policyloom.functions.text import fold_label
 from policyloom.functions.vectors import mean_vector
-from policyloom.matrices import to_matrix, to_vectors, unit_rows, with_computed
+from policyloom.matrices import slices, to_matrix, to_vectors, unit_rows, with_computed
 from policyloom.operators.skew import top_per_key
 from policyloom.sources.table import Table
 
@@ -65,8 +65,7 @@ class CategoryModel:
             labels, directions = shared.value
             units = unit_rows(to_matrix(batch["embedding"], directions.shape[1]))
             best, confidence = np.empty(len(units), np.intp), np.empty(len(units))
-            for start in range(0, len(units), _ROWS_AT_ONCE):
-                rows = slice(start, start + _ROWS_AT_ONCE)
+            for rows in slices(len(units), _ROWS_AT_ONCE):
                 weights = np.exp(units[rows] @ directions.T / _TEMPERATURE)
                 best[rows], confidence[rows] = weights.argmax(axis=1), weights.max(axis=1) / weights.sum(axis=1)
             return {"predicted": labels.take(best), "confidence": pa.array(confidence)}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
 from policyloom.errors import require_positive
-from policyloom.matrices import squared_norms, sum_over, sum_rows_by, to_matrix, unit_rows, with_computed
+from policyloom.matrices import slices, squared_norms, sum_over, sum_rows_by, to_matrix, unit_rows, with_computed
 from policyloom.scratch import Counted
 
 logger = logging.getLogger(__name__)
@@ -21,6 +21,9 @@ logger = logging.getLogger(__name__)
 # The cell of a row whose vector is unusable. No search looks there.
 NO_CELL = -1
 
+# Cells count as settled once no more than this share of the rows would move.
+SETTLED = 0.08
+
 # Centres are broadcast, so their number is limited to what fits in this many bytes.
 CENTRE_BYTES = 256 * 2**20
 
@@ -28,7 +31,7 @@ CENTRE_BYTES = 256 * 2**20
 # exact in double precision, so neither the order of rows nor the size of a batch can change them.
 _GRID = 2.0**20
 
-_TILE = 2**20
+_TILE = 2**16
 _HASH_RANGE = 2**62
 
 
@@ -38,18 +41,23 @@ def learn_centres(
     dimensions: int,
     count: int,
     seed: int = 0,
-    tolerance: float = 0.08,
+    tolerance: float | None = SETTLED,
     max_passes: int = 50,
 ) -> np.ndarray:
     """Up to `count` centres for the unit-length vectors in `column`.
 
     Passes go on until at most the share `tolerance` of the rows lies nearer to another cell's mean
-    than to its own cell's. Without a usable vector there is one centre, at the origin.
+    than to its own cell's. Without a tolerance there are just two, which gives rough cells. Without
+    a usable vector there is one centre, at the origin.
     """
     require_positive("count", count)
     centres = _seed_centres(vectors, column, dimensions, min(count, CENTRE_BYTES // (8 * dimensions)), seed)
     if not len(centres):
         return np.zeros((1, dimensions))
+    if tolerance is None:
+        for _ in range(2):
+            centres, _ = _refine(vectors.rows.select(column), centres, None)
+        return centres
     previous = None
     for _ in range(max_passes):
         means, moved = _refine(vectors.rows.select(column), centres, previous)
@@ -81,15 +89,15 @@ def nearest_cells(units: np.ndarray, centres: np.ndarray, count: int = 1) -> np.
     count = min(count, len(centres))
     cells = np.empty((len(units), count), np.int32)
     bias = squared_norms(centres) / 2
-    step = max(64, _TILE // len(centres))
-    for start in range(0, len(units), step):
-        farness = bias - _snapped(units[start : start + step]) @ centres.T
+    for tile in slices(len(units), max(32, _TILE // len(centres))):
+        farness = -_snapped(units[tile]) @ centres.T
+        farness += bias
         if count == 1:
-            cells[start : start + step, 0] = farness.argmin(axis=1)
+            cells[tile, 0] = farness.argmin(axis=1)
         else:
             near = np.sort(np.argpartition(farness, count - 1, axis=1)[:, :count], axis=1)
             order = np.argsort(np.take_along_axis(farness, near, axis=1), axis=1, kind="stable")
-            cells[start : start + step] = np.take_along_axis(near, order, axis=1)
+            cells[tile] = np.take_along_axis(near, order, axis=1)
     return cells
 
 

@@ -27,6 +27,11 @@ def to_vectors(matrix: np.ndarray, dtype: type = np.float32) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(matrix, dtype).ravel())
 
 
+def slices(length: int, size: int) -> list[slice]:
+    """Consecutive slices of up to `size` that cover `length` rows."""
+    return [slice(start, start + size) for start in range(0, length, size)]
+
+
 def squared_norms(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix)
 

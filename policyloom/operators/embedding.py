@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, IntegerType
+from pyspark.sql.types import ArrayType, FloatType, IntegerType, StringType
 
 from policyloom.errors import ModelError, require_positive
 from policyloom.matrices import to_vectors, with_computed

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from policyloom.functions.text import fold_label
 from policyloom.jobs.ask import search_gold
-from policyloom.jobs.index import ENTRY_COLUMNS, VectorIndex
+from policyloom.jobs.index import ENTRY_COLUMNS, Layout, VectorIndex
 from policyloom.models.embedders import HashingEmbedder
 from policyloom.operators.chunking import explode_chunks
 from policyloom.operators.embedding import embed_questions
@@ -88,7 +88,8 @@ def related_documents(spark: SparkSession, data_dir: str, num_results: int = 3)
 def build_vector_index(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Build a stored index over Gold with a folder per cell, and return each entry's cell and distance from it."""
     gold = Dataset(spark, data_dir)["chunk_embeddings"]
-    index = VectorIndex(spark, scratch_folder(spark, "index")).build(gold, DIMENSIONS, seed, shelf_rows=1)
+    layout = Layout(seed, rough=False, shelf_rows=1)
+    index = VectorIndex(spark, scratch_folder(spark, "index")).build(gold, DIMENSIONS, layout)
     return index.entries.read().select("chunk_key", "cell", "distance")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from policyloom.errors import require_positive
 from policyloom.functions.vectors import is_usable
-from policyloom.learning.clustering import learn_centres, nearest_cells, with_cells
+from policyloom.learning.clustering import SETTLED, learn_centres, nearest_cells, with_cells
 from policyloom.matrices import to_matrix, to_vectors, unit_rows, with_computed
 from policyloom.scratch import Counted, checkpoint, checkpoint_counted
 from policyloom.search.exact import exact_search, scan_search
@@ -33,12 +33,14 @@ _CALIBRATION_QUESTIONS = 256
 _TRAINING_ROWS_PER_CELL = 2_000
 
 
-def centres_for(corpus: Counted, dimensions: int, seed: int = 0) -> np.ndarray:
+def centres_for(corpus: Counted, dimensions: int, seed: int = 0, rough: bool = False) -> np.ndarray:
     """Centres for up to the square root of as many cells as rows, which balances choosing cells and reading them.
 
     A large corpus gets somewhat fewer, because each further cell that a question visits costs a
     shuffled row. Past a million rows or so, the centres are learnt from a share of the rows, drawn by
     hash. Every row is still given its nearest cell afterwards.
+
+    `rough` cells cost a fraction to learn. They lose no recall, since a search measures how many to probe.
     """
     root = math.sqrt(corpus.count)
     cells = max(1, math.ceil(min(root, 40 + 0.6 * root)))
@@ -46,7 +48,7 @@ def centres_for(corpus: Counted, dimensions: int, seed: int = 0) -> np.ndarray:
     if share < 1:
         lot = F.abs(F.hash(F.lit(seed), *corpus.rows.columns) / 2**31)
         corpus = checkpoint_counted(corpus.rows.where(lot < share).select("embedding"))
-    return learn_centres(corpus, "embedding", dimensions, cells, seed)
+    return learn_centres(corpus, "embedding", dimensions, cells, seed, None if rough else SETTLED)
 
 
 @dataclass(frozen=True)
@@ -57,10 +59,10 @@ class CellIndex:
     centres: np.ndarray
 
     @classmethod
-    def build(cls, corpus: DataFrame, dimensions: int, seed: int = 0) -> "CellIndex":
+    def build(cls, corpus: DataFrame, dimensions: int, seed: int = 0, rough: bool = False) -> "CellIndex":
         """An index in the shared scratch folder, for use within this application."""
         stored = checkpoint_counted(corpus)
-        centres = centres_for(stored, dimensions, seed)
+        centres = centres_for(stored, dimensions, seed, rough)
         return cls(checkpoint(with_cells(stored.rows, "embedding", centres).drop("distance")), centres)
 
     def search(

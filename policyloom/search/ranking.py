@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from policyloom.errors import require_positive
-from policyloom.matrices import squared_norms, to_matrix
+from policyloom.matrices import slices, squared_norms, to_matrix, unit_rows
 from policyloom.operators.skew import top_per_key
 
 METRICS = ("cosine", "dot", "l2")
@@ -18,8 +18,9 @@ METRICS = ("cosine", "dot", "l2")
 # Scores are compared after rounding to this many parts of 1, so that noise cannot break a tie.
 _PRECISION = 1e6
 
-# Scores computed at once: 8 MB of them.
-_TILE = 2**20
+# Questions and rows scored at once. Their 2 MB of scores stay in the processor's cache.
+_TILE_QUESTIONS = 64
+_TILE_ROWS = 4_096
 
 
 @dataclass(frozen=True)
@@ -60,11 +61,14 @@ class Shortlist:
 
     def __init__(self, questions: pa.Table, ranking: Ranking):
         vectors = to_matrix(questions["query_vector"], ranking.dimensions)
-        valid = vectors.any(axis=1) & (np.asarray(questions["num_results"]) > 0)
+        wanted = np.asarray(questions["num_results"]).astype(np.int64)
+        # A tile is sieved for its greediest question, so questions that want alike are kept together.
+        by_wanted = np.argsort(wanted, kind="stable")
+        valid = by_wanted[(vectors.any(axis=1) & (wanted > 0))[by_wanted]]
         self._ranking = ranking
-        self._questions = questions.filter(valid)
-        self._vectors = vectors[valid]
-        self._wanted = np.asarray(self._questions["num_results"]).astype(np.int64)
+        self._questions = questions.take(valid)
+        self._vectors = self._scaled(vectors[valid])
+        self._wanted = wanted[valid]
         self._floor = np.full(len(self._vectors), np.finfo(float).min)
         self._asker, self._merit, self._rows = np.empty(0, np.intp), np.empty(0), []
 
@@ -73,35 +77,37 @@ class Shortlist:
         usable = vectors.any(axis=1)
         if not usable.all():
             rows, vectors = rows.filter(usable), vectors[usable]
-        if not len(rows) or not len(self._vectors):
-            return
+        if len(self._vectors):
+            for part in slices(len(rows), _TILE_ROWS):
+                self._offer_block(rows[part], self._scaled(vectors[part]))
+
+    def candidates(self) -> list[pa.RecordBatch]:
+        """The winners so far, in the shape that `candidate_schema` describes."""
+        if not self._rows:
+            return []
+        asked = self._questions.select(["question_id", "num_results"]).take(self._asker)
+        names = [*asked.column_names, "merit", *self._rows[0].column_names]
+        return pa.table([*asked.columns, pa.array(self._merit), *self._rows[0].columns], names).to_batches()
+
+    def _scaled(self, vectors: np.ndarray) -> np.ndarray:
+        return unit_rows(vectors) if self._ranking.metric == "cosine" else vectors
+
+    def _offer_block(self, rows: pa.Table, vectors: np.ndarray) -> None:
         block = _Block(rows, self._ranking)
-        norms = squared_norms(vectors)
         scopes = self._scope_codes(rows)
         askers, merits, places = [self._asker], [self._merit], []
-        for tile in _slices(len(self._vectors), max(1, _TILE // len(rows))):
-            merit = _merits(self._ranking.metric, self._vectors[tile], vectors, norms)
+        for tile in slices(len(self._vectors), _TILE_QUESTIONS):
+            merit = _merits(self._ranking.metric, self._vectors[tile], vectors)
             if scopes:
                 asked, held = scopes[0][tile, None], scopes[1]
                 merit[(asked >= 0) & (asked != held)] = -np.inf
             asker, place = np.divmod(self._contenders(merit, tile, block), len(rows))
-            rounded = _rounded(merit[asker, place])
-            asker += tile.start
-            kept, _ = block.leaders(asker, rounded, place, self._wanted)
-            askers.append(asker[kept])
-            merits.append(rounded[kept])
-            places.append(place[kept])
+            askers.append(asker + tile.start)
+            merits.append(_rounded(merit[asker, place]))
+            places.append(place)
         joined = pa.concat_tables([*self._rows, rows.take(np.concatenate(places))])
         self._keep_best(np.concatenate(askers), np.concatenate(merits), joined)
 
-    def candidates(self) -> list[pa.RecordBatch]:
-        """The winners so far, in the shape that `candidate_schema` describes."""
-        if not self._rows:
-            return []
-        asked = self._questions.select(["question_id", "num_results"]).take(self._asker)
-        names = [*asked.column_names, "merit", *self._rows[0].column_names]
-        return pa.table([*asked.columns, pa.array(self._merit), *self._rows[0].columns], names).to_batches()
-
     def _contenders(self, merit: np.ndarray, tile: slice, block: "_Block") -> np.ndarray:
         """Flat positions in the tile of all pairs that could still be hits, and of few others.
 
@@ -117,7 +123,7 @@ class Shortlist:
         return np.flatnonzero(passing)
 
     def _keep_best(self, asker: np.ndarray, merit: np.ndarray, rows: pa.Table) -> None:
-        kept, rank = _Block(rows, self._ranking).leaders(asker, merit, np.arange(len(rows)), self._wanted)
+        kept, rank = _Block(rows, self._ranking).leaders(asker, merit, self._wanted)
         self._asker, self._merit, self._rows = asker[kept], merit[kept], [rows.take(kept)]
         is_last = rank == self._wanted[self._asker]
         self._floor[self._asker[is_last]] = self._merit[is_last] - 1 / _PRECISION
@@ -143,9 +149,16 @@ class _Block:
             self._group = np.asarray(pc.index_in(rows[ranking.one_per], rows[ranking.one_per].unique()))
 
     def near_top(self, merit: np.ndarray, count: int, slack: float) -> np.ndarray:
-        """Where a merit is within `slack` of its question's best `count`, and of its own group's best."""
-        best, bar = merit, -np.inf
-        if self._group is not None:
+        """False for merits that are surely more than `slack` below their question's best `count`.
+
+        The best merits of `count` different groups of rows set a bar that every hit reaches. Without
+        `one_per` any groups will do, and the maxima of strips cost far less than ranking the whole tile.
+        """
+        bar = -np.inf
+        if self._group is None:
+            strips = min(16 * count, merit.shape[1])
+            best = merit[:, : merit.shape[1] // strips * strips].reshape(len(merit), -1, strips).max(axis=1)
+        else:
             order = np.argsort(self._group)
             best = np.maximum.reduceat(merit[:, order], np.unique(self._group[order], return_index=True)[1], axis=1)
             bar = best[:, self._group]
@@ -157,13 +170,11 @@ class _Block:
         """Rounded merits, lowered by less than half a step so that tied rows fall into the order of their keys."""
         return _rounded(merit) - self._tie_break / (2 * _PRECISION * len(self._tie_break))
 
-    def leaders(
-        self, asker: np.ndarray, merit: np.ndarray, place: np.ndarray, wanted: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Of the pairs (`asker`, row at `place`), the positions of each asker's `wanted` best, and their ranks."""
-        order = np.lexsort((self._tie_break[place], -merit, asker))
+    def leaders(self, asker: np.ndarray, merit: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Given each row's `asker` and `merit`, the positions of every asker's `wanted` best rows, and their ranks."""
+        order = np.lexsort((self._tie_break, -merit, asker))
         if self._group is not None:
-            pairs = asker[order] * len(self._group) + self._group[place[order]]
+            pairs = asker[order] * len(self._group) + self._group[order]
             order = order[np.sort(np.unique(pairs, return_index=True)[1])]
         rank = np.arange(1, len(order) + 1) - np.searchsorted(asker[order], asker[order])
         within = rank <= wanted[asker[order]]
@@ -186,24 +197,17 @@ def rank_candidates(candidates: DataFrame, ranking: Ranking, most_results: int)
     return ranked.select("question_id", "hit_rank", score.alias("score"), *candidates.columns[3:])
 
 
-def _merits(metric: str, questions: np.ndarray, vectors: np.ndarray, norms: np.ndarray) -> np.ndarray:
-    """Every question against every vector, higher being better. `norms` are the vectors' squared lengths."""
+def _merits(metric: str, questions: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Every question against every vector, higher being better. For cosine, both have unit length already."""
     dots = questions @ vectors.T
-    if metric == "dot":
+    if metric != "l2":
         return dots
-    if metric == "cosine":
-        lengths = np.multiply.outer(squared_norms(questions), norms)
-        return np.divide(dots, np.sqrt(lengths, out=lengths), out=dots)
-    scale = np.add.outer(squared_norms(questions), norms)
+    scale = np.add.outer(squared_norms(questions), squared_norms(vectors))
     squared = scale - 2 * dots
     # For equal vectors the subtraction leaves only noise, which the square root would magnify.
     return -np.sqrt(np.where(squared > 1e-14 * scale, squared, 0))
 
 
 def _rounded(merit: np.ndarray) -> np.ndarray:
-    """To six decimals with halves going away from zero, as in SQL. NumPy's own rounding prefers even digits."""
-    return np.copysign(np.floor(np.abs(merit) * _PRECISION + 0.5), merit) / _PRECISION + 0.0
-
-
-def _slices(length: int, size: int) -> list[slice]:
-    return [slice(start, start + size) for start in range(0, length, size)]
+    """To six decimals as in SQL: a half goes away from zero, even if floating-point noise leaves it a hair short."""
+    return np.copysign(np.floor(np.abs(merit) * _PRECISION + (0.5 + 1e-9)), merit) / _PRECISION + 0.0

@@ -43,7 +43,7 @@ class Retriever:
 
     @cached_property
     def _index(self) -> CellIndex:
-        return CellIndex.build(self._corpus.select(self._key, "embedding"), self._ranking.dimensions)
+        return CellIndex.build(self._corpus.select(self._key, "embedding"), self._ranking.dimensions, rough=True)
 
 
 def with_details(

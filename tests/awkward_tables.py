@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 
 TICK = timedelta(microseconds=1)
 WEEK = timedelta(hours=168)
-WORDS = ["Leave", "leave", "hotel", "MEAL", "café", "café", "a_b", "42", "規則", "𠀀", "🧳", "%s", "{x}", "\r\n", " "]
+WORDS = ["Leave", "leave", "hotel", "MEAL", "cafe\u0301", "café", "a_b", "42", "規則", "𠀀"]
+WORDS += ["🧳", "%s", "{x}", "\r\n", "\u00a0"]
 CATEGORIES = ["leave", "LEAVE", " leave ", "travel", "travel", "", "(none)", None]
 IDENTITIES = [("a", None), (None, "a"), (None, None), ("", None), ("x||y", "z"), ("x", "y||z")]
 IDENTITIES += [(f"doc_{number}.txt", f"hr/{number}") for number in range(14)]
@@ -145,7 +146,7 @@ def _landing_files(draw: random.Random, texts: list) -> list[dict]:
         extras += [{"tags": [{"a": 1}], "": True}]
         return _document(draw, texts) | draw.choice(extras)
 
-    bodies = ["", " \r\n\t", " ", "[ ]", "{}", "null", "7", '"{}"', "[{}, 1]", "[{}, null]", "[[{}]]", "<html>"]
+    bodies = ["", " \r\n\t", "\u00a0", "[ ]", "{}", "null", "7", '"{}"', "[{}, 1]", "[{}, null]", "[[{}]]", "<html>"]
     bodies += ['{"content": "cut', '{"path": "a"} {"path": "b"}', '{"path": "a"}]', '{"path": "a"}, {"path": "b"}']
     bodies += [json.dumps({"source_file": 7, "path": True, "category": [1, 2], "content": texts[5]})]
     bodies += [json.dumps(document(), indent=2) for _ in range(15)]
@@ -224,7 +225,7 @@ def _embedding_calls(draw: random.Random, keys: list[str]) -> list[dict]:
 
 
 def _requests(draw: random.Random) -> list[dict]:
-    questions = [None, "", " \t 　\n", " Hotel  meal\x85", "hotel meal", "???", "100% {x} %s"]
+    questions = [None, "", " \t\u00a0\u3000\n", "\u2003Hotel\u00a0 meal\x85", "hotel meal", "???", "100% {x} %s"]
     return [
         {
             "question_id": number,

@@ -28,7 +28,7 @@ class ScriptedEmbedder:
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.text(max_size=30), min_size=1, max_size=20))
-@example(["ΟΔΟΣ.Α İx snake_case é ½ \x00\x1f", "", " "] * 4)
+@example(["ΟΔΟΣ.Α İx snake_case e\u0301 ½ \x00\x1f", "", " "] * 4)
 @example([""] * 9)
 def test_hashing_counts_runs_of_letters_and_numbers(texts):
     assert HashingEmbedder(32)(texts).tolist() == [brute_force.hashed(text, 32) for text in texts]

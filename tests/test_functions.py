@@ -35,7 +35,7 @@ def test_chunk_lengths_at_the_boundaries(spark):
 
 
 @settings(max_examples=12, deadline=None, database=None)
-@given(st.lists(st.text("ab\r\n 🧳é́", max_size=40), min_size=5, max_size=30), st.integers(1, 9), st.data())
+@given(st.lists(st.text("ab\r\n 🧳é\u0301", max_size=40), min_size=5, max_size=30), st.integers(1, 9), st.data())
 def test_chunks_are_plain_slices(spark, texts, size, data):
     chunking = Chunking(size, data.draw(st.integers(0, size - 1)), data.draw(st.integers(0, size - 1)))
 
@@ -62,8 +62,8 @@ def test_chunking_that_cannot_work_is_rejected(arguments):
 
 
 def test_white_space_of_any_script_is_stripped(spark):
-    values = [" \t a  b　\r\n", " \x85", "​x", None]
-    assert evaluate(spark, "string", values, text.strip_white_space) == ["a  b", "", "​x", None]
+    values = ["\u00a0\t a  b\u3000\r\n", "\u2028\x85", "\u200bx", None]
+    assert evaluate(spark, "string", values, text.strip_white_space) == ["a  b", "", "\u200bx", None]
 
 
 def test_dates_are_utc_and_times_are_floored(spark):

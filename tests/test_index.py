@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from policyloom.jobs.index import SyncReport, VectorIndex, check_readiness
+from policyloom.jobs.index import Layout, SyncReport, VectorIndex, check_readiness
 from tests.builders import day, frame, tuples
 
 GOLD_SCHEMA = (
@@ -19,7 +19,7 @@ def gold(spark):
 
 
 def test_one_cell_is_read_from_its_own_files(spark, gold, tmp_path, caplog):
-    index = VectorIndex(spark, str(tmp_path)).build(gold, 8, shelf_rows=1)
+    index = VectorIndex(spark, str(tmp_path)).build(gold, 8, Layout(shelf_rows=1))
     assert "1 are left out as unusable" in caplog.text
     assert len(index.entries.files) == len(index.centres) == 10
     (own_file,) = [file for file in index.entries.files if "/shelf=3/" in file]
@@ -30,7 +30,7 @@ def test_the_same_rows_and_seed_give_the_same_cells(spark, gold, tmp_path):
     first = VectorIndex(spark, str(tmp_path / "first")).build(gold.coalesce(1), 8)
     second = VectorIndex(spark, str(tmp_path / "second")).build(gold.repartition(7), 8)
     assert tuples(first.entries.read()) == tuples(second.entries.read())
-    assert not np.array_equal(first.centres, second.build(gold, 8, seed=1).centres)
+    assert not np.array_equal(first.centres, second.build(gold, 8, Layout(seed=1)).centres)
 
 
 def test_a_sync_applies_only_the_differences(spark, gold, tmp_path, caplog):
@@ -51,5 +51,5 @@ def test_a_sync_applies_only_the_differences(spark, gold, tmp_path, caplog):
 def test_a_reader_keeps_its_centres_while_the_index_is_built_again(spark, gold, tmp_path):
     centres = VectorIndex(spark, str(tmp_path)).build(gold, 8).centres
     reader = VectorIndex(spark, str(tmp_path))
-    VectorIndex(spark, str(tmp_path)).build(gold, 8, seed=5)
+    VectorIndex(spark, str(tmp_path)).build(gold, 8, Layout(seed=5))
     assert np.array_equal(reader.centres, centres)

@@ -108,7 +108,7 @@ def _embedder(options: argparse.Namespace) -> Embedder:
     if not options.embedding_endpoint:
         return HashingEmbedder(options.dimensions)
     model, url = options.embedding_endpoint
-    return HostedEmbedder(model, options.dimensions, Endpoint(url, options.token_variable))
+    return HostedEmbedder(model, options.dimensions, Endpoint(url, options.token_variable), options.concurrency)
 
 
 def _assistant(spark: SparkSession, options: argparse.Namespace) -> Assistant:
@@ -123,7 +123,7 @@ def _assistant(spark: SparkSession, options: argparse.Namespace) -> Assistant:
     model = QuotingAnswerer()
     if options.chat_endpoint:
         name, url = options.chat_endpoint
-        model = HostedAnswerer(name, Endpoint(url, options.token_variable))
+        model = HostedAnswerer(name, Endpoint(url, options.token_variable), options.concurrency)
     return Assistant(search, options.dimensions, model, embedder, options.batch_size)
 
 
@@ -143,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     embedding = argparse.ArgumentParser(add_help=False, parents=[stored, sized])
     embedding.add_argument("--embedding-endpoint", nargs=2, metavar=("MODEL", "URL"), help="default: hashed words")
     embedding.add_argument("--batch-size", type=int, default=1, help="texts per embedding call (default: %(default)s)")
+    embedding.add_argument("--concurrency", type=int, help="the most calls to an endpoint in flight at once")
     embedding.add_argument("--token-variable", help="the executors' environment variable that holds a bearer token")
 
     asking = argparse.ArgumentParser(add_help=False, parents=[embedding])

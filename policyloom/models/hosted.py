@@ -1,4 +1,8 @@
-"""Clients for embedding and chat models served over HTTP with JSON bodies."""
+"""Clients for embedding and chat models served over HTTP with JSON bodies.
+
+A client's `concurrency` is the number of tasks that call it, and so the most calls in flight at once.
+Without it, Spark picks the number of tasks by the size of the data.
+"""
 
 import json
 import os
@@ -64,6 +68,7 @@ class HostedEmbedder:
     name: str
     dimensions: int
     send: Send
+    concurrency: int | None = None
 
     def __call__(self, texts: Sequence[str]) -> list[list[float]]:
         match self.send({"model": self.name, "input": list(texts)}):
@@ -78,6 +83,7 @@ class HostedAnswerer:
 
     name: str
     send: Send
+    concurrency: int | None = None
 
     def __call__(self, messages: Sequence[Message], passages: Sequence[Passage]) -> str | None:
         match self.send({"model": self.name, "messages": list(messages)}):

@@ -33,26 +33,24 @@ def verdict_tally(replies: DataFrame, hits: DataFrame) -> DataFrame:
 
 def citation_check(replies: DataFrame, hits: DataFrame) -> DataFrame:
     """For each final answer, which of the files served for its question it names, literally."""
-    answers = final_answers(replies)
-    files = hits.where("source_file != ''").groupBy("question_id", "source_file").agg(F.min("hit_rank").alias("rank"))
+    served = hits.where("source_file != ''").select(*_HIT, "source_file")
+    # A row without a file for every reply keeps the answers that were served nothing.
+    files = (
+        served.unionByName(replies.select("question_id"), allowMissingColumns=True)
+        .groupBy("question_id", "source_file")
+        .agg(F.min("hit_rank").alias("rank"))
+    )
     is_cited = F.contains("answer", "source_file")
     # Only cited names are gathered, and there are no more of those than one answer can mention.
-    citations = (
-        lookup_join(files, answers, "question_id", "inner", ["source_file"])
-        .groupBy("question_id")
+    return (
+        lookup_join(files, final_answers(replies), "question_id", "inner", ["source_file"])
+        .groupBy("question_id", "reply_id")
         .agg(
-            F.count("*").cast("int").alias("served_files"),
+            F.count("source_file").cast("int").alias("served_files"),
             F.sort_array(F.collect_list(F.when(is_cited, F.col("source_file")))).alias("cited_files"),
             F.min(F.when(is_cited, F.col("rank"))).alias("best_cited_rank"),
         )
     )
-    return answers.join(citations, "question_id", "left").select(
-        "question_id",
-        "reply_id",
-        F.zeroifnull("served_files").alias("served_files"),
-        F.coalesce("cited_files", F.array()).alias("cited_files"),
-        "best_cited_rank",
-    )
 
 
 def daily_outcomes(requests: DataFrame, hits: DataFrame, replies: DataFrame, dimensions: int) -> DataFrame:
@@ -176,7 +174,7 @@ def document_usage(history: DataFrame, hits: DataFrame, requests: DataFrame) ->
     dated = lookup_join(distinct_hits(hits), requests.select("question_id", "asked_at"), "question_id", "left", _HIT)
     owners = history.select("chunk_key", "record_id").distinct()
     usage = (
-        lookup_join(dated, owners, "chunk_key", "inner", _HIT)
+        lookup_join(dated, owners, "chunk_key", "inner", _HIT, keys_like=hits)
         .groupBy("record_id")
         .agg(
             F.count("*").alias("hits"),

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from policyloom.errors import ModelError
 from policyloom.models.answerers import AnswerModel, Passage
+from policyloom.operators.embedding import for_calls_to
 from policyloom.operators.prompts import DEFAULT_INSTRUCTIONS, gather_passages, source_list, with_prompts
 
 # A question's status, in the order of the stages at which it can fail.
@@ -68,7 +69,8 @@ def answer_from_hits(
                 answered = answered.append_column(name, pa.array([row[place] for row in outcomes], pa.string()))
             yield answered
 
-    return calls.mapInArrow(answer, StructType(kept + [StructField(name, StringType()) for name in outcome_names]))
+    schema = StructType(kept + [StructField(name, StringType()) for name in outcome_names])
+    return for_calls_to(model, calls).mapInArrow(answer, schema)
 
 
 def _refusal(status: str, reason: Column | str) -> Column:

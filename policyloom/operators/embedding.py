@@ -47,7 +47,13 @@ def embed_texts(
         matrix, sizes = embed_column(batch[text], embedder, batch_size)
         return {into: to_vectors(matrix), "batch_size": pa.array(sizes[:, 0]), "call_size": pa.array(sizes[:, 1])}
 
-    return with_computed(rows, types, embed)
+    return with_computed(for_calls_to(embedder, rows), types, embed)
+
+
+def for_calls_to(model: object, rows: DataFrame) -> DataFrame:
+    """`rows` in as many tasks as the model's `concurrency`, if it states one."""
+    concurrency = getattr(model, "concurrency", None)
+    return rows.repartition(concurrency) if concurrency else rows
 
 
 def embed_chunks(chunks: DataFrame, embedder: Embedder, now: datetime, batch_size: int = 1) -> DataFrame:
@@ -87,7 +93,7 @@ def try_embed_questions(questions: DataFrame, embedder: Embedder, batch_size: in
         vectors, errors = zip(*chain.from_iterable(map(attempts, calls)))
         return dict(zip(types, [to_vectors(np.vstack(vectors)), pa.array(chain(*errors), pa.string())]))
 
-    return with_computed(questions.drop("query_vector"), types, embed)
+    return with_computed(for_calls_to(embedder, questions.drop("query_vector")), types, embed)
 
 
 def embed_column(column: pa.Array, embedder: Embedder, batch_size: int) -> tuple[np.ndarray, np.ndarray]:

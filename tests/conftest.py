@@ -23,7 +23,8 @@ def spark():
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = get_session("policyloom-tests", "local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = get_session("policyloom-tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

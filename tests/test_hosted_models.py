@@ -6,11 +6,13 @@ import urllib.error
 import urllib.request
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from policyloom.errors import ModelError
 from policyloom.models.hosted import Endpoint, HostedAnswerer, HostedEmbedder
 from policyloom.operators.answer_replies import answer_text
+from policyloom.operators.embedding import embed_texts
 from policyloom.plans import asking, embeddings
 from tests.awkward_tables import ANSWER_REPLIES
 from tests.builders import frame, tuples
@@ -90,6 +92,15 @@ def test_gold_is_built_through_an_endpoint_that_times_out(spark, datasets):
     assert set(tuples(gold, "embedding_model", "embedding[0] = length(chunk)")) == {("remote", True)}
 
 
+def test_concurrency_sets_the_number_of_calling_tasks(spark):
+    def send(body):
+        return {"data": [{"embedding": [TaskContext.get().partitionId()]}]}
+
+    texts = spark.range(40, numPartitions=10).selectExpr("string(id) AS text")
+    embedded = embed_texts(texts, "text", HostedEmbedder("remote", 1, send, concurrency=3))
+    assert set(tuples(embedded, "embedding[0]")) == {(0,), (1,), (2,)}
+
+
 def test_requests_are_answered_through_a_chat_endpoint(spark, datasets):
     def send(body):
         (message,) = body["messages"]

@@ -4,6 +4,7 @@ import os
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from policyloom.operators.history import backfill_history, live_chunks
 from policyloom.operators.history_audit import audit_history, reassemble
 from policyloom.plans import layers, layers_sql
 from policyloom.plans.dataset import Dataset
+from policyloom.scratch import checkpoint_counted
 from policyloom.sources.table import Table
 from tests.builders import RecordingEmbedder, UnreachableEmbedder, day, deliveries, document, land, prose, tuples
 from tests.compare import assert_same_rows, run_sql
@@ -96,6 +98,25 @@ def test_a_refresh_resumes_after_its_embedder_fails(spark, locations, tmp_path):
     assert tuples(Table(spark, locations.gold).read(), "chunk") == [(prose("kept"),), (prose("new"),)]
 
 
+class DyingEmbedder(HashingEmbedder):
+    """Kills its process in the middle of each task's first attempt."""
+
+    def __call__(self, texts):
+        if TaskContext.get().attemptNumber() == 0 and "doomed" in texts[0]:
+            os._exit(1)
+        return super().__call__(texts)
+
+
+def test_tasks_that_die_half_way_double_and_lose_nothing(spark, silver, gold):
+    for number in (1, 2):
+        texts = {f"{name}{number}": prose(f"{name}{number}") for name in ("a", "b", "doomed", "c")}
+        refresh_silver(deliveries(spark, *[(*named, number) for named in texts.items()]), silver, day(number))
+        report = refresh_gold(silver.read(), gold, DyingEmbedder(16), day(number))
+        assert (report.written_rows, report.total_rows) == (4, 4 * number)
+    assert tuples(gold.read(), "chunk_key") == tuples(silver.read(), "chunk_key")
+    assert checkpoint_counted(embed_chunks(silver.read(), DyingEmbedder(16), day(3))).count == 8
+
+
 def test_a_clock_that_stands_still_or_runs_backwards_loses_no_delivery(spark, locations):
     land(locations, "5.json", document("a", prose("first")))
     refresh(spark, locations, EMBEDDER, now=day(5))

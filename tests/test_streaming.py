@@ -1,5 +1,7 @@
 """Streaming jobs under crashes and disorder."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pytest
@@ -74,6 +76,24 @@ def test_a_late_delivery_does_not_undo_a_withdrawal(spark, locations, tmp_path):
     assert periods == [(prose("first"), day(10), day(11)), (prose("first"), day(13), None)]
 
 
+def test_a_continuous_job_runs_until_it_is_stopped(spark, locations, tmp_path):
+    stream = arrive(deliveries(spark, ("a", "text", 1)), tmp_path / "arrivals")
+    versions = Table(spark, str(tmp_path / "versions"))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(delivery_streams.track_latest_versions, stream, versions, locations.progress, "1 second")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            arrive(deliveries(spark, ("a", "text", 2)), tmp_path / "arrivals")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        job.result()
+    assert tuples(versions.read(), "ingested_at", "deliveries") == [(day(2), 2)]
+
+
 def test_chunks_that_gold_holds_never_reach_the_embedder(spark, locations, tmp_path):
     history = backfill_history(deliveries(spark, ("old", prose("old"), 1), ("new", prose("new"), 1)))
     gold, embedder = Table(spark, locations.gold), RecordingEmbedder(tmp_path)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyloom.errors import ConcurrentWriteError, UnansweredError
-from policyloom.jobs.ask import SUITE_RESULTS, Assistant, search_gold, search_index
+from policyloom.jobs.ask import SUITE_RESULTS, Assistant, search_index, search_passages
 from policyloom.jobs.compaction import compact
 from policyloom.jobs.index import VectorIndex, check_readiness
 from policyloom.jobs.locations import Locations
@@ -17,6 +17,7 @@ from policyloom.jobs.refresh import refresh
 from policyloom.models.answerers import QuotingAnswerer
 from policyloom.models.embedders import Embedder, HashingEmbedder
 from policyloom.models.hosted import Endpoint, HostedAnswerer, HostedEmbedder
+from policyloom.operators.prompts import PASSAGE_COLUMNS
 from policyloom.operators.quality import enforce
 from policyloom.operators.questions import DEFAULT_PRESET, DEFAULT_RESULTS
 from policyloom.plans.catalog import all_plans
@@ -53,13 +54,13 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the vector index, sync it with Gold, or check that it is ready."""
     locations = Locations.under(options.root)
-    gold, index = Table(spark, locations.gold).read(), VectorIndex(spark, locations.index)
+    gold, index = Table(spark, locations.gold), VectorIndex(spark, locations.index)
     if options.action == "build":
-        index.build(gold, options.dimensions)
+        index.build(gold.read(), options.dimensions)
     elif options.action == "sync":
-        index.sync(gold)
+        index.catch_up(gold)
     else:
-        _, check = check_readiness(gold, index.entries.read(), index.dimensions)
+        _, check = check_readiness(gold.read(), index.entries.read(), index.dimensions)
         enforce([check])
 
 
@@ -117,9 +118,10 @@ def _assistant(spark: SparkSession, options: argparse.Namespace) -> Assistant:
     # Another model's vectors lie in another space, where nearness to this question means nothing.
     gold = Table(spark, locations.gold).read().where(F.col("embedding_model") == embedder.name)
     if options.use_index:
-        search = search_index(VectorIndex(spark, locations.index), gold)
+        search = search_index(VectorIndex(spark, locations.index), gold, options.probes)
     else:
-        search = search_gold(gold, options.dimensions)
+        # A refresh fails on repeated keys, so Gold can be searched as it lies.
+        search = search_passages(gold.select(*PASSAGE_COLUMNS, "embedding"), options.dimensions)
     model = QuotingAnswerer()
     if options.chat_endpoint:
         name, url = options.chat_endpoint
@@ -149,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     asking = argparse.ArgumentParser(add_help=False, parents=[embedding])
     asking.add_argument("--chat-endpoint", nargs=2, metavar=("MODEL", "URL"), help="default: quote the best passage")
     asking.add_argument("--use-index", action="store_true", help="search the stored index in place of Gold")
+    asking.add_argument("--probes", type=int, help="index cells per question (default: measure what 98%% recall takes)")
     asking.add_argument("--presets", help="a Parquet table of preset and question")
 
     parser = argparse.ArgumentParser(prog="policyloom", description="Prepare policy documents and answer questions.")

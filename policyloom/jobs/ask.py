@@ -49,10 +49,13 @@ def search_gold(gold: DataFrame, dimensions: int, exact: bool = False) -> Search
     return lambda questions: with_details(search(questions), details, latest_by="embedded_at")
 
 
-def search_index(index: VectorIndex, gold: DataFrame) -> Search:
-    """Search a stored index and fetch the hits' text from Gold. A hit that Gold has lost is left out."""
+def search_index(index: VectorIndex, gold: DataFrame, probes: int | None = None) -> Search:
+    """Search a stored index and fetch the hits' text from Gold. A hit that Gold has lost is left out.
+
+    Without `probes`, every search first measures how many it takes, at the cost of one scan of the index.
+    """
     texts = gold.select("chunk_key", "chunk", "embedded_at")
-    return lambda questions: with_details(index.search(questions), texts, latest_by="embedded_at")
+    return lambda questions: with_details(index.search(questions, probes=probes), texts, latest_by="embedded_at")
 
 
 @dataclass(frozen=True)

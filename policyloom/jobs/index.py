@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyloom.functions.vectors import is_usable
+from policyloom.jobs.change_feed import changes_since
 from policyloom.learning.clustering import with_cells
 from policyloom.matrices import to_matrix, to_vectors
 from policyloom.operators import changes
 from policyloom.operators.layers import index_status
 from policyloom.operators.quality import Check
-from policyloom.operators.skew import broadcast_if_small
+from policyloom.operators.skew import broadcast_if_small, sieve
 from policyloom.operators.worklist import latest_embeddings, searchable_rows
 from policyloom.scratch import Counted, checkpoint, checkpoint_counted
 from policyloom.search.cells import DEFAULT_RECALL, CellIndex, centres_for
@@ -108,20 +109,18 @@ class VectorIndex:
 
     def sync(self, gold: DataFrame) -> SyncReport:
         """Make the entries equal Gold's searchable rows by applying only the differences, keeping the cells."""
-        held = self.entries.read().select(*ENTRY_COLUMNS)
-        change_type = F.col("change_type")
-        feed = checkpoint_counted(
-            changes.table_changes(held, searchable_rows(gold, self.dimensions), ["chunk_key"]).where(
-                change_type != changes.BEFORE_UPDATE
-            ),
-            inserted=F.count_if(change_type == changes.INSERT),
-            updated=F.count_if(change_type == changes.AFTER_UPDATE),
-            deleted=F.count_if(change_type == changes.DELETE),
-        )
-        self.replace(feed, feed.rows.where(change_type != changes.DELETE).drop("change_type"))
-        report = SyncReport(**feed.totals)
-        logger.info("Synced %s: %s", self.entries.path, report)
-        return report
+        return self._apply_differences(self.entries.read(), gold)
+
+    def catch_up(self, gold: Table) -> SyncReport:
+        """`sync` with the stored Gold, comparing only the chunks in its change feed since the last catch-up."""
+        held, stored = self.entries.read(), gold.read()
+        last = self.entries.notes.get("caught_up", {})
+        if (last.get("gold"), last.get("entries_version")) == (gold.path, self.entries.version):
+            feed = changes_since(gold, last["gold_version"], ["chunk_key", "embedded_at"])
+            changed = checkpoint_counted(feed.select("chunk_key"))
+            held, stored = sieve(held, changed, "chunk_key"), sieve(stored, changed, "chunk_key")
+        reached = {"gold": gold.path, "gold_version": gold.version, "entries_version": self.entries.version + 1}
+        return self._apply_differences(held, stored, {"caught_up": reached})
 
     def replace(self, keys: Counted, entries: DataFrame, notes: Notes = None) -> None:
         """Remove the entries whose `chunk_key` is among `keys` and add `entries`, in one change."""
@@ -135,6 +134,21 @@ class VectorIndex:
             notes=notes,
         )
 
+    def _apply_differences(self, held: DataFrame, gold: DataFrame, notes: Notes = None) -> SyncReport:
+        wanted = searchable_rows(gold, self.dimensions)
+        differences = changes.table_changes(held.select(*ENTRY_COLUMNS), wanted, ["chunk_key"])
+        change_type = F.col("change_type")
+        feed = checkpoint_counted(
+            differences.where(change_type != changes.BEFORE_UPDATE),
+            inserted=F.count_if(change_type == changes.INSERT),
+            updated=F.count_if(change_type == changes.AFTER_UPDATE),
+            deleted=F.count_if(change_type == changes.DELETE),
+        )
+        self.replace(feed, feed.rows.where(change_type != changes.DELETE).drop("change_type"), notes)
+        report = SyncReport(**feed.totals)
+        logger.info("Synced %s: %s", self.entries.path, report)
+        return report
+
 
 def check_readiness(gold: DataFrame, entries: DataFrame, dimensions: int) -> tuple[DataFrame, Check]:
     """Compare index `entries` with Gold. Returns the one row of counts and the reported check."""

@@ -1,5 +1,6 @@
 """Searching by shuffle: questions meet the corpus rows of their cells in tasks of bounded size."""
 
+from collections.abc import Collection
 from math import ceil
 
 import pyarrow as pa
@@ -15,6 +16,9 @@ from policyloom.search.ranking import Ranking, Shortlist, candidate_schema, rank
 # About how many corpus rows, and how many questions, meet in one group.
 GROUP_ROWS = 20_000
 
+# Up to this many probed cells are named in a filter, so that the scan of a stored index skips all the others.
+_LISTED_CELLS = 1_000
+
 _LEAST_TASK_ROWS = 4_000
 _MOST_TASK_ROWS = 1_000_000
 
@@ -35,8 +39,10 @@ def grid_search(questions: DataFrame, entries: DataFrame, ranking: Ranking, grou
     probes = asked.rows.withColumn("cell", F.explode("cells")).drop("cells")
 
     loads = _cell_loads(probes, entries)
+    if len(loads) <= _LISTED_CELLS:
+        entries = entries.where(_in_cells(loads))
     if crowded := _crowded_cells(loads, group_rows):
-        is_crowded = F.expr(f"cell IN ({', '.join(map(str, crowded))})")
+        is_crowded = _in_cells(crowded)
         thinned = checkpoint(_without_surplus_copies(entries.where(is_crowded), ranking, most_results))
         entries = entries.where(~is_crowded).unionByName(thinned)
         loads |= _cell_loads(probes, thinned)
@@ -66,6 +72,10 @@ def _cell_loads(probes: DataFrame, entries: DataFrame) -> Loads:
     return {cell: (probing, held) for cell, probing, held in counts.collect() if probing and held}
 
 
+def _in_cells(cells: Collection[int]) -> Column:
+    return F.expr(f"cell IN ({', '.join(map(str, cells))})") if cells else F.lit(False)
+
+
 def _crowded_cells(loads: Loads, group_rows: int) -> list[int]:
     """Cells far larger than the others. Clustering cannot split copies of one vector, so that is the usual cause."""
     average = sum(held for _, held in loads.values()) / max(len(loads), 1)

@@ -1,8 +1,12 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from policyloom.jobs.index import Layout, SyncReport, VectorIndex, check_readiness
+from policyloom.search.ranking import asking_for
+from policyloom.sources.table import Table
 from tests.builders import day, frame, tuples
 
 GOLD_SCHEMA = (
@@ -48,6 +52,32 @@ def test_a_sync_applies_only_the_differences(spark, gold, tmp_path, caplog):
     assert index.sync(changed) == SyncReport(0, 0, 0) and index.entries.version == 2
 
 
+def test_catching_up_follows_golds_versions(spark, gold, tmp_path):
+    stored = Table(spark, str(tmp_path / "gold")).append(gold.where("chunk_key != 'k1'"))
+    index = VectorIndex(spark, str(tmp_path / "index")).build(gold, 8)
+    assert index.catch_up(stored) == SyncReport(0, 0, 1)
+
+    relabelled = {"category": F.lit("hr"), "embedded_at": F.lit(day(2))}
+    stored.append(gold.where("chunk_key IN ('k1', 'k2')").withColumns(relabelled))
+    stored.merge(lambda rows: rows.where("chunk_key = 'k3'"), lambda rows: rows.where("chunk_key != 'k3'"))
+    assert index.catch_up(stored) == SyncReport(1, 1, 1)
+    assert index.catch_up(stored) == SyncReport(0, 0, 0)
+
+    # After any other change to the entries, Gold's feed no longer tells the whole story.
+    index.sync(stored.read().where("chunk_key != 'k4'"))
+    assert index.catch_up(stored) == SyncReport(1, 0, 0)
+    assert check_readiness(stored.read(), index.entries.read(), 8)[1].passed
+
+
+def test_a_search_for_few_questions_reads_only_their_cells(spark, gold, tmp_path, capsys):
+    index = VectorIndex(spark, str(tmp_path)).build(gold, 8)
+    question = gold.where("chunk_key = 'k7'").selectExpr("1 AS question_id", "embedding AS query_vector")
+    hits = index.search(asking_for(question, 1), probes=2)
+    hits.explain("formatted")
+    assert re.search(r"PushedFilters: .*In\(cell", capsys.readouterr().out)
+    assert tuples(hits, "chunk_key", "score") == [("k7", 1.0)]
+
+
 def test_a_reader_keeps_its_centres_while_the_index_is_built_again(spark, gold, tmp_path):
     centres = VectorIndex(spark, str(tmp_path)).build(gold, 8).centres
     reader = VectorIndex(spark, str(tmp_path))

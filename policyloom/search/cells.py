@@ -29,6 +29,9 @@ DEFAULT_RECALL = 0.98
 # How many questions are also searched exactly, to learn how many cells the recall takes.
 _CALIBRATION_QUESTIONS = 256
 
+# A question's cells hold at least this many rows per result, so that one that asks for thousands finds them too.
+_ROWS_PER_RESULT = 4
+
 # A mean of this many rows is settled; more would only make every pass of the clustering dearer.
 _TRAINING_ROWS_PER_CELL = 2_000
 
@@ -70,7 +73,7 @@ class CellIndex:
     ) -> DataFrame:
         """Hits from each question's nearest cells: `probes` of them, or as many as `recall` is measured to take.
 
-        A question visits further cells if those hold fewer rows than it asks for. Scores are true scores.
+        A question visits further cells if those hold too few rows for its results. Scores are true scores.
         """
         if ranking.metric != "cosine" or ranking.scope or ranking.one_per:
             raise ValueError("Cells serve plain cosine search; use exact_search for other rankings")
@@ -79,7 +82,7 @@ class CellIndex:
         return grid_search(self.route(questions, probes, self.cell_sizes), self.entries, ranking)
 
     def route(self, questions: DataFrame, probes: int, sizes: np.ndarray | None = None) -> DataFrame:
-        """Add each question's `cells`, nearest first. Given the cells' `sizes`, they hold `num_results` rows."""
+        """Add each question's `cells`, nearest first. Given the cells' `sizes`, they hold enough rows for it."""
         require_positive("probes", probes)
         shared = questions.sparkSession.sparkContext.broadcast((self.centres, sizes))
 
@@ -87,7 +90,7 @@ class CellIndex:
             centres, held = shared.value
             units = unit_rows(to_matrix(batch["query_vector"], centres.shape[1]))
             cells = nearest_cells(units, centres, probes)
-            wanted = np.asarray(batch["num_results"])
+            wanted = _ROWS_PER_RESULT * np.asarray(batch["num_results"], np.int64)
             short = [] if held is None else np.flatnonzero(held[cells].sum(axis=1) < wanted)
             if not len(short):
                 return {"cells": to_vectors(cells, np.int32)}

@@ -54,13 +54,16 @@ def land_files(files: DataFrame, folder: str) -> int:
 
 
 def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
-    """A stream of `source_path` and `body`, one row per file. A path that was read is never read again."""
+    """A stream of `source_path` and `body`, one row per file. A path that was read is never read again.
+
+    The body of a file that is not UTF-8 is null.
+    """
     files = (
         spark.readStream.option("maxFileAge", _ANY_AGE)
         .option("maxFilesPerTrigger", max_files_per_batch)
         .load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
     )
-    body = F.make_valid_utf8(F.col("content").cast("string"))
+    body = F.try_validate_utf8(F.col("content").cast("string"))
     return files.select(_percent_decoded(F.col("path")).alias("source_path"), body.alias("body"))
 
 

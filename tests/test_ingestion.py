@@ -31,6 +31,11 @@ def test_each_file_is_read_once(spark, locations):
     assert quarantined == [(f"file:{locations.landing}/cut.json", '{"content": "cut o')]
 
 
+def test_a_file_in_another_encoding_is_quarantined_rather_than_garbled(spark, locations):
+    land(locations, "latin.json", "").write_bytes('{"source_file": "a", "path": "a", "content": "é"}'.encode("latin-1"))
+    assert ingest(spark, locations) == BronzeReport(files=1, malformed_files=1)
+
+
 def test_an_empty_folder_gives_an_empty_table(spark, locations):
     assert ingest(spark, locations).total_rows == 0
     land(locations, "one.json", document("a", "text"))

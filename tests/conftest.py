@@ -18,8 +18,11 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
+        # The rest cut the fixed cost of each job.
+        "spark.buffer.pageSize": "1m",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
     }

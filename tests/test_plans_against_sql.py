@@ -2,6 +2,8 @@
 
 import importlib
 import importlib.util
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -10,6 +12,7 @@ from policyloom.plans.catalog import all_plans
 from tests.compare import assert_same_rows, run_sql
 
 PLANS = all_plans()
+EMPTY = pytest.param("empty", marks=pytest.mark.thorough)
 
 
 def statement_of(name: str) -> str | None:
@@ -17,21 +20,33 @@ def statement_of(name: str) -> str | None:
     return getattr(importlib.import_module(beside), name.upper(), None) if importlib.util.find_spec(beside) else None
 
 
-@pytest.mark.parametrize("dataset", ["sample", "awkward", pytest.param("empty", marks=pytest.mark.thorough)])
+@pytest.fixture(scope="module")
+def results(request, spark, datasets) -> Iterator[dict[tuple[str, str], Future]]:
+    """The result of each selected case. Plans on small tables leave most cores idle, so several run at once."""
+
+    def run(name: str, dataset: str):
+        return PLANS[name](spark, datasets[dataset]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(3)
+    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("dataset", ["sample", "awkward", EMPTY])
 @pytest.mark.parametrize("name", [name for name in PLANS if statement_of(name)])
-def test_plan_matches_its_statement(spark, datasets, name, dataset):
+def test_plan_matches_its_statement(results, datasets, name, dataset):
     if (name, dataset) == ("ask_one_question", "empty"):
-        with pytest.raises(UnansweredError):
-            PLANS[name](spark, datasets[dataset])
+        assert isinstance(results[name, dataset].exception(), UnansweredError)
     else:
-        assert_same_rows(PLANS[name](spark, datasets[dataset]), run_sql(statement_of(name), datasets[dataset]))
+        assert_same_rows(results[name, dataset].result(), run_sql(statement_of(name), datasets[dataset]))
 
 
-@pytest.mark.thorough
+@pytest.mark.parametrize("dataset", [EMPTY])
 @pytest.mark.parametrize("name", [name for name in PLANS if not statement_of(name)])
-def test_plan_without_a_statement_copes_with_empty_tables(spark, datasets, name):
-    rows = PLANS[name](spark, datasets["empty"]).collect()
+def test_plan_without_a_statement_copes_with_empty_tables(results, name, dataset):
+    rows = results[name, dataset].result().to_pylist()
     if name == "index_recall_curve":
-        assert [row[1:] for row in rows] == [(0, 0, None, None)] * 5
+        assert [list(row.values())[1:] for row in rows] == [[0, 0, None, None]] * 5
     else:
         assert rows == []

@@ -17,7 +17,7 @@ from policyloom.operators.embedding import GOLD_COLUMNS, embed_chunks, with_mode
 from policyloom.operators.embedding_replies import grade_replies, parse_embedding_replies, recovered_rows
 from policyloom.operators.history import current_rows, live_chunks, rows_of, with_text
 from policyloom.operators.quality import Check, check_embeddings, duplicate_keys, require_columns
-from policyloom.operators.skew import broadcast_if_small
+from policyloom.operators.skew import broadcast_if_small, sieve
 from policyloom.scratch import Counted, checkpoint, checkpoint_counted
 from policyloom.sources.table import Table
 
@@ -125,10 +125,9 @@ def recover_embeddings(
 
     The table `rejected` is replaced by the calls' items that could not be used, each with its `reason`.
     """
-    graded = checkpoint_counted(
-        grade_replies(parse_embedding_replies(calls), live_chunks(history, chunking), dimensions),
-        rejected=F.count("rejection"),
-    )
+    replies = checkpoint_counted(parse_embedding_replies(calls))
+    live = live_chunks(sieve(history, replies, "chunk_key"), chunking)
+    graded = checkpoint_counted(grade_replies(replies.rows, live, dimensions), rejected=F.count("rejection"))
     set_aside = graded.rows.where(F.col("rejection").isNotNull())
     rejected.overwrite(set_aside.select("call_id", "item_no", "chunk_key", F.col("rejection").alias("reason")))
     logger.info("Set %d of %d logged vectors aside in %s", graded.totals["rejected"], graded.count, rejected.path)

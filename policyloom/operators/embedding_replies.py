@@ -21,7 +21,7 @@ def parse_embedding_replies(calls: DataFrame) -> DataFrame:
     """
     configure(calls.sparkSession)
     reply, vectors = F.col("reply"), F.col("vectors")
-    items = F.coalesce(_first_filled(reply, "$.data", "$.predictions"), F.array())
+    items = F.coalesce(json_values.as_array(_first_filled(reply, "$.data", "$.predictions")), F.array())
     status = (
         F.when(F.col("response").isNull(), "call_failed")
         .when(json_values.as_object(reply).isNull(), "bad_json")
@@ -35,14 +35,10 @@ def parse_embedding_replies(calls: DataFrame) -> DataFrame:
         .withColumn("vectors", F.transform(items, _vector_in))
         .withColumn("status", status)
     )
-    return graded.select("*", F.posexplode("chunk_keys").alias("item_no", "chunk_key")).select(
-        "call_id",
-        "item_no",
-        "chunk_key",
-        "status",
-        F.when(F.col("status") == "ok", F.get(vectors, "item_no")).alias("embedding"),
-        "embedding_model",
-        "called_at",
+    embeddings = F.when(F.col("status") == "ok", vectors).otherwise(F.array())
+    pairs = F.arrays_zip(F.col("chunk_keys").alias("chunk_key"), embeddings.alias("embedding"))
+    return graded.select("*", F.posexplode(pairs).alias("item_no", "pair")).select(
+        "call_id", "item_no", "pair.chunk_key", "status", "pair.embedding", "embedding_model", "called_at"
     )
 
 
@@ -92,20 +88,23 @@ def retry_batches(calls: DataFrame) -> DataFrame:
 
 
 def _first_filled(value: Column, path: str, fallback: str) -> Column:
-    """The array at `path` if it has an element, else whatever array is at `fallback`."""
+    """The variant at `path` if it is an array with an element, else whatever is at `fallback`."""
     is_filled = json_values.member(value, f"{path}[0]").isNotNull()
-    return F.when(is_filled, json_values.as_array(value, path)).otherwise(json_values.as_array(value, fallback))
+    return F.when(is_filled, json_values.member(value, path)).otherwise(json_values.member(value, fallback))
 
 
 def _vector_in(item: Column) -> Column:
     """An item's vector, or null unless it is a non-empty list of numbers, which may be quoted."""
 
-    def number(element: Column) -> Column:
-        is_number = F.schema_of_variant(element).rlike("^(DECIMAL|DOUBLE|BIGINT)")
-        is_quoted_number = json_values.as_text(element).rlike(_DECIMAL_NUMBER)
-        return F.when(is_number | is_quoted_number, F.try_variant_get(element, "$", "double").cast("float"))
+    def numbers_in(listed: Column) -> Column:
+        # The cast alone would also take booleans and words such as "NaN".
+        are_numbers = F.schema_of_variant(listed).rlike("^ARRAY<(DECIMAL|DOUBLE|BIGINT)")
+        texts = F.try_variant_get(listed, "$", "array<string>")
+        are_spelled = F.forall(texts, lambda text: text.rlike(_DECIMAL_NUMBER))
+        return F.when(are_numbers | are_spelled, F.try_variant_get(listed, "$", "array<double>").cast("array<float>"))
 
     def if_complete(numbers: Column) -> Column:
         return F.when((F.size(numbers) > 0) & F.forall(numbers, lambda value: value.isNotNull()), numbers)
 
-    return json_values.once(F.transform(_first_filled(item, "$.embedding", "$.embeddings"), number), if_complete)
+    listed = _first_filled(item, "$.embedding", "$.embeddings")
+    return json_values.once(json_values.once(listed, numbers_in), if_complete)

@@ -95,10 +95,12 @@ def orphan_keys(gold: DataFrame, live: DataFrame) -> DataFrame:
 
 def migration_worklist(gold: DataFrame, retired_models: Collection[str], dimensions: int) -> DataFrame:
     """Chunks to embed again, with the `action` `migrated` or `repaired` if their latest row is retired or broken."""
-    action = F.when(F.col("embedding_model").isin(list(retired_models)), "migrated").when(
-        ~is_usable("embedding", dimensions), "repaired"
-    )
-    return latest_embeddings(gold.withColumn("action", action)).where(F.col("action").isNotNull())
+    is_retired = F.col("embedding_model").isin(list(retired_models))
+    action = F.when(is_retired, "migrated").when(~is_usable("embedding", dimensions), "repaired")
+    faulty = latest_embeddings(gold.withColumn("action", action).where(F.col("action").isNotNull()))
+    # Sound rows are shuffled only as a key and a time, to tell whether one of them is newer.
+    newest = gold.groupBy("chunk_key").agg(F.max("embedded_at").alias("newest_at"))
+    return faulty.join(newest, "chunk_key").where("embedded_at >= newest_at").drop("newest_at")
 
 
 def with_text_fingerprint(chunks: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def changes_since(table: Table, version: int, keys: Sequence[str]) -> DataFrame:
     shared = set(earlier.files) & set(table.files)
     new = table.read(set(table.files) - shared)
     old = new.limit(0).unionByName(earlier.read(set(earlier.files) - shared), allowMissingColumns=True)
-    return table_changes(old.distinct(), new.distinct(), keys)
+    return table_changes(old.dropDuplicates(list(keys)), new.dropDuplicates(list(keys)), keys)
 
 
 def appended_since(table: Table, version: int) -> DataFrame:

@@ -11,6 +11,7 @@ from policyloom.operators.chunking import DEFAULT_CHUNKING, Chunking
 from policyloom.operators.deliveries import DELIVERY_ORDER, latest_deliveries
 from policyloom.operators.history import current_rows
 from policyloom.operators.skew import lookup_join, top_per_key, with_earlier
+from policyloom.scratch import checkpoint
 
 _HIT = ["question_id", "hit_rank"]
 
@@ -122,7 +123,7 @@ def citation_validity(hits: DataFrame, requests: DataFrame, history: DataFrame)
 
     # At the same instant a boundary, whose question_id is null, sorts before a hit.
     timeline = with_earlier(
-        asks.unionByName(marks, allowMissingColumns=True),
+        checkpoint(asks.unionByName(marks, allowMissingColumns=True)),
         "chunk_key",
         F.col("at"),
         {"covered_until": F.col("lasts_until"), "last_end": F.col("ended")},

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.functions.text import strip_white_space
+from policyloom.operators.skew import lookup_join
+from policyloom.scratch import checkpoint_counted
 
 DEFAULT_PRESET = "leave allowance"
 DEFAULT_RESULTS = 3
@@ -18,17 +20,19 @@ def resolve_questions(
     """Set each request's `question` to its stripped free text, else its preset's, else the default preset's.
 
     `origin` says which it was. `num_results` gets its default, and `accepted` says that it is positive.
-    The join has no hint: Spark broadcasts the menu after checking its size.
     """
-    menu = presets.select("preset", F.col("question").alias("preset_question"))
-    default = presets.where(F.col("preset") == default_preset).select("question").scalar()
     typed, chosen = F.col("free_text"), F.col("preset_question")
+    menu = checkpoint_counted(
+        presets.select("preset", F.col("question").alias("preset_question")),
+        default=F.max(F.when(F.col("preset") == default_preset, chosen)),
+    )
     results = F.coalesce("num_results", F.lit(default_results))
     settled = {
-        "question": F.when(typed != "", typed).otherwise(F.coalesce(chosen, default)),
+        "question": F.when(typed != "", typed).otherwise(F.coalesce(chosen, F.lit(menu.totals["default"]))),
         "origin": F.when(typed != "", "custom").when(chosen.isNotNull(), "preset").otherwise("default"),
         "num_results": results,
         "accepted": results > 0,
     }
-    joined = requests.withColumn("free_text", strip_white_space("question")).join(menu, "preset", "left")
+    stripped = requests.withColumn("free_text", strip_white_space("question"))
+    joined = lookup_join(stripped, menu.rows, "preset", "left", ["question_id"], menu.count)
     return joined.withColumns(settled).select(*requests.columns, "origin", "accepted")

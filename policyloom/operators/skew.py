@@ -101,7 +101,8 @@ def with_earlier(
     are ordered by `then_by`; without it, none of them is earlier than another.
 
     Time is cut into slices. One window runs within each slice of a key, and another over one summary
-    row per slice, so a hot key costs a task 8,760 rows per year or its busiest hour.
+    row per slice, so a hot key costs a task 8,760 rows per year or its busiest hour. `rows` are read
+    twice, so checkpoint them if they are costly.
     """
     sliced = rows.withColumn("_at", micros).withColumn("_slice", whole(F.col("_at"), slice_micros))
     summaries = sliced.groupBy(key, "_slice").agg(

@@ -26,6 +26,7 @@ from policyloom.sources.table import Table
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("policyloom").setLevel(logging.INFO)

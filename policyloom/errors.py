@@ -22,5 +22,6 @@ class ConcurrentWriteError(RuntimeError):
 
 
 def require_positive(name: str, value: int) -> None:
+    """Raise `ValueError` unless the argument called `name` is at least 1."""
     if value < 1:
         raise ValueError(f"{name} must be at least 1, not {value}")

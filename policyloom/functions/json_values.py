@@ -31,10 +31,12 @@ def member(value: Column, path: str) -> Column:
 
 
 def as_array(value: Column, path: str = "$") -> Column:
+    """The elements of the array at `path`."""
     return F.try_variant_get(value, path, "array<variant>")
 
 
 def as_object(value: Column) -> Column:
+    """An object's members, by name."""
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
@@ -44,6 +46,7 @@ def as_text(value: Column) -> Column:
 
 
 def as_string(value: Column, path: str = "$") -> Column:
+    """The string at `path`. Unlike a cast, it does not spell out a number or an array."""
     return F.when(F.schema_of_variant(member(value, path)) == "STRING", F.try_variant_get(value, path, "string"))
 
 

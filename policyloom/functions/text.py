@@ -44,8 +44,10 @@ def fold_label(label: Column | str) -> Column:
 
 
 def shown(value: Column) -> Column:
+    """A value as prompts and source lists print it."""
     return F.coalesce(value, F.lit(MISSING_VALUE))
 
 
 def category_or_none(category: Column | str = "category") -> Column:
+    """A category as reports group by it."""
     return F.coalesce(category, F.lit(MISSING_CATEGORY))

@@ -35,4 +35,5 @@ def period_end(valid_to: Column | str = "valid_to") -> Column:
 
 
 def utc_date(moment: Column | str) -> Column:
+    """The date of a moment in UTC. `to_date` would use the session's time zone."""
     return F.date_from_unix_date(whole(F.unix_micros(moment), DAY).cast("int"))

@@ -17,6 +17,7 @@ def is_finite(vector: Column) -> Column:
 
 
 def is_zero(vector: Column) -> Column:
+    """True if every element is zero."""
     return (F.array_max(vector) == 0) & (F.array_min(vector) == 0)
 
 

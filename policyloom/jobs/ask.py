@@ -29,6 +29,8 @@ SUITE_RESULTS = 5
 
 @dataclass(frozen=True)
 class SuiteReport:
+    """How a smoke test went, with every question's row in `answers`."""
+
     successes: int
     failures: int
     check: Check

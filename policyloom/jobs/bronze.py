@@ -27,6 +27,8 @@ _TASKS_MERGED = 16
 
 @dataclass
 class BronzeReport:
+    """What one ingestion run read and added, and the rows that Bronze holds afterwards."""
+
     files: int = 0
     malformed_files: int = 0
     added_rows: int = 0

@@ -18,6 +18,8 @@ _FULL_ENOUGH = 0.75
 
 @dataclass(frozen=True)
 class CompactionReport:
+    """The table's files and bytes before and after."""
+
     files_before: int
     bytes_before: int
     files_after: int

@@ -42,6 +42,8 @@ DEFAULT_LAYOUT = Layout()
 
 @dataclass(frozen=True)
 class SyncReport:
+    """How many entries a sync changed."""
+
     inserted: int
     updated: int
     deleted: int
@@ -71,6 +73,7 @@ class VectorIndex:
 
     @property
     def centres(self) -> np.ndarray:
+        """One row per cell, read on first use."""
         if self._centres is None:
             dimensions = self.dimensions
             stored = Table(self._spark, self._centres_path, version=self.entries.notes["centres_version"])

@@ -20,6 +20,8 @@ from policyloom.sources.table import Table
 
 @dataclass(frozen=True)
 class RefreshReport:
+    """Each stage's report."""
+
     bronze: BronzeReport
     silver: SilverReport
     gold: GoldReport

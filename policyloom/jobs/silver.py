@@ -21,6 +21,8 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Merge:
+    """What a merge did. A delivered document without any chunks counts as changed each time it is looked at."""
+
     changed_documents: int
     closed_rows: int
     opened_rows: int
@@ -28,6 +30,8 @@ class Merge:
 
 @dataclass(frozen=True)
 class SilverReport(Merge):
+    """A merge, and the rows that Silver holds afterwards."""
+
     current_rows: int
     total_rows: int
 

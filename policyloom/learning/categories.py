@@ -73,12 +73,14 @@ class CategoryModel:
         return with_computed(documents, {"predicted": StringType(), "confidence": DoubleType()}, classify)
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a table with a row per label."""
         labels = pa.array(self.labels, pa.string())
         rows = pa.table({"label": labels, "centroid": to_vectors(self.centroids, np.float64)})
         Table(spark, path).overwrite(spark.createDataFrame(rows).coalesce(1), {"dimensions": self.centroids.shape[1]})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CategoryModel":
+        """Read a model that `save` stored."""
         table = Table(spark, path)
         return cls._from_rows(table.read(), table.notes["dimensions"])
 

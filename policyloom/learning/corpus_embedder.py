@@ -82,6 +82,7 @@ def learn_embedder(
 
 
 def save_embedder(model: CorpusEmbedder, spark: SparkSession, path: str) -> None:
+    """Store the model as a table with a row per word."""
     rows = pa.table(
         {
             "word": pa.array(model.vocabulary, pa.string()),
@@ -93,6 +94,7 @@ def save_embedder(model: CorpusEmbedder, spark: SparkSession, path: str) -> None
 
 
 def load_embedder(spark: SparkSession, path: str) -> CorpusEmbedder:
+    """Read a model that `save_embedder` stored, ready to be passed to a refresh."""
     table = Table(spark, path)
     rows = table.read().toArrow()
     vocabulary = {word: number for number, word in enumerate(rows["word"].to_pylist())}

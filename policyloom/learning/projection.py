@@ -57,5 +57,6 @@ class Projection:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Projection":
+        """Read a projection that `save` stored."""
         vectors = np.array(Table(spark, path).read().toArrow().sort_by("component")["vector"].to_pylist())
         return cls(vectors[0], vectors[1:])

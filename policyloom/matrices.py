@@ -33,6 +33,7 @@ def slices(length: int, size: int) -> list[slice]:
 
 
 def squared_norms(matrix: np.ndarray) -> np.ndarray:
+    """Each row's squared length."""
     return np.einsum("ij,ij->i", matrix, matrix)
 
 

@@ -17,6 +17,7 @@ _HIT = ["question_id", "hit_rank"]
 
 
 def distinct_hits(hits: DataFrame) -> DataFrame:
+    """Each served hit once, without its text."""
     return hits.select(*_HIT, "chunk_key").distinct()
 
 

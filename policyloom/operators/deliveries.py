@@ -36,6 +36,7 @@ def with_lineage(documents: DataFrame, environment: str, now: datetime) -> DataF
 
 
 def with_keys(documents: DataFrame) -> DataFrame:
+    """Add `record_id` and `content_hash`."""
     return documents.withColumns({"record_id": keys.record_id(), "content_hash": keys.content_hash()})
 
 

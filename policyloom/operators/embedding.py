@@ -62,6 +62,7 @@ def embed_chunks(chunks: DataFrame, embedder: Embedder, now: datetime, batch_siz
 
 
 def with_model_stamp(embedded: DataFrame, embedder: Embedder, now: datetime) -> DataFrame:
+    """Add `embedding_model` and `embedded_at`."""
     return embedded.withColumns({"embedding_model": F.lit(embedder.name), "embedded_at": F.lit(now)})
 
 

@@ -16,6 +16,7 @@ SILVER_COLUMNS = (*CHUNK_COLUMNS, "ingested_at", "processed_at", "valid_from", "
 
 
 def current_rows(history: DataFrame) -> DataFrame:
+    """The rows that no later version has closed."""
     return history.where("is_current")
 
 
@@ -25,6 +26,7 @@ def rows_in_force(history: DataFrame, moment: datetime) -> DataFrame:
 
 
 def with_text(rows: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+    """The rows whose chunk is long enough to embed."""
     return rows.where(F.col("chunk").isNotNull() & (F.col("chunk_length") > chunking.min_chars))
 
 

@@ -25,6 +25,7 @@ class Check:
         return f"{self.name} {'passed' if self.passed else 'FAILED'}: {self.finding}"
 
     def report(self) -> "Check":
+        """Log the outcome, as an error if the check failed."""
         logger.log(logging.INFO if self.passed else logging.ERROR, "%s", self)
         return self
 
@@ -36,6 +37,7 @@ def enforce(checks: Iterable[Check]) -> None:
 
 
 def require_names(present: Collection[str], required: Sequence[str], subject: str) -> None:
+    """Raise `MissingColumnsError`, naming all of the `required` names that are not `present`."""
     if missing := [name for name in required if name not in present]:
         raise MissingColumnsError(f"{subject} lacks {', '.join(missing)}")
 
@@ -53,10 +55,12 @@ def duplicate_keys(rows: DataFrame, key: str, written_at: str | None = None) ->
 
 
 def uniqueness_check(subject: str, duplicated_keys: int) -> Check:
+    """The check that `subject` has no duplicated keys, given their number."""
     return Check(f"Unique keys in {subject}", duplicated_keys == 0, f"{duplicated_keys} duplicated keys")
 
 
 def check_unique(rows: DataFrame, key: str, subject: str) -> Check:
+    """Check that no value of `key` occurs twice."""
     return uniqueness_check(subject, duplicate_keys(rows, key).count())
 
 

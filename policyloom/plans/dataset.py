@@ -46,9 +46,11 @@ class Dataset:
         return with_keys(require_columns(self["policy_deliveries"], delivered, "Bronze"))
 
     def searchable(self) -> DataFrame:
+        """The rows of Gold that a search can find."""
         return searchable_rows(self["chunk_embeddings"], DIMENSIONS)
 
     def questions(self) -> DataFrame:
+        """The requests with their questions settled."""
         return resolve_questions(self["ask_requests"], self["question_presets"])
 
 

@@ -18,12 +18,14 @@ KEYS = """
 
 
 def usable(vector: str) -> str:
+    """Whether `vector` holds 64 finite numbers, not all zero."""
     return f"""coalesce(len({vector}) = 64
         AND len(list_filter({vector}, lambda x: isfinite(x))) = 64
         AND len(list_filter({vector}, lambda x: x <> 0)) > 0, false)"""
 
 
 def cosine(left: str, right: str) -> str:
+    """The cosine of two vectors, to six decimals."""
     def dot(a: str, b: str) -> str:
         return f"list_dot_product({a}::DOUBLE[], {b}::DOUBLE[])"
 
@@ -50,12 +52,14 @@ def windows(rows: str, text: str, size: str = "500", step: str = "400") -> str:
 
 
 def chunked(deliveries: str) -> str:
+    """The keyed chunks of `deliveries`."""
     return f"""(
     SELECT *, sha256(concat_ws('||', record_id, content_hash, chunk_index)) AS chunk_key
     FROM {windows(deliveries, "content")})"""
 
 
 def latest_of(bronze: str) -> str:
+    """Each document's latest delivery in `bronze`."""
     return f"""(
     SELECT * FROM {bronze}
     QUALIFY row_number() OVER (PARTITION BY record_id
@@ -63,12 +67,14 @@ def latest_of(bronze: str) -> str:
 
 
 def live_of(history: str, condition: str = "is_current") -> str:
+    """Each key's latest row of `history` that meets `condition` and has enough text."""
     return f"""(
     SELECT * FROM {history} WHERE {condition} AND chunk IS NOT NULL AND chunk_length > 50
     QUALIFY row_number() OVER (PARTITION BY chunk_key ORDER BY valid_from DESC) = 1)"""
 
 
 def opened_from(deliveries: str, clock: str) -> str:
+    """The history rows that `deliveries` open at `clock`."""
     return f"""(
     SELECT {CHUNK_COLUMNS}, ingested_at, {clock} AS processed_at, {clock} AS valid_from,
            NULL::TIMESTAMPTZ AS valid_to, true AS is_current

@@ -104,6 +104,7 @@ class CellIndex:
 
     @cached_property
     def cell_sizes(self) -> np.ndarray:
+        """The number of entries in each cell."""
         counts = self.entries.where("cell >= 0").groupBy("cell").count().toArrow()
         sizes = np.zeros(len(self.centres), np.int64)
         sizes[np.asarray(counts["cell"])] = np.asarray(counts["count"])

@@ -68,6 +68,7 @@ def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int) ->
 
 
 def file_name(source_path: Column | str = "source_path") -> Column:
+    """A file's name without its folder."""
     return F.substring_index(source_path, "/", -1)
 
 

@@ -61,6 +61,7 @@ class Table:
 
     @property
     def files(self) -> list[str]:
+        """The Parquet files that make up this version."""
         return [file for group in self._listing["groups"] for file in group["files"]]
 
     def read(self, files: Collection[str] | None = None) -> DataFrame:

@@ -25,9 +25,11 @@ class Batch:
 
     @property
     def receipt(self) -> dict[str, int]:
+        """The note to publish with a change that this batch makes."""
         return {f"stream {self.stream_id}": self.number}
 
     def has_reached(self, table: Table) -> bool:
+        """Whether `table` holds the receipt of this batch or a later one."""
         return all(table.notes.get(stream, -1) >= number for stream, number in self.receipt.items())
 
 

@@ -1,4 +1,8 @@
+import re
+from pathlib import Path
+
 from policyloom.cli import main
+from policyloom.plans.catalog import all_plans
 from policyloom.sources.table import Table
 from tests.builders import document, frame, land, prose, tuples
 
@@ -30,3 +34,8 @@ def test_from_landed_files_to_answers(spark, locations, tmp_path, capsys):
 def test_a_plan_writes_its_result(spark, datasets, tmp_path):
     assert main(["plan", "layer_summary", datasets["awkward"], "--output", str(tmp_path / "result")], spark) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 4
+
+
+def test_the_guide_lists_every_plan():
+    guide = (Path(__file__).parent.parent / "docs" / "plans.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)` \| [A-Z].*\. \|$", guide, re.MULTILINE)) == set(all_plans())

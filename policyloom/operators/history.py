@@ -86,16 +86,15 @@ def rows_of(rows: DataFrame, documents: DataFrame, document_count: int | None =
 def close_chunks(
     history: DataFrame, documents: DataFrame, now: datetime, document_count: int | None = None
 ) -> DataFrame:
-    """`history` with every current row of `documents` ended at `now`. Closed rows bypass the join."""
-    closing = documents.select("record_id", F.lit(True).alias("closing"))
-    marked = lookup_join(current_rows(history), closing, "record_id", "left", ["chunk_key"], document_count)
-    ended = marked.withColumns(
-        {
-            "valid_to": F.when(F.col("closing"), F.lit(now)).otherwise(F.col("valid_to")),
-            "is_current": F.col("closing").isNull(),
-        }
-    )
-    return history.where("NOT is_current").unionByName(ended.drop("closing"))
+    """`history` with every current row of `documents` ended at `now`."""
+    changed = documents.select("record_id", F.lit(True).alias("is_changed"))
+    marked = lookup_join(history, changed, "record_id", "left", ["chunk_key", "valid_from"], document_count)
+    closes = F.col("is_current") & F.col("is_changed").isNotNull()
+    ended = {
+        "valid_to": F.when(closes, F.lit(now)).otherwise(F.col("valid_to")),
+        "is_current": F.col("is_current") & ~closes,
+    }
+    return marked.withColumns(ended).select(*history.columns)
 
 
 def backfill_history(bronze: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:

@@ -80,6 +80,7 @@ def test_only_complete_finite_nonzero_vectors_are_usable(spark):
 
 def test_json_must_be_exactly_one_value(spark):
     sound = {' {"a": 1}\n': '{"a":1}', '{"a": 1, "a": 2}': '{"a":2}', "[]": "[]", "null": "null"}
+    # Broken JSON, made up for this test.
     broken = ["", "{} x", "{}{}", "{}]", "{},{}", "{},1]", "{'a': 1}", "[1,]", '{"a": NaN}', '"open', None]
     parsed = evaluate(spark, "string", [*sound, *broken], lambda value: F.to_json(json_values.parse(value)))
     assert parsed == [*sound.values()] + [None] * len(broken)

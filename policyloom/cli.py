@@ -1,4 +1,4 @@
-"""The command line. Every command exits with 1 if a check fails or a question cannot be answered."""
+"""The command line. A job exits with 1 if one of its checks fails; `plan` only reports failed checks."""
 
 import argparse
 import logging

@@ -119,7 +119,8 @@ def citation_validity(hits: DataFrame, requests: DataFrame, history: DataFrame)
         (end, nothing, end),
     ]
     events = F.array(*[F.struct(a.alias("at"), b.alias("lasts_until"), c.alias("ended")) for a, b, c in boundaries])
-    served = lookup_join(history, hits.select("chunk_key").distinct(), "chunk_key", "left_semi", ["valid_from"])
+    periods = history.select("chunk_key", "valid_from", "valid_to").distinct()
+    served = lookup_join(periods, hits.select("chunk_key").distinct(), "chunk_key", "left_semi", ["valid_from"])
     marks = served.select("chunk_key", F.inline(events)).where(F.col("at").isNotNull()).distinct()
 
     # At the same instant a boundary, whose question_id is null, sorts before a hit.
@@ -150,7 +151,7 @@ def expiring_answers(
         "record_id", *DELIVERY_ORDER, (code_points("content") <= chunking.min_chars).alias("withdraws")
     )
     latest = latest_deliveries(sized).select("record_id", F.col("content_hash").alias("next_hash"), "withdraws")
-    current = current_rows(history).select("record_id", "content_hash", "chunk_key")
+    current = current_rows(history).select("record_id", "content_hash", "chunk_key").distinct()
     expiring = (
         lookup_join(current, latest, "record_id", "inner", ["chunk_key"])
         .where("content_hash != next_hash")

@@ -84,7 +84,8 @@ def version_changes(history: DataFrame) -> DataFrame:
 def _text_turnover(history: DataFrame, versions: DataFrame) -> DataFrame:
     """Count added, kept and removed texts by sending every text to its own version and to the next."""
     texts = history.where(F.col("chunk").isNotNull()).select(*_VERSION, keys.fingerprint("chunk").alias("text"))
-    sent = texts.join(versions, _VERSION).withColumn("ahead", F.explode(F.array(F.lit(0), F.lit(1))))
+    # Without `distinct`, all the copies of a repeated row would meet in one task of the join.
+    sent = texts.distinct().join(versions, _VERSION).withColumn("ahead", F.explode(F.array(F.lit(0), F.lit(1))))
     met = sent.groupBy("record_id", (F.col("version_no") + F.col("ahead")).alias("version_no"), "text").agg(
         (F.min("ahead") == 0).alias("in_this"), (F.max("ahead") == 1).alias("in_previous")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
 # Partial sums that total more bytes than this are combined by a shuffle before they are collected.
-_COLLECT_BYTES = 256 * 2**20
+_COLLECT_BYTES = 64 * 2**20
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:

@@ -63,6 +63,7 @@ def lookup_join(
     lookup_count: int | None = None,
     keys_like: DataFrame | None = None,
     rows_per_lane: int = ROWS_PER_LANE,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join `rows`, in which some keys may be hot, to a `lookup` with one row per key.
 
@@ -70,14 +71,15 @@ def lookup_join(
     hot key are dealt into lanes by a hash of `spread_by`, and only those keys' lookup rows are
     repeated, once per lane. The hash sends a retried task's rows the same way as the first time.
     Hot keys are counted in `rows`, or in `keys_like` if that has about the same keys and costs less to read.
+    If the lookup already holds each key's number of rows, name that column in `counted_in`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     if lookup_count is not None and lookup_count <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), key, how)
 
-    counted = rows if keys_like is None else keys_like
-    sizes = counted.groupBy(key).agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
+    counts = lookup if counted_in else (rows if keys_like is None else keys_like).groupBy(key).count()
+    sizes = counts.select(key, F.ceil(F.col(counted_in or "count") / rows_per_lane).alias("_lanes"))
     hot = F.broadcast(sizes.where("_lanes > 1").orderBy(F.desc("_lanes"), key).limit(HOT_KEYS))
     lanes = F.coalesce("_lanes", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("_lane", F.pmod(F.xxhash64(*spread_by), lanes))

@@ -35,6 +35,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Like `checkpoint`, but as compressed Parquet, so that readers pay only for the columns that they use."""
+    folder = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Counted:
     """Checkpointed rows with their number and any other totals taken while they were written."""

@@ -4,8 +4,20 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop's URI schemes that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3"}
+
+
+def task_file_system(qualified_path: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a Python task, which has no JVM, reaches a `FileStore.qualified` path."""
+    scheme, _, location = qualified_path.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), location
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{location}")
+
 
 class FileStore:
     """The Hadoop file system that holds `location`, opened with the session's own settings."""

@@ -5,11 +5,10 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyloom.sources.files import FileStore
+from policyloom.sources.files import FileStore, task_file_system
 
 # Spark skips files whose names start with "_" or ".", and cannot open names that hold ":".
 # Such characters, and "%" itself, are percent-encoded on the way in and decoded on the way out.
@@ -21,9 +20,6 @@ _ANY_AGE = "36500d"
 # The binary file source opens a file many times faster than the text source does.
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Hadoop's URI schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3"}
-
 
 def land_files(files: DataFrame, folder: str) -> int:
     """Write each row's `body` to a file called `file_name` in `folder`, and return how many were written.
@@ -33,13 +29,10 @@ def land_files(files: DataFrame, folder: str) -> int:
     """
     store = FileStore(files.sparkSession, folder)
     store.make_folder(folder)
-    scheme, _, location = store.qualified(folder).partition(":")
+    location = store.qualified(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if scheme == "file":
-            system, root = pyarrow.fs.LocalFileSystem(), location
-        else:
-            system, root = pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{location}")
+        system, root = task_file_system(location)
         for batch in batches:
             for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
                 safe_name = _UNSAFE_IN_NAME.sub(lambda unsafe: f"%{ord(unsafe.group()):02X}", name)

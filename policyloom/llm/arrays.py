@@ -22,11 +22,6 @@ def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def owners_of(offsets: np.ndarray) -> np.ndarray:
-    """For each value, the number of its sequence."""
-    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-
-
 def counting(lengths: np.ndarray) -> np.ndarray:
     """`0, 1, ..., length - 1` for each length, end to end."""
     offsets = offsets_of(lengths)
@@ -78,7 +73,7 @@ def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The values of a `packed` column, end to end."""
     chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
-    return np.concatenate([flat_bytes(chunk)[0] for chunk in chunks]).view(dtype)
+    return np.concatenate([np.zeros(0, np.uint8), *(flat_bytes(chunk)[0] for chunk in chunks)]).view(dtype)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -3,8 +3,28 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyloom.llm import exact_dedup, language, toxicity
-from policyloom.plans.dataset import Dataset
+from policyloom.llm import archive, decontamination, language, toxicity
+from policyloom.llm.documents import utf8
+from policyloom.llm.exact_dedup import find_copies
+from policyloom.llm.minhash import Resemblance
+from policyloom.llm.near_dedup import find_near_copies
+from policyloom.llm.packing import pack_documents
+from policyloom.llm.sharding import assign_shards
+from policyloom.llm.suffix_dedup import remove_repeats
+from policyloom.llm.tokens import Tokenizer
+from policyloom.llm.url_filter import judge_urls
+from policyloom.plans.dataset import REFRESH_CLOCK, Dataset
+from policyloom.scratch import scratch_folder
+
+URL_RULES = """
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+           ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+    AS rules(host, path, verdict)
+"""
+
+SHARDS = 24
+# What a shard spends on a row besides its text.
+ROW_OVERHEAD_BYTES = 8
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -20,9 +40,26 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "terms")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page as a WARC record, rebuild the records from the archive, and list what they hold."""
+    folder = scratch_folder(spark, "archive")
+    archive.archive_pages(Dataset(spark, data_dir)["pages"], folder, captured_at=REFRESH_CLOCK)
+    return archive.list_pages(archive.read_records(spark, folder))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return judge_urls(Dataset(spark, data_dir)["pages"], spark.sql(URL_RULES))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens go in training sequences of 512 to 8,192 tokens."""
+    return pack_documents(Dataset(spark, data_dir)["documents"], Tokenizer.load()).drop("row_key")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the greatest id that has the same text, and the size of that group."""
-    return exact_dedup.find_copies(Dataset(spark, data_dir)["documents"]).drop("row_key")
+    return find_copies(Dataset(spark, data_dir)["documents"]).drop("row_key")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +67,40 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = Dataset(spark, data_dir)["documents"], _in_fold(2, 4)
     identified = language.identify_language(docs, language.learn_languages(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 50 bytes or more that an earlier one has."""
+    return remove_repeats(Dataset(spark, data_dir)["documents"], min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the first of its near copies: texts that share 85% of their three-word shingles."""
+    resemblance = Resemblance(threshold=0.85, shingle_words=3)
+    return find_near_copies(Dataset(spark, data_dir)["documents"], resemblance).drop("row_key")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the benchmark items that it holds, word for word or reworded."""
+    tables = Dataset(spark, data_dir)
+    return decontamination.flag_contaminated(tables["documents"], tables["benchmark"])
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of nearly equal bytes, in order of id, with equal texts together."""
+    text = utf8("text")
+    measured = Dataset(spark, data_dir)["documents"].select(
+        "doc_id",
+        (F.length(text).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.unhex(F.sha2(text, 256)).alias("digest"),
+    )
+    sharded = assign_shards(measured, SHARDS, size=F.col("size"), order=F.col("doc_id"), group=F.col("digest"))
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)

@@ -20,7 +20,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_WORD_BYTES = 2048
 
 # Keeps words apart while many are encoded in one call. No word holds it, since it would be split at its space.
-_SEPARATOR = b"| |"
+_SEPARATOR = b"< >"
 _CACHE_SLOTS = 2**22
 
 

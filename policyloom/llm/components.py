@@ -44,7 +44,7 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) ->
     """Replace each node in `column` by its label, if it has one."""
     lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
     joined = lookup_join(rows, lookup, column, "left", [spread_by])
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def connect_similar(members: DataFrame, payloads: DataFrame, similar: Similar) -> DataFrame:

@@ -1,10 +1,11 @@
 """Merging a table's small files."""
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import functions as F
+
 from policyloom.errors import require_positive
 from policyloom.sources.table import Table
 
@@ -12,8 +13,8 @@ logger = logging.getLogger(__name__)
 
 TARGET_BYTES = 128 * 2**20
 
-# A file this close to the target is not worth writing again.
-_FULL_ENOUGH = 0.75
+# One pass merges at most this many files, the smallest first.
+FILES_PER_PASS = 10_000
 
 
 @dataclass(frozen=True)
@@ -26,24 +27,51 @@ class CompactionReport:
     bytes_after: int
 
 
-def compact(table: Table, cluster_by: Sequence[str], target_bytes: int = TARGET_BYTES) -> CompactionReport:
-    """Rewrite the table's small files as fewer of about `target_bytes`, keeping every row.
-
-    Rows are ranged and sorted by `cluster_by`, so a later merge finds a document in few files. List
-    enough columns to tell rows apart, and a hot document is split over files like any other range.
-    The old files stay readable throughout.
-    """
-    require_positive("target_bytes", target_bytes)
-    before = after = table.file_sizes()
-    small = {file: size for file, size in before.items() if size < _FULL_ENOUGH * target_bytes}
-    tasks = max(1, math.ceil(sum(small.values()) / target_bytes))
-    rows = table.read(small)
-    # A task whose range crosses from one partition into the next writes a file in each.
-    crossings = rows.select(*table.partition_by).distinct().count() - 1 if table.partition_by and small else 0
-    if tasks + max(crossings, 0) < len(small):
+@dataclass(frozen=True)
+class Upkeep:
+    """How jobs size the files of the tables that they write. A file under half of `target_bytes` is small."""
+
+    target_bytes: int = TARGET_BYTES
+    max_small_files: int = 32
+
+    def __post_init__(self) -> None:
+        require_positive("target_bytes", self.target_bytes)
+        require_positive("max_small_files", self.max_small_files)
+
+    def apply(self, table: Table, cluster_by: Sequence[str]) -> None:
+        """If the table has too many small files, rewrite them as fewer of about the target size, keeping every row.
+
+        Rows are ranged and sorted by `cluster_by`, so a later merge finds a document in few files. List
+        enough columns to tell rows apart, and a hot document is split over files like any other range.
+        Other files are left alone, the table stays readable throughout, and each partition keeps a file of its own.
+        """
         order = [*table.partition_by, *cluster_by]
-        table.replace_files(small, rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order))
-        after = table.file_sizes()
-    report = CompactionReport(len(before), sum(before.values()), len(after), sum(after.values()))
+        while (before := table.file_count) > self.max_small_files:
+            smallest = table.files().where(2 * F.col("bytes") < self.target_bytes).orderBy("bytes").limit(FILES_PER_PASS)
+            small = dict(smallest.collect())
+            if len(small) <= min(self.max_small_files, FILES_PER_PASS - 1):
+                return
+            rows, tasks = table.read(small), max(1, sum(small.values()) // self.target_bytes)
+            # A task whose range crosses from one partition into the next writes a file in each.
+            crossings = rows.select(*table.partition_by).distinct().count() - 1 if table.partition_by else 0
+            if tasks + crossings < len(small):
+                merged = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+                table.replace_files(small, merged, changes_rows=False)
+            if table.file_count >= before:
+                return
+
+
+DEFAULT_UPKEEP = Upkeep()
+
+
+def compact(table: Table, cluster_by: Sequence[str], target_bytes: int = TARGET_BYTES) -> CompactionReport:
+    """Merge all of the table's small files as `Upkeep.apply` does, and report the effect."""
+
+    def measure() -> tuple[int, int]:
+        return table.files().agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
+
+    before = measure()
+    Upkeep(target_bytes, max_small_files=1).apply(table, cluster_by)
+    report = CompactionReport(*before, *measure())
     logger.info("Compacted %s: %s", table.path, report)
     return report

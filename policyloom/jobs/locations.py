@@ -2,22 +2,24 @@
 
 from dataclasses import dataclass, fields
 
+from policyloom.sources.catalog import TableName
+
 
 @dataclass(frozen=True)
 class Locations:
-    """Folders on storage that every executor can reach."""
+    """Folders on storage that every executor can reach. A table may be given by its name in the catalog instead."""
 
     landing: str
     progress: str
     locks: str
-    quarantine: str
-    bronze: str
-    silver: str
-    gold: str
+    quarantine: str | TableName
+    bronze: str | TableName
+    silver: str | TableName
+    gold: str | TableName
     index: str
-    answers: str
+    answers: str | TableName
 
     @classmethod
-    def under(cls, root: str, **elsewhere: str) -> "Locations":
+    def under(cls, root: str, **elsewhere: str | TableName) -> "Locations":
         """Each location in a folder of its own name under `root`, unless given `elsewhere`."""
         return cls(**{field.name: f"{root.rstrip('/')}/{field.name}" for field in fields(cls)} | elsewhere)

@@ -1,31 +1,43 @@
 """Merging deliveries into the stored chunk history."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyloom.functions.text import code_points
+from policyloom.jobs.bronze import Arrivals
+from policyloom.operators.changes import AFTER_UPDATE, BEFORE_UPDATE, INSERT
 from policyloom.operators.chunking import DEFAULT_CHUNKING, Chunking, chunk_deliveries, explode_chunk_keys
 from policyloom.operators.deliveries import BRONZE_COLUMNS, latest_deliveries
 from policyloom.operators.history import changed_documents, close_chunks, current_rows, open_chunks, rows_of
 from policyloom.operators.quality import check_unique, enforce, require_columns
 from policyloom.operators.skew import broadcast_if_small, sieve
 from policyloom.scratch import Counted, checkpoint_counted
+from policyloom.sources.catalog import TableName
 from policyloom.sources.table import Notes, Table
 
 logger = logging.getLogger(__name__)
 
+# The order in which merged files hold the rows.
+SILVER_ORDER = ("record_id", "valid_from", "chunk_key")
+
 
 @dataclass(frozen=True)
 class Merge:
-    """What a merge did. A delivered document without any chunks counts as changed each time it is looked at."""
+    """What a merge did. A delivered document without any chunks counts as changed each time it is looked at.
+
+    If the merge wrote anything, `documents` has the `record_id` of each changed document, and `changes` the
+    rows that it opened and closed, tagged with a `change_type`.
+    """
 
     changed_documents: int
     closed_rows: int
     opened_rows: int
+    documents: Counted | None = field(default=None, compare=False, repr=False, kw_only=True)
+    changes: DataFrame | None = field(default=None, compare=False, repr=False, kw_only=True)
 
 
 @dataclass(frozen=True)
@@ -36,35 +48,32 @@ class SilverReport(Merge):
     total_rows: int
 
 
-def silver_table(spark: SparkSession, path: str) -> Table:
+def silver_table(spark: SparkSession, location: str | TableName) -> Table:
     """Current and closed rows lie in separate files, so a refresh neither reads nor rewrites closed history."""
-    return Table(spark, path, partition_by=["is_current"])
+    return Table(spark, location, partition_by=["is_current"])
 
 
 def catch_up(bronze: Table, silver: Table, now: datetime, chunking: Chunking = DEFAULT_CHUNKING) -> SilverReport:
-    """Refresh Silver from the stored Bronze, reading only the deliveries that can change it.
+    """Refresh Silver from the stored Bronze, reading only the deliveries that arrived since the last time.
 
-    Silver notes the version of Bronze that it last merged. A delivery can matter only if it arrived
-    no earlier than the earliest one added since, and that filter skips the older files' data.
+    That is enough, because such a delivery outranks all earlier ones of its document. If a batch was
+    stamped out of order, all of Bronze is read.
     """
-    note = f"merged {bronze.path}"
-    deliveries = bronze.read()
-    if note in silver.notes:
-        added = set(bronze.files).difference(bronze.at(silver.notes[note]).files)
-        earliest = bronze.read(added).agg(F.unix_micros(F.min("ingested_at"))).first()[0]
-        deliveries = deliveries.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
-    return refresh_silver(deliveries, silver, now, chunking, {note: bronze.version})
+    note, arrivals = f"merged {bronze.path}", Arrivals.of(bronze)
+    merged, reached = Arrivals(**silver.notes[note]) if note in silver.notes else Arrivals(0, 0), {note: asdict(arrivals)}
+    if merged == arrivals and silver.exists:
+        return _report(silver, Merge(0, 0, 0))
+    report = refresh_silver(bronze.read().where(arrivals.since(merged)), silver, now, chunking, reached)
+    if report.changes is None:
+        silver.annotate(reached)
+    return report
 
 
 def refresh_silver(
     bronze: DataFrame, silver: Table, now: datetime, chunking: Chunking = DEFAULT_CHUNKING, notes: Notes = None
 ) -> SilverReport:
     """Merge the deliveries `bronze` into Silver, then count and report Silver's rows."""
-    merge = merge_deliveries(bronze, silver, now, chunking, notes)
-    current, total = silver.read().agg(F.count_if("is_current"), F.count("*")).first()
-    report = SilverReport(**vars(merge), current_rows=current, total_rows=total)
-    logger.info("Refreshed %s: %s", silver.path, report)
-    return report
+    return _report(silver, merge_deliveries(bronze, silver, now, chunking, notes))
 
 
 def merge_deliveries(
@@ -80,25 +89,41 @@ def merge_deliveries(
     if not silver.exists:
         latest, opened = _open_versions(latest_deliveries(bronze), now, chunking)
         silver.overwrite(opened, notes)
-        return Merge(latest.count, 0, latest.totals["chunks"])
+        feed = _feed(opened, opened.limit(0), now)
+        return Merge(latest.count, 0, latest.totals["chunks"], documents=latest.select("record_id"), changes=feed)
 
     changes = checkpoint_counted(
         changed_documents(bronze, current_rows(silver.read()), chunking),
         closing=F.zeroifnull(F.sum("rows_to_close")),
         opening=F.zeroifnull(F.sum("chunks_to_open")),
     )
-    merge = Merge(changes.count, changes.totals["closing"], changes.totals["opening"])
-    if merge.closed_rows or merge.opened_rows:
-        changed = changes.rows.select("record_id")
-        latest = latest_deliveries(sieve(bronze, changes, "record_id"))
-        _, opened = _open_versions(latest.join(broadcast_if_small(changed, changes.count), "record_id"), now, chunking)
-        silver.merge(
-            affected=lambda rows: rows_of(current_rows(rows), changed, changes.count),
-            change=lambda rows: close_chunks(rows, changed, now, changes.count),
-            added=opened,
-            notes=notes,
-        )
-    return merge
+    counts = changes.count, changes.totals["closing"], changes.totals["opening"]
+    if not any(counts[1:]):
+        return Merge(*counts)
+    changed = changes.rows.select("record_id")
+
+    def superseded(rows: DataFrame) -> DataFrame:
+        return rows_of(current_rows(rows), changed, changes.count)
+
+    latest = latest_deliveries(sieve(bronze, changes, "record_id"))
+    _, opened = _open_versions(latest.join(broadcast_if_small(changed, changes.count), "record_id"), now, chunking)
+    feed = _feed(opened, superseded(silver.read()), now)
+    silver.merge(superseded, lambda rows: close_chunks(rows, changed, now, changes.count), opened, notes)
+    return Merge(*counts, documents=changes.select("record_id"), changes=feed)
+
+
+def _feed(opened: DataFrame, closing: DataFrame, now: datetime) -> DataFrame:
+    """The `opened` rows, and the `closing` ones before and after. Copies of a row count once."""
+    before = closing.select(*opened.columns).distinct().withColumn("change_type", F.lit(BEFORE_UPDATE))
+    after = before.withColumns({"valid_to": F.lit(now), "is_current": F.lit(False), "change_type": F.lit(AFTER_UPDATE)})
+    return opened.withColumn("change_type", F.lit(INSERT)).union(before).union(after)
+
+
+def _report(silver: Table, merge: Merge) -> SilverReport:
+    current, total = silver.read().agg(F.count_if("is_current"), F.count("*")).first()
+    report = SilverReport(**vars(merge), current_rows=current, total_rows=total)
+    logger.info("Refreshed %s: %s", silver.path, report)
+    return report
 
 
 def _open_versions(deliveries: DataFrame, now: datetime, chunking: Chunking) -> tuple[Counted, DataFrame]:

@@ -2,19 +2,35 @@
 
 from collections.abc import Sequence
 
+from pyspark.sql import Column
+
+from policyloom.jobs.compaction import DEFAULT_UPKEEP
 from policyloom.operators.skew import broadcast_if_small
 from policyloom.scratch import Counted
 from policyloom.sources.table import Notes, Table
 
 
-def upsert(table: Table, new: Counted, keys: Sequence[str], notes: Notes = None) -> Table:
-    """Store the `new` rows, one per key, in place of any with the same `keys`. Nothing is written if there are none."""
+def upsert(
+    table: Table,
+    new: Counted,
+    keys: Sequence[str],
+    notes: Notes = None,
+    cluster_by: Sequence[str] = (),
+    among: Column | str = "true",
+) -> Table:
+    """Store the `new` rows, one per key, in place of any with the same `keys`. Nothing is written if there are none.
+
+    Small files that pile up are merged in the order of `cluster_by`, or else of the keys. `among` is a
+    condition that all rows to be replaced meet, by which the scan can skip files.
+    """
     if table.exists and not new.count:
         return table
     replaced = broadcast_if_small(new.rows.select(*keys), new.count)
-    return table.merge(
-        affected=lambda rows: rows.join(replaced, list(keys), "left_semi"),
+    table.merge(
+        affected=lambda rows: rows.where(among).join(replaced, list(keys), "left_semi"),
         change=lambda rows: rows.join(replaced, list(keys), "left_anti"),
         added=new.rows,
         notes=notes,
     )
+    DEFAULT_UPKEEP.apply(table, cluster_by or keys)
+    return table

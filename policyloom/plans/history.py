@@ -6,8 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyloom.jobs.change_feed import changes_since
-from policyloom.jobs.silver import refresh_silver, silver_table
+from policyloom.jobs.silver import merge_deliveries, refresh_silver, silver_table
 from policyloom.operators import history, history_audit
 from policyloom.operators.chunking import DEFAULT_CHUNKING, Chunking, explode_chunks, setting_costs
 from policyloom.operators.deliveries import latest_deliveries
@@ -57,11 +56,10 @@ def silver_merge_changes(spark: SparkSession, data_dir: str, now: datetime = MER
     """Merge the deliveries into the stored history, and return the change feed of that one merge."""
     data = Dataset(spark, data_dir)
     silver = silver_table(spark, scratch_folder(spark, "silver")).adopt(data.path("chunk_history"))
-    before = silver.version
-    refresh_silver(data.bronze(), silver, now)
-    return changes_since(silver, before, ["chunk_key", "valid_from"]).select(
-        "chunk_key", "valid_from", "change_type", "record_id", "chunk", "valid_to", "is_current"
-    )
+    changes = merge_deliveries(data.bronze(), silver, now).changes
+    if changes is None:
+        changes = silver.read().limit(0).withColumn("change_type", F.lit(""))
+    return changes.select("chunk_key", "valid_from", "change_type", "record_id", "chunk", "valid_to", "is_current")
 
 
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,14 @@ class FileStore:
         self._system.deleteOnExit(self._path(folder))
         return self.qualified(folder)
 
+    @contextmanager
+    def folder_until_success(self, parent: str, label: str) -> Iterator[str]:
+        """Create a folder of a unique name in `parent`, and remove it unless the `with` block fails."""
+        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        yield self.qualified(folder)
+        self._system.delete(self._path(folder), True)
+
     @contextmanager
     def temporary_marker(self, folder: str, label: str) -> Iterator[str]:
         """Create an empty file of a unique name in `folder` for the duration of a `with` block, and yield the name."""

@@ -1,81 +1,95 @@
-"""Parquet tables that can be changed safely.
+"""Parquet tables whose changes appear all at once.
 
-Spark can neither update plain Parquet nor overwrite a folder that it is reading. A change here
-writes new files and then publishes a numbered list of the files that make up the table. Readers
-never see half a change, a failed job leaves the table as it was, and a merge rewrites only the
-files that hold affected rows. No file is ever deleted.
+Spark can neither update plain Parquet nor overwrite a folder that it is reading. So each change is an
+ordinary write into a new folder, followed by a small pointer file that names the table's folders and any
+files in them that later changes replaced. A job that fails before that has changed nothing. A table that
+is opened by a `TableName` is also kept as a view in the session's catalog, where plain SQL can read it.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
-from typing import Any
+from itertools import groupby
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from policyloom.errors import ConcurrentWriteError
+from policyloom.sources.catalog import TableName, quoted, sql_string
 from policyloom.sources.files import FileStore
 
 Transform = Callable[[DataFrame], DataFrame]
 Notes = Mapping[str, Any] | None
 
-_FILE = "_file"
-_FILE_OF_ROW = f"named_struct('uri', _metadata.file_path, 'size', _metadata.file_size) AS {_FILE}"
-_NO_FILE = f"named_struct('uri', '', 'size', 0L) AS {_FILE}"
+# Spark spells the URI of a local file in two ways.
+_FILE = "replace(_metadata.file_path, ':///', ':/')"
+
+
+class _Part(NamedTuple):
+    """One write: its `folder`, its columns as DDL, its number of `files`, and the ones `replaced` since."""
+
+    folder: str
+    columns: str
+    files: int
+    replaced: list[str]
 
 
 class Table:
-    """A handle on one version of a table: the latest when it was opened, or the one it last wrote.
+    """A handle on a table as it was when opened, or as this handle last wrote it.
 
-    Writing through a handle that another writer has overtaken raises `ConcurrentWriteError`.
-    `notes` are small values published together with a change, such as a stream's last batch.
+    Writing through a handle that another writer has overtaken raises `ConcurrentWriteError`. `notes` are small
+    values published together with a change, such as a stream's last batch. `version` counts all that was
+    published, and `revision` only what changed rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), version: int | None = None):
+    def __init__(self, spark: SparkSession, location: str | TableName, partition_by: Sequence[str] = ()):
         self.spark = spark
-        self.partition_by = tuple(partition_by)
-        self._store = FileStore(spark, path)
-        self.path = self._store.qualified(path)
-        self.version = self._latest_version() if version is None else version
-        self._listing = {"schema": None, "groups": [], "notes": {}}
+        self._name = location if isinstance(location, TableName) else None
+        folder = self._name.folder(spark) if self._name else location
+        self._store = FileStore(spark, folder)
+        self.path = self._store.qualified(folder)
+        self.version = self._latest_version()
+        self._state = {"revision": 0, "partition_by": [], "parts": [], "notes": {}}
         if self.version:
-            self._listing = json.loads(self._store.read_text(self._listing_path(self.version)))
-            self.partition_by = self.partition_by or tuple(self._listing["partition_by"])
+            self._state = json.loads(self._store.read_text(self._pointer(self.version)))
+        self._show()
+        self.partition_by = tuple(partition_by or self._state["partition_by"])
 
     @property
     def exists(self) -> bool:
         return self.version > 0
 
+    @property
+    def revision(self) -> int:
+        return self._state["revision"]
+
     @property
     def schema(self) -> StructType:
         if not self.exists:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        return StructType.fromJson(self._listing["schema"])
+        return StructType.fromJson(self._state["schema"])
 
     @property
     def notes(self) -> dict[str, Any]:
-        return dict(self._listing["notes"])
+        return dict(self._state["notes"])
 
     @property
-    def files(self) -> list[str]:
-        """The Parquet files that make up this version."""
-        return [file for group in self._listing["groups"] for file in group["files"]]
+    def file_count(self) -> int:
+        return sum(part.files - len(part.replaced) for part in self._parts)
+
+    def files(self) -> DataFrame:
+        """The URI of each `file` of the table, and its `bytes`. The files are listed but not opened."""
+        if not self._parts:
+            return self.spark.sql("SELECT '' AS file, 0L AS bytes WHERE false")
+        listed = self.spark.read.load([part.folder for part in self._parts], "binaryFile", recursiveFileLookup=True)
+        return listed.where(_is_live(self._parts)).selectExpr(f"{_FILE} AS file", "length AS bytes")
 
     def read(self, files: Collection[str] | None = None) -> DataFrame:
         """All rows, or those in some of the table's files."""
-        return self._scan(files, with_file=False)
-
-    def at(self, version: int) -> "Table":
-        """The table as it was when `version` was published."""
-        return Table(self.spark, self.path, version=version)
-
-    def file_sizes(self) -> dict[str, int]:
-        """The bytes in each file, counting none for a file without rows."""
-        filled = self._scan().select(f"{_FILE}.*").distinct().collect()
-        return dict.fromkeys(self.files, 0) | {_plain_path(uri): size for uri, size in filled}
+        return self._scan(files).drop("_file")
 
     def adopt(self, parquet_path: str, schema: StructType | None = None) -> "Table":
         """Create the table from existing Parquet files, which are neither copied nor ever changed.
@@ -84,21 +98,22 @@ class Table:
         """
         if self.exists:
             raise FileExistsError(f"There is a table at {self.path} already")
-        source = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(parquet_path)
-        schema = schema or source.schema
-        base = FileStore(self.spark, parquet_path).qualified(parquet_path)
-        files = [_plain_path(uri) for uri in source.inputFiles()]
-        group = {"base": None if files == [base] else base, "schema": schema.jsonValue(), "files": files}
-        return self._publish(schema, [group], None)
+        folder = FileStore(self.spark, parquet_path).qualified(parquet_path)
+        schema = schema or self.spark.read.parquet(folder).schema
+        return self._publish(schema, [self._part(folder, schema)], None, True)
 
     def overwrite(self, rows: DataFrame, notes: Notes = None) -> "Table":
         """Replace all rows and the schema, creating the table if it is absent."""
-        return self._publish(rows.schema, [self._write(rows)], notes)
+        return self._publish(rows.schema, [self._write(rows)], notes, True)
 
     def append(self, rows: DataFrame, notes: Notes = None) -> "Table":
         """Add rows, creating the table if it is absent. Columns that are new to the table are added to it."""
         return self.replace_files((), rows, notes)
 
+    def annotate(self, notes: Notes) -> "Table":
+        """Publish `notes` without changing a row."""
+        return self._publish(self.schema, self._parts, notes, False)
+
     def merge(
         self, affected: Transform, change: Transform, added: DataFrame | None = None, notes: Notes = None
     ) -> "Table":
@@ -109,92 +124,107 @@ class Table:
         """
         if not self.exists:
             return self.append(added, notes)
-        found = affected(self._scan()).select(f"{_FILE}.uri").distinct().collect()
-        files = {_plain_path(row.uri) for row in found}
+        files = [row[0] for row in affected(self._scan()).select("_file").distinct().collect()]
         rows = change(self.read(files)).select(*self.schema.names)
         if added is not None:
             rows = rows.unionByName(added, allowMissingColumns=True)
         return self.replace_files(files, rows, notes)
 
-    def replace_files(self, files: Collection[str], rows: DataFrame, notes: Notes = None) -> "Table":
+    def replace_files(
+        self, files: Collection[str], rows: DataFrame, notes: Notes = None, changes_rows: bool = True
+    ) -> "Table":
         """Swap some of the table's files for `rows`. Where a column's type differs, older files are read as the new."""
-        dropped = set(files)
-        if unknown := dropped.difference(self.files):
-            raise ValueError(f"Not part of the table at {self.path}: {sorted(unknown)}")
-        written = self._write(rows)
-        groups = [written]
-        for group in self._listing["groups"]:
-            kept = [file for file in group["files"] if file not in dropped]
-            if (group["base"], group["schema"]) == (written["base"], written["schema"]):
-                written["files"] += kept
-            else:
-                groups.append({**group, "files": kept})
+        parts = [part._replace(replaced=sorted({*part.replaced, *_within(part, files)})) for part in self._parts]
         columns = {field.name: field for field in [*(self.schema if self.exists else ()), *rows.schema]}
-        return self._publish(StructType(list(columns.values())), groups, notes)
-
-    def _scan(self, files: Collection[str] | None = None, with_file: bool = True) -> DataFrame:
-        """One Parquet scan per group of files that share a layout, brought to the table's schema."""
-        schema = self.schema
-        wanted = set(self.files if files is None else files)
-        scans = []
-        for group in self._listing["groups"]:
-            if paths := [file for file in group["files"] if file in wanted]:
-                stored = StructType.fromJson(group["schema"])
-                reader = self.spark.read.schema(stored)
-                rows = (reader.option("basePath", group["base"]) if group["base"] else reader).parquet(*paths)
-                scans.append(rows.selectExpr(*_conform(stored, schema), *[_FILE_OF_ROW] * with_file))
+        return self._publish(StructType(list(columns.values())), [*parts, self._write(rows)], notes, changes_rows)
+
+    @property
+    def _parts(self) -> list[_Part]:
+        return [_Part(*part) for part in self._state["parts"]]
+
+    def _scan(self, files: Collection[str] | None = None) -> DataFrame:
+        """The rows with their `_file`: one Parquet scan per run of writes that share a layout."""
+
+        def layout(part: _Part) -> tuple[str, str]:
+            return part.columns, own if part.folder.startswith(f"{own}/") else part.folder
+
+        schema, own, scans = self.schema, f"{self.path}/data", []
+        for (columns, base), alike in groupby(self._parts, layout):
+            parts = list(alike)
+            chosen = ([part.folder] if files is None else map(unquote, _within(part, files)) for part in parts)
+            if paths := [path for some in chosen for path in some]:
+                reader = self.spark.read.schema(columns)
+                rows = (reader if paths == [base] else reader.option("basePath", base)).parquet(*paths)
+                scans.append(rows.where(_is_live(parts)).selectExpr(*_conform(rows.columns, schema), f"{_FILE} AS _file"))
         if not scans:
-            return self.spark.range(0).limit(0).selectExpr(*_conform(StructType(), schema), *[_NO_FILE] * with_file)
-        return reduce(lambda left, right: left.union(right), scans)
+            return self.spark.range(0).limit(0).selectExpr(*_conform([], schema), "'' AS _file")
+        return reduce(DataFrame.union, scans)
 
-    def _write(self, rows: DataFrame) -> dict[str, Any]:
-        # Naming the folder like a partition lets one scan cover the files of many writes.
-        base = f"{self.path}/data"
-        folder = f"{base}/table_write=w{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame) -> _Part:
+        # Naming the folder like a partition lets one scan cover many writes.
+        folder = f"{self.path}/data/table_write=w{uuid.uuid4().hex}"
         rows.write.partitionBy(*self.partition_by).parquet(folder)
-        schema = rows.schema.toNullable()
-        files = [_plain_path(uri) for uri in self.spark.read.schema(schema).parquet(folder).inputFiles()]
-        return {"base": base if self.partition_by else None, "schema": schema.jsonValue(), "files": files}
+        return self._part(folder, rows.schema)
+
+    def _part(self, folder: str, schema: StructType) -> _Part:
+        columns = schema.toNullable().toDDL()
+        return _Part(folder, columns, len(self.spark.read.schema(columns).parquet(folder).inputFiles()), [])
 
-    def _publish(self, schema: StructType, groups: list[dict[str, Any]], notes: Notes) -> "Table":
-        listing = {
+    def _publish(self, schema: StructType, parts: list[_Part], notes: Notes, changes_rows: bool) -> "Table":
+        state = {
+            "revision": self.revision + changes_rows,
             "schema": schema.toNullable().jsonValue(),
             "partition_by": self.partition_by,
-            "groups": [group for group in groups if group["files"]],
+            "parts": [part for part in parts if part.files > len(part.replaced)],
             "notes": {**self.notes, **(notes or {})},
         }
         try:
-            self._store.publish_text(self._listing_path(self.version + 1), json.dumps(listing))
+            self._store.publish_text(self._pointer(self.version + 1), json.dumps(state))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.path} has changed since version {self.version}") from taken
-        self.version += 1
-        self._listing = listing
+        self.version, self._state = self.version + 1, state
+        self._show()
         return self
 
-    def _listing_path(self, version: int) -> str:
+    def _show(self) -> None:
+        """Bring the table's view up to date, also in a new session or after a crash that came between the two steps."""
+        if self._name and self._name.shown_version(self.spark) < self.version:
+            selects = [
+                f"SELECT {', '.join(_conform(StructType.fromDDL(part.columns).names, self.schema))} "
+                f"FROM parquet.{quoted(part.folder)} WHERE {_is_live([part])}"
+                for part in self._parts
+            ]
+            nothing = f"SELECT {', '.join(_conform([], self.schema))} WHERE false"
+            self._name.show(self.spark, " UNION ALL ".join(selects) or nothing, self.version)
+
+    def _pointer(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}.json"
 
     def _latest_version(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last one however many there are."""
         version, stride = 0, 1
         while stride:
-            if self._store.exists(self._listing_path(version + stride)):
+            if self._store.exists(self._pointer(version + stride)):
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
         return version
 
 
-def _conform(stored: StructType, wanted: StructType) -> list[str]:
-    """SQL expressions that read files of schema `stored` as `wanted`."""
-    expressions = []
-    for field in wanted:
-        value = f"`{field.name}`" if field.name in stored.names else "NULL"
-        is_same = field.name in stored.names and stored[field.name].dataType == field.dataType
-        expressions.append(value if is_same else f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`")
-    return expressions
+def _within(part: _Part, files: Collection[str]) -> list[str]:
+    return [file for file in files if f"{unquote(file)}/".startswith(f"{part.folder}/")]
+
+
+def _is_live(parts: list[_Part]) -> str:
+    """A condition that Spark applies while it lists files, so that replaced ones are never opened."""
+    replaced = [sql_string(file) for part in parts for file in part.replaced]
+    return f"{_FILE} NOT IN ({', '.join(replaced)})" if replaced else "true"
 
 
-def _plain_path(uri: str) -> str:
-    """Spark reports files as percent-encoded URIs, in two spellings, but opens them by plain path."""
-    return unquote(uri).replace(":///", ":/", 1)
+def _conform(stored: Collection[str], wanted: StructType) -> list[str]:
+    """SQL expressions that read files with the columns `stored` as `wanted`."""
+    values = {name: quoted(name) for name in stored}
+    return [
+        f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+        for field in wanted
+    ]

@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from policyloom.jobs.locations import Locations
 from policyloom.models.embedders import HashingEmbedder
 from policyloom.operators.deliveries import with_keys
+from policyloom.sources.table import Table
 
 DELIVERY_SCHEMA = (
     "source_file string, path string, category string, content string, source_path string, ingested_at timestamp"
@@ -57,6 +59,22 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=repr)
 
 
+def files_of(table: Table) -> set[str]:
+    return {file for file, _ in tuples(table.files())}
+
+
+@contextmanager
+def jobs_run(spark: SparkSession) -> Iterator[list[int]]:
+    """Yield a list that afterwards holds the ids of the Spark jobs which the block ran."""
+    group, jobs = uuid.uuid4().hex, []
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
 class RecordingEmbedder(HashingEmbedder):
     """Notes every call in a folder, since tasks run in other processes."""
 

@@ -1,13 +1,16 @@
+import uuid
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from policyloom.errors import ConcurrentWriteError
-from policyloom.jobs.change_feed import appended_since, changes_since
-from policyloom.jobs.compaction import compact
+from policyloom.jobs import compaction
+from policyloom.jobs.compaction import Upkeep, compact
 from policyloom.jobs.upsert import upsert
 from policyloom.scratch import checkpoint_counted
+from policyloom.sources.catalog import TableName
 from policyloom.sources.table import Table
-from tests.builders import frame, tuples
+from tests.builders import files_of, frame, tuples
 
 
 @pytest.fixture
@@ -25,37 +28,55 @@ def test_an_absent_table_says_so(table):
         table.read()
 
 
-def test_every_version_stays_readable(spark, table):
+def test_a_reader_keeps_the_rows_that_it_opened(spark, table):
     for key in range(5):
         table.append(pairs(spark, (key, "old")))
+    reader = Table(spark, table.path)
     table.overwrite(pairs(spark, (9, "new")))
     reopened = Table(spark, table.path)
     assert (reopened.version, tuples(reopened.read())) == (6, [(9, "new")])
-    assert tuples(reopened.at(2).read()) == [(0, "old"), (1, "old")]
+    assert tuples(reader.read()) == [(key, "old") for key in range(5)]
 
 
 def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, table):
-    (untouched,) = table.append(pairs(spark, (1, "a"))).files
-    table.append(pairs(spark, (2, "b"), (2, "b"), (3, "c")))
-    before = set(table.files)
+    (untouched,) = files_of(table.append(pairs(spark, (1, "a"))))
+    before = files_of(table.append(pairs(spark, (2, "b"), (2, "b"), (3, "c"))))
     upsert(table, checkpoint_counted(pairs(spark, (2, None), (4, "d"))), ["key"])
     assert tuples(table.read()) == [(1, "a"), (2, None), (3, "c"), (4, "d")]
-    assert before & set(table.files) == {untouched}
-    assert tuples(changes_since(table, 2, ["key"])) == [
-        (2, "update_postimage", None),
-        (2, "update_preimage", "b"),
-        (4, "insert", "d"),
-    ]
+    assert before & files_of(table) == {untouched}
     assert upsert(table, checkpoint_counted(pairs(spark)), ["key"]).version == 3
 
 
-def test_appended_rows_form_a_feed_until_files_are_rewritten(spark, table):
-    table.append(pairs(spark, (1, "a"))).append(pairs(spark, (1, "a"), (1, "a")))
-    assert tuples(appended_since(table, 1)) == [(1, "a", "insert")] * 2
-    table.overwrite(pairs(spark))
-    assert tuples(changes_since(table, 2, ["key"])) == [(1, "delete", "a")]
-    with pytest.raises(ValueError, match="rewritten"):
-        appended_since(table, 1)
+def test_a_change_names_only_the_files_that_it_replaces(spark, table, tmp_path):
+    table.append(spark.range(40, numPartitions=20).selectExpr("int(id) AS key", "'old' AS value"))
+    upsert(table, checkpoint_counted(pairs(spark, (7, "new"))), ["key"])
+    assert tuples(table.read().groupBy("value").count()) == [("new", 1), ("old", 39)]
+    assert max(tmp_path.glob("*/versions/*.json")).read_text().count(".parquet") == 1
+    assert table.file_count == len(files_of(table))
+
+
+def test_plain_sql_sees_exactly_the_rows_of_a_named_table(spark, tmp_path):
+    name = TableName(f"schema_{uuid.uuid4().hex}", "pairs", str(tmp_path / "it's 100%"))
+    table = Table(spark, name, partition_by=["value"]).append(pairs(spark))
+    assert spark.table(str(name)).isEmpty()
+    table.append(pairs(spark, (1, "a"), (1, "a"), (2, "b")))
+    upsert(table, checkpoint_counted(frame(spark, [(2, "c", True)], "key int, value string, flag boolean")), ["key"])
+    expected = [(1, "a", None), (1, "a", None), (2, "c", True)]
+    assert tuples(spark.sql(f"SELECT * FROM {name.schema}.pairs")) == expected
+
+    # A catalog that has lost the view, as after a restart, gets it back when the table is next opened by name.
+    spark.sql(f"DROP VIEW {name}")
+    assert Table(spark, TableName(name.schema, "pairs")).path == table.path
+    assert tuples(spark.table(str(name))) == expected
+
+
+def test_another_view_of_the_same_name_is_left_alone(spark, tmp_path):
+    name = TableName(f"schema_{uuid.uuid4().hex}", "mine", str(tmp_path))
+    name.folder(spark)
+    spark.sql(f"CREATE VIEW {name} AS SELECT 1 AS own")
+    with pytest.raises(ValueError, match="not one of this library's"):
+        Table(spark, name)
+    assert tuples(spark.table(str(name))) == [(1,)]
 
 
 def test_a_failed_write_changes_nothing(spark, table):
@@ -107,3 +128,12 @@ def test_compaction_keeps_every_row_in_fewer_files(spark, tmp_path, partition_by
 def test_compaction_leaves_full_files_alone(spark, table):
     table.append(pairs(spark, (1, "a"))).append(pairs(spark, (2, "b")))
     assert compact(table, ["key"], target_bytes=100).files_after == 2 and table.version == 2
+
+
+def test_upkeep_waits_for_too_many_small_files_and_merges_them_in_passes(spark, table, monkeypatch):
+    monkeypatch.setattr(compaction, "FILES_PER_PASS", 5)
+    table.append(spark.range(12, numPartitions=12))
+    Upkeep(max_small_files=12).apply(table, ["id"])
+    assert table.file_count == 12
+    Upkeep(max_small_files=3).apply(table, ["id"])
+    assert (table.file_count, table.revision, table.read().count()) == (1, 1, 12)

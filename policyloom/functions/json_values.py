@@ -48,15 +48,3 @@ def as_text(value: Column) -> Column:
 def as_string(value: Column, path: str = "$") -> Column:
     """The string at `path`. Unlike a cast, it does not spell out a number or an array."""
     return F.when(F.schema_of_variant(member(value, path)) == "STRING", F.try_variant_get(value, path, "string"))
-
-
-def variant_type(value: Column) -> Column:
-    """Spark's name for the value's outermost type, such as `BIGINT`, `DECIMAL` or `OBJECT`."""
-    return F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
-
-
-def json_type(value: Column) -> Column:
-    """One of `string`, `number`, `boolean`, `array`, `object` and `null`."""
-    names = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
-    lookup = F.create_map(*[F.lit(word) for pair in names.items() for word in pair])
-    return F.coalesce(F.try_element_at(lookup, variant_type(value)), F.lit("number"))

@@ -4,7 +4,7 @@ import logging
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyloom.functions.times import utc_now
@@ -15,12 +15,15 @@ from policyloom.operators.json_files import REQUIRED_FIELDS, with_documents
 from policyloom.operators.quality import require_names
 from policyloom.scratch import checkpoint_counted
 from policyloom.session import configure
-from policyloom.sources.landing import stream_files
+from policyloom.sources.landing import Landing
 from policyloom.sources.table import Table
 from policyloom.streaming.runner import Batch, run_stream
 
 logger = logging.getLogger(__name__)
 
+# Merged files hold the rows in order of arrival, so that a reader of new rows skips the old files.
+BRONZE_ORDER = ("ingested_at", "source_path", "record_id")
+
 # Spark gives a task 32 files at most, however tiny, which would leave Bronze with tiny files too.
 _TASKS_MERGED = 16
 
@@ -35,6 +38,37 @@ class BronzeReport:
     total_rows: int = 0
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """What Bronze knows of the order of its rows at one `revision`.
+
+    `latest` is the greatest stamp of any batch, as ISO text. Every batch after the revision `in_order_since`
+    had a later stamp than all before it.
+    """
+
+    revision: int
+    in_order_since: int
+    latest: str | None = None
+
+    @classmethod
+    def of(cls, bronze: Table) -> "Arrivals":
+        """The state of `bronze`. Nothing is known of rows that ingestion did not add."""
+        noted = cls(**bronze.notes.get("arrivals", {"revision": 0, "in_order_since": 0}))
+        return noted if noted.revision == bronze.revision else cls(bronze.revision, bronze.revision, noted.latest)
+
+    def after(self, stamp: datetime) -> "Arrivals":
+        """The state once a batch with this `stamp` is added."""
+        if self.latest and stamp.timestamp() <= datetime.fromisoformat(self.latest).timestamp():
+            return Arrivals(self.revision + 1, self.revision + 1, self.latest)
+        return Arrivals(self.revision + 1, self.in_order_since, stamp.isoformat())
+
+    def since(self, earlier: "Arrivals") -> Column:
+        """A condition that holds for every row added after the state `earlier`, and that Parquet can skip files by."""
+        if earlier.latest and self.in_order_since <= earlier.revision:
+            return F.col("ingested_at") > datetime.fromisoformat(earlier.latest)
+        return F.lit(True)
+
+
 def ingest(
     spark: SparkSession,
     locations: Locations,
@@ -46,10 +80,11 @@ def ingest(
 
     Field types are inferred from the new files alone and merged into the schema saved with the
     table. Malformed files go to the quarantine table. Rows are stamped with `now`, or without it
-    with the time of their batch. Raises `MissingColumnsError` if no document so far has had one of
-    the required fields.
+    with the time of their batch. Raises `MissingColumnsError` for as long as no landed document,
+    ingested or waiting, has one of the required fields.
     """
     report = BronzeReport()
+    landing = Landing(configure(spark), locations.landing, f"{locations.progress}/odd-names")
 
     def append(batch: Batch) -> None:
         bronze, quarantine = Table(spark, locations.bronze), Table(spark, locations.quarantine)
@@ -60,25 +95,28 @@ def ingest(
         tasks = max(spark.sparkContext.defaultParallelism, batch.rows.rdd.getNumPartitions() // _TASKS_MERGED)
         # Many small files are costly to open, so they are read and parsed once.
         files = checkpoint_counted(
-            with_documents(batch.rows.coalesce(tasks)).withColumn("body", F.when(is_malformed, F.col("body"))),
+            with_documents(batch.rows.coalesce(tasks)),
             malformed=F.count_if(is_malformed),
             documents=F.zeroifnull(F.sum(F.array_size("documents"))),
         )
-        documents = files.rows.select("source_path", F.explode("documents").alias("fields"))
-        schema = evolve_schema(saved_fields(bronze), observe_types(documents), stamp)
-        if files.totals["documents"]:
-            require_names([field.name for field in schema], REQUIRED_FIELDS, "The landed JSON")
+        documents, known = _one_per_document(files.rows), saved_fields(bronze)
+        schema = evolve_schema(known, observe_types(documents, known), stamp)
+        if files.totals["documents"] and not (names := {field.name for field in schema}).issuperset(REQUIRED_FIELDS):
+            # Spark offers a failed batch again unchanged, so it must be judged with the files behind it.
+            waiting = observe_types(_one_per_document(with_documents(landing.read())))
+            require_names(names.union(waiting), REQUIRED_FIELDS, "The landed JSON")
 
         if files.totals["malformed"] and not batch.has_reached(quarantine):
             malformed = files.rows.where(is_malformed).select("source_path", "body")
             quarantine.append(with_lineage(malformed, environment, stamp), batch.receipt)
         rows = with_keys(with_lineage(documents.select(*field_columns(schema), "source_path"), environment, stamp))
-        bronze.append(rows, {**batch.receipt, "fields": [asdict(field) for field in schema]})
+        notes = {"fields": [asdict(field) for field in schema], "arrivals": asdict(Arrivals.of(bronze).after(stamp))}
+        bronze.append(rows, batch.receipt | notes)
         report.files += files.count
         report.malformed_files += files.totals["malformed"]
         report.added_rows += files.totals["documents"]
 
-    landed = stream_files(configure(spark), locations.landing, max_files_per_batch)
+    landed = landing.stream(max_files_per_batch)
     run_stream(landed, f"{locations.progress}/bronze", append)
     if not Table(spark, locations.bronze).exists:
         append(Batch(spark.createDataFrame([], landed.schema), "without files", 0))
@@ -93,3 +131,7 @@ def saved_fields(bronze: Table) -> list[Field]:
         return [Field(**field) for field in bronze.notes["fields"]]
     columns = [column for column in bronze.schema if column.name not in ADDED_COLUMNS] if bronze.exists else []
     return [Field(column.name, column.name, [column.dataType.simpleString()]) for column in columns]
+
+
+def _one_per_document(files: DataFrame) -> DataFrame:
+    return files.select("source_path", F.explode("documents").alias("fields"))

@@ -9,20 +9,26 @@ from itertools import chain, count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policyloom.errors import DataQualityError
-
 # The fields that later layers read. They are always text; other JSON values are kept as their JSON text.
 DOCUMENT_FIELDS = ("source_file", "path", "category", "content")
 
-# Columns that ingestion adds to every document.
-ADDED_COLUMNS = ("source_path", "ingested_at", "ingestion_date", "environment", "record_id", "content_hash")
+# Columns that ingestion adds to every document. The first holds, as parsed, any value that has no other place.
+OTHER_FIELDS = "other_fields"
+LINEAGE_COLUMNS = ("source_path", "ingested_at", "ingestion_date", "environment")
+ADDED_COLUMNS = (OTHER_FIELDS, *LINEAGE_COLUMNS, "record_id", "content_hash")
+
+# Files that use field names as data would widen a table without end, so further names stay in `other_fields`.
+MAX_COLUMNS = 4_096
 
-# More names than this means that the files use field names as data, which no table can hold.
-MAX_FIELDS = 2_000
+# Spark's variants hold 128 MB at most, so a longer value of a variant column stays in `other_fields` too.
+MAX_VARIANT_BYTES = 100_000_000
 
 # The type of a whole number that is small enough for both a bigint and a double to hold exactly.
 _WHOLE = "whole"
-_FITS_DOUBLE = r"^(DOUBLE|DECIMAL\((\d|1[0-7]),)"
+# A fraction of up to 17 digits, with an exponent of up to two.
+_FITS_DOUBLE = r"^-?(?=.*[.eE])[\d.]{1,18}([eE][+-]?\d\d?)?$"
+# The numbers that a variant holds exactly.
+_FITS_VARIANT = rf"{_FITS_DOUBLE}|^-?[\d.]{{1,38}}$"
 
 
 @dataclass(frozen=True)
@@ -46,23 +52,26 @@ class Field:
         return types.pop() if len(types) == 1 else "variant"
 
 
-def observe_types(documents: DataFrame) -> dict[str, list[str]]:
-    """For each name in the `fields` maps of `documents`, the types of its non-null values."""
-    shape = F.col("shape")
-    number = F.try_variant_get("value", "$", "bigint")
+def observe_types(documents: DataFrame, known: Sequence[Field] = ()) -> dict[str, list[str]]:
+    """For the names in the `fields` maps of `documents` that get a column, the types of their non-null values.
+
+    Document fields and `known` ones always do, and then the commonest while there is room.
+    """
+    kind, text = F.col("value.type"), F.col("value.text")
+    whole = F.when(text.rlike(r"^-?\d+$"), text.try_cast("bigint"))
     value_type = (
-        F.when(shape == "VOID", None)
-        .when(shape == "STRING", "string")
-        .when(shape == "BOOLEAN", "boolean")
-        .when(shape == "BIGINT", F.when(number.between(-(2**53), 2**53), _WHOLE).otherwise("bigint"))
-        .when(shape.rlike(_FITS_DOUBLE), "double")
+        F.when(kind == "null", None)
+        .when(kind.isin("string", "boolean"), kind)
+        .when(whole.isNotNull(), F.when(whole.between(-(2**53), 2**53), _WHOLE).otherwise("bigint"))
+        .when((kind == "number") & text.rlike(_FITS_DOUBLE), "double")
         .otherwise("variant")
     )
-    values = documents.select(F.explode("fields")).withColumn("shape", F.schema_of_variant("value"))
-    observed = values.groupBy("key").agg(F.collect_set(value_type)).limit(MAX_FIELDS + 1).collect()
-    if len(observed) > MAX_FIELDS:
-        raise DataQualityError(f"The landed files hold more than {MAX_FIELDS} different field names")
-    return dict(observed)
+    placed = {*DOCUMENT_FIELDS, *(field.name for field in known)}
+    names = documents.select(F.explode("fields")).groupBy("key").agg(F.collect_set(value_type), F.count("*").alias("n"))
+    ranked = names.orderBy(~F.col("key").isin(placed), F.desc("n"), "key").limit(max(MAX_COLUMNS, len(placed)))
+    observed = {name: types for name, types, _ in ranked.collect()}
+    placed.update([name for name in observed if name not in placed][: max(MAX_COLUMNS - len(placed), 0)])
+    return {name: types for name, types in observed.items() if name in placed}
 
 
 def evolve_schema(known: Sequence[Field], observed: Mapping[str, Sequence[str]], now: datetime) -> list[Field]:
@@ -78,26 +87,45 @@ def evolve_schema(known: Sequence[Field], observed: Mapping[str, Sequence[str]],
 
 
 def field_columns(schema: Sequence[Field]) -> list[Column]:
-    """Typed columns out of a `fields` map: the document fields, seen or not, then all the others."""
+    """Typed columns out of a `fields` map: the document fields, seen or not, all the others, and `other_fields`."""
     fields = [Field(name, name) for name in DOCUMENT_FIELDS]
     fields += [field for field in schema if field.name not in DOCUMENT_FIELDS]
 
+    def fits_variant(value: Column) -> Column:
+        return F.octet_length(value.text) <= MAX_VARIANT_BYTES
+
     def typed(field: Field) -> Column:
         value = F.col("fields")[field.name]
-        return F.when(~F.is_variant_null(value), F.variant_get(value, "$", field.stored_type))
+        if field.stored_type != "variant":
+            return value.text.cast(field.stored_type)
+        # What Spark cannot parse exactly is kept as a string of its JSON text.
+        is_parsed = (value.type != "string") & ((value.type != "number") | value.text.rlike(_FITS_VARIANT))
+        parsed = F.when(is_parsed, F.try_parse_json(value.text))
+        return F.when(fits_variant(value), F.coalesce(parsed, value.text.cast("variant")))
 
-    return [typed(field).alias(field.column) for field in fields]
+    def has_no_place(name: Column, value: Column) -> Column:
+        variants = [field.name for field in fields if field.stored_type == "variant"]
+        return ~name.isin([field.name for field in fields]) | (name.isin(variants) & ~fits_variant(value))
+
+    return [*(typed(field).alias(field.column) for field in fields), F.map_filter("fields", has_no_place).alias(OTHER_FIELDS)]
 
 
 def field_coverage(bronze: DataFrame, schema: Sequence[Field]) -> DataFrame:
-    """Per field and ingestion batch, how many rows have the field `filled`, with the field's type and debut."""
+    """Per field and ingestion batch, how many rows have the field `filled`, with the field's type and debut.
+
+    A value in `other_fields` has that as its type, and its own batch as its debut.
+    """
     entry_type = "array<struct<field_name: string, stored_type: string, first_seen_at: timestamp, is_filled: boolean>>"
     entries = [
         F.struct(*map(F.lit, (field.name, field.stored_type, field.first_seen_at)), F.col(field.column).isNotNull())
         for field in schema
     ]
+    others = F.transform(
+        F.map_entries(F.coalesce(OTHER_FIELDS, F.create_map())),
+        lambda entry: F.struct(entry.key, F.lit(OTHER_FIELDS), "ingested_at", entry.value.text.isNotNull()),
+    )
     return (
-        bronze.select("ingested_at", F.inline(F.array(*entries).cast(entry_type)))
+        bronze.select("ingested_at", F.inline(F.concat(F.array(*entries).cast(entry_type), others.cast(entry_type))))
         .groupBy("field_name", "stored_type", "first_seen_at", "ingested_at")
         .agg(F.count_if("is_filled").alias("filled"))
     )

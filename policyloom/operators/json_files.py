@@ -1,38 +1,44 @@
-"""Landed JSON files: which are sound, which documents they hold and which fields those have."""
-
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+"""Landed JSON files: which are sound, which documents they hold and which fields those have.
+
+A sound file is one JSON object or one array of objects, and a blank one holds no documents. Files are parsed by
+Python's `json` inside the tasks. Spark's own parsers refuse long strings and respell numbers and nested values,
+and a document must reach Bronze whatever its size and exactly as it was written.
+"""
+
+import json
+import re
+from collections import Counter
+from collections.abc import Iterator
+from typing import Any
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType
 
-from policyloom.functions import json_values
-from policyloom.scratch import checkpoint_counted
-from policyloom.session import configure
+from policyloom.matrices import with_computed
 
 # Fields that every document must have, even if only as null.
 REQUIRED_FIELDS = ("content", "path", "source_file")
 
-_BLANK = r"\A[ \t\r\n]*+\z"
-
+# A field's value: its JSON type, and a string's content or any other value's text in the file.
+FIELD_MAP = "map<string, struct<type: string, text: string>>"
+_DOCUMENTS = pa.list_(pa.map_(pa.string(), pa.struct({"type": pa.string(), "text": pa.string()})))
+_CENSUS = pa.list_(pa.struct({"field_path": pa.string(), "json_type": pa.string(), "occurrences": pa.int64()}))
 
-def with_documents(files: DataFrame) -> DataFrame:
-    """Add `documents`: each object of the file's `body` as a map from field name to value.
+_JSON_TYPES = {str: "string", float: "number", bool: "boolean", list: "array", dict: "object", type(None): "null"}
+_BETWEEN_VALUES = re.compile(r"[ \t\r\n,:]*")
 
-    A sound body is one JSON object or one array of objects. A blank body holds no documents.
-    Anything else is malformed, and its `documents` is null.
-    """
-    configure(files.sparkSession)
-    body = F.col("body")
-    parsed = json_values.parse(F.when(body.rlike(_BLANK), "[]").otherwise(body))
 
-    def objects_in(value: Column) -> Column:
-        listed = F.try_variant_get(value, "$", "array<map<string,variant>>")
-        return F.coalesce(listed, F.array(json_values.as_object(value)))
+def with_documents(files: DataFrame) -> DataFrame:
+    """Replace a sound file's `body` by its `documents`, each a `FIELD_MAP`. A malformed file keeps it and gets null."""
 
-    def if_all_objects(elements: Column) -> Column:
-        return F.when(F.forall(elements, lambda element: element.isNotNull()), elements)
+    def parse(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        documents = pa.array([_documents(body.as_py()) for body in batch["body"]], _DOCUMENTS)
+        return {"documents": documents, "body": pc.if_else(documents.is_null(), batch["body"], None)}
 
-    return files.withColumn("documents", json_values.once(json_values.once(parsed, objects_in), if_all_objects))
+    return with_computed(files, {"documents": DataType.fromDDL(f"array<{FIELD_MAP}>"), "body": StringType()}, parse)
 
 
 def validate_files(files: DataFrame) -> DataFrame:
@@ -48,7 +54,7 @@ def validate_files(files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        with_documents(files)
+        with_documents(files.select("file_name", "body"))
         .select("file_name", gaps_per_document.alias("gaps"))
         .select(
             "file_name",
@@ -61,37 +67,78 @@ def validate_files(files: DataFrame) -> DataFrame:
 
 
 def field_census(files: DataFrame) -> DataFrame:
-    """Every field path and JSON type in the sound files: how often, since when, and whether types conflict.
+    """Every field path and JSON type in the sound files: how often, since when, and whether types conflict."""
 
-    Objects are opened one level of nesting per pass. Only the first pass reads the files; it keeps
-    no values but the nested objects.
-    """
-    objects = with_documents(files).select(
-        "file_name", "landed_at", F.lit("").alias("prefix"), F.explode_outer("documents").alias("fields")
-    )
-    levels = []
-    while True:
-        members = objects.select("file_name", "landed_at", "prefix", F.explode("fields")).select(
-            "file_name",
-            "landed_at",
-            F.concat("prefix", "key").alias("field_path"),
-            json_values.json_type(F.col("value")).alias("json_type"),
-            json_values.as_object(F.col("value")).alias("fields"),
-        )
-        level = checkpoint_counted(members, nested=F.count("fields"))
-        levels.append(level.rows.drop("fields"))
-        if not level.totals["nested"]:
-            break
-        objects = level.rows.withColumn("prefix", F.concat("field_path", F.lit(".")))
+    def count(bodies: pa.Array) -> pa.Array:
+        counts = (Counter(_field_types(_objects(body.as_py()) or [])) for body in bodies)
+        return pa.array([[(*field, times) for field, times in counted.items()] for counted in counts], _CENSUS)
 
+    per_file = F.arrow_udf(count, "array<struct<field_path: string, json_type: string, occurrences: bigint>>")
     census = (
-        reduce(DataFrame.union, levels)
+        files.select("landed_at", F.inline(per_file("body")))
         .groupBy("field_path", "json_type")
         .agg(
-            F.count("*").alias("occurrences"),
-            F.count_distinct("file_name").alias("files"),
+            F.sum("occurrences").alias("occurrences"),
+            F.count("*").alias("files"),
             F.min("landed_at").alias("first_landed_at"),
         )
     )
     types_of_path = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("field_path"))
     return census.withColumn("conflicting", types_of_path > 1)
+
+
+def _decoder() -> json.JSONDecoder:
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    return json.JSONDecoder(parse_int=float, parse_constant=refuse)
+
+
+def _objects(body: str | None) -> list[dict] | None:
+    """The objects of a sound file, else None."""
+    if body is None:
+        return None
+    try:
+        value = _decoder().decode(body) if body.strip(" \t\r\n") else []
+    except (ValueError, RecursionError):
+        return None
+    values = value if isinstance(value, list) else [value]
+    return values if all(isinstance(each, dict) for each in values) else None
+
+
+def _documents(body: str | None) -> list[dict[bytes, tuple[str, bytes | None]]] | None:
+    if not (objects := _objects(body)):
+        return objects
+    decoder, opening = _decoder(), _BETWEEN_VALUES.match(body).end()
+    starts = [start for _, start, _ in _contents(decoder, body, opening)] if body[opening] == "[" else [opening]
+
+    def fields_at(place: int) -> Iterator[tuple[bytes, tuple[str, bytes | None]]]:
+        members = _contents(decoder, body, place)
+        for (name, _, _), (value, start, end) in zip(members, members):
+            text = None if value is None else _utf8(value if isinstance(value, str) else body[start:end])
+            yield _utf8(name), (_JSON_TYPES[type(value)], text)
+
+    return [dict(fields_at(start)) for start in starts]
+
+
+def _contents(decoder: json.JSONDecoder, text: str, opening: int) -> Iterator[tuple[Any, int, int]]:
+    """Each value in the valid array or object at `opening`, with its start and end. Names and values alternate."""
+    end = opening + 1
+    while text[start := _BETWEEN_VALUES.match(text, end).end()] not in "]}":
+        value, end = decoder.raw_decode(text, start)
+        yield value, start, end
+
+
+def _field_types(objects: list[dict]) -> Iterator[tuple[bytes, str]]:
+    unopened = [("", members) for members in objects]
+    while unopened:
+        prefix, members = unopened.pop()
+        for name, value in members.items():
+            yield _utf8(prefix + name), _JSON_TYPES[type(value)]
+            if isinstance(value, dict):
+                unopened.append((f"{prefix}{name}.", value))
+
+
+def _utf8(text: str) -> bytes:
+    """JSON can escape half of a surrogate pair, which UTF-8 cannot hold. It becomes a question mark."""
+    return text.encode(errors="replace")

@@ -1,18 +1,25 @@
 """The landing folder, where JSON files arrive."""
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from policyloom.sources.files import FileStore, task_file_system
 
-# Spark skips files whose names start with "_" or ".", and cannot open names that hold ":".
-# Such characters, and "%" itself, are percent-encoded on the way in and decoded on the way out.
-_UNSAFE_IN_NAME = re.compile(r"^[_.]|[:%/]")
+logger = logging.getLogger(__name__)
+
+# Spark's file sources skip files and folders with such names, and cannot open a file whose name holds a colon.
+_HIDDEN = re.compile(r"\.|_[^=]*\Z")
+# Hidden files that are no deliveries: checksums, and files that are still being written.
+_WORK_FILE = re.compile(r"[._].*\.(crc|draft|tmp|_COPYING_)\Z", re.DOTALL)
 
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
@@ -25,7 +32,7 @@ def land_files(files: DataFrame, folder: str) -> int:
     """Write each row's `body` to a file called `file_name` in `folder`, and return how many were written.
 
     Executors write the files. Each appears under its name only when complete, and a retried task
-    writes the same bytes again. A file of the same name is replaced.
+    writes the same bytes again. A file of the same name is replaced. A slash in a name is written as `%2F`.
     """
     store = FileStore(files.sparkSession, folder)
     store.make_folder(folder)
@@ -35,29 +42,66 @@ def land_files(files: DataFrame, folder: str) -> int:
         system, root = task_file_system(location)
         for batch in batches:
             for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
-                safe_name = _UNSAFE_IN_NAME.sub(lambda unsafe: f"%{ord(unsafe.group()):02X}", name)
                 draft = f"{root}/.{uuid.uuid4().hex}.draft"
                 with system.open_output_stream(draft, compression=None) as stream:
                     stream.write(body.as_buffer())
-                system.move(draft, f"{root}/{safe_name}")
+                system.move(draft, f"{root}/{name.replace('/', '%2F')}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = files.select("file_name", "body").mapInArrow(write, "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
-    """A stream of `source_path` and `body`, one row per file. A path that was read is never read again.
+@dataclass(frozen=True)
+class Landing:
+    """The files in `folder` and its subfolders, as rows of `source_path` and `body`, which is null if not UTF-8.
 
-    The body of a file that is not UTF-8 is null.
+    Files count whatever their name, except for hidden ones that end in `.tmp`, `.draft` or `.crc` and those in
+    hidden subfolders. The names that Spark would pass over are listed as a table in the folder `odd_names`, and
+    tasks open those files themselves. A stream over that table sees each name once, like any other file.
     """
-    files = (
-        spark.readStream.option("maxFileAge", _ANY_AGE)
-        .option("maxFilesPerTrigger", max_files_per_batch)
-        .load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    )
-    body = F.try_validate_utf8(F.col("content").cast("string"))
-    return files.select(_percent_decoded(F.col("path")).alias("source_path"), body.alias("body"))
+
+    spark: SparkSession
+    folder: str
+    odd_names: str
+
+    def stream(self, max_files_per_batch: int) -> DataFrame:
+        """The files as a stream. A path that was read is never read again."""
+        self._list_odd_names()
+        return self._files(self.spark.readStream.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=max_files_per_batch))
+
+    def read(self) -> DataFrame:
+        """All the files that the latest `stream` has yielded or will yield."""
+        return self._files(self.spark.read)
+
+    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        location = FileStore(self.spark, self.folder).qualified(self.folder)
+
+        def open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for name in (name for batch in batches for name in batch["name"].to_pylist()):
+                system, root = task_file_system(location)
+                with system.open_input_stream(f"{root}/{name}", compression=None) as file:
+                    yield pa.record_batch({"path": [f"{location}/{name}"], "content": [file.read()]})
+
+        listed = reader.load(self.folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+        plain = listed.where(~F.col("_metadata.file_name").contains(":")).select("path", "content")
+        odd = reader.load(self.odd_names, "parquet", "name string").mapInArrow(open_files, "path string, content binary")
+        body = F.try_validate_utf8(F.col("content").cast("string"))
+        return plain.union(odd).select(F.col("path").alias("source_path"), body.alias("body"))
+
+    def _list_odd_names(self) -> None:
+        FileStore(self.spark, self.odd_names).make_folder(self.odd_names)
+        try:
+            system, root = task_file_system(FileStore(self.spark, self.folder).qualified(self.folder))
+        except (pa.ArrowInvalid, OSError) as error:
+            logger.warning("Files in %s whose names Spark hides are not ingested: %s", self.folder, error)
+            return
+        files = system.get_file_info(FileSelector(root, allow_not_found=True, recursive=True))
+        if odd := [name for file in files if file.is_file and _is_odd(name := file.path[len(root) + 1 :])]:
+            known = self.spark.read.schema("name string").parquet(self.odd_names)
+            new = self.spark.createDataFrame(pa.table({"name": odd})).join(known, "name", "left_anti")
+            if not new.isEmpty():
+                new.write.mode("append").parquet(self.odd_names)
 
 
 def file_name(source_path: Column | str = "source_path") -> Column:
@@ -65,5 +109,7 @@ def file_name(source_path: Column | str = "source_path") -> Column:
     return F.substring_index(source_path, "/", -1)
 
 
-def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def _is_odd(relative_path: str) -> bool:
+    *folders, name = relative_path.split("/")
+    passed_over = bool(_HIDDEN.match(name)) or ":" in name
+    return passed_over and not _WORK_FILE.match(name) and not any(map(_HIDDEN.match, folders))

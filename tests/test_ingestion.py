@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from policyloom.errors import DataQualityError, MissingColumnsError
+from policyloom.errors import MissingColumnsError
 from policyloom.jobs.bronze import BronzeReport, ingest, saved_fields
 from policyloom.operators import fields
 from policyloom.sources.table import Table
@@ -75,11 +75,59 @@ def test_fields_never_take_over_other_columns(spark, locations):
     assert tuples(Table(spark, locations.bronze).read(), *columns) == [("text", 64, "1", "2", "3", "4", "5")]
 
 
-def test_field_names_that_are_data_are_refused(spark, locations, monkeypatch):
-    monkeypatch.setattr(fields, "MAX_FIELDS", 5)
-    land(locations, "1.json", document("a", "text", user_1=1, user_2=2))
-    with pytest.raises(DataQualityError, match="field names"):
+def test_an_unrelated_first_file_blocks_nothing_once_a_document_lands(spark, locations):
+    land(locations, "note.json", {"note": 1})
+    with pytest.raises(MissingColumnsError):
         ingest(spark, locations)
+    land(locations, "good.json", document("a", "text"))
+    assert ingest(spark, locations).total_rows == 2
+
+
+def test_a_document_of_21_million_characters_is_whole(spark, locations):
+    land(locations, "long.json", document("a", "word " * 4_200_000))
+    assert ingest(spark, locations).malformed_files == 0
+    assert tuples(Table(spark, locations.bronze).read(), "length(content)") == [(21_000_000,)]
+
+
+def test_files_count_once_whatever_their_name(spark, locations):
+    names = ["_a.json", ".b", "a%20b.json", "12:00.json", "_x=1.json", "[c]*.json", "deep/_d.json"]
+    os.mkdir(f"{locations.landing}/deep")
+    os.mkdir(f"{locations.landing}/_staging")
+    for name in [*names, ".half-written.tmp", "_staging/e.json"]:
+        land(locations, name, document(name, "text"))
+    assert [ingest(spark, locations).added_rows for _ in range(2)] == [len(names), 0]
+    stored = tuples(Table(spark, locations.bronze).read(), "source_file", "source_path")
+    assert set(stored) == {(name, f"file:{locations.landing}/{name}") for name in names}
+
+
+def test_values_that_are_no_strings_keep_their_spelling(spark, locations):
+    spellings = ["1.10", "1.1", "100.0", "1E400", "9" * 5000, '{"b": [1, 2],\n "a": null}', "true"]
+    objects = (f'{{"source_file": {value}, "path": "p", "content": "old", "content": "\\ud800"}}' for value in spellings)
+    land(locations, "1.json", f"[{', '.join(objects)}]")
+    ingest(spark, locations)
+    stored = tuples(Table(spark, locations.bronze).read(), "source_file", "content")
+    assert set(stored) == {(value, "?") for value in spellings}
+
+
+def test_a_file_of_2001_fields_stops_no_other(spark, locations):
+    land(locations, "wide.json", document("a", "text", **{f"user_{n}": n for n in range(2001)}))
+    land(locations, "plain.json", document("b", "text"))
+    ingest(spark, locations)
+    assert tuples(Table(spark, locations.bronze).read(), "source_file", "user_2000") == [("a", 2000), ("b", None)]
+
+
+def test_values_without_room_in_a_column_are_kept_too(spark, locations, monkeypatch):
+    monkeypatch.setattr(fields, "MAX_COLUMNS", 5)
+    monkeypatch.setattr(fields, "MAX_VARIANT_BYTES", 12)
+    land(locations, "1.json", [document("a", "x", tags=[1], rare=1), document("b", "x", tags=["too long"], void=None)])
+    ingest(spark, locations, now=day(1))
+    bronze = Table(spark, locations.bronze)
+    assert tuples(bronze.read(), "to_json(tags)", "transform_values(other_fields, (name, value) -> value.text)") == [
+        ("[1]", [("rare", "1")]),
+        (None, [("tags", '[\n   "too long"\n  ]'), ("void", None)]),
+    ]
+    filled = dict(tuples(fields.field_coverage(bronze.read(), saved_fields(bronze)).groupBy("field_name").sum()))
+    assert (filled["tags"], filled["rare"], filled["void"]) == (2, 1, 0)
 
 
 def test_a_crash_between_quarantine_and_bronze_doubles_nothing(spark, locations, monkeypatch):

@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.errors import require_positive
+from policyloom.jobs.journal import journalled
 from policyloom.jobs.upsert import upsert
 from policyloom.models.embedders import Embedder
 from policyloom.operators import worklist
@@ -18,11 +19,14 @@ from policyloom.operators.embedding_replies import grade_replies, parse_embeddin
 from policyloom.operators.history import current_rows, live_chunks, rows_of, with_text
 from policyloom.operators.quality import Check, check_embeddings, duplicate_keys, require_columns
 from policyloom.operators.skew import broadcast_if_small, sieve
-from policyloom.scratch import Counted, checkpoint, checkpoint_counted
-from policyloom.sources.table import Table
+from policyloom.scratch import Counted, checkpoint_counted
+from policyloom.sources.table import Table, Transform
 
 logger = logging.getLogger(__name__)
 
+# Gold is written in this order, so that a document lies in few files and replacing it rewrites no others.
+GOLD_ORDER = ("record_id", "chunk_key")
+
 _NEEDED_OF_SILVER = (*CHUNK_COLUMNS, "valid_from", "is_current")
 
 
@@ -31,12 +35,15 @@ class GoldReport:
     """What a job did to Gold, and the `checks` of the whole table.
 
     `written` has at least the `chunk_key`, `record_id` and `embedded_at` of each row that the job added.
+    `reused_rows` of those took a stored vector, and the others were embedded.
     """
 
     written_rows: int
     total_rows: int
     checks: list[Check]
     written: DataFrame = field(repr=False)
+    reused_rows: int = 0
+    pruned_keys: int = 0
 
 
 def refresh_gold(
@@ -48,52 +55,103 @@ def refresh_gold(
     chunking: Chunking = DEFAULT_CHUNKING,
     replace_other_models: bool = False,
     reuse_vectors: bool = False,
+    only: Counted | None = None,
 ) -> GoldReport:
     """Embed the chunks of new and changed documents and any that Gold lacks, replacing the changed documents' rows.
 
     An absent Gold is created, unless there is nothing to embed. Deletions and additions are published
-    together, so a failing embedder leaves Gold as it was. Failed checks are reported, not raised;
-    pass them to `quality.enforce` to stop on them.
+    together, so a failing embedder leaves Gold as it was; the vectors got until then are kept for the next
+    run. Failed checks are reported, not raised; pass them to `quality.enforce` to stop on them.
 
     With `replace_other_models`, documents embedded by another model count as changed. With
-    `reuse_vectors`, a chunk whose text Gold holds under this model takes that vector without a call.
+    `reuse_vectors`, a chunk whose text Gold holds under this model takes that vector without a call, and
+    `written` has its `donor_key`. If Gold is known to be sound but for some documents, give those as `only`.
     """
     require_positive("batch_size", batch_size)
     require_columns(history, _NEEDED_OF_SILVER, "Silver")
+    history, runs = _of_documents(history, only), gold.notes.get("embedding_runs", 0)
+    journal = journalled(gold.spark, f"{gold.path}/unpublished/{runs}", embedder, batch_size, _ranged_for(embedder))
+    finished = {"embedding_runs": runs + 1}
 
-    def embedded(chunks: DataFrame) -> DataFrame:
-        return embed_chunks(chunks.select(*CHUNK_COLUMNS), embedder, now, batch_size)
-
-    def reused_or_embedded(chunks: DataFrame) -> DataFrame:
-        texts = worklist.with_text_fingerprint(chunks.select(*CHUNK_COLUMNS))
-        matched = checkpoint(worklist.with_donors(texts, gold.read(), embedder.name, embedder.dimensions))
-        reused = with_model_stamp(matched.where("donor_key IS NOT NULL").drop("donor_key"), embedder, now)
-        return reused.unionByName(embedded(matched.where("donor_key IS NULL")))
+    def stamped(rows: DataFrame) -> DataFrame:
+        return with_model_stamp(rows, embedder, now).select(*GOLD_COLUMNS)
 
     if not gold.exists:
-        rows = embedded(live_chunks(history, chunking))
         if with_text(current_rows(history), chunking).isEmpty():
-            return _report(gold, rows.limit(0), 0)
-        return _report(gold, gold.overwrite(rows).read(), None)
+            return _report(gold, _no_rows(history), 0)
+        with journal as embed:
+            gold.overwrite(stamped(embed(live_chunks(history, chunking).select(*CHUNK_COLUMNS))), finished)
+        return _report(gold, gold.read(), None)
 
     model = embedder.name if replace_other_models else None
-    work = worklist.plan_embedding(live_chunks(history, chunking), gold.read(), model)
+    work = worklist.plan_embedding(live_chunks(history, chunking), _of_documents(gold.read(), only), model)
+    chunks, written, reused = work.with_text(history, chunking).select(*CHUNK_COLUMNS), work.chunks.rows, 0
+    if reuse_vectors:
+        donors = worklist.with_donors(worklist.with_text_fingerprint(chunks), gold.read(), embedder.name, embedder.dimensions)
+        matched = checkpoint_counted(donors, reused=F.count("donor_key"))
+        written, reused = matched.rows, matched.totals["reused"]
+        chunks = written.where("donor_key IS NULL").select(*CHUNK_COLUMNS)
     if work.chunks.count:
-        chunks = work.with_text(history, chunking)
-        gold.merge(
-            affected=lambda rows: rows_of(rows, work.stale.rows, work.stale.count),
-            change=lambda rows: worklist.without_documents(rows, work.stale.rows, work.stale.count),
-            added=reused_or_embedded(chunks) if reuse_vectors else embedded(chunks),
-        )
-    return _report(gold, work.chunks.rows.withColumn("embedded_at", F.lit(now)), work.chunks.count)
+        with journal as embed:
+            added = stamped(embed(chunks))
+            if reused:
+                added = added.union(stamped(_ranged_for(None)(written.where("donor_key IS NOT NULL"))))
+            gold.merge(
+                affected=lambda rows: rows_of(rows, work.stale.rows, work.stale.count),
+                change=lambda rows: worklist.without_documents(rows, work.stale.rows, work.stale.count),
+                added=added,
+                notes=finished,
+            )
+    unchecked = F.col("embedded_at") == now if only else None
+    return _report(gold, written.withColumn("embedded_at", F.lit(now)), work.chunks.count, reused, unchecked)
+
+
+def catch_up(
+    silver: Table,
+    changed: Counted | None,
+    gold: Table,
+    embedder: Embedder,
+    now: datetime,
+    batch_size: int = 1,
+    chunking: Chunking = DEFAULT_CHUNKING,
+    prune: bool = False,
+    replace_other_models: bool = False,
+    reuse_vectors: bool = False,
+) -> GoldReport:
+    """`prune_orphans` if asked to, and `refresh_gold`, at a cost that follows what changed in the stored Silver.
 
+    `changed` has the documents of Silver's last change, if the caller has just made it. A run that passes its checks
+    notes the revisions of both tables. If they still stand, there is nothing to read. If only that one change came
+    since, only its documents are compared and only new rows are checked. Otherwise both tables are compared in full.
+    """
 
-def prune_orphans(history: DataFrame, gold: Table, chunking: Chunking = DEFAULT_CHUNKING) -> int:
+    def state(silver_revision: int) -> list:
+        settings = [embedder.name, prune, replace_other_models, *astuple(chunking)]
+        return [silver.path, silver_revision, gold.revision, *settings]
+
+    in_step, history = gold.notes.get("in_step", {}), silver.read()
+    if in_step.get("state") == state(silver.revision):
+        logger.info("%s is up to date, with %d rows", gold.path, in_step["rows"])
+        return GoldReport(0, in_step["rows"], [Check(*check) for check in in_step["checks"]], _no_rows(history))
+
+    only = changed if in_step.get("state") == state(silver.revision - 1) else None
+    pruned = prune_orphans(history, gold, chunking, only) if prune and gold.exists else 0
+    report = refresh_gold(history, gold, embedder, now, batch_size, chunking, replace_other_models, reuse_vectors, only)
+    if gold.exists and all(check.passed for check in report.checks):
+        checks = [astuple(check) for check in report.checks]
+        gold.annotate({"in_step": {"state": state(silver.revision), "rows": report.total_rows, "checks": checks}})
+    return replace(report, pruned_keys=pruned)
+
+
+def prune_orphans(
+    history: DataFrame, gold: Table, chunking: Chunking = DEFAULT_CHUNKING, only: Counted | None = None
+) -> int:
     """Delete the rows whose chunk is no longer live, so that withdrawn text cannot be retrieved.
 
-    Returns how many chunk keys went. Nothing is written if there are none.
+    Returns how many chunk keys went. Nothing is written if there are none. `only` limits this to some documents.
     """
-    orphans = checkpoint_counted(worklist.orphan_keys(gold.read(), live_chunks(history, chunking)))
+    live = live_chunks(_of_documents(history, only), chunking)
+    orphans = checkpoint_counted(worklist.orphan_keys(_of_documents(gold.read(), only), live))
     if orphans.count:
         keys = broadcast_if_small(orphans.rows, orphans.count)
         gold.merge(
@@ -141,13 +199,38 @@ def _replace_rows(gold: Table, written: Counted) -> GoldReport:
     replaced = broadcast_if_small(written.rows.select("chunk_key"), written.count)
     kept = checkpoint_counted(worklist.latest_embeddings(repeats.join(replaced, "chunk_key", "left_anti")))
     new = kept.rows.unionByName(written.rows.select(*GOLD_COLUMNS), allowMissingColumns=True)
-    upsert(gold, Counted(new, kept.count + written.count), ["chunk_key"])
+    upsert(gold, Counted(new, kept.count + written.count), ["chunk_key"], cluster_by=GOLD_ORDER)
     return _report(gold, written.rows, written.count)
 
 
-def _report(gold: Table, written: DataFrame, written_rows: int | None) -> GoldReport:
-    """Check and count the table. Without `written_rows`, all of its rows are new."""
-    total, checks = check_embeddings(gold.read()) if gold.exists else (0, [])
-    report = GoldReport(total if written_rows is None else written_rows, total, [*map(Check.report, checks)], written)
-    logger.info("Wrote %d rows to %s, which now holds %d", report.written_rows, gold.path, report.total_rows)
-    return report
+def _of_documents(rows: DataFrame, documents: Counted | None) -> DataFrame:
+    return rows_of(rows, documents.rows, documents.count) if documents else rows
+
+
+def _ranged_for(embedder: Embedder | None) -> Transform:
+    """Puts chunks in Gold's order, in as many tasks as the embedder's `concurrency` if it states one."""
+    tasks = filter(None, [getattr(embedder, "concurrency", None)])
+    layout = [*tasks, *GOLD_ORDER]
+    return lambda chunks: chunks.repartitionByRange(*layout).sortWithinPartitions(*GOLD_ORDER)
+
+
+def _no_rows(history: DataFrame) -> DataFrame:
+    """Gold's columns without a row."""
+    added = "CAST(NULL AS array<float>) AS embedding", "'' AS embedding_model", "valid_from AS embedded_at"
+    return history.limit(0).selectExpr(*CHUNK_COLUMNS, *added)
+
+
+def _report(
+    gold: Table, written: DataFrame, written_rows: int | None, reused_rows: int = 0, unchecked: Column | None = None
+) -> GoldReport:
+    """Count the table and check it, or just its `unchecked` rows. Without `written_rows`, all of its rows are new."""
+    if not gold.exists:
+        total, checks = 0, []
+    elif unchecked is None:
+        total, checks = check_embeddings(gold.read())
+    else:
+        total, checks = gold.read().count(), check_embeddings(gold.read().where(unchecked))[1]
+    written_rows = total if written_rows is None else written_rows
+    counts = reused_rows, written_rows - reused_rows, gold.path, total
+    logger.info("Wrote %d reused and %d new vectors to %s, which now holds %d rows", *counts)
+    return GoldReport(written_rows, total, [check.report() for check in checks], written, reused_rows)

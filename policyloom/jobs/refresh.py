@@ -7,11 +7,14 @@ from pyspark.sql import SparkSession
 
 from policyloom.errors import require_positive
 from policyloom.functions.times import utc_now
-from policyloom.jobs.bronze import BronzeReport, ingest
-from policyloom.jobs.gold import GoldReport, prune_orphans, refresh_gold
+from policyloom.jobs import gold as gold_jobs
+from policyloom.jobs import silver as silver_jobs
+from policyloom.jobs.bronze import BRONZE_ORDER, BronzeReport, ingest
+from policyloom.jobs.compaction import DEFAULT_UPKEEP, Upkeep
+from policyloom.jobs.gold import GOLD_ORDER, GoldReport
 from policyloom.jobs.locations import Locations
 from policyloom.jobs.lock import single_writer
-from policyloom.jobs.silver import SilverReport, catch_up, silver_table
+from policyloom.jobs.silver import SILVER_ORDER, SilverReport, silver_table
 from policyloom.models.embedders import Embedder
 from policyloom.operators.chunking import DEFAULT_CHUNKING, Chunking
 from policyloom.operators.quality import enforce
@@ -25,7 +28,6 @@ class RefreshReport:
     bronze: BronzeReport
     silver: SilverReport
     gold: GoldReport
-    pruned_keys: int
 
 
 def refresh(
@@ -41,27 +43,29 @@ def refresh(
     replace_other_models: bool = False,
     reuse_vectors: bool = False,
     enforce_checks: bool = True,
+    upkeep: Upkeep = DEFAULT_UPKEEP,
     lease: timedelta = timedelta(hours=6),
 ) -> RefreshReport:
     """Ingest new files, merge them into the history and embed what changed.
 
     Each stage reads the stored table of the stage before and publishes its own in one step. A failed
     stage stops the run, and calling this again carries on from what is stored. `now` fixes the clock.
-    `prune` also deletes the vectors of withdrawn text, which otherwise stay retrievable. For the
-    other options see `refresh_gold`.
+    `prune` also deletes the vectors of withdrawn text, which otherwise stay retrievable. Last, each
+    layer's small files are merged as `upkeep` says. For the other options see `refresh_gold`.
     """
     require_positive("batch_size", batch_size)
     with single_writer(spark, locations.locks, lease):
         bronze_report = ingest(spark, locations, environment, now)
 
-        silver = silver_table(spark, locations.silver)
-        silver_report = catch_up(Table(spark, locations.bronze), silver, now or utc_now(), chunking)
+        bronze, silver = Table(spark, locations.bronze), silver_table(spark, locations.silver)
+        silver_report = silver_jobs.catch_up(bronze, silver, now or utc_now(), chunking)
 
         gold = Table(spark, locations.gold)
-        pruned = prune_orphans(silver.read(), gold, chunking) if prune and gold.exists else 0
-        gold_report = refresh_gold(
-            silver.read(), gold, embedder, now or utc_now(), batch_size, chunking, replace_other_models, reuse_vectors
-        )
+        options = batch_size, chunking, prune, replace_other_models, reuse_vectors
+        gold_report = gold_jobs.catch_up(silver, silver_report.documents, gold, embedder, now or utc_now(), *options)
+
+        for table, order in [(bronze, BRONZE_ORDER), (silver, SILVER_ORDER), (gold, GOLD_ORDER)]:
+            upkeep.apply(table, order)
     if enforce_checks:
         enforce(gold_report.checks)
-    return RefreshReport(bronze_report, silver_report, gold_report, pruned)
+    return RefreshReport(bronze_report, silver_report, gold_report)

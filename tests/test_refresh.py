@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from policyloom.errors import ConcurrentWriteError, DataQualityError, MissingColumnsError
 from policyloom.functions import keys
+from policyloom.jobs import gold as gold_jobs
+from policyloom.jobs.compaction import Upkeep
 from policyloom.jobs.gold import migrate_model, prune_orphans, recover_embeddings, refresh_gold
 from policyloom.jobs.lock import single_writer
 from policyloom.jobs.refresh import refresh
@@ -25,7 +27,18 @@ from policyloom.plans import layers, layers_sql
 from policyloom.plans.dataset import Dataset
 from policyloom.scratch import checkpoint_counted
 from policyloom.sources.table import Table
-from tests.builders import RecordingEmbedder, UnreachableEmbedder, day, deliveries, document, land, prose, tuples
+from tests.builders import (
+    RecordingEmbedder,
+    UnreachableEmbedder,
+    day,
+    deliveries,
+    document,
+    files_of,
+    jobs_run,
+    land,
+    prose,
+    tuples,
+)
 from tests.compare import assert_same_rows, run_sql
 
 EMBEDDER = HashingEmbedder(16)
@@ -76,11 +89,60 @@ def test_three_loads_of_edits_withdrawals_and_reverts(spark, datasets, silver, g
 
 def test_a_second_refresh_writes_nothing(spark, locations, tmp_path):
     land(locations, "1.json", [document("a", prose("alpha")), document("empty", None)])
-    refresh(spark, locations, EMBEDDER)
-    idle = RecordingEmbedder(tmp_path)
+    refresh(spark, locations, EMBEDDER, prune=True)
+    layer_paths, idle = (locations.bronze, locations.silver, locations.gold), RecordingEmbedder(tmp_path)
+    versions = [Table(spark, path).version for path in layer_paths]
     report = refresh(spark, locations, idle, prune=True)
     assert (report.silver, report.gold.total_rows, idle.calls) == (SilverReport(0, 0, 0, 1, 1), 1, [])
-    assert [Table(spark, path).version for path in (locations.bronze, locations.silver, locations.gold)] == [1, 1, 1]
+    _, silver, gold = tables = [Table(spark, path) for path in layer_paths]
+    assert [(table.version, table.revision) for table in tables] == [(version, 1) for version in versions]
+
+    with jobs_run(spark) as jobs:
+        assert all(check.passed for check in gold_jobs.catch_up(silver, None, gold, idle, day(9), prune=True).checks)
+    assert jobs == []
+
+
+def test_refreshes_that_follow_only_the_changes_keep_gold_whole_in_few_files(spark, locations):
+    drops = [{"a": "one", "b": "two", "c": "three"}, {"a": "edited", "b": None, "d": "new"}, {"b": "two", "c": "three"}]
+    for number, drop in enumerate(drops, 1):
+        for name, word in drop.items():
+            land(locations, f"{number}{name}.json", document(name, word and prose(word, 600)))
+        report = refresh(spark, locations, EMBEDDER, now=day(number), prune=True, upkeep=Upkeep(max_small_files=2))
+        bronze, silver, gold = (Table(spark, path) for path in (locations.bronze, locations.silver, locations.gold))
+        assert tuples(gold.read(), "chunk_key") == tuples(live_chunks(silver.read()), "chunk_key")
+        assert max(bronze.file_count, silver.file_count, gold.file_count) <= 2
+    assert (report.silver.changed_documents, report.gold.written_rows, report.gold.total_rows) == (1, 2, 8)
+
+
+def test_an_edit_rewrites_only_the_files_of_its_document(spark, silver, gold):
+    class FourAtOnce(HashingEmbedder):
+        concurrency = 4
+
+    refresh_silver(deliveries(spark, *((f"d{n}", prose(f"w{n}", 3000), 1) for n in range(20))), silver, day(1))
+    refresh_gold(silver.read(), gold, FourAtOnce(16), day(1), batch_size=64)
+    before = files_of(gold)
+    refresh_silver(deliveries(spark, ("d7", prose("edited", 3000), 2)), silver, day(2))
+    refresh_gold(silver.read(), gold, EMBEDDER, day(2), batch_size=64)
+    assert (len(before), len(before - files_of(gold))) == (4, 1)
+
+
+def test_a_restart_embeds_only_what_the_failed_run_had_not(spark, silver, gold, tmp_path):
+    class FailsLate(RecordingEmbedder):
+        concurrency = 1
+
+        def __call__(self, texts):
+            if len(self.calls) >= 6:
+                raise ConnectionError("quota used up")
+            return super().__call__(texts)
+
+    refresh_silver(deliveries(spark, *((f"d{n}", prose(f"w{n}"), 1) for n in range(10))), silver, day(1))
+    first, second = FailsLate(tmp_path), RecordingEmbedder(tmp_path)
+    with pytest.raises(Exception, match="quota used up"):
+        refresh_gold(silver.read(), gold, first, day(1))
+    assert not gold.exists
+    refresh_gold(silver.read(), gold, second, day(2))
+    assert len(second.texts) == 4 and not set(first.texts) & set(second.texts)
+    assert_same_rows(gold.read(), embed_chunks(silver.read().select(*CHUNK_COLUMNS), EMBEDDER, day(2)))
 
 
 def test_a_refresh_resumes_after_its_embedder_fails(spark, locations, tmp_path):
@@ -94,7 +156,7 @@ def test_a_refresh_resumes_after_its_embedder_fails(spark, locations, tmp_path):
 
     embedder = RecordingEmbedder(tmp_path)
     report = refresh(spark, locations, embedder, now=day(2), prune=True)
-    assert (report.bronze.added_rows, report.pruned_keys, embedder.texts) == (0, 2, [prose("new")])
+    assert (report.bronze.added_rows, report.gold.pruned_keys, embedder.texts) == (0, 2, [prose("new")])
     assert tuples(Table(spark, locations.gold).read(), "chunk") == [(prose("kept"),), (prose("new"),)]
 
 

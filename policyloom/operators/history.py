@@ -10,7 +10,6 @@ from policyloom.operators import changes
 from policyloom.operators.chunking import CHUNK_COLUMNS, DEFAULT_CHUNKING, Chunking, chunk_deliveries
 from policyloom.operators.deliveries import DELIVERY_ORDER, latest_deliveries
 from policyloom.operators.skew import latest_per_key, lookup_join, with_earlier
-from policyloom.scratch import checkpoint
 
 SILVER_COLUMNS = (*CHUNK_COLUMNS, "ingested_at", "processed_at", "valid_from", "valid_to", "is_current")
 
@@ -107,9 +106,9 @@ def backfill_history(bronze: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -
     counting = latest_per_key(bronze, batch_keys, DELIVERY_ORDER)
     arrived = F.unix_micros("ingested_at")
 
-    log = checkpoint(counting.select(*batch_keys, "content_hash"))
+    log = counting.select(*batch_keys, "content_hash")
     compared = with_earlier(log, "record_id", arrived, {"before": F.struct("ingested_at", "content_hash")})
-    starts = checkpoint(compared.where("NOT before.content_hash <=> content_hash").select(*batch_keys))
+    starts = compared.where("NOT before.content_hash <=> content_hash").select(*batch_keys)
 
     # With time running backwards, the greatest earlier value is the start of the next version.
     periods = with_earlier(starts, "record_id", -arrived, {"next_start": -arrived}).select(

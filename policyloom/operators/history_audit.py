@@ -30,7 +30,7 @@ def audit_history(history: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) ->
         ((F.min("chunk_index") != 0) | (F.max("chunk_index") != places - 1)).alias("is_broken"),
     )
     start = F.unix_micros("valid_from")
-    placed = with_earlier(checkpoint(periods), "record_id", start, {"earlier_end": period_end()})
+    placed = with_earlier(periods, "record_id", start, {"earlier_end": period_end()})
     audit = placed.groupBy("record_id").agg(
         F.count("*").alias("periods"),
         F.count_if(start < F.col("earlier_end")).alias("overlapping_periods"),

@@ -5,8 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from policyloom.functions.times import HOUR, whole
-from policyloom.scratch import Counted
+from policyloom.scratch import Counted, checkpoint, checkpoint_counted
 
 # The most rows of keys and other short values that are ever broadcast: about 100 MB.
 BROADCAST_ROWS = 500_000
@@ -20,6 +19,9 @@ ROWS_PER_LANE = 250_000
 # Only this many keys are split. Every other key then holds less than a ten-thousandth of the rows.
 HOT_KEYS = 10_000
 
+# By default Spark cuts each key down to its first rows before a shuffle only for up to this many rows.
+GROUP_LIMIT = 1_000
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str = "_rank"
@@ -38,6 +40,20 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return top_per_key(rows, keys, [F.desc(name) for name in order_by], 1).drop("_rank")
 
 
+def latest_in_place(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """`latest_per_key` for wide rows of which few share a key: only the keys, and the rows of repeated ones, move.
+
+    `rows` are read three times, once for their keys alone, so they should be a stored table.
+    """
+    repeated = checkpoint_counted(rows.groupBy(key).count().where("count > 1").select(key))
+    if repeated.count > BROADCAST_ROWS:
+        return latest_per_key(rows, [key], order_by)
+    if not repeated.count:
+        return rows
+    single, several = (rows.join(F.broadcast(repeated.rows), key, how) for how in ("left_anti", "left_semi"))
+    return single.union(latest_per_key(several, [key], order_by)).select(*rows.columns)
+
+
 def broadcast_if_small(keys: DataFrame, count: int) -> DataFrame:
     """Mark narrow rows for broadcast if their known `count` is within bounds; otherwise they are shuffled."""
     return F.broadcast(keys) if count <= BROADCAST_ROWS else keys
@@ -94,7 +110,6 @@ def with_earlier(
     greatest: Mapping[str, Column],
     count: str | None = None,
     then_by: Sequence[str] = (),
-    slice_micros: int = HOUR,
 ) -> DataFrame:
     """Add running aggregates over the earlier rows of the same key, without gathering a key in one task.
 
@@ -102,11 +117,11 @@ def with_earlier(
     `count` names a column for their number. Rows are ordered by `micros`. Rows of the same instant
     are ordered by `then_by`; without it, none of them is earlier than another.
 
-    Time is cut into slices. One window runs within each slice of a key, and another over one summary
-    row per slice, so a hot key costs a task 8,760 rows per year or its busiest hour. `rows` are read
-    twice, so checkpoint them if they are costly.
+    The ordered rows are cut into slices of about equal size, so a key is split even within a burst. One
+    window runs within each slice of a key, and another over one summary row per slice.
     """
-    sliced = rows.withColumn("_at", micros).withColumn("_slice", whole(F.col("_at"), slice_micros))
+    ranged = rows.withColumn("_at", micros).repartitionByRange(key, "_at", *then_by)
+    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
     summaries = sliced.groupBy(key, "_slice").agg(
         F.count("*").alias("_count"), *[F.max(value).alias(f"_max_{name}") for name, value in greatest.items()]
     )
@@ -126,6 +141,15 @@ def with_earlier(
     return sliced.join(carried, [key, "_slice"]).select(*rows.columns, *added)
 
 
+def within_ranges_of(keys: DataFrame, key: str, low: int, high: int) -> Column:
+    """A condition on an integer `key` that all `keys`, from `low` to `high`, meet: at most 33 ranges around them.
+
+    Parquet can test ranges against a file's statistics, so a table that is ranged by the key is read only near `keys`.
+    """
+    bands = keys.groupBy(F.shiftright(key, max((high - low).bit_length() - 5, 0))).agg(F.min(key), F.max(key))
+    return F.expr(" OR ".join(f"{key} >= {first}L AND {key} <= {last}L" for _, first, last in bands.collect()))
+
+
 def spread(scanned: DataFrame, key: str) -> DataFrame:
     """Share out the rows of a scan that is too small to keep every core busy. Larger scans are not shuffled."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism

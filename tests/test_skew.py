@@ -29,19 +29,27 @@ def test_hot_keys_beyond_the_bound_are_still_joined(spark, lopsided, monkeypatch
     assert tuples(salted) == tuples(lopsided.join(lookup, "key"))
 
 
-@pytest.mark.parametrize("slice_micros", [1, 7, 10_000])
+@pytest.mark.parametrize("instants", [1, 60])
 @pytest.mark.parametrize("then_by", [[], ["id"]])
-def test_sliced_running_aggregates_equal_one_window_per_key(spark, slice_micros, then_by):
-    draw = random.Random(slice_micros)
+def test_sliced_running_aggregates_equal_one_window_per_key(spark, instants, then_by):
+    finely_sliced = spark.newSession()
+    finely_sliced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    draw = random.Random(instants)
     values = [draw.choice([None, draw.randint(0, 999)]) for _ in range(200)]
-    rows = [(n, draw.choice("aaab"), draw.randint(-30, 30), value) for n, value in enumerate(values)]
-    events = frame(spark, rows, "id int, key string, at bigint, value int")
+    rows = [(n, draw.choice("aaab"), draw.randrange(instants) - 30, value) for n, value in enumerate(values)]
+    events = frame(finely_sliced, rows, "id int, key string, at bigint, value int")
     ordered = Window.partitionBy("key").orderBy("at", *then_by)
     earlier = (ordered.rowsBetween if then_by else ordered.rangeBetween)(Window.unboundedPreceding, -1)
-    sliced = skew.with_earlier(events, "key", F.col("at"), {"peak": F.col("value")}, "before", then_by, slice_micros)
+    sliced = skew.with_earlier(events, "key", F.col("at"), {"peak": F.col("value")}, "before", then_by)
     assert tuples(sliced) == tuples(events.select("*", F.max("value").over(earlier), F.count("*").over(earlier)))
 
 
+def test_ranges_around_some_keys_leave_out_what_lies_between_them(spark):
+    keys = frame(spark, [(-5,), (3,), (4,), (9_000,)], "id bigint")
+    near = spark.range(-10, 10_000).where(skew.within_ranges_of(keys, "id", -5, 9_000))
+    assert tuples(near) == tuples(keys)
+
+
 def test_a_hot_key_is_cut_down_before_the_shuffle(lopsided, capsys):
     skew.latest_per_key(lopsided, ["key"], ["id"]).explain()
     below_shuffle = capsys.readouterr().out.partition("Exchange")[2]

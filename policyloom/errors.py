@@ -10,7 +10,7 @@ class DataQualityError(ValueError):
 
 
 class ModelError(RuntimeError):
-    """A model replied with something unusable."""
+    """A model replied with something unusable, or could not be learnt."""
 
 
 class UnansweredError(RuntimeError):

@@ -4,20 +4,16 @@ MLlib's k-means depends on how the rows happen to be partitioned. Here the same
 the same cells on any cluster, so an index can be rebuilt and audited.
 """
 
-import logging
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
-from policyloom.errors import require_positive
+from policyloom.errors import ModelError, require_positive
 from policyloom.matrices import slices, squared_norms, sum_over, sum_rows_by, to_matrix, unit_rows, with_computed
 from policyloom.scratch import Counted
 
-logger = logging.getLogger(__name__)
-
 # The cell of a row whose vector is unusable. No search looks there.
 NO_CELL = -1
 
@@ -35,6 +31,11 @@ _TILE = 2**16
 _HASH_RANGE = 2**62
 
 
+def most_centres(dimensions: int) -> int:
+    """How many centres fit in `CENTRE_BYTES`."""
+    return CENTRE_BYTES // (8 * dimensions)
+
+
 def learn_centres(
     vectors: Counted,
     column: str,
@@ -44,14 +45,16 @@ def learn_centres(
     tolerance: float | None = SETTLED,
     max_passes: int = 50,
 ) -> np.ndarray:
-    """Up to `count` centres for the unit-length vectors in `column`.
+    """Up to `count` centres, learnt from all the unit-length vectors in `column`.
 
     Passes go on until at most the share `tolerance` of the rows lies nearer to another cell's mean
-    than to its own cell's. Without a tolerance there are just two, which gives rough cells. Without
-    a usable vector there is one centre, at the origin.
+    than to its own cell's; `ModelError` is raised if `max_passes` do not get there. Without a tolerance
+    there are just two, which gives rough cells. Without a usable vector there is one centre, at the origin.
     """
     require_positive("count", count)
-    centres = _seed_centres(vectors, column, dimensions, min(count, CENTRE_BYTES // (8 * dimensions)), seed)
+    if count > most_centres(dimensions):
+        raise ValueError(f"At most {most_centres(dimensions)} centres of {dimensions} dimensions can be broadcast")
+    centres = _seed_centres(vectors, column, dimensions, count, seed)
     if not len(centres):
         return np.zeros((1, dimensions))
     if tolerance is None:
@@ -64,8 +67,17 @@ def learn_centres(
         if previous is not None and moved <= tolerance:
             return previous
         previous, centres = centres, means
-    logger.warning("The cells were still changing after %d passes", max_passes)
-    return centres
+    raise ModelError(f"The cells were still changing after {max_passes} passes")
+
+
+def count_per_cell(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """How many usable vectors of the one column of `vectors` lie nearest to each centre."""
+
+    def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        units = unit_rows(to_matrix(batch[0], centres.shape[1]))
+        total[:, 0] += np.bincount(nearest_cells(units[units.any(axis=1)], centres)[:, 0], minlength=len(centres))
+
+    return sum_over(vectors, (len(centres), 1), add)[:, 0].astype(np.int64)
 
 
 def with_cells(rows: DataFrame, column: str, centres: np.ndarray) -> DataFrame:

@@ -45,6 +45,10 @@ class Chunking:
         """The kept windows of a text. Only the last ones can be short, so positions are window numbers."""
         return text_windows(text, self.size, self.step, self.min_chars + 1)
 
+    def chunk_at(self, text: Column, index: Column) -> Column:
+        """The window of a text that has the number `index`."""
+        return F.substring(text, index * self.step + 1, self.size)
+
     def count(self, length: Column) -> Column:
         """How many chunks a text of `length` code points gives."""
         return F.greatest(F.ceil((length - self.min_chars) / self.step), F.lit(0))

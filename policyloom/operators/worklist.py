@@ -10,7 +10,14 @@ from policyloom.functions.keys import fingerprint
 from policyloom.functions.vectors import is_usable
 from policyloom.operators.chunking import DEFAULT_CHUNKING, Chunking
 from policyloom.operators.history import live_chunks
-from policyloom.operators.skew import broadcast_if_small, latest_per_key, lookup_join, sieve, top_per_key
+from policyloom.operators.skew import (
+    broadcast_if_small,
+    latest_in_place,
+    latest_per_key,
+    lookup_join,
+    sieve,
+    top_per_key,
+)
 from policyloom.scratch import Counted, checkpoint, checkpoint_counted
 
 # Why a chunk is on the worklist.
@@ -25,9 +32,15 @@ def latest_embeddings(gold: DataFrame) -> DataFrame:
     return latest_per_key(gold, ["chunk_key"], ["embedded_at"])
 
 
-def searchable_rows(gold: DataFrame, dimensions: int) -> DataFrame:
-    """Each chunk key's latest row, if its vector is usable. An older good vector does not stand in for a bad one."""
-    return latest_embeddings(gold).where(is_usable("embedding", dimensions))
+def searchable_rows(gold: DataFrame, dimensions: int, model: str | None = None, in_place: bool = False) -> DataFrame:
+    """Each chunk key's latest row, if its vector is usable and, where a `model` is given, made by it.
+
+    An older good vector does not stand in for a bad one. For a reader that will not shuffle the rows anyway,
+    `in_place` first looks for repeated keys, so that the vectors of all others stay where they lie.
+    """
+    latest = latest_in_place(gold, "chunk_key", ["embedded_at"]) if in_place else latest_embeddings(gold)
+    usable = latest.where(is_usable("embedding", dimensions))
+    return usable.where(F.col("embedding_model") == model) if model else usable
 
 
 def stale_documents(live: DataFrame, gold: DataFrame, model: str | None = None) -> DataFrame:

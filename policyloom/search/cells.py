@@ -1,136 +1,136 @@
 """Approximate search through an inverted file (Jégou et al., 2011): a question visits only its nearest cells."""
 
-import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from policyloom.errors import require_positive
 from policyloom.functions.vectors import is_usable
-from policyloom.learning.clustering import SETTLED, learn_centres, nearest_cells, with_cells
+from policyloom.learning.clustering import SETTLED, learn_centres, most_centres, nearest_cells, with_cells
 from policyloom.matrices import to_matrix, to_vectors, unit_rows, with_computed
 from policyloom.scratch import Counted, checkpoint, checkpoint_counted
 from policyloom.search.exact import exact_search, scan_search
-from policyloom.search.grid import grid_search
+from policyloom.search.grid import grid_search, is_among
 from policyloom.search.ranking import Ranking
 
-logger = logging.getLogger(__name__)
+# A question's cells hold at least this many rows per result, so that one that asks for thousands finds them too.
+_ROWS_PER_RESULT = 4
 
-DEFAULT_RECALL = 0.98
 
-# How many questions are also searched exactly, to learn how many cells the recall takes.
-_CALIBRATION_QUESTIONS = 256
+@dataclass(frozen=True)
+class CellOptions:
+    """How a corpus is cut into cells, and how many of them a question visits.
 
-# A question's cells hold at least this many rows per result, so that one that asks for thousands finds them too.
-_ROWS_PER_RESULT = 4
+    `count` is by default up to the square root of the number of rows, which balances choosing cells and reading
+    them. A large corpus gets somewhat fewer, because each further cell that a question visits costs a shuffled
+    row. `rough` cells cost a fraction to learn. A question visits `breadth` times the square root of the number
+    of cells, and more until they hold `least_rows`. `CellIndex.recall_curve` shows what given questions need.
+    """
 
-# A mean of this many rows is settled; more would only make every pass of the clustering dearer.
-_TRAINING_ROWS_PER_CELL = 2_000
+    count: int | None = None
+    seed: int = 0
+    rough: bool = True
+    breadth: float = 1.5
+    least_rows: int = 128
 
+    def learn(self, corpus: Counted, dimensions: int) -> np.ndarray:
+        """The centres of the cells, from every `embedding` of `corpus`."""
+        root = math.sqrt(corpus.count)
+        count = self.count or max(1, min(math.ceil(min(root, 40 + 0.6 * root)), most_centres(dimensions)))
+        return learn_centres(corpus, "embedding", dimensions, count, self.seed, None if self.rough else SETTLED)
 
-def centres_for(corpus: Counted, dimensions: int, seed: int = 0, rough: bool = False) -> np.ndarray:
-    """Centres for up to the square root of as many cells as rows, which balances choosing cells and reading them.
+    def probes_among(self, cells: int) -> int:
+        return math.ceil(self.breadth * math.sqrt(cells))
 
-    A large corpus gets somewhat fewer, because each further cell that a question visits costs a
-    shuffled row. Past a million rows or so, the centres are learnt from a share of the rows, drawn by
-    hash. Every row is still given its nearest cell afterwards.
 
-    `rough` cells cost a fraction to learn. They lose no recall, since a search measures how many to probe.
-    """
-    root = math.sqrt(corpus.count)
-    cells = max(1, math.ceil(min(root, 40 + 0.6 * root)))
-    share = _TRAINING_ROWS_PER_CELL * cells / max(corpus.count, 1)
-    if share < 1:
-        lot = F.abs(F.hash(F.lit(seed), *corpus.rows.columns) / 2**31)
-        corpus = checkpoint_counted(corpus.rows.where(lot < share).select("embedding"))
-    return learn_centres(corpus, "embedding", dimensions, cells, seed, None if rough else SETTLED)
+DEFAULT_CELLS = CellOptions()
+
+# A short question shares few words with any chunk, so with word counts for vectors its hits are widely scattered.
+WORD_COUNT_CELLS = CellOptions(breadth=3, least_rows=1_500)
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """A corpus whose `entries` each carry the `cell` of the nearest of `centres`."""
+    """A corpus whose `entries` each carry the `cell` of the nearest of `centres`, and the `sizes` of the cells.
+
+    With `cells_per_shelf`, the entries also have a `shelf`, the partition that holds so many cells.
+    """
 
     entries: DataFrame
     centres: np.ndarray
+    sizes: np.ndarray
+    probes: int
+    least_rows: int = 0
+    cells_per_shelf: int | None = None
 
     @classmethod
-    def build(cls, corpus: DataFrame, dimensions: int, seed: int = 0, rough: bool = False) -> "CellIndex":
+    def build(cls, corpus: DataFrame, dimensions: int, options: CellOptions = DEFAULT_CELLS) -> "CellIndex":
         """An index in the shared scratch folder, for use within this application."""
         stored = checkpoint_counted(corpus)
-        centres = centres_for(stored, dimensions, seed, rough)
-        return cls(checkpoint(with_cells(stored.rows, "embedding", centres).drop("distance")), centres)
+        centres = options.learn(stored, dimensions)
+        entries = checkpoint(with_cells(stored.rows, "embedding", centres).drop("distance"))
+        sizes = cell_sizes(entries, len(centres))
+        return cls(entries, centres, sizes, options.probes_among(len(centres)), options.least_rows)
 
-    def search(
-        self, questions: DataFrame, ranking: Ranking, recall: float = DEFAULT_RECALL, probes: int | None = None
-    ) -> DataFrame:
-        """Hits from each question's nearest cells: `probes` of them, or as many as `recall` is measured to take.
+    def search(self, questions: DataFrame, ranking: Ranking, probes: int | None = None) -> DataFrame:
+        """Hits from each question's nearest cells: `probes` of them, or as many as the index was built to visit.
 
-        A question visits further cells if those hold too few rows for its results. Scores are true scores.
+        A question visits further cells if those hold too few rows for its results. Its hits do not depend on the
+        other questions, scores are true scores, and cells that no question visits are not read.
         """
         if ranking.metric != "cosine" or ranking.scope or ranking.one_per:
             raise ValueError("Cells serve plain cosine search; use exact_search for other rankings")
         questions = questions.where(is_usable("query_vector", ranking.dimensions))
-        probes = self.calibrate(questions, ranking, recall) if probes is None else probes
-        return grid_search(self.route(questions, probes, self.cell_sizes), self.entries, ranking)
+        routed = self.route(questions, *((self.probes, self.least_rows) if probes is None else (probes, 0)))
+        return grid_search(routed, self.entries, ranking, self.sizes, self.holding)
+
+    def look_up(
+        self, vector: np.ndarray, num_results: int, ranking: Ranking, max_rows: int | None = None
+    ) -> tuple[DataFrame, int]:
+        """The hits that `search` gives one vector, in a single scan, and how many rows the opened shelves hold.
 
-    def route(self, questions: DataFrame, probes: int, sizes: np.ndarray | None = None) -> DataFrame:
-        """Add each question's `cells`, nearest first. Given the cells' `sizes`, they hold enough rows for it."""
+        Cells that would take that number past `max_rows` are skipped, unless the results need them.
+        """
+        require_positive("num_results", num_results)
+        asked = pa.table({"question_id": [0], "query_vector": to_vectors(vector[None]), "num_results": [num_results]})
+        unit = unit_rows(to_matrix(asked["query_vector"], ranking.dimensions))
+        wanted = np.array([max(_ROWS_PER_RESULT * num_results, self.least_rows)])
+        shelf_of = np.arange(len(self.sizes)) // (self.cells_per_shelf or 1)
+        unread, cells, rows = np.bincount(shelf_of, self.sizes).astype(int), [], 0
+        for cell in _routes(unit, wanted, self.centres, self.sizes, self.probes)[0] if unit.any() else []:
+            further = int(unread[shelf_of[cell]])
+            if max_rows is None or rows + further <= max_rows or self.sizes[cells].sum() < num_results:
+                cells.append(int(cell))
+                rows, unread[shelf_of[cell]] = rows + further, 0
+        visited = self.entries.where(self.holding(cells)).drop("cell", "shelf")
+        return scan_search(asked, self.entries.sparkSession.createDataFrame(asked), visited, ranking), rows
+
+    def holding(self, cells: Collection[int]) -> Column:
+        """Selects the entries of `cells`, in a form by which Spark skips the other shelves' folders."""
+        if not self.cells_per_shelf:
+            return is_among("cell", cells)
+        return is_among("shelf", {cell // self.cells_per_shelf for cell in cells}) & is_among("cell", cells)
+
+    def route(self, questions: DataFrame, probes: int, least_rows: int | None = None) -> DataFrame:
+        """Add each question's `cells`, nearest first. Given `least_rows`, they hold so many, and enough for it."""
         require_positive("probes", probes)
-        shared = questions.sparkSession.sparkContext.broadcast((self.centres, sizes))
+        shared = questions.sparkSession.sparkContext.broadcast((self.centres, self.sizes))
 
         def choose(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-            centres, held = shared.value
+            centres, sizes = shared.value
             units = unit_rows(to_matrix(batch["query_vector"], centres.shape[1]))
-            cells = nearest_cells(units, centres, probes)
             wanted = _ROWS_PER_RESULT * np.asarray(batch["num_results"], np.int64)
-            short = [] if held is None else np.flatnonzero(held[cells].sum(axis=1) < wanted)
-            if not len(short):
-                return {"cells": to_vectors(cells, np.int32)}
-            routes = list(cells)
-            for question in short:
-                ranked = nearest_cells(units[[question]], centres, len(centres))[0]
-                routes[question] = ranked[: np.searchsorted(held[ranked].cumsum(), wanted[question]) + 1]
-            return {"cells": pa.array(routes, pa.list_(pa.int32()))}
+            wanted = np.zeros_like(wanted) if least_rows is None else np.maximum(wanted, least_rows)
+            return {"cells": pa.array(_routes(units, wanted, centres, sizes, probes), pa.list_(pa.int32()))}
 
         return with_computed(questions, {"cells": ArrayType(IntegerType())}, choose)
 
-    @cached_property
-    def cell_sizes(self) -> np.ndarray:
-        """The number of entries in each cell."""
-        counts = self.entries.where("cell >= 0").groupBy("cell").count().toArrow()
-        sizes = np.zeros(len(self.centres), np.int64)
-        sizes[np.asarray(counts["cell"])] = np.asarray(counts["count"])
-        return sizes
-
-    def calibrate(self, questions: DataFrame, ranking: Ranking, recall: float) -> int:
-        """The fewest probes that find the share `recall` of the true hits of some questions, drawn by hash."""
-        if not 0 < recall <= 1:
-            raise ValueError(f"recall must lie above 0 and at most at 1, not {recall}")
-        if recall == 1:
-            return len(self.centres)
-        asked = questions.select(*ranking.question_columns)
-        drawn = asked.orderBy(F.xxhash64("question_id")).limit(_CALIBRATION_QUESTIONS).toArrow()
-        true_hits = scan_search(drawn, asked, self.entries.select(*ranking.keys, "embedding", "cell"), ranking)
-        units = unit_rows(to_matrix(drawn["query_vector"], ranking.dimensions))
-        found = true_hits.groupBy("question_id", "cell").count().toArrow()
-
-        hits_at_depth = np.zeros(len(self.centres))
-        for question_id, unit in zip(drawn["question_id"], units):
-            own = found.filter(pc.field("question_id") == question_id)
-            depth_of_cell = np.argsort(nearest_cells(unit[None], self.centres, len(self.centres))[0])
-            hits_at_depth[depth_of_cell[np.asarray(own["cell"])]] += np.asarray(own["count"])
-        probes = int(np.searchsorted(hits_at_depth.cumsum(), recall * hits_at_depth.sum())) + 1
-        logger.info("Probing %d of %d cells for a recall of %.2f", probes, len(self.centres), recall)
-        return probes
-
     def recall_curve(self, questions: DataFrame, ranking: Ranking, probe_counts: Sequence[int]) -> DataFrame:
         """Recall, and the share of rows scanned, for each number of `probes` and for `all`.
 
@@ -148,7 +148,7 @@ class CellIndex:
         def within(probes: int, column: str) -> Column:
             return F.zeroifnull(F.sum(F.when(F.col("depth") < probes, F.col(column))))
 
-        corpus_rows = self.entries.count()
+        corpus_rows = int(self.sizes.sum())
         asked, exact_hits = F.count_if(F.expr("depth = 0 AND hits IS NULL")), F.count("hits")
         points = [(str(probes), within(probes, "hits"), within(probes, "rows")) for probes in probe_counts]
         curve = [
@@ -163,3 +163,21 @@ class CellIndex:
         ]
         measured = found.unionByName(visits, allowMissingColumns=True).agg(F.array(*curve).alias("curve"))
         return measured.select(F.inline("curve"))
+
+
+def cell_sizes(entries: DataFrame, cells: int) -> np.ndarray:
+    """The number of `entries` in each of so many cells."""
+    counts = entries.where("cell >= 0").groupBy("cell").count().toArrow()
+    sizes = np.zeros(cells, np.int64)
+    sizes[np.asarray(counts["cell"])] = np.asarray(counts["count"])
+    return sizes
+
+
+def _routes(units: np.ndarray, wanted: np.ndarray, centres: np.ndarray, sizes: np.ndarray, probes: int) -> list:
+    """For each unit vector its `probes` nearest cells, or as many more as hold its `wanted` number of rows."""
+    nearest = nearest_cells(units, centres, probes)
+    routes = list(nearest)
+    for question in np.flatnonzero(sizes[nearest].sum(axis=1) < wanted):
+        ranked = nearest_cells(units[[question]], centres, len(centres))[0]
+        routes[question] = ranked[: np.searchsorted(sizes[ranked].cumsum(), wanted[question]) + 1]
+    return routes

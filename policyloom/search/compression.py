@@ -36,4 +36,4 @@ def search_compressed(questions: DataFrame, compressed: DataFrame, dimensions: i
         signs = np.unpackbits(codes[:, dimensions:], axis=1, count=dimensions)
         return codes[:, :dimensions] * (1.0 - 2.0 * signs)
 
-    return exact_search(questions, compressed, Ranking(dimensions), Decoder("code", decode)).drop("code")
+    return exact_search(questions, compressed, Ranking(dimensions), Decoder("code", decode))

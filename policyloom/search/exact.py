@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, FloatType
 from policyloom.matrices import to_matrix, to_vectors, with_computed
 from policyloom.models.embedders import Embedder
 from policyloom.operators.embedding import embed_column
+from policyloom.scratch import checkpoint_counted
 from policyloom.search.grid import grid_search
 from policyloom.search.ranking import Ranking, Shortlist, candidate_schema, rank_candidates
 
@@ -22,7 +23,10 @@ BROADCAST_QUESTIONS = 8_192
 
 @dataclass(frozen=True)
 class Decoder:
-    """Makes a corpus's vectors inside the search task from its column `column`, in place of `embedding`."""
+    """Makes a corpus's vectors inside the search task from its column `column`, in place of `embedding`.
+
+    Like the vectors, that column is not carried into the hits.
+    """
 
     column: str
     decode: Callable[[pa.Array], np.ndarray]
@@ -53,8 +57,10 @@ def exact_search(
             corpus,
             {"embedding": ArrayType(FloatType())},
             lambda batch: {"embedding": to_vectors(decoder.decode(batch[decoder.column]))},
-        )
-    return grid_search(questions.withColumn("cells", F.array(F.lit(0))), corpus.withColumn("cell", F.lit(0)), ranking)
+        ).drop(decoder.column)
+    # Stored first, so that sizing the blocks does not compute the vectors a second time.
+    stored = checkpoint_counted(corpus.withColumn("cell", F.lit(0)))
+    return grid_search(questions.withColumn("cells", F.array(F.lit(0))), stored.rows, ranking, [stored.count])
 
 
 def take_if_few(questions: DataFrame, ranking: Ranking, limit: int) -> pa.Table | None:
@@ -68,9 +74,9 @@ def scan_search(
 ) -> DataFrame:
     """Hits for the rows `few` of `questions`. Each task of the scan hands on only its own best rows."""
     shared = corpus.sparkSession.sparkContext.broadcast(few)
-    carried = corpus.drop("embedding")
-    carried_names = carried.columns
     decoder = decoder or Decoder("embedding", lambda vectors: to_matrix(vectors, ranking.dimensions))
+    carried = corpus.drop(decoder.column)
+    carried_names = carried.columns
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shortlist = Shortlist(shared.value, ranking)

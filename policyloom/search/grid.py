@@ -1,6 +1,6 @@
 """Searching by shuffle: questions meet the corpus rows of their cells in tasks of bounded size."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from math import ceil
 
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from policyloom.matrices import to_matrix
-from policyloom.operators.skew import top_per_key
+from policyloom.operators.skew import GROUP_LIMIT, top_per_key
 from policyloom.scratch import checkpoint, checkpoint_counted
 from policyloom.search.ranking import Ranking, Shortlist, candidate_schema, rank_candidates
 
@@ -17,7 +17,7 @@ from policyloom.search.ranking import Ranking, Shortlist, candidate_schema, rank
 GROUP_ROWS = 20_000
 
 # Up to this many probed cells are named in a filter, so that the scan of a stored index skips all the others.
-_LISTED_CELLS = 1_000
+_LISTED_CELLS = 20_000
 
 _LEAST_TASK_ROWS = 4_000
 _MOST_TASK_ROWS = 1_000_000
@@ -28,9 +28,22 @@ _GROUP = ("cell", "lane", "shard")
 Loads = dict[int, tuple[int, int]]
 
 
-def grid_search(questions: DataFrame, entries: DataFrame, ranking: Ranking, group_rows: int = GROUP_ROWS) -> DataFrame:
+def is_among(column: str, numbers: Collection[int]) -> Column:
+    """Whether `column` is one of the `numbers`, built in one call however many they are."""
+    return F.expr(f"{column} IN ({', '.join(map(str, sorted(numbers)))})") if numbers else F.lit(False)
+
+
+def grid_search(
+    questions: DataFrame,
+    entries: DataFrame,
+    ranking: Ranking,
+    sizes: Sequence[int],
+    holding: Callable[[Collection[int]], Column] | None = None,
+    group_rows: int = GROUP_ROWS,
+) -> DataFrame:
     """Each question's exact best hits among the `entries` whose `cell` is one of the question's `cells`.
 
+    `sizes` has the number of entries in each cell, and `holding` gives a filter for the entries of some cells.
     A crowded cell's entries are split into shards and a popular cell's questions into lanes. Every
     lane meets every shard of its cell, so no row is left out and no group outgrows a task.
     """
@@ -38,14 +51,15 @@ def grid_search(questions: DataFrame, entries: DataFrame, ranking: Ranking, grou
     most_results = asked.totals["most"] or 0
     probes = asked.rows.withColumn("cell", F.explode("cells")).drop("cells")
 
-    loads = _cell_loads(probes, entries)
-    if len(loads) <= _LISTED_CELLS:
-        entries = entries.where(_in_cells(loads))
-    if crowded := _crowded_cells(loads, group_rows):
-        is_crowded = _in_cells(crowded)
+    loads = {cell: (probing, int(sizes[cell])) for cell, probing in _count_by_cell(probes).items() if sizes[cell]}
+    if holding and len(loads) <= _LISTED_CELLS:
+        entries = entries.where(holding(loads))
+    entries = entries.drop("shelf")
+    if most_results <= GROUP_LIMIT and (crowded := _crowded_cells(loads, group_rows)):
+        is_crowded = is_among("cell", crowded)
         thinned = checkpoint(_without_surplus_copies(entries.where(is_crowded), ranking, most_results))
         entries = entries.where(~is_crowded).unionByName(thinned)
-        loads |= _cell_loads(probes, thinned)
+        loads |= {cell: (loads[cell][0], held) for cell, held in _count_by_cell(thinned).items()}
 
     carried = entries.drop("embedding", "cell")
     carried_names = carried.columns
@@ -65,15 +79,9 @@ def grid_search(questions: DataFrame, entries: DataFrame, ranking: Ranking, grou
     return rank_candidates(candidates, ranking, most_results)
 
 
-def _cell_loads(probes: DataFrame, entries: DataFrame) -> Loads:
-    """The loads of the cells that have both questions and entries. Cells are as bounded in number as their centres."""
-    sides = probes.select("cell", F.lit(True).alias("asks")).union(entries.select("cell", F.lit(False)))
-    counts = sides.groupBy("cell").agg(F.count_if("asks"), F.count_if(~F.col("asks")))
-    return {cell: (probing, held) for cell, probing, held in counts.collect() if probing and held}
-
-
-def _in_cells(cells: Collection[int]) -> Column:
-    return F.expr(f"cell IN ({', '.join(map(str, cells))})") if cells else F.lit(False)
+def _count_by_cell(rows: DataFrame) -> dict[int, int]:
+    """Cells are as bounded in number as their centres."""
+    return dict(rows.groupBy("cell").count().collect())
 
 
 def _crowded_cells(loads: Loads, group_rows: int) -> list[int]:

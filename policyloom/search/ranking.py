@@ -11,7 +11,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from policyloom.errors import require_positive
 from policyloom.matrices import slices, squared_norms, to_matrix, unit_rows
-from policyloom.operators.skew import top_per_key
+from policyloom.operators.skew import GROUP_LIMIT, top_per_key
+from policyloom.scratch import checkpoint_counted
 
 METRICS = ("cosine", "dot", "l2")
 
@@ -188,7 +189,19 @@ def candidate_schema(questions: DataFrame, carried: DataFrame) -> StructType:
 
 
 def rank_candidates(candidates: DataFrame, ranking: Ranking, most_results: int) -> DataFrame:
-    """Merge all tasks' shortlists into hits. No question asks for more than `most_results`."""
+    """Merge all tasks' shortlists into hits. No question asks for more than `most_results`.
+
+    Questions that ask for more than Spark cuts down before a shuffle are merged apart, so as not to slow the others.
+    """
+    if most_results <= GROUP_LIMIT:
+        return _merge(candidates, ranking, most_results)
+    is_modest = F.col("num_results") <= GROUP_LIMIT
+    stored = checkpoint_counted(candidates, modest=F.max(F.when(is_modest, F.col("num_results"))))
+    modest = _merge(stored.rows.where(is_modest), ranking, stored.totals["modest"] or 0)
+    return modest.union(_merge(stored.rows.where(~is_modest), ranking, most_results))
+
+
+def _merge(candidates: DataFrame, ranking: Ranking, most_results: int) -> DataFrame:
     order = [F.desc("merit"), *[F.asc_nulls_last(key) for key in ranking.keys]]
     if ranking.one_per:
         candidates = top_per_key(candidates, ["question_id", ranking.one_per], order, 1).drop("_rank")
@@ -204,8 +217,11 @@ def _merits(metric: str, questions: np.ndarray, vectors: np.ndarray) -> np.ndarr
         return dots
     scale = np.add.outer(squared_norms(questions), squared_norms(vectors))
     squared = scale - 2 * dots
-    # For equal vectors the subtraction leaves only noise, which the square root would magnify.
-    return -np.sqrt(np.where(squared > 1e-14 * scale, squared, 0))
+    # For nearly equal vectors the subtraction leaves mostly noise, so those are measured by their differences.
+    is_near = squared < 1e-4 * scale
+    for question in np.flatnonzero(is_near.any(axis=1)):
+        squared[question, is_near[question]] = squared_norms(vectors[is_near[question]] - questions[question])
+    return -np.sqrt(squared)
 
 
 def _rounded(merit: np.ndarray) -> np.ndarray:

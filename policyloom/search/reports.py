@@ -7,7 +7,8 @@ from policyloom.functions.text import fold_label
 from policyloom.functions.vectors import mean_vector
 from policyloom.operators.skew import top_per_key
 from policyloom.scratch import checkpoint
-from policyloom.search.exact import BROADCAST_QUESTIONS, exact_search
+from policyloom.search.cells import DEFAULT_CELLS, CellOptions
+from policyloom.search.exact import exact_search
 from policyloom.search.ranking import Ranking, asking_for
 from policyloom.search.retriever import Retriever
 
@@ -34,11 +35,11 @@ def retrieval_quality(questions: DataFrame, corpus: DataFrame, dimensions: int,
 
 
 def related_documents(
-    chunks: DataFrame, dimensions: int, num_results: int, scan_limit: int = BROADCAST_QUESTIONS
+    chunks: DataFrame, dimensions: int, num_results: int, cells: CellOptions = DEFAULT_CELLS
 ) -> DataFrame:
     """Each document's most similar other documents, by the cosine of their chunks' mean vectors."""
     documents = checkpoint(chunks.groupBy("record_id").agg(mean_vector("embedding", dimensions).alias("embedding")))
-    search = Retriever(documents.toDF("related_id", "embedding"), dimensions, "related_id", scan_limit=scan_limit)
+    search = Retriever(documents.toDF("related_id", "embedding"), dimensions, "related_id", cells)
     # A document usually finds itself, so it asks for one hit more than it keeps.
     hits = search(asking_for(documents.toDF("question_id", "query_vector"), num_results + 1))
     others = top_per_key(hits.where("question_id != related_id"), ["question_id"], ["hit_rank"], num_results, "place")

@@ -1,4 +1,4 @@
-"""Search that picks its method by the number of questions."""
+"""Searching a corpus that has no stored index, and fetching the details of hits."""
 
 from functools import cached_property
 
@@ -6,59 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.operators.skew import BROADCAST_ROWS, latest_per_key, lookup_join, sieve
-from policyloom.scratch import checkpoint_counted
-from policyloom.search.cells import DEFAULT_RECALL, CellIndex
-from policyloom.search.exact import BROADCAST_QUESTIONS, scan_search, take_if_few
+from policyloom.scratch import Counted, checkpoint_counted
+from policyloom.search.cells import DEFAULT_CELLS, CellIndex, CellOptions
 from policyloom.search.ranking import Ranking
 
 
 class Retriever:
-    """Cosine search of one corpus, keyed by the column `key`, for any number of questions.
+    """Approximate cosine search of one corpus, keyed by the column `key`, through cells that are built on first use.
 
-    Up to `scan_limit` questions cost less to answer exactly, in one scan, than an index costs to
-    build. Beyond that the work would grow with questions times rows, so an index is built, once,
-    and searched at the given `recall`.
+    A question gets the same hits whether it is asked alone or among any number of others.
     """
 
-    def __init__(
-        self,
-        corpus: DataFrame,
-        dimensions: int,
-        key: str = "chunk_key",
-        recall: float = DEFAULT_RECALL,
-        scan_limit: int = BROADCAST_QUESTIONS,
-    ):
+    def __init__(self, corpus: DataFrame, dimensions: int, key: str = "chunk_key", options: CellOptions = DEFAULT_CELLS):
         self._corpus = corpus
         self._key = key
         self._ranking = Ranking(dimensions, keys=(key,))
-        self._recall = recall
-        self._scan_limit = scan_limit
+        self._options = options
 
     def __call__(self, questions: DataFrame) -> DataFrame:
-        few = take_if_few(questions, self._ranking, self._scan_limit)
-        if few is not None:
-            return scan_search(few, questions, self._corpus, self._ranking)
-        hits = self._index.search(questions, self._ranking, self._recall)
-        return with_details(hits, self._corpus.drop("embedding"), self._key)
+        hits, details = self._index.search(questions, self._ranking), self._corpus.drop("embedding")
+        return hits if details.columns == [self._key] else with_details(checkpoint_counted(hits), details, self._key)
 
     @cached_property
     def _index(self) -> CellIndex:
-        return CellIndex.build(self._corpus.select(self._key, "embedding"), self._ranking.dimensions, rough=True)
+        return CellIndex.build(self._corpus.select(self._key, "embedding"), self._ranking.dimensions, self._options)
 
 
-def with_details(
-    hits: DataFrame, details: DataFrame, key: str = "chunk_key", latest_by: str | None = None
-) -> DataFrame:
+def with_details(hits: Counted, details: DataFrame, key: str = "chunk_key", latest_by: str | None = None) -> DataFrame:
     """Add to `hits` the wide columns of `details` that were kept out of the search.
 
     `details` has one row per `key`, or several of which the greatest `latest_by` counts. Few hits are
     broadcast, so that no other row is shuffled. Among many hits, one row may be found by every other question.
     """
-    if details.columns == [key]:
-        return hits
-    found = checkpoint_counted(hits)
     if latest_by:
-        details = latest_per_key(sieve(details, found, key), [key], [latest_by]).drop(latest_by)
-    if found.count <= BROADCAST_ROWS:
-        return details.join(F.broadcast(found.rows), key)
-    return lookup_join(found.rows, details, key, "inner", ["question_id"])
+        details = latest_per_key(sieve(details, hits, key), [key], [latest_by]).drop(latest_by)
+    if hits.count <= BROADCAST_ROWS:
+        return details.join(F.broadcast(hits.rows), key)
+    return lookup_join(hits.rows, details, key, "inner", ["question_id"])

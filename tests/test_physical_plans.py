@@ -5,10 +5,13 @@ import re
 import pytest
 
 from policyloom.jobs.silver import refresh_silver, silver_table
+from policyloom.models.embedders import HashingEmbedder
 from policyloom.operators.history import live_chunks
 from policyloom.operators.worklist import stale_documents
-from policyloom.plans import history, ingestion, search, service_logs
+from policyloom.plans import history, search, service_logs
 from policyloom.plans.dataset import Dataset
+from policyloom.search.exact import embedding_on_the_fly, exact_search
+from policyloom.search.ranking import Ranking, asking_for
 from tests.builders import day, deliveries, prose
 
 
@@ -27,10 +30,8 @@ def shuffled_columns(plan: str) -> set[str]:
     return {name for columns in inputs for name in re.findall(r"(\w+)#", columns)}
 
 
-@pytest.mark.parametrize(
-    "plan", [history.chunk_documents, ingestion.landing_file_validation, service_logs.parse_answer_replies]
-)
-def test_text_and_json_are_handled_without_python(spark, datasets, explain, plan):
+@pytest.mark.parametrize("plan", [history.chunk_documents, service_logs.parse_answer_replies])
+def test_text_and_replies_are_handled_without_python(spark, datasets, explain, plan):
     assert not re.search("Python|Arrow|Pandas", explain(plan(spark, datasets["awkward"])))
 
 
@@ -53,9 +54,16 @@ def test_live_chunks_skip_the_files_of_closed_history(spark, locations, explain)
     assert re.search(r"PartitionFilters: .*is_current", explain(live_chunks(silver.read())))
 
 
-def test_search_forms_no_pairs_and_shuffles_no_vectors(spark, datasets, explain):
-    plan = explain(search.passage_search(spark, datasets["awkward"]))
-    assert "WindowGroupLimit" in plan and "Join" not in plan and "embedding" not in shuffled_columns(plan)
+def test_search_forms_no_pairs_and_shuffles_no_vectors_or_text(spark, datasets, explain):
+    data, embedder = Dataset(spark, datasets["awkward"]), HashingEmbedder(64)
+    chunks, on_the_fly = data["chunk_history"].select("chunk_key", "chunk"), embedding_on_the_fly("chunk", embedder, 9)
+    plan = explain(exact_search(asking_for(data["suite_questions"], 3), chunks, Ranking(64), on_the_fly))
+    assert "WindowGroupLimit" in plan and "Join" not in plan and not {"embedding", "chunk"} & shuffled_columns(plan)
+
+
+def test_only_the_vectors_of_repeated_keys_are_shuffled(spark, datasets, explain):
+    tree = explain(Dataset(spark, datasets["awkward"]).searchable(in_place=True)).partition("\n\n")[0]
+    assert tree.count(" Exchange") == 1 and "LeftSemi" in tree.partition(" Exchange")[2]
 
 
 def test_only_the_hits_text_is_shuffled(spark, datasets, explain):

@@ -10,19 +10,22 @@ from pyspark.sql import functions as F
 
 from policyloom.models.embedders import HashingEmbedder
 from policyloom.operators.embedding import embed_questions
-from policyloom.search import cells, retriever
-from policyloom.search.cells import CellIndex
+from policyloom.search import retriever
+from policyloom.search.cells import CellIndex, CellOptions, cell_sizes
 from policyloom.search.compression import compress
 from policyloom.search.exact import embedding_on_the_fly, exact_search
 from policyloom.search.grid import grid_search
 from policyloom.search.ranking import METRICS, Ranking, Shortlist, asking_for
 from policyloom.search.reports import related_documents
-from tests.builders import frame, tuples
+from tests.builders import RecordingEmbedder, frame, tuples
 
 QUESTION_SCHEMA = "question_id bigint, query_vector array<float>, num_results int, area string"
 CORPUS_SCHEMA = "chunk_key string, embedding array<float>, record_id string, area string"
 HIT = ("question_id", "hit_rank", "chunk_key", "score")
 
+# Vectors without clusters need more of the cells than embeddings of text do.
+FORMLESS_CELLS = CellOptions(breadth=3.5)
+
 
 def tie_ridden(seed: int, rows: int = 120) -> tuple[list[tuple], list[tuple]]:
     """Questions and a corpus of small whole-number vectors. A third of the corpus is one vector."""
@@ -99,17 +102,33 @@ def test_broadcast_and_shuffled_search_both_equal_brute_force(spark, ranking):
     # Every question probes every cell, and the copies crowd one of them.
     probing = asked.withColumn("cells", F.expr("sequence(0, 19)"))
     placed = rows.withColumn("cell", F.expr("pmod(hash(embedding), 20)"))
-    assert tuples(grid_search(probing, placed, ranking, group_rows=4), *HIT) == expected
+    assert tuples(grid_search(probing, placed, ranking, cell_sizes(placed, 20), group_rows=4), *HIT) == expected
 
 
-def test_texts_are_searched_alike_with_and_without_broadcast(spark):
-    embedder = HashingEmbedder(32)
+def test_texts_are_searched_alike_and_embedded_once_with_and_without_broadcast(spark, tmp_path):
+    embedder = RecordingEmbedder(tmp_path, 32)
     texts = frame(spark, [(f"k{n}", f"word{n % 5} word{n % 3}") for n in range(30)], "chunk_key string, chunk string")
     asked = frame(spark, [(1, "WORD1"), (2, "word2 word4"), (3, "?")], "question_id int, question string")
-    questions = asking_for(embed_questions(asked, embedder), 2)
+    questions = asking_for(embed_questions(asked, HashingEmbedder(32)), 2)
     arguments = questions, texts, Ranking(32), embedding_on_the_fly("chunk", embedder, 9)
     hits = tuples(exact_search(*arguments))
     assert len(hits) == 4 and hits == tuples(exact_search(*arguments, broadcast_limit=0))
+    assert len(embedder.texts) == 2 * 30
+
+
+def test_long_nearly_equal_vectors_get_their_true_distance(spark):
+    asked = frame(spark, [(1, [8000.0, 1.0], 2, None)], QUESTION_SCHEMA)
+    corpus = frame(spark, [("a", [8000.0 + 2**-10, 1.0], "", ""), ("b", [8000.0, 1.0 + 2**-16], "", "")], CORPUS_SCHEMA)
+    assert tuples(exact_search(asked, corpus, Ranking(2, "l2")), *HIT) == [(1, 1, "b", 0.000015), (1, 2, "a", 0.000977)]
+
+
+def test_a_greedy_question_leaves_the_others_their_group_limit(spark, capsys):
+    questions, corpus = tie_ridden(2)
+    questions.append((99, [1.0, 0.0, 0.0], 5_000, None))
+    hits = exact_search(frame(spark, questions, QUESTION_SCHEMA), frame(spark, corpus, CORPUS_SCHEMA), Ranking(3))
+    hits.explain()
+    assert "row_number(), 3, Partial" in capsys.readouterr().out
+    assert tuples(hits, *HIT) == brute_force_hits(questions, corpus, Ranking(3))
 
 
 def test_a_number_of_results_below_one_is_rejected(spark):
@@ -125,7 +144,7 @@ def formless(spark):
     return frame(spark, [(n, vector, 5, None) for n, vector in enumerate(vectors[:400])], QUESTION_SCHEMA), corpus
 
 
-def test_probes_are_raised_until_the_recall_is_reached(formless):
+def test_recall_rises_with_the_probes(formless):
     questions, corpus = formless
     index, ranking = CellIndex.build(corpus, 16), Ranking(16)
     exact = set(tuples(exact_search(questions, corpus, ranking), "question_id", "chunk_key"))
@@ -134,15 +153,22 @@ def test_probes_are_raised_until_the_recall_is_reached(formless):
         found = tuples(index.search(questions, ranking, **options), "question_id", "chunk_key")
         return len(exact.intersection(found)) / len(exact)
 
-    assert recall(probes=1) < 0.6 and 0.95 < recall() < 1 and recall(recall=1) == 1
+    assert recall(probes=1) < 0.6 < recall() < 0.95 < recall(probes=24) < recall(probes=45) == 1
     curve = {row.probes: row.recall for row in index.recall_curve(questions, ranking, [3]).collect()}
     assert curve["3"] == recall(probes=3)
 
 
-def test_every_row_is_indexed_when_centres_are_learnt_from_a_share(formless, monkeypatch):
-    monkeypatch.setattr(cells, "_TRAINING_ROWS_PER_CELL", 10)
-    sizes = CellIndex.build(formless[1], 16).cell_sizes
-    assert (len(sizes), sizes.sum()) == (45, 2000) and sizes.all()
+def test_the_number_of_cells_is_as_asked_or_refused(formless):
+    sizes = CellIndex.build(formless[1], 16, CellOptions(count=7)).sizes
+    assert (len(sizes), sizes.sum()) == (7, 2000) and sizes.all()
+    with pytest.raises(ValueError, match="can be broadcast"):
+        CellIndex.build(formless[1], 16, CellOptions(count=10**8))
+
+
+def test_a_centre_is_the_mean_of_all_its_rows_however_many(spark):
+    corpus = spark.range(50_000).selectExpr("array(float(id % 7 = 0), float(id % 7 > 0)) AS embedding")
+    (centre,) = CellIndex.build(corpus, 2, CellOptions(count=1)).centres
+    assert centre == pytest.approx([7143 / 50_000, 42_857 / 50_000], abs=1e-6)
 
 
 def test_a_question_visits_more_cells_when_its_own_hold_too_few_rows(formless):
@@ -153,19 +179,30 @@ def test_a_question_visits_more_cells_when_its_own_hold_too_few_rows(formless):
 
 
 @pytest.mark.parametrize("broadcast_rows", [10**6, 0])
-def test_many_questions_go_through_an_index_and_keep_their_details(formless, monkeypatch, broadcast_rows):
+def test_questions_go_through_an_index_and_keep_their_details(formless, monkeypatch, broadcast_rows):
     monkeypatch.setattr(retriever, "BROADCAST_ROWS", broadcast_rows)
     questions, corpus = formless
     columns = ("question_id", "chunk_key", "score", "record_id")
-    exact = set(tuples(retriever.Retriever(corpus, 16)(questions), *columns))
-    indexed = tuples(retriever.Retriever(corpus, 16, scan_limit=10)(questions), *columns)
+    exact = set(tuples(exact_search(questions, corpus, Ranking(16)), *columns))
+    indexed = tuples(retriever.Retriever(corpus, 16, options=FORMLESS_CELLS)(questions), *columns)
     assert len(indexed) == 2000 and len(exact.intersection(indexed)) > 1900
 
 
-def test_many_documents_are_related_through_an_index(formless):
+def test_a_question_gets_the_same_hits_alone_and_among_ten_thousand(spark, formless):
+    questions, corpus = formless
+    few = questions.where("question_id < 40")
+    others = spark.range(1000, 11_000).selectExpr("id", "transform(sequence(1, 16), n -> float(sin(id * n)))", "1", "''")
+    search = retriever.Retriever(corpus, 16)
+    alone = tuples(search(few), *HIT)
+    assert alone == tuples(search(few.union(others)).where("question_id < 40"), *HIT)
+    assert alone != tuples(exact_search(few, corpus, Ranking(16)), *HIT)
+
+
+def test_documents_are_related_through_an_index(formless):
     _, chunks = formless
-    exact = set(tuples(related_documents(chunks, 16, 3), "record_id", "related_id"))
-    indexed = tuples(related_documents(chunks, 16, 3, scan_limit=10), "record_id", "related_id")
+    asked = asking_for(chunks.selectExpr("record_id AS question_id", "embedding AS query_vector"), 4)
+    exact = set(tuples(exact_search(asked, chunks, Ranking(16)), "question_id", "record_id"))
+    indexed = tuples(related_documents(chunks, 16, 3, FORMLESS_CELLS), "record_id", "related_id")
     assert len(indexed) == 6000 and len(exact.intersection(indexed)) > 0.94 * 6000
 
 

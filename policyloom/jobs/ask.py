@@ -1,10 +1,10 @@
 """Answering questions from prepared tables. Asking never changes Gold or the index."""
 
 from dataclasses import dataclass, field
-from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from policyloom.errors import UnansweredError, require_positive
@@ -14,12 +14,13 @@ from policyloom.models.answerers import AnswerModel
 from policyloom.models.embedders import Embedder
 from policyloom.operators import answering
 from policyloom.operators.answering import Search
-from policyloom.operators.embedding import try_embed_questions
+from policyloom.operators.embedding import embed_column, try_embed_questions
 from policyloom.operators.prompts import DEFAULT_INSTRUCTIONS, PASSAGE_COLUMNS
 from policyloom.operators.quality import Check
 from policyloom.operators.questions import DEFAULT_PRESET, DEFAULT_RESULTS, resolve_questions
-from policyloom.operators.worklist import searchable_rows
-from policyloom.scratch import checkpoint, checkpoint_counted
+from policyloom.operators.worklist import latest_embeddings, searchable_rows
+from policyloom.scratch import Counted, checkpoint, checkpoint_counted
+from policyloom.search.cells import DEFAULT_CELLS, CellOptions
 from policyloom.search.exact import exact_search
 from policyloom.search.ranking import Ranking, asking_for
 from policyloom.search.retriever import Retriever, with_details
@@ -37,27 +38,69 @@ class SuiteReport:
     answers: DataFrame = field(repr=False)
 
 
-def search_passages(passages: DataFrame, dimensions: int, exact: bool = False) -> Search:
-    """Search `passages`, one per chunk key, as they lie: always exactly if `exact`, else as `Retriever` sees fit."""
+def search_passages(
+    passages: DataFrame, dimensions: int, exact: bool = False, cells: CellOptions = DEFAULT_CELLS
+) -> Search:
+    """Search `passages`, one per chunk key: by a scan if `exact`, else through `cells` that are built on first use."""
     if exact:
-        return partial(exact_search, corpus=passages, ranking=Ranking(dimensions))
-    return Retriever(passages, dimensions)
+        return lambda questions: exact_search(questions, passages, Ranking(dimensions))
+    return Retriever(passages, dimensions, options=cells)
 
 
-def search_gold(gold: DataFrame, dimensions: int, exact: bool = False) -> Search:
-    """Search a Gold that may repeat keys. Only keys and vectors are shuffled; text is fetched for the hits alone."""
-    search = search_passages(searchable_rows(gold, dimensions).select("chunk_key", "embedding"), dimensions, exact)
-    details = gold.select(*PASSAGE_COLUMNS, "embedded_at")
-    return lambda questions: with_details(search(questions), details, latest_by="embedded_at")
+def search_gold(gold: DataFrame, dimensions: int, exact: bool = False, cells: CellOptions = DEFAULT_CELLS) -> Search:
+    """`search_passages` for a stored Gold that may repeat keys. Text is fetched for the hits alone."""
+    vectors = searchable_rows(gold, dimensions, in_place=True).select("chunk_key", "embedding")
+    search, details = search_passages(vectors, dimensions, exact, cells), gold.select(*PASSAGE_COLUMNS, "embedded_at")
+    return lambda questions: with_details(checkpoint_counted(search(questions)), details, latest_by="embedded_at")
 
 
 def search_index(index: VectorIndex, gold: DataFrame, probes: int | None = None) -> Search:
-    """Search a stored index and fetch the hits' text from Gold. A hit that Gold has lost is left out.
+    """Search a stored index and fetch the hits' text from Gold.
 
-    Without `probes`, every search first measures how many it takes, at the cost of one scan of the index.
+    An entry counts only if `gold` still holds its chunk under the same model. A question that meets any other
+    is searched again among those that count, so it gets all its hits even while the index lags.
     """
-    texts = gold.select("chunk_key", "chunk", "embedded_at")
-    return lambda questions: with_details(index.search(questions, probes=probes), texts, latest_by="embedded_at")
+    texts = gold.select("chunk_key", "chunk", "embedded_at", F.col("embedding_model").alias("gold_model"))
+
+    def with_text(hits: Counted) -> DataFrame:
+        return with_details(hits, texts, latest_by="embedded_at").where("gold_model = embedding_model").drop("gold_model")
+
+    def search(questions: DataFrame) -> DataFrame:
+        hits = checkpoint_counted(index.search(questions, probes))
+        found = checkpoint_counted(with_text(hits))
+        if found.count == hits.count:
+            return found.rows
+        short = checkpoint(hits.rows.join(found.rows, ["question_id", "hit_rank"], "left_anti").select("question_id"))
+        held = latest_embeddings(gold).select("chunk_key", "embedding_model")
+        again = checkpoint_counted(index.search(questions.join(short, "question_id", "left_semi"), probes, held))
+        return found.rows.join(short, "question_id", "left_anti").unionByName(with_text(again))
+
+    return search
+
+
+def look_up(
+    index: VectorIndex, embedder: Embedder, question: str, num_results: int = DEFAULT_RESULTS, max_vectors: int | None = None
+) -> DataFrame:
+    """The hits for one question, from one scan of the few shelves that it needs and from no other table.
+
+    The hits have their `chunk` if the index was built `with_text`, and all have the number of `vectors_read`, which
+    stays within `max_vectors` if the results allow. A question without words has no hits.
+    """
+    require_positive("num_results", num_results)
+    (vector,), _ = embed_column(pa.array([question], pa.string()), embedder, 1)
+    hits, vectors_read = index.cells().look_up(vector, num_results, Ranking(index.dimensions), max_vectors)
+    return hits.drop("question_id").withColumn("vectors_read", F.lit(vectors_read).cast("bigint"))
+
+
+def search_one_at_a_time(index: VectorIndex) -> Search:
+    """A search for `Assistant.answer_one` that reads only a few shelves of an index built `with_text`."""
+
+    def search(questions: DataFrame) -> DataFrame:
+        (asked,) = questions.take(2) or [Row(question_id=0, query_vector=[], num_results=1)]
+        hits, _ = index.cells().look_up(np.array(asked.query_vector), asked.num_results, Ranking(index.dimensions))
+        return hits.withColumn("question_id", F.lit(asked.question_id))
+
+    return search
 
 
 @dataclass(frozen=True)

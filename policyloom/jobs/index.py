@@ -1,7 +1,8 @@
 """The stored vector index: building it, keeping it in step with Gold and searching it."""
 
 import logging
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyloom.functions.vectors import is_usable
-from policyloom.jobs.change_feed import changes_since
-from policyloom.learning.clustering import with_cells
+from policyloom.jobs.compaction import Upkeep
+from policyloom.learning.clustering import count_per_cell, with_cells
 from policyloom.matrices import to_matrix, to_vectors
 from policyloom.operators import changes
 from policyloom.operators.layers import index_status
 from policyloom.operators.quality import Check
-from policyloom.operators.skew import broadcast_if_small, sieve
+from policyloom.operators.skew import broadcast_if_small, latest_per_key, sieve
 from policyloom.operators.worklist import latest_embeddings, searchable_rows
 from policyloom.scratch import Counted, checkpoint, checkpoint_counted
-from policyloom.search.cells import DEFAULT_RECALL, CellIndex, centres_for
+from policyloom.search.cells import DEFAULT_CELLS, CellIndex, CellOptions, cell_sizes
 from policyloom.search.ranking import Ranking
 from policyloom.sources.table import Notes, Table
 
@@ -27,14 +28,26 @@ logger = logging.getLogger(__name__)
 # What the index copies from Gold.
 ENTRY_COLUMNS = ("chunk_key", "source_file", "category", "embedding_model", "embedding")
 
+# The shelf on which changes wait. They are folded into the others once they amount to this share of the
+# entries, so that the cost of rewriting those is spread over many changes.
+_PENDING_SHELF = -2
+_MAX_PENDING_SHARE = 0.25
+
+# After this many writes the waiting changes are merged with one another.
+_MAX_PENDING_WRITES = 64
+
 
 @dataclass(frozen=True)
 class Layout:
-    """How an index is laid out: the `seed` of its cells, whether they may be `rough`, and the rows per shelf."""
+    """How an index is laid out: its `cells`, the rows per shelf, and whether entries hold their chunk's text."""
 
-    seed: int = 0
-    rough: bool = True
+    cells: CellOptions = DEFAULT_CELLS
     shelf_rows: int = 25_000
+    with_text: bool = False
+
+    @property
+    def columns(self) -> list[str]:
+        return [*ENTRY_COLUMNS, *["chunk"] * self.with_text]
 
 
 DEFAULT_LAYOUT = Layout()
@@ -50,40 +63,45 @@ class SyncReport:
 
 
 class VectorIndex:
-    """Two tables under `path`: the cells' `centres`, and the `entries` in folders called shelves.
+    """The cells' centres under `path`, and a table of `entries` in folders called shelves.
 
     A shelf holds one cell, so that a cell can be read alone. Cells too small to be worth a file each
-    share a shelf, sorted by cell.
+    share a shelf, sorted by cell. Changes are appended to a shelf of their own and overrule the others
+    until they are folded in, so read the entries through `read`.
 
-    Each version of the entries names the version of the centres that it was made with, so a reader
-    never sees a mixture, even while the index is being built again.
+    The entries' notes name their centres and hold each cell's size and the number of probes. So a search
+    needs no pass of its own, and a reader never sees a mixture, even while the index is being built again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._centres_path = f"{path}/centres"
+        self._path = path
         self.entries = Table(spark, f"{path}/entries", partition_by=["shelf"])
         self._centres: np.ndarray | None = None
 
     @property
     def dimensions(self) -> int:
-        if not self.entries.exists:
-            raise FileNotFoundError(f"There is no index at {self.entries.path}")
-        return self.entries.notes["dimensions"]
+        return self._notes["dimensions"]
+
+    @property
+    def columns(self) -> list[str]:
+        """What this index copies from Gold."""
+        return self._notes["columns"]
 
     @property
     def centres(self) -> np.ndarray:
         """One row per cell, read on first use."""
         if self._centres is None:
-            dimensions = self.dimensions
-            stored = Table(self._spark, self._centres_path, version=self.entries.notes["centres_version"])
-            self._centres = to_matrix(stored.read().toArrow().sort_by("cell")["centre"], dimensions)
+            reader = self._spark.read.schema("cell int, centre array<double>")
+            stored = reader.parquet(f"{self._path}/{self._notes['centres']}").toArrow()
+            self._centres = to_matrix(stored.sort_by("cell")["centre"], self.dimensions)
         return self._centres
 
     def build(self, gold: DataFrame, dimensions: int, layout: Layout = DEFAULT_LAYOUT) -> "VectorIndex":
         """Index Gold's searchable rows, and report how many chunks are left out for an unusable vector."""
         usable = is_usable("embedding", dimensions)
-        latest = checkpoint_counted(latest_embeddings(gold).select(*ENTRY_COLUMNS), usable=F.count_if(usable))
+        copied = latest_embeddings(gold).select(*layout.columns, "embedded_at")
+        latest = checkpoint_counted(copied, usable=F.count_if(usable))
         indexed = latest.totals["usable"]
         level = logging.WARNING if indexed < latest.count else logging.INFO
         logger.log(level, "Indexing %d chunks; %d are left out as unusable", indexed, latest.count - indexed)
@@ -91,77 +109,171 @@ class VectorIndex:
 
     def load(self, entries: Counted, dimensions: int, layout: Layout = DEFAULT_LAYOUT) -> "VectorIndex":
         """Learn cells for `entries` and store both, replacing what the index held."""
-        centres = centres_for(entries, dimensions, layout.seed, layout.rough)
+        centres = layout.cells.learn(entries, dimensions)
+        notes = {
+            "centres": f"centres/{uuid.uuid4().hex}",
+            "dimensions": dimensions,
+            "columns": layout.columns,
+            "cells_per_shelf": max(1, layout.shelf_rows * len(centres) // max(entries.count, 1)),
+            "cell_sizes": count_per_cell(entries.rows.select("embedding"), centres).tolist(),
+            "probes": layout.cells.probes_among(len(centres)),
+            "least_rows": layout.cells.least_rows,
+            "pending": [],
+            "mirrors": None,
+        }
         rows = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "centre": to_vectors(centres, np.float64)})
-        stored = Table(self._spark, self._centres_path).overwrite(self._spark.createDataFrame(rows).coalesce(1))
-        cells_per_shelf = max(1, layout.shelf_rows * len(centres) // max(entries.count, 1))
-        notes = {"centres_version": stored.version, "dimensions": dimensions, "cells_per_shelf": cells_per_shelf}
-        self.entries.overwrite(_shelved(entries.rows, centres, cells_per_shelf), notes)
+        self._spark.createDataFrame(rows).coalesce(1).write.parquet(f"{self._path}/{notes['centres']}")
+        self.entries.overwrite(_shelved(with_cells(entries.rows, "embedding", centres), notes["cells_per_shelf"]), notes)
         self._centres = centres
         return self
 
-    def read_cell(self, cell: int) -> DataFrame:
-        """One cell's entries. Only the files of its shelf are opened."""
-        shelf = cell // self.entries.notes["cells_per_shelf"]
-        return self.entries.read().where((F.col("shelf") == shelf) & (F.col("cell") == cell))
-
-    def search(self, questions: DataFrame, recall: float = DEFAULT_RECALL, probes: int | None = None) -> DataFrame:
-        """Approximate cosine hits with their `chunk_key`, `source_file` and `category`; see `CellIndex.search`."""
-        entries = self.entries.read().select("chunk_key", "source_file", "category", "embedding", "cell")
-        return CellIndex(entries, self.centres).search(questions, Ranking(self.dimensions), recall, probes)
+    def read(self) -> DataFrame:
+        """The current entries, one per `chunk_key`, with their `cell` and `shelf`."""
+        stored, pending = self.entries.read(), sum(self._notes["pending"])
+        settled = stored.where(F.col("shelf") != _PENDING_SHELF).drop("change_no", "is_removed")
+        if not pending:
+            return settled
+        overruled = broadcast_if_small(self._pending().select("chunk_key"), pending)
+        return settled.join(overruled, "chunk_key", "left_anti").unionByName(self._outcome_of(self._pending()))
 
-    def sync(self, gold: DataFrame) -> SyncReport:
-        """Make the entries equal Gold's searchable rows by applying only the differences, keeping the cells."""
-        return self._apply_differences(self.entries.read(), gold)
+    def read_cell(self, cell: int) -> DataFrame:
+        """One cell's entries. Only the files of its shelf, and any pending changes, are opened."""
+        return self.read().where(self.cells().holding([cell]))
+
+    def cells(self) -> CellIndex:
+        """The index as it is searched."""
+        notes = self._notes
+        settings = np.array(notes["cell_sizes"]), notes["probes"], notes["least_rows"], notes["cells_per_shelf"]
+        return CellIndex(self.read().select(*self.columns, "cell", "shelf"), self.centres, *settings)
+
+    def search(self, questions: DataFrame, probes: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """Approximate cosine hits with their key, source, category and model; see `CellIndex.search`.
+
+        Given `among`, only entries that agree with one of its rows in all its columns can be hits. That costs a scan.
+        """
+        cells = self.cells()
+        cells = replace(cells, entries=cells.entries.drop("chunk"))
+        if among is not None:
+            entries = cells.entries.join(among, among.columns, "left_semi")
+            cells = replace(cells, entries=entries, sizes=cell_sizes(entries, len(self.centres)))
+        return cells.search(questions, Ranking(self.dimensions), probes)
+
+    def sync(self, gold: DataFrame, model: str | None = None) -> SyncReport:
+        """Make the entries equal Gold's searchable rows, of one `model` if given, by applying only the differences."""
+        return self._apply_differences(self.read(), gold, model)
 
     def catch_up(self, gold: Table) -> SyncReport:
-        """`sync` with the stored Gold, comparing only the chunks in its change feed since the last catch-up."""
-        held, stored = self.entries.read(), gold.read()
-        last = self.entries.notes.get("caught_up", {})
-        if (last.get("gold"), last.get("entries_version")) == (gold.path, self.entries.version):
-            feed = changes_since(gold, last["gold_version"], ["chunk_key", "embedded_at"])
-            changed = checkpoint_counted(feed.select("chunk_key"))
+        """`sync` with the stored Gold, reading nothing if it is unchanged, and else only the changed chunks' vectors."""
+        if self.mirrors(gold):
+            return SyncReport(0, 0, 0)
+        held, stored, stamp = self.read(), gold.read(), ["chunk_key", "embedded_at", "embedding_model"]
+        if "embedded_at" in held.columns:
+            stamps = changes.table_changes(held.select(*stamp), latest_embeddings(stored.select(*stamp)), ["chunk_key"])
+            changed = checkpoint_counted(stamps.select("chunk_key"))
             held, stored = sieve(held, changed, "chunk_key"), sieve(stored, changed, "chunk_key")
-        reached = {"gold": gold.path, "gold_version": gold.version, "entries_version": self.entries.version + 1}
-        return self._apply_differences(held, stored, {"caught_up": reached})
+        report = self._apply_differences(held, stored, None)
+        self.entries.annotate({"mirrors": [gold.path, gold.revision]})
+        return report
+
+    def mirrors(self, gold: Table) -> bool:
+        """Whether neither the entries nor `gold` have changed since the last `catch_up`."""
+        return self._notes.get("mirrors") == [gold.path, gold.revision]
 
     def replace(self, keys: Counted, entries: DataFrame, notes: Notes = None) -> None:
         """Remove the entries whose `chunk_key` is among `keys` and add `entries`, in one change."""
         if not keys.count:
             return
-        replaced = broadcast_if_small(keys.rows.select("chunk_key"), keys.count)
+        removed = keys.rows.select("chunk_key")
+        placed = checkpoint(with_cells(entries, "embedding", self.centres))
+        staying = self.read().join(broadcast_if_small(removed, keys.count), "chunk_key", "left_anti")
+        sizes = cell_sizes(staying.select("cell").union(placed.select("cell")), len(self.centres))
+        notes = {**(notes or {}), "cell_sizes": sizes.tolist(), "mirrors": None}
+
+        change = placed.withColumn("is_removed", F.lit(False)).unionByName(
+            removed.withColumn("is_removed", F.lit(True)), allowMissingColumns=True
+        )
+        change = change.withColumns({"change_no": F.lit(self.entries.version), "shelf": F.lit(_PENDING_SHELF).cast("long")})
+        pending = [*self._notes["pending"], keys.count]
+        if sum(pending) > _MAX_PENDING_SHARE * sizes.sum():
+            self._fold(change, sum(pending), notes)
+        elif len(pending) > _MAX_PENDING_WRITES:
+            is_pending = F.col("shelf") == _PENDING_SHELF
+            merged = _last_changes(self._pending().unionByName(change, allowMissingColumns=True))
+            notes["pending"] = [sum(pending)]
+            self.entries.merge(lambda rows: rows.where(is_pending), lambda rows: rows.where(~is_pending), merged, notes)
+        else:
+            self.entries.append(_last_changes(change), notes | {"pending": pending})
+
+    def compact(self) -> None:
+        """Fold the pending changes into their shelves, and merge each shelf's small files."""
+        if pending := sum(self._notes["pending"]):
+            self._fold(self._pending().limit(0), pending, {})
+        else:
+            self._merge_files(per_shelf=1)
+
+    @property
+    def _notes(self) -> dict:
+        if not self.entries.exists:
+            raise FileNotFoundError(f"There is no index at {self.entries.path}")
+        return self.entries.notes
+
+    def _pending(self) -> DataFrame:
+        return self.entries.read().where(F.col("shelf") == _PENDING_SHELF)
+
+    def _outcome_of(self, pending: DataFrame) -> DataFrame:
+        """The entries that `pending` changes leave, each with the shelf that it belongs on."""
+        left = _last_changes(pending).where("NOT is_removed").drop("change_no", "is_removed")
+        return left.withColumn("shelf", F.floor(F.col("cell") / self._notes["cells_per_shelf"]))
+
+    def _fold(self, change: DataFrame, count: int, notes: dict) -> None:
+        pending = self._pending().unionByName(change, allowMissingColumns=True)
+        keys = broadcast_if_small(pending.select("chunk_key"), count)
         self.entries.merge(
-            affected=lambda rows: rows.join(replaced, "chunk_key", "left_semi"),
-            change=lambda rows: rows.join(replaced, "chunk_key", "left_anti"),
-            added=_shelved(entries, self.centres, self.entries.notes["cells_per_shelf"]),
-            notes=notes,
+            affected=lambda rows: rows.join(keys, "chunk_key", "left_semi"),
+            change=lambda rows: rows.join(keys, "chunk_key", "left_anti"),
+            added=_shelved(self._outcome_of(pending), self._notes["cells_per_shelf"]),
+            notes=notes | {"pending": []},
         )
+        self._merge_files(per_shelf=4)
 
-    def _apply_differences(self, held: DataFrame, gold: DataFrame, notes: Notes = None) -> SyncReport:
-        wanted = searchable_rows(gold, self.dimensions)
-        differences = changes.table_changes(held.select(*ENTRY_COLUMNS), wanted, ["chunk_key"])
+    def _merge_files(self, per_shelf: int) -> None:
+        shelves = -(-len(self.centres) // self._notes["cells_per_shelf"]) + 1
+        Upkeep(max_small_files=per_shelf * shelves).apply(self.entries, ["cell", "chunk_key"])
+
+    def _apply_differences(self, held: DataFrame, gold: DataFrame, model: str | None) -> SyncReport:
+        wanted = searchable_rows(gold, self.dimensions, model)
+        differences = changes.table_changes(held.select(*self.columns), wanted, ["chunk_key"])
         change_type = F.col("change_type")
         feed = checkpoint_counted(
-            differences.where(change_type != changes.BEFORE_UPDATE),
+            differences.where(change_type != changes.BEFORE_UPDATE).select("chunk_key", change_type),
             inserted=F.count_if(change_type == changes.INSERT),
             updated=F.count_if(change_type == changes.AFTER_UPDATE),
             deleted=F.count_if(change_type == changes.DELETE),
         )
-        self.replace(feed, feed.rows.where(change_type != changes.DELETE).drop("change_type"), notes)
+        changed = gold.join(broadcast_if_small(feed.rows.select("chunk_key"), feed.count), "chunk_key", "left_semi")
+        self.replace(feed, searchable_rows(changed, self.dimensions, model).select(*self.columns, "embedded_at"))
         report = SyncReport(**feed.totals)
         logger.info("Synced %s: %s", self.entries.path, report)
         return report
 
 
-def check_readiness(gold: DataFrame, entries: DataFrame, dimensions: int) -> tuple[DataFrame, Check]:
-    """Compare index `entries` with Gold. Returns the one row of counts and the reported check."""
-    status = checkpoint(index_status(searchable_rows(gold, dimensions), entries.select(*ENTRY_COLUMNS)))
+def check_readiness(
+    gold: DataFrame, entries: DataFrame, dimensions: int, model: str | None = None
+) -> tuple[DataFrame, Check]:
+    """Compare index `entries` with Gold, or its rows of one `model`. Returns a row of counts and the reported check."""
+    status = checkpoint(index_status(searchable_rows(gold, dimensions, model), entries.select(*ENTRY_COLUMNS)))
     counts = status.first().asDict()
     ready = counts.pop("ready")
     return status, Check("Index readiness", ready, ", ".join(f"{n} {name}" for name, n in counts.items())).report()
 
 
-def _shelved(entries: DataFrame, centres: np.ndarray, cells_per_shelf: int) -> DataFrame:
-    """Entries with their cell and shelf, gathered for writing. Rebalancing splits a crowded shelf over tasks."""
-    placed = with_cells(entries, "embedding", centres).withColumn("shelf", F.floor(F.col("cell") / cells_per_shelf))
-    return placed.hint("rebalance", "shelf").sortWithinPartitions("shelf", "cell")
+def _last_changes(pending: DataFrame) -> DataFrame:
+    """Each key's latest change. Within one change, the new entry outranks the removal of the old."""
+    ranked = pending.withColumn("_stays", ~F.col("is_removed"))
+    return latest_per_key(ranked, ["chunk_key"], ["change_no", "_stays"]).drop("_stays")
+
+
+def _shelved(placed: DataFrame, cells_per_shelf: int) -> DataFrame:
+    """Entries with their shelf, gathered for writing. Rebalancing splits a crowded shelf over tasks."""
+    shelved = placed.withColumn("shelf", F.floor(F.col("cell") / cells_per_shelf))
+    return shelved.hint("rebalance", "shelf").sortWithinPartitions("shelf", "cell")

@@ -4,10 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from policyloom.jobs import index as index_jobs
+from policyloom.jobs.ask import look_up, search_index
 from policyloom.jobs.index import Layout, SyncReport, VectorIndex, check_readiness
+from policyloom.models.embedders import HashingEmbedder
+from policyloom.search.cells import CellOptions
 from policyloom.search.ranking import asking_for
 from policyloom.sources.table import Table
-from tests.builders import day, frame, tuples
+from tests.builders import day, files_of, frame, jobs_run, tuples
 
 GOLD_SCHEMA = (
     "chunk_key string, source_file string, category string, embedding_model string, embedding array<float>, "
@@ -25,16 +29,16 @@ def gold(spark):
 def test_one_cell_is_read_from_its_own_files(spark, gold, tmp_path, caplog):
     index = VectorIndex(spark, str(tmp_path)).build(gold, 8, Layout(shelf_rows=1))
     assert "1 are left out as unusable" in caplog.text
-    assert len(index.entries.files) == len(index.centres) == 10
-    (own_file,) = [file for file in index.entries.files if "/shelf=3/" in file]
+    assert len(files_of(index.entries)) == len(index.centres) == 10
+    (own_file,) = [file for file in files_of(index.entries) if "/shelf=3/" in file]
     assert tuples(index.read_cell(3), "chunk_key") == tuples(spark.read.parquet(own_file), "chunk_key")
 
 
 def test_the_same_rows_and_seed_give_the_same_cells(spark, gold, tmp_path):
     first = VectorIndex(spark, str(tmp_path / "first")).build(gold.coalesce(1), 8)
     second = VectorIndex(spark, str(tmp_path / "second")).build(gold.repartition(7), 8)
-    assert tuples(first.entries.read()) == tuples(second.entries.read())
-    assert not np.array_equal(first.centres, second.build(gold, 8, Layout(seed=1)).centres)
+    assert tuples(first.read()) == tuples(second.read())
+    assert not np.array_equal(first.centres, second.build(gold, 8, Layout(CellOptions(seed=1))).centres)
 
 
 def test_a_sync_applies_only_the_differences(spark, gold, tmp_path, caplog):
@@ -42,13 +46,13 @@ def test_a_sync_applies_only_the_differences(spark, gold, tmp_path, caplog):
     index, reader = VectorIndex(spark, str(tmp_path)), VectorIndex(spark, str(tmp_path))
     changed = gold.where("chunk_key != 'k2'").withColumn("category", F.when(F.col("chunk_key") == "k3", "hr"))
 
-    status, check = check_readiness(changed, index.entries.read(), 8)
+    status, check = check_readiness(changed, index.read(), 8)
     assert tuples(status) == [(99, 99, 1, 1, 1, False)] and not check.passed
     assert "Index readiness FAILED: 99 expected, 99 indexed, 1 missing, 1 stale, 1 orphaned" in caplog.text
 
     assert index.sync(changed) == SyncReport(inserted=1, updated=1, deleted=1)
-    assert check_readiness(changed, index.entries.read(), 8)[1].passed
-    assert np.array_equal(index.centres, reader.centres) and ("k2",) in tuples(reader.entries.read(), "chunk_key")
+    assert check_readiness(changed, index.read(), 8)[1].passed
+    assert np.array_equal(index.centres, reader.centres) and ("k2",) in tuples(reader.read(), "chunk_key")
     assert index.sync(changed) == SyncReport(0, 0, 0) and index.entries.version == 2
 
 
@@ -63,23 +67,64 @@ def test_catching_up_follows_golds_versions(spark, gold, tmp_path):
     assert index.catch_up(stored) == SyncReport(1, 1, 1)
     assert index.catch_up(stored) == SyncReport(0, 0, 0)
 
-    # After any other change to the entries, Gold's feed no longer tells the whole story.
+    # After any other change to the entries, an unchanged Gold no longer means that there is nothing to do.
     index.sync(stored.read().where("chunk_key != 'k4'"))
     assert index.catch_up(stored) == SyncReport(1, 0, 0)
-    assert check_readiness(stored.read(), index.entries.read(), 8)[1].passed
+    assert check_readiness(stored.read(), index.read(), 8)[1].passed
 
 
 def test_a_search_for_few_questions_reads_only_their_cells(spark, gold, tmp_path, capsys):
-    index = VectorIndex(spark, str(tmp_path)).build(gold, 8)
+    index = VectorIndex(spark, str(tmp_path)).build(gold, 8, Layout(shelf_rows=1))
+    index.sync(gold.where("chunk_key != 'k1'"))
     question = gold.where("chunk_key = 'k7'").selectExpr("1 AS question_id", "embedding AS query_vector")
     hits = index.search(asking_for(question, 1), probes=2)
     hits.explain("formatted")
-    assert re.search(r"PushedFilters: .*In\(cell", capsys.readouterr().out)
+    assert re.search(r"PartitionFilters: .*shelf#\w+ IN \(\d+,\d+\).*\nPushedFilters: .*In\(cell", capsys.readouterr().out)
     assert tuples(hits, "chunk_key", "score") == [("k7", 1.0)]
 
 
 def test_a_reader_keeps_its_centres_while_the_index_is_built_again(spark, gold, tmp_path):
     centres = VectorIndex(spark, str(tmp_path)).build(gold, 8).centres
     reader = VectorIndex(spark, str(tmp_path))
-    VectorIndex(spark, str(tmp_path)).build(gold, 8, Layout(seed=5))
+    VectorIndex(spark, str(tmp_path)).build(gold, 8, Layout(CellOptions(seed=5)))
     assert np.array_equal(reader.centres, centres)
+
+
+def test_small_changes_are_appended_until_they_are_folded_in(spark, gold, tmp_path, monkeypatch):
+    monkeypatch.setattr(index_jobs, "_MAX_PENDING_WRITES", 2)
+    index = VectorIndex(spark, str(tmp_path)).build(gold, 8, Layout(shelf_rows=1))
+    built = files_of(index.entries)
+
+    def assert_in_step(rows, stored_rows: int) -> None:
+        assert check_readiness(rows, index.read(), 8)[1].passed and index.entries.read().count() == stored_rows
+        assert dict(tuples(index.read().groupBy("cell").count())) == dict(enumerate(index.cells().sizes))
+
+    relabelled = gold.withColumn("category", F.when(F.col("chunk_key") == "k3", "hr"))
+    for rows, stored_rows in [(relabelled, 101), (gold.where("chunk_key != 'k3'"), 102), (gold, 101)]:
+        index.sync(rows)
+        assert_in_step(rows, stored_rows)
+        assert built <= files_of(index.entries)
+    index.compact()
+    assert_in_step(gold, 100)
+
+
+def test_a_request_gets_all_its_hits_while_the_index_lags(spark, gold, tmp_path):
+    index = VectorIndex(spark, str(tmp_path)).build(gold, 8, Layout(CellOptions(breadth=0.1, least_rows=0)))
+    model = F.when(F.col("chunk_key") == "k7", "newer").otherwise("model")
+    left = gold.where("chunk_key IN ('k1', 'k2', 'k3', 'k7')").withColumns({"chunk": F.lit("text"), "embedding_model": model})
+    questions = gold.where("chunk_key IN ('k1', 'k7')").selectExpr(
+        "chunk_key AS question_id", "embedding AS query_vector", "if(chunk_key = 'k1', 1, 3) AS num_results"
+    )
+    hits = search_index(index, left)(questions)
+    assert tuples(hits, "question_id", "chunk_key") == [("k1", "k1"), ("k7", "k1"), ("k7", "k2"), ("k7", "k3")]
+
+
+def test_a_lookup_is_one_scan_within_its_budget(spark, gold, tmp_path):
+    layout = Layout(shelf_rows=1, with_text=True)
+    index = VectorIndex(spark, str(tmp_path)).build(gold.withColumn("chunk", F.lit("text")), 8, layout)
+    with jobs_run(spark) as jobs:
+        hits = tuples(look_up(index, HashingEmbedder(8), "leave", 2, max_vectors=40), "chunk", "vectors_read")
+    assert len(hits) == 2 and hits[0][0] == "text" and 0 < hits[0][1] <= 40 and len(jobs) <= 2
+    assert look_up(index, HashingEmbedder(8), "???").isEmpty() and index.entries.version == 1
+    with pytest.raises(ValueError, match="num_results"):
+        look_up(index, HashingEmbedder(8), "leave", 0)

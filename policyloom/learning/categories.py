@@ -10,15 +10,16 @@ from pyspark.sql.types import DoubleType, StringType
 
 from policyloom.functions.text import fold_label
 from policyloom.functions.vectors import mean_vector
-from policyloom.matrices import slices, to_matrix, to_vectors, unit_rows, with_computed
+from policyloom.matrices import slices, to_matrix, unit_rows, with_computed
 from policyloom.operators.skew import top_per_key
+from policyloom.scratch import Counted, checkpoint, checkpoint_counted
 from policyloom.sources.table import Table
 
 # Record ids are hashes, so those that start with these digits are a fair 3/16 of all documents.
 TEST_DIGITS = ("0", "1", "2")
 
-# The model travels to every task, so it may not have more labels than this.
-MAX_LABELS = 20_000
+# About this many labels are broadcast at a time. More take a further pass over the documents each.
+BLOCK_LABELS = 20_000
 
 # Labels whose cosines differ by this much get confidences a factor of e apart.
 _TEMPERATURE = 0.1
@@ -45,48 +46,54 @@ class CategoryModel:
     It learns in one aggregation and, unlike a regression, does well with a handful of documents per label.
     """
 
-    labels: list[str]
-    centroids: np.ndarray
+    centroids: Counted
+    dimensions: int
 
     @classmethod
     def learn(cls, documents: DataFrame, dimensions: int) -> "CategoryModel":
         """Learn from the `label` and `embedding` of `documents`."""
         centroids = documents.groupBy("label").agg(mean_vector("embedding", dimensions).alias("centroid"))
-        return cls._from_rows(centroids, dimensions)
+        return cls(checkpoint_counted(centroids), dimensions)
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Add the `predicted` label and a `confidence` between 0 and 1; both are null if no label is known."""
-        if not self.labels:
-            unknown = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-            return documents.withColumns(unknown)
-        shared = documents.sparkSession.sparkContext.broadcast((pa.array(self.labels), unit_rows(self.centroids)))
-
-        def classify(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-            labels, directions = shared.value
-            units = unit_rows(to_matrix(batch["embedding"], directions.shape[1]))
-            best, confidence = np.empty(len(units), np.intp), np.empty(len(units))
-            for rows in slices(len(units), _ROWS_AT_ONCE):
-                weights = np.exp(units[rows] @ directions.T / _TEMPERATURE)
-                best[rows], confidence[rows] = weights.argmax(axis=1), weights.max(axis=1) / weights.sum(axis=1)
-            return {"predicted": labels.take(best), "confidence": pa.array(confidence)}
-
-        return with_computed(documents, {"predicted": StringType(), "confidence": DoubleType()}, classify)
+        start = {"predicted": F.lit(None).cast("string"), "_best": F.lit(0.0), "_total": F.lit(0.0)}
+        scored, blocks = documents.withColumns(start), -(-self.centroids.count // BLOCK_LABELS)
+        for number in range(blocks):
+            block = self.centroids.rows.where(F.pmod(F.xxhash64("label"), F.lit(blocks)) == number).toArrow()
+            if len(block):
+                scored = self._weigh(checkpoint(scored) if number else scored, block.sort_by("label"))
+        return scored.withColumn("confidence", F.try_divide("_best", "_total")).drop("_best", "_total")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a table with a row per label."""
-        labels = pa.array(self.labels, pa.string())
-        rows = pa.table({"label": labels, "centroid": to_vectors(self.centroids, np.float64)})
-        Table(spark, path).overwrite(spark.createDataFrame(rows).coalesce(1), {"dimensions": self.centroids.shape[1]})
+        Table(spark, path).overwrite(self.centroids.rows, {"dimensions": self.dimensions, "labels": self.centroids.count})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CategoryModel":
         """Read a model that `save` stored."""
         table = Table(spark, path)
-        return cls._from_rows(table.read(), table.notes["dimensions"])
+        return cls(Counted(table.read(), table.notes["labels"]), table.notes["dimensions"])
 
-    @classmethod
-    def _from_rows(cls, centroids: DataFrame, dimensions: int) -> "CategoryModel":
-        rows = centroids.orderBy("label").limit(MAX_LABELS + 1).toArrow()
-        if len(rows) > MAX_LABELS:
-            raise ValueError(f"There are more than {MAX_LABELS} labels; they do not look like categories")
-        return cls(rows["label"].to_pylist(), to_matrix(rows["centroid"], dimensions))
+    def _weigh(self, scored: DataFrame, block: pa.Table) -> DataFrame:
+        """Update each document's best label, its weight and the total weight. A tie goes to the first label."""
+        shared = scored.sparkSession.sparkContext.broadcast(
+            (block["label"].combine_chunks(), unit_rows(to_matrix(block["centroid"], self.dimensions)))
+        )
+
+        def classify(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+            labels, directions = shared.value
+            units = unit_rows(to_matrix(batch["embedding"], directions.shape[1]))
+            best, peak, total = np.empty(len(units), np.intp), np.empty(len(units)), np.empty(len(units))
+            for rows in slices(len(units), _ROWS_AT_ONCE):
+                weights = np.exp(units[rows] @ directions.T / _TEMPERATURE)
+                best[rows], peak[rows], total[rows] = weights.argmax(axis=1), weights.max(axis=1), weights.sum(axis=1)
+            return {"_label": labels.take(best), "_peak": pa.array(peak), "_sum": pa.array(total)}
+
+        found = {"_label": StringType(), "_peak": DoubleType(), "_sum": DoubleType()}
+        updated = {
+            "predicted": F.expr("if(_peak > _best OR _peak = _best AND _label < predicted, _label, predicted)"),
+            "_best": F.greatest("_best", "_peak"),
+            "_total": F.col("_total") + F.col("_sum"),
+        }
+        return with_computed(scored, found, classify).withColumns(updated).drop(*found)

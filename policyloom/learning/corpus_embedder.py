@@ -1,9 +1,9 @@
 """An embedder learnt from the corpus itself by latent semantic analysis (Deerwester et al., 1990)."""
 
 import hashlib
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,8 @@ from policyloom.models.words import find_words
 from policyloom.scratch import Counted
 from policyloom.sources.table import Table
 
-# The model travels to every task: 25 MB at this many words and 64 dimensions.
-VOCABULARY_SIZE = 50_000
+# Every word is hashed to one of this many features, which bounds the model: 34 MB at 64 dimensions.
+FEATURES = 2**16
 
 # Texts weighed together, in a dense matrix over just the words that they use.
 _TEXTS_AT_ONCE = 256
@@ -25,10 +25,15 @@ _TEXTS_AT_ONCE = 256
 
 @dataclass(frozen=True, eq=False)
 class CorpusEmbedder:
-    """Embeds a text as the sum of its known words' `directions`, weighted by TF-IDF. Case does not matter."""
+    """Embeds a text as the sum of its known words' `directions`, weighted by TF-IDF. Case does not matter.
+
+    The arrays have a row for each of the ascending `features` that occur. A feature's `marks` are a Bloom filter
+    of its words, so that a word which the corpus lacks is unknown even if it hashes to a feature in use.
+    """
 
     name: str
-    vocabulary: dict[str, int]
+    features: np.ndarray
+    marks: np.ndarray
     rarity: np.ndarray
     directions: np.ndarray
 
@@ -44,7 +49,7 @@ class CorpusEmbedder:
         for start in range(0, len(texts), _TEXTS_AT_ONCE):
             run = texts[start : start + _TEXTS_AT_ONCE]
             found = find_words(run)
-            numbers = np.fromiter(map(self.vocabulary.get, found.words, repeat(-1)), np.intp, len(found.words))
+            numbers = self._rows_of(found.words)
             known = np.unique(numbers[numbers >= 0])
             spots = found.text * len(known) + np.searchsorted(known, numbers)[found.word]
             spots, counts = np.unique(spots[numbers[found.word] >= 0], return_counts=True)
@@ -54,12 +59,19 @@ class CorpusEmbedder:
             weights[text, word] = values / np.sqrt(np.bincount(text, values**2))[text]
             yield known, weights
 
+    def _rows_of(self, words: Sequence[str]) -> np.ndarray:
+        """Each word's row in the model, or -1 if it is unknown."""
+        if not len(self.features):
+            return np.full(len(words), -1)
+        features, marks = _hashed(words)
+        rows = np.minimum(np.searchsorted(self.features, features), len(self.features) - 1)
+        return np.where((self.features[rows] == features) & (self.marks[rows] & marks == marks), rows, -1)
+
 
 def learn_embedder(
     texts: Counted,
     column: str,
     dimensions: int = 64,
-    vocabulary_size: int = VOCABULARY_SIZE,
     passes: int = 2,
     seed: int = 0,
 ) -> CorpusEmbedder:
@@ -70,22 +82,21 @@ def learn_embedder(
     """
     require_positive("passes", passes)
     corpus = texts.rows.select(F.coalesce(column, F.lit("")).alias("text"))
-    frequent = _frequent_words(corpus, vocabulary_size)
-    vocabulary = {word: number for number, word in enumerate(frequent["word"].to_pylist())}
-    rarity = np.log((texts.count + 1) / np.asarray(frequent["texts"]))
-    directions = np.random.default_rng(seed).standard_normal((len(vocabulary), dimensions))
-    model = CorpusEmbedder("unfinished", vocabulary, rarity, directions)
-    for _ in range(passes if vocabulary else 0):
+    features, marks, holders = map(np.asarray, _used_features(corpus).columns)
+    directions = np.random.default_rng(seed).standard_normal((len(features), dimensions))
+    model = CorpusEmbedder("unfinished", features, marks, np.log((texts.count + 1) / holders), directions)
+    for _ in range(passes if len(features) else 0):
         model = replace(model, directions=_sharpen(corpus, model))
     # Each training makes its own vector space, so the name must tell them apart in Gold.
     return replace(model, name=f"corpus-{dimensions}-{hashlib.sha256(model.directions.tobytes()).hexdigest()[:8]}")
 
 
 def save_embedder(model: CorpusEmbedder, spark: SparkSession, path: str) -> None:
-    """Store the model as a table with a row per word."""
+    """Store the model as a table with a row per feature."""
     rows = pa.table(
         {
-            "word": pa.array(model.vocabulary, pa.string()),
+            "feature": model.features,
+            "marks": model.marks,
             "rarity": model.rarity,
             "direction": to_vectors(model.directions, np.float64),
         }
@@ -96,24 +107,32 @@ def save_embedder(model: CorpusEmbedder, spark: SparkSession, path: str) -> None
 def load_embedder(spark: SparkSession, path: str) -> CorpusEmbedder:
     """Read a model that `save_embedder` stored, ready to be passed to a refresh."""
     table = Table(spark, path)
-    rows = table.read().toArrow()
-    vocabulary = {word: number for number, word in enumerate(rows["word"].to_pylist())}
-    directions = to_matrix(rows["direction"], table.notes["dimensions"])
-    return CorpusEmbedder(table.notes["name"], vocabulary, np.asarray(rows["rarity"]), directions)
+    rows = table.read().toArrow().sort_by("feature")
+    arrays = (np.asarray(rows[name]) for name in ("feature", "marks", "rarity"))
+    return CorpusEmbedder(table.notes["name"], *arrays, to_matrix(rows["direction"], table.notes["dimensions"]))
 
 
-def _frequent_words(corpus: DataFrame, limit: int) -> pa.Table:
-    """The words that occur in the most texts. They are cut by the embedder's own rule, so none can be missed later."""
+def _hashed(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's feature, and its two marks among the 64 bits of that feature's filter."""
+    hashes = np.fromiter((zlib.crc32(word.encode()) for word in words), np.int64, len(words))
+    return hashes % FEATURES, 1 << (hashes >> 26) | 1 << (hashes >> 20 & 63)
+
+
+def _used_features(corpus: DataFrame) -> pa.Table:
+    """Each `feature` that occurs, in order, with the `marks` of its words and the number of `texts` that hold it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = find_words(batch["text"].to_pylist())
-            pairs = pa.table({"text": found.text, "word": pa.array(found.words, pa.string()).take(found.word)})
-            seen = pairs.group_by("word", use_threads=False).aggregate([("text", "count_distinct")])
-            yield from seen.rename_columns(["word", "texts"]).to_batches()
-
-    counts = corpus.mapInArrow(count, "word string, texts bigint").groupBy("word").agg(F.sum("texts").alias("texts"))
-    return counts.orderBy(F.desc("texts"), "word").limit(limit).toArrow()
+            features, word_marks = _hashed(found.words)
+            marks = np.zeros(FEATURES, np.int64)
+            np.bitwise_or.at(marks, features, word_marks)
+            pairs = pa.array(found.text.astype(np.int64) * FEATURES + features[found.word]).unique()
+            used, texts = np.unique(np.asarray(pairs) % FEATURES, return_counts=True)
+            yield pa.record_batch({"feature": used, "marks": marks[used], "texts": texts})
+
+    by_feature = corpus.mapInArrow(count, "feature bigint, marks bigint, texts bigint").groupBy("feature")
+    return by_feature.agg(F.bit_or("marks"), F.sum("texts")).toArrow().sort_by("feature")
 
 
 def _sharpen(corpus: DataFrame, model: CorpusEmbedder) -> np.ndarray:

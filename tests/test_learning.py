@@ -2,7 +2,9 @@ import numpy as np
 import pytest
 
 from policyloom import matrices
+from policyloom.errors import ModelError
 from policyloom.jobs.gold import refresh_gold
+from policyloom.learning import categories
 from policyloom.learning.categories import CategoryModel
 from policyloom.learning.clustering import learn_centres
 from policyloom.learning.corpus_embedder import learn_embedder, load_embedder, save_embedder
@@ -31,6 +33,12 @@ def test_centres_do_not_depend_on_partitioning(spark):
     assert np.array_equal(first, second)
 
 
+def test_cells_that_do_not_settle_are_an_error(spark):
+    vectors = frame(spark, np.random.default_rng(0).standard_normal((600, 1, 5)).tolist(), "v array<float>")
+    with pytest.raises(ModelError, match="still changing"):
+        learn_centres(checkpoint_counted(vectors), "v", 5, 9, tolerance=0, max_passes=2)
+
+
 def test_rare_vectors_get_centres_among_a_mass_of_copies(spark):
     vectors = spark.range(20_000).selectExpr("array(1F, float(if(id < 5, id + 1, 0))) AS v")
     assert len(learn_centres(checkpoint_counted(vectors), "v", 2, 16)) == 6
@@ -52,6 +60,24 @@ def test_a_saved_category_model_predicts_alike(spark, tmp_path):
     assert tuples(untrained, "predicted", "confidence") == [(None, None)] * 2
 
 
+def test_more_labels_than_one_block_are_all_predicted(spark, monkeypatch):
+    documents = spark.range(20_001).selectExpr(
+        "string(id) AS label", "transform(sequence(1, 8), n -> float(hash(id, n))) AS embedding"
+    )
+    model, some = CategoryModel.learn(documents, 8), documents.where("label LIKE '%000'")
+    in_blocks = tuples(model.predict(some), "label = predicted", "round(confidence, 9)")
+    monkeypatch.setattr(categories, "BLOCK_LABELS", 10**6)
+    assert in_blocks == tuples(model.predict(some), "true", "round(confidence, 9)")
+
+
+def test_the_rarest_of_60001_words_retrieves_its_text(spark):
+    texts = [" ".join(f"w{n}" for n in range(start, start + 20)) for start in range(0, 60_000, 20)] * 2 + ["zyzzyva"]
+    embedder = learn_embedder(checkpoint_counted(frame(spark, list(zip(texts)), "text string")), "text")
+    known, unknown = embedder(["Zyzzyva?", "unheard of"])
+    assert (matrices.unit_rows(embedder(texts)) @ known).argmax() == len(texts) - 1 and not unknown.any()
+    assert embedder([f"w{n}" for n in range(60_000)]).any(axis=1).all()
+
+
 def test_a_saved_corpus_embedder_serves_the_refresh(spark, tmp_path):
     bronze = deliveries(spark, ("a", prose("hotel"), 1), ("b", prose("leave"), 1))
     history = checkpoint_counted(backfill_history(bronze))

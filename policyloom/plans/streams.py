@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyloom.jobs.ask import Assistant, search_passages
-from policyloom.jobs.index import ENTRY_COLUMNS
+from policyloom.jobs.ask import Assistant, search_index
+from policyloom.jobs.index import ENTRY_COLUMNS, VectorIndex
 from policyloom.jobs.silver import silver_table
 from policyloom.models.answerers import QuotingAnswerer
 from policyloom.models.embedders import HashingEmbedder
 from policyloom.operators.deliveries import with_keys
 from policyloom.operators.history import current_rows
-from policyloom.operators.prompts import PASSAGE_COLUMNS
 from policyloom.plans.dataset import DIMENSIONS, LOCAL_BATCH_SIZE, Dataset, scratch_table
 from policyloom.plans.search import stored_index
-from policyloom.scratch import checkpoint, scratch_folder
+from policyloom.scratch import scratch_folder
 from policyloom.sources.replay import replay
 from policyloom.streaming import deliveries, embeddings, requests
 
@@ -65,14 +64,15 @@ def stream_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     progress = scratch_folder(spark, "progress")
     for stream in replay(data["chunk_embeddings"].select(*ENTRY_COLUMNS, "embedded_at")):
         embeddings.maintain_index(stream, index, rejected, progress)
-    return _with_time(index.entries.read(), "embedded_at").select(*ENTRY_COLUMNS, "embedded_at")
+    return _with_time(index.read(), "embedded_at").select(*ENTRY_COLUMNS, "embedded_at")
 
 
 def stream_ask_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer requests as they arrive, against the prepared vectors, and return the stored answers."""
+    """Answer requests as they arrive, through one stored index, and return the stored answers."""
     data = Dataset(spark, data_dir)
-    passages = checkpoint(data.searchable().select(*PASSAGE_COLUMNS, "embedding"))
-    assistant = Assistant(search_passages(passages, DIMENSIONS), DIMENSIONS, QuotingAnswerer())
+    gold = data["chunk_embeddings"]
+    index = VectorIndex(spark, scratch_folder(spark, "index")).build(gold, DIMENSIONS)
+    assistant = Assistant(search_index(index, gold), DIMENSIONS, QuotingAnswerer())
     presets = data["question_presets"]
     answers, progress = scratch_table(spark, "answers"), scratch_folder(spark, "progress")
     for stream in replay(data["ask_requests"]):

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from policyloom.functions.times import utc_now
 from policyloom.functions.vectors import is_usable
+from policyloom.jobs.compaction import DEFAULT_UPKEEP
+from policyloom.jobs.gold import GOLD_ORDER
 from policyloom.jobs.index import ENTRY_COLUMNS, VectorIndex
 from policyloom.jobs.upsert import upsert
 from policyloom.models.embedders import Embedder
@@ -41,9 +43,10 @@ def maintain_gold(
         if batch.has_reached(gold):
             return
         arrived = checkpoint_counted(live_chunks(batch.rows, chunking).select(*CHUNK_COLUMNS, "valid_from"))
-        needed = _against_stored(arrived, gold, "valid_from").where("stored IS NULL OR valid_from > stored.at")
+        held = gold.read() if gold.exists else arrived.rows.limit(0)
+        needed = _against_stored(arrived, held, "valid_from").where("stored IS NULL OR valid_from > stored.at")
         embedded = checkpoint_counted(embed_chunks(needed.drop("stored"), embedder, clock(), batch_size))
-        upsert(gold, embedded, ["chunk_key"], batch.receipt)
+        upsert(gold, embedded, ["chunk_key"], batch.receipt, GOLD_ORDER)
 
     run_stream(history.where("is_current"), progress, embed, every)
 
@@ -64,17 +67,17 @@ def maintain_index(
         arrived = checkpoint_counted(batch.rows, unusable=F.count_if(~usable))
         if arrived.totals["unusable"] and not batch.has_reached(rejected):
             rejected.append(arrived.rows.where(~usable), batch.receipt)
+            DEFAULT_UPKEEP.apply(rejected, ["embedded_at", "chunk_key"])
         latest = Counted(latest_embeddings(arrived.rows.where(usable)), arrived.count)
-        compared = _against_stored(latest, index.entries, "embedded_at")
+        compared = _against_stored(latest, index.read(), "embedded_at")
         newer = checkpoint_counted(compared.where("stored.at IS NULL OR embedded_at > stored.at").drop("stored"))
         index.replace(newer, newer.rows, batch.receipt)
 
     run_stream(gold.select(*ENTRY_COLUMNS, "embedded_at"), progress, apply, every)
 
 
-def _against_stored(arrived: Counted, table: Table, time: str) -> DataFrame:
-    """Add `stored`: null if the table lacks the row's chunk, else a struct whose `at` is the table's `time`, if any."""
-    held = table.read() if table.exists else arrived.rows.limit(0)
+def _against_stored(arrived: Counted, held: DataFrame, time: str) -> DataFrame:
+    """Add `stored`: null if `held` lacks the row's chunk, else a struct whose `at` is its `time` there, if any."""
     held_at = F.col(time) if time in held.columns else F.lit(None).cast("timestamp")
     wanted = broadcast_if_small(arrived.rows.select("chunk_key"), arrived.count)
     stored = (

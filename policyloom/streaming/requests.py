@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from policyloom.functions.times import MILLISECOND, MINUTE, micros_between, whole
 from policyloom.jobs.ask import Assistant
+from policyloom.jobs.compaction import DEFAULT_UPKEEP
 from policyloom.jobs.upsert import upsert
-from policyloom.operators.skew import lookup_join
+from policyloom.operators.skew import lookup_join, within_ranges_of
 from policyloom.scratch import checkpoint, checkpoint_counted
 from policyloom.sources.table import Table
 from policyloom.streaming.runner import Batch, run_stream
@@ -27,6 +28,7 @@ def answer_requests(
     def answer(batch: Batch) -> None:
         if not batch.has_reached(answers):
             answers.append(assistant.answer_requests(batch.rows, presets), batch.receipt)
+            DEFAULT_UPKEEP.apply(answers, ["question_id"])
 
     run_stream(requests, progress, answer, every)
 
@@ -67,6 +69,7 @@ def match_replies(
     Spark's own outer join of streams needs a watermark, which drops late rows and holds back the
     newest requests. Instead the keys and times of both sides are logged in `events`, and each batch
     works out again the requests that it touches. A request is overdue until a timely reply is seen.
+    Both tables are kept in order of `question_id`, so a batch skips the files that lie far from its own ids.
     """
     asked = requests.select("question_id", "asked_at")
     replied = replies.where(F.col("response").isNotNull()).select("question_id", "reply_id", "replied_at")
@@ -74,16 +77,17 @@ def match_replies(
     def match(batch: Batch) -> None:
         if batch.has_reached(matches):
             return
-        arrived = checkpoint(batch.rows.distinct())
+        arrived = checkpoint(batch.rows.distinct().orderBy("question_id", "reply_id"))
         if not batch.has_reached(events):
             events.append(arrived, batch.receipt)
+            DEFAULT_UPKEEP.apply(events, ["question_id", "reply_id"])
         key = F.col("question_id")
         touched = checkpoint_counted(arrived.select(key).distinct(), low=F.min(key), high=F.max(key))
-        # Where ids grow with time, this range lets the scan skip all of the older log.
-        recent = events.read().where(key.between(touched.totals["low"], touched.totals["high"]))
-        known = lookup_join(recent, touched.rows, "question_id", "left_semi", ["reply_id"], touched.count)
+        is_near = within_ranges_of(touched.rows, "question_id", **touched.totals) if touched.count else F.lit(False)
+        nearby = events.read().where(is_near)
+        known = lookup_join(nearby, touched.rows, "question_id", "left_semi", ["reply_id"], touched.count)
         is_reply = F.col("reply_id").isNotNull()
         latencies = reply_latencies(known.where(~is_reply), known.where(is_reply), deadline_micros, touched.count)
-        upsert(matches, checkpoint_counted(latencies), ["question_id"], batch.receipt)
+        upsert(matches, checkpoint_counted(latencies.orderBy(key)), ["question_id"], batch.receipt, among=is_near)
 
     run_stream(asked.unionByName(replied, allowMissingColumns=True), progress, match, every)

@@ -4,24 +4,30 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyloom.errors import ConcurrentWriteError, UnansweredError
-from policyloom.jobs.ask import SUITE_RESULTS, Assistant, search_index, search_passages
+from policyloom.jobs.ask import SUITE_RESULTS, Assistant, search_gold, search_index, search_one_at_a_time
+from policyloom.jobs.bronze import BRONZE_ORDER
 from policyloom.jobs.compaction import compact
-from policyloom.jobs.index import VectorIndex, check_readiness
+from policyloom.jobs.gold import GOLD_ORDER
+from policyloom.jobs.index import Layout, VectorIndex, check_readiness
 from policyloom.jobs.locations import Locations
 from policyloom.jobs.refresh import refresh
+from policyloom.jobs.silver import SILVER_ORDER
 from policyloom.models.answerers import QuotingAnswerer
 from policyloom.models.embedders import Embedder, HashingEmbedder
 from policyloom.models.hosted import Endpoint, HostedAnswerer, HostedEmbedder
-from policyloom.operators.prompts import PASSAGE_COLUMNS
+from policyloom.operators.answering import Search
 from policyloom.operators.quality import enforce
 from policyloom.operators.questions import DEFAULT_PRESET, DEFAULT_RESULTS
 from policyloom.plans.catalog import all_plans
+from policyloom.search.cells import DEFAULT_CELLS, WORD_COUNT_CELLS, CellOptions
 from policyloom.session import get_session
+from policyloom.sources.catalog import TableName
 from policyloom.sources.table import Table
 
 
@@ -40,34 +46,37 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest new files, merge the chunk history and embed what changed."""
+    locations, embedder = _locations(options), _embedder(options)
+    if not options.replace_model and (other := _other_model(Table(spark, locations.gold), embedder)):
+        raise ValueError(f"Gold holds vectors of {other}; give --replace-model to embed them again with {embedder.name}")
     refresh(
         spark,
-        Locations.under(options.root, **({"landing": options.landing} if options.landing else {})),
-        _embedder(options),
+        replace(locations, landing=options.landing or locations.landing),
+        embedder,
         environment=options.environment,
         batch_size=options.batch_size,
         prune=not options.keep_withdrawn,
-        replace_other_models=True,
+        replace_other_models=options.replace_model,
         reuse_vectors=options.reuse_vectors,
     )
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the vector index, sync it with Gold, or check that it is ready."""
-    locations = Locations.under(options.root)
+    locations = _locations(options)
     gold, index = Table(spark, locations.gold), VectorIndex(spark, locations.index)
     if options.action == "build":
-        index.build(gold.read(), options.dimensions)
-    elif options.action == "sync":
-        index.catch_up(gold)
-    else:
-        _, check = check_readiness(gold.read(), index.entries.read(), index.dimensions)
+        index.build(gold.read(), options.dimensions, Layout(_cells(options), with_text=True))
+    if options.action == "check":
+        _, check = check_readiness(gold.read(), index.read(), index.dimensions)
         enforce([check])
+    else:
+        index.catch_up(gold)
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer one question and list its sources."""
-    answered = _assistant(spark, options).answer_one(
+    answered = _assistant(spark, options, one_question=True).answer_one(
         _presets(spark, options), options.question, options.preset, options.num_results
     )
     print("{question}\n\n{answer}\n\nSources:\n{sources}".format(**answered.first().asDict()))
@@ -76,7 +85,7 @@ def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
 def _answer(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer a Parquet table of requests and append the answers to the answers table."""
     answers = _assistant(spark, options).answer_requests(spark.read.parquet(options.requests), _presets(spark, options))
-    print(f"Answers are in {Table(spark, Locations.under(options.root).answers).append(answers).path}")
+    print(f"Answers are in {Table(spark, _locations(options).answers).append(answers).path}")
 
 
 def _smoke_test(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -89,12 +98,12 @@ def _smoke_test(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the small files of Bronze, Silver, Gold and the index."""
-    locations = Locations.under(options.root)
-    compact(Table(spark, locations.bronze), ["record_id", "ingested_at", "source_path"])
-    compact(Table(spark, locations.silver), ["record_id", "valid_from", "chunk_key"])
-    compact(Table(spark, locations.gold), ["record_id", "chunk_key"])
-    if (entries := VectorIndex(spark, locations.index).entries).exists:
-        compact(entries, ["cell", "chunk_key"])
+    locations = _locations(options)
+    compact(Table(spark, locations.bronze), BRONZE_ORDER)
+    compact(Table(spark, locations.silver), SILVER_ORDER)
+    compact(Table(spark, locations.gold), GOLD_ORDER)
+    if (index := VectorIndex(spark, locations.index)).entries.exists:
+        index.compact()
 
 
 def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -106,6 +115,23 @@ def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _locations(options: argparse.Namespace) -> Locations:
+    layers = ("bronze", "silver", "gold") if options.schema else ()
+    return Locations.under(options.root, **{layer: TableName(options.schema, layer, options.root) for layer in layers})
+
+
+def _cells(options: argparse.Namespace) -> CellOptions:
+    return DEFAULT_CELLS if options.embedding_endpoint else WORD_COUNT_CELLS
+
+
+def _other_model(gold: Table, embedder: Embedder) -> str | None:
+    """The name of a model besides `embedder` that has vectors in Gold. Parquet's statistics spare reading the rest."""
+    if not gold.exists:
+        return None
+    found = gold.read().where(F.col("embedding_model") != embedder.name).select("embedding_model").first()
+    return found and found.embedding_model
+
+
 def _embedder(options: argparse.Namespace) -> Embedder:
     if not options.embedding_endpoint:
         return HashingEmbedder(options.dimensions)
@@ -113,16 +139,21 @@ def _embedder(options: argparse.Namespace) -> Embedder:
     return HostedEmbedder(model, options.dimensions, Endpoint(url, options.token_variable), options.concurrency)
 
 
-def _assistant(spark: SparkSession, options: argparse.Namespace) -> Assistant:
-    locations = Locations.under(options.root)
-    embedder = _embedder(options)
+def _search(spark: SparkSession, options: argparse.Namespace, one_question: bool) -> Search:
+    locations, embedder = _locations(options), _embedder(options)
+    gold, index = Table(spark, locations.gold), VectorIndex(spark, locations.index)
     # Another model's vectors lie in another space, where nearness to this question means nothing.
-    gold = Table(spark, locations.gold).read().where(F.col("embedding_model") == embedder.name)
-    if options.use_index:
-        search = search_index(VectorIndex(spark, locations.index), gold, options.probes)
-    else:
-        # A refresh fails on repeated keys, so Gold can be searched as it lies.
-        search = search_passages(gold.select(*PASSAGE_COLUMNS, "embedding"), options.dimensions)
+    rows = gold.read().where(F.col("embedding_model") == embedder.name)
+    if options.exact or not index.entries.exists:
+        return search_gold(rows, options.dimensions, options.exact, _cells(options))
+    is_self_sufficient = one_question and not options.probes and "chunk" in index.columns and index.mirrors(gold)
+    if is_self_sufficient and not _other_model(gold, embedder):
+        return search_one_at_a_time(index)
+    return search_index(index, rows, options.probes)
+
+
+def _assistant(spark: SparkSession, options: argparse.Namespace, one_question: bool = False) -> Assistant:
+    search, embedder = _search(spark, options, one_question), _embedder(options)
     model = QuotingAnswerer()
     if options.chat_endpoint:
         name, url = options.chat_endpoint
@@ -139,11 +170,10 @@ def _presets(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("root", help="the folder that holds the tables")
+    stored.add_argument("--schema", help="also keep the layers in the catalog, as SCHEMA.bronze, .silver and .gold")
 
-    sized = argparse.ArgumentParser(add_help=False)
-    sized.add_argument("--dimensions", type=int, default=256, help="length of a vector (default: %(default)s)")
-
-    embedding = argparse.ArgumentParser(add_help=False, parents=[stored, sized])
+    embedding = argparse.ArgumentParser(add_help=False, parents=[stored])
+    embedding.add_argument("--dimensions", type=int, default=256, help="length of a vector (default: %(default)s)")
     embedding.add_argument("--embedding-endpoint", nargs=2, metavar=("MODEL", "URL"), help="default: hashed words")
     embedding.add_argument("--batch-size", type=int, default=1, help="texts per embedding call (default: %(default)s)")
     embedding.add_argument("--concurrency", type=int, help="the most calls to an endpoint in flight at once")
@@ -151,8 +181,8 @@ def _parser() -> argparse.ArgumentParser:
 
     asking = argparse.ArgumentParser(add_help=False, parents=[embedding])
     asking.add_argument("--chat-endpoint", nargs=2, metavar=("MODEL", "URL"), help="default: quote the best passage")
-    asking.add_argument("--use-index", action="store_true", help="search the stored index in place of Gold")
-    asking.add_argument("--probes", type=int, help="index cells per question (default: measure what 98%% recall takes)")
+    asking.add_argument("--exact", action="store_true", help="compare with every vector in place of using an index")
+    asking.add_argument("--probes", type=int, help="cells of the stored index per question (default: as it was built)")
     asking.add_argument("--presets", help="a Parquet table of preset and question")
 
     parser = argparse.ArgumentParser(prog="policyloom", description="Prepare policy documents and answer questions.")
@@ -167,9 +197,10 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--landing", help="the folder where JSON files arrive (default: ROOT/landing)")
     refreshing.add_argument("--environment", default="dev")
     refreshing.add_argument("--keep-withdrawn", action="store_true", help="leave withdrawn documents' vectors in Gold")
+    refreshing.add_argument("--replace-model", action="store_true", help="embed another model's documents again")
     refreshing.add_argument("--reuse-vectors", action="store_true", help="do not embed text that Gold holds already")
 
-    command("index", _index, stored, sized).add_argument("action", choices=["build", "sync", "check"])
+    command("index", _index, embedding).add_argument("action", choices=["build", "sync", "check"])
 
     one = command("ask", _ask, asking)
     one.add_argument("--question", default="")

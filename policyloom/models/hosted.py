@@ -4,6 +4,7 @@ A client's `concurrency` is the number of tasks that call it, and so the most ca
 Without it, Spark picks the number of tasks by the size of the data.
 """
 
+import http.client
 import json
 import os
 import time
@@ -33,7 +34,8 @@ class Endpoint:
     """Posts a JSON body to `url` and returns the decoded reply.
 
     `token_variable` names an environment variable of the executors that holds a bearer token, so
-    the token itself is never part of a Spark plan or log.
+    the token itself is never part of a Spark plan or log. A busy service and a refused or broken
+    connection are tried again, after pauses that double.
     """
 
     url: str
@@ -58,7 +60,10 @@ class Endpoint:
                     raise TimeoutError(f"{self.url} timed out") from refusal
                 if refusal.code not in _BUSY_STATUSES or attempt == self.attempts:
                     raise
-                time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
+            except (urllib.error.URLError, ConnectionError, http.client.HTTPException):
+                if attempt == self.attempts:
+                    raise
+            time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
 
 
 @dataclass(frozen=True)

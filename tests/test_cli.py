@@ -18,11 +18,13 @@ def test_from_landed_files_to_answers(spark, locations, tmp_path, capsys):
     assert run("refresh") == run("index", "build") == run("index", "check") == 0
     land(locations, "2.json", [document("hotel.txt", None), document("meals.txt", prose("meals"))])
     assert (run("refresh"), run("index", "check")) == (0, 1)
+    assert run("ask", "--question", "hotel hotel leave", "--num-results", "1") == 0
+    assert "(leave.txt)" in capsys.readouterr().out
     assert run("index", "sync") == run("compact") == run("index", "check") == 0
 
-    capsys.readouterr()
-    assert run("ask", "--question", "Meals?", "--use-index", "--num-results", "1") == 0
-    assert "(meals.txt)\n\nSources:\n- source_file=meals.txt, category=hr" in capsys.readouterr().out
+    for method in ([], ["--exact"]):
+        assert run("ask", "--question", "Meals?", "--num-results", "1", *method) == 0
+        assert "(meals.txt)\n\nSources:\n- source_file=meals.txt, category=hr" in capsys.readouterr().out
 
     asked = str(tmp_path / "asked")
     rows = [(1, "leave", None, None), (2, "???", None, 2)]
@@ -31,6 +33,16 @@ def test_from_landed_files_to_answers(spark, locations, tmp_path, capsys):
     assert tuples(Table(spark, locations.answers).read(), "question_id", "status") == [(1, "ok"), (2, "no_hits")]
 
 
+def test_a_change_of_model_needs_a_flag(spark, locations, tmp_path, capsys):
+    refresh = ["refresh", str(tmp_path), "--schema", "changing_models"]
+    land(locations, "1.json", document("hotel.txt", prose("hotel")))
+    assert (main([*refresh, "--dimensions", "8"], spark), main(refresh, spark)) == (0, 1)
+    assert "--replace-model" in capsys.readouterr().err
+    assert tuples(spark.table("changing_models.gold"), "embedding_model") == [("hash-8",)]
+    assert main([*refresh, "--replace-model"], spark) == 0
+    assert tuples(Table(spark, locations.gold).read(), "embedding_model") == [("hash-256",)]
+
+
 def test_a_plan_writes_its_result(spark, datasets, tmp_path):
     assert main(["plan", "layer_summary", datasets["awkward"], "--output", str(tmp_path / "result")], spark) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 4

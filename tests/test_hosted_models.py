@@ -20,12 +20,14 @@ from tests.builders import frame, tuples
 URL = "https://models.invalid/embed"
 
 
-def serve(monkeypatch, *statuses: int) -> list[urllib.request.Request]:
-    """Answer requests with these HTTP statuses in turn, and return the list of requests seen."""
+def serve(monkeypatch, *statuses: int | Exception) -> list[urllib.request.Request]:
+    """Answer requests with these HTTP statuses or errors in turn, and return the list of requests seen."""
     seen = []
 
     def open_url(request, timeout):
         seen.append(request)
+        if isinstance(statuses[len(seen) - 1], Exception):
+            raise statuses[len(seen) - 1]
         if statuses[len(seen) - 1] != 200:
             raise urllib.error.HTTPError(URL, statuses[len(seen) - 1], "refused", {}, io.BytesIO())
         return io.BytesIO(b'{"fine": true}')
@@ -41,6 +43,15 @@ def test_a_busy_endpoint_is_tried_again_with_its_token(monkeypatch):
     assert (json.loads(seen[2].data), seen[2].get_header("Authorization")) == ({"input": ["é"]}, "Bearer made-up")
 
 
+def test_a_lost_connection_is_tried_again(monkeypatch):
+    outage = [urllib.error.URLError(ConnectionRefusedError()), ConnectionResetError()]
+    serve(monkeypatch, *outage, 200)
+    assert Endpoint(URL, first_pause_seconds=0)({}) == {"fine": True}
+    serve(monkeypatch, *outage)
+    with pytest.raises(ConnectionResetError):
+        Endpoint(URL, attempts=2, first_pause_seconds=0)({})
+
+
 @pytest.mark.parametrize(
     ("statuses", "error"),
     [([401], urllib.error.HTTPError), ([429, 429], urllib.error.HTTPError), ([504], TimeoutError)],

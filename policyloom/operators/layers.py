@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.errors import require_positive
+from policyloom.functions.text import category_or_none
 from policyloom.operators.changes import pair_snapshots
 from policyloom.operators.chunking import DEFAULT_CHUNKING, Chunking, explode_chunk_keys
 from policyloom.operators.history import changed_documents, current_rows, live_chunks, with_text
@@ -23,20 +24,22 @@ def tally(key: str, *parts: DataFrame) -> DataFrame:
     return rows.groupBy(key).agg(*sums)
 
 
-def summarise_layers(bronze: DataFrame, history: DataFrame, gold: DataFrame) -> DataFrame:
-    """Exact rows, documents and versions of each layer, and when it was last written."""
+def summarise_layers(bronze: DataFrame, history: DataFrame, gold: DataFrame, by_category: bool = False) -> DataFrame:
+    """Exact rows, documents and versions of each layer, or of each category in it, and when it was last written."""
+    groups = ["category"] if by_category else []
 
     def summary(layer: str, rows: DataFrame, written_at: str) -> DataFrame:
-        versions = rows.groupBy("record_id", "content_hash").agg(
+        labels = [category_or_none().alias(name) for name in groups]
+        versions = rows.groupBy(*labels, "record_id", "content_hash").agg(
             F.count("*").alias("rows"), F.max(written_at).alias("written_at")
         )
-        return versions.agg(
-            F.lit(layer).alias("layer"),
+        totals = versions.groupBy(*groups).agg(
             F.zeroifnull(F.sum("rows")).alias("total_rows"),
             F.count_distinct("record_id").alias("documents"),
             F.count("*").alias("versions"),
             F.max("written_at").alias("last_written_at"),
         )
+        return totals.select(F.lit(layer).alias("layer"), "*")
 
     return (
         summary("bronze", bronze, "ingested_at")

@@ -17,6 +17,9 @@ DIMENSIONS = 64
 SERVING_MODEL = "enc-v2"
 RETIRED_MODEL = "enc-v1"
 
+# The length of the vectors in `offline_embeddings`, a Gold of hashed word counts.
+OFFLINE_DIMENSIONS = 128
+
 # Texts per call for embedders that run inside the task.
 LOCAL_BATCH_SIZE = 512
 
@@ -45,9 +48,9 @@ class Dataset:
         delivered = [name for name in BRONZE_COLUMNS if name not in ("record_id", "content_hash")]
         return with_keys(require_columns(self["policy_deliveries"], delivered, "Bronze"))
 
-    def searchable(self) -> DataFrame:
-        """The rows of Gold that a search can find."""
-        return searchable_rows(self["chunk_embeddings"], DIMENSIONS)
+    def searchable(self, in_place: bool = False) -> DataFrame:
+        """The rows of Gold that a search can find; see `searchable_rows`."""
+        return searchable_rows(self["chunk_embeddings"], DIMENSIONS, in_place=in_place)
 
     def questions(self) -> DataFrame:
         """The requests with their questions settled."""

@@ -17,10 +17,10 @@ KEYS = """
     sha256(concat_ws('||', content, category)) AS content_hash"""
 
 
-def usable(vector: str) -> str:
-    """Whether `vector` holds 64 finite numbers, not all zero."""
-    return f"""coalesce(len({vector}) = 64
-        AND len(list_filter({vector}, lambda x: isfinite(x))) = 64
+def usable(vector: str, dimensions: int = 64) -> str:
+    """Whether `vector` holds `dimensions` finite numbers, not all zero."""
+    return f"""coalesce(len({vector}) = {dimensions}
+        AND len(list_filter({vector}, lambda x: isfinite(x))) = {dimensions}
         AND len(list_filter({vector}, lambda x: x <> 0)) > 0, false)"""
 
 

@@ -1,5 +1,6 @@
 """Embedding, and the upkeep of Gold."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from policyloom.plans.dataset import (
     DIMENSIONS,
     LOCAL_BATCH_SIZE,
     MERGE_CLOCK,
+    OFFLINE_DIMENSIONS,
     RETIRED_MODEL,
     SERVING_MODEL,
     Dataset,
@@ -69,6 +71,18 @@ def gold_refresh_with_pruning(spark: SparkSession, data_dir: str, now: datetime
     return _with_actions(gold, report).select(*_ACTION_COLUMNS)
 
 
+def gold_refresh_with_reuse(spark: SparkSession, data_dir: str, now: datetime = MERGE_CLOCK) -> DataFrame:
+    """Refresh the offline Gold, copying the stored vectors of unchanged text, and return what became of each row."""
+    data = Dataset(spark, data_dir)
+    gold = scratch_table(spark, "gold").adopt(data.path("offline_embeddings"))
+    embedder = HashingEmbedder(OFFLINE_DIMENSIONS)
+    report = refresh_gold(data["chunk_history"], gold, embedder, now, LOCAL_BATCH_SIZE, reuse_vectors=True)
+    written = report.written.withColumn("action", F.when(F.col("donor_key").isNull(), "embedded").otherwise("reused"))
+    return _with_actions(gold, replace(report, written=written), "donor_key").select(
+        *CHUNK_COLUMNS, "embedding_model", "embedded_at", "action", "donor_key", "new_embedding"
+    )
+
+
 def embedding_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the chunks that need embedding, and why."""
     data = Dataset(spark, data_dir)
@@ -157,10 +171,11 @@ def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_changes(data["index_entries"].select(*ENTRY_COLUMNS), data.searchable(), ["chunk_key"])
 
 
-def _with_actions(gold: Table, report: GoldReport) -> DataFrame:
-    """Stored Gold with the `action` and `new_embedding` of the rows just written; all other rows are `kept`."""
+def _with_actions(gold: Table, report: GoldReport, *more: str) -> DataFrame:
+    """Stored Gold with the `action`, `new_embedding` and `more` of the rows just written; all others are `kept`."""
     row = ["chunk_key", "embedded_at"]
     action = "action" if "action" in report.written.columns else F.lit("added").alias("action")
-    marked = gold.read().join(broadcast_if_small(report.written.select(*row, action), report.written_rows), row, "left")
+    written = broadcast_if_small(report.written.select(*row, action, *more), report.written_rows)
+    marked = gold.read().join(written, row, "left")
     is_new = F.col("action").isNotNull()
     return marked.withColumn("new_embedding", F.when(is_new, F.col("embedding"))).fillna({"action": "kept"})

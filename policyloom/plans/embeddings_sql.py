@@ -57,6 +57,20 @@ FROM pruned WHERE record_id NOT IN (FROM stale)
 UNION ALL
 SELECT chunk_key, record_id, 'added', 'hash-64', {MERGE_CLOCK}, embedding FROM {hashed("to_embed", "chunk", 64)}"""
 
+GOLD_REFRESH_WITH_REUSE = f"""
+WITH {LIVE}, {gold_work("offline_embeddings")},
+newest AS (SELECT DISTINCT ON (chunk_key) * FROM offline_embeddings ORDER BY embedded_at DESC),
+donors AS (
+    SELECT DISTINCT ON (chunk) chunk, chunk_key AS donor_key, embedding AS given FROM newest
+    WHERE embedding_model = 'hash-128' AND {usable("embedding", 128)} ORDER BY embedded_at DESC, chunk_key)
+SELECT {CHUNK_COLUMNS}, embedding_model, embedded_at, 'kept' AS action, NULL::VARCHAR AS donor_key,
+       NULL::FLOAT[] AS new_embedding
+FROM offline_embeddings WHERE record_id NOT IN (FROM stale)
+UNION ALL
+SELECT {CHUNK_COLUMNS}, 'hash-128', {MERGE_CLOCK}, if(donor_key IS NULL, 'embedded', 'reused'), donor_key,
+       coalesce(given, embedding)
+FROM {hashed("to_embed", "chunk", 128)} LEFT JOIN donors USING (chunk)"""
+
 EMBEDDING_WORKLIST = f"""
 WITH {LIVE}, {gold_work()}
 SELECT chunk_key, record_id, content_hash, chunk_index, chunk,

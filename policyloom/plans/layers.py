@@ -1,19 +1,32 @@
 """The whole refresh, and the checks and reports that span its layers."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyloom.jobs.index import check_readiness
+from policyloom.jobs.ask import Assistant, search_index
+from policyloom.jobs.index import ENTRY_COLUMNS, Layout, VectorIndex, check_readiness
 from policyloom.jobs.locations import Locations
 from policyloom.jobs.refresh import refresh
 from policyloom.jobs.silver import silver_table
+from policyloom.models.answerers import QuotingAnswerer
 from policyloom.models.embedders import HashingEmbedder
 from policyloom.operators import layers, quality
 from policyloom.operators.history import current_rows
-from policyloom.plans.dataset import DIMENSIONS, LOCAL_BATCH_SIZE, MERGE_CLOCK, REFRESH_CLOCK, Dataset
-from policyloom.scratch import checkpoint_counted, scratch_folder
+from policyloom.operators.worklist import searchable_rows
+from policyloom.plans.dataset import (
+    DIMENSIONS,
+    LOCAL_BATCH_SIZE,
+    MERGE_CLOCK,
+    OFFLINE_DIMENSIONS,
+    REFRESH_CLOCK,
+    Dataset,
+)
+from policyloom.scratch import checkpoint, checkpoint_counted, scratch_folder
+from policyloom.search.cells import WORD_COUNT_CELLS
+from policyloom.sources.catalog import TableName
 from policyloom.sources.landing import land_files
 from policyloom.sources.table import Table
 
@@ -31,10 +44,8 @@ def refresh_incremental(spark: SparkSession, data_dir: str, now: datetime = REFR
     """Refresh the stored layers from the landed files, and return each document's rows and what the run changed."""
     data = Dataset(spark, data_dir)
     locations = Locations.under(scratch_folder(spark, "refresh"))
-    land_files(data["landing_files"], locations.landing)
-    Table(spark, locations.bronze).overwrite(data.bronze())
-    silver_before = silver_table(spark, locations.silver).adopt(data.path("chunk_history")).read()
-    Table(spark, locations.gold).adopt(data.path("chunk_embeddings"))
+    _store_layers(spark, data, locations, "chunk_embeddings")
+    silver_before = Table(spark, locations.silver).read()
 
     embedder = HashingEmbedder(DIMENSIONS)
     report = refresh(spark, locations, embedder, batch_size=LOCAL_BATCH_SIZE, now=now, enforce_checks=False)
@@ -59,6 +70,61 @@ def refresh_incremental(spark: SparkSession, data_dir: str, now: datetime = REFR
     )
 
 
+def refresh_named_tables(
+    spark: SparkSession,
+    data_dir: str,
+    bronze: TableName | None = None,
+    silver: TableName | None = None,
+    gold: TableName | None = None,
+    now: datetime = REFRESH_CLOCK,
+) -> DataFrame:
+    """Keep the layers as named tables, and return what plain SQL sees in them before and after a refresh.
+
+    A layer without a name gets one in a new schema, whose files lie in the shared scratch folder.
+    """
+    root, schema = scratch_folder(spark, "refresh"), f"policies_{uuid.uuid4().hex}"
+    given = {"bronze": bronze, "silver": silver, "gold": gold}
+    names = {layer: name or TableName(schema, layer, f"{root}/tables") for layer, name in given.items()}
+    locations = Locations.under(root, **names)
+    _store_layers(spark, Dataset(spark, data_dir), locations, "chunk_embeddings")
+
+    def figures(stage: str) -> DataFrame:
+        tables = (spark.table(str(name)) for name in names.values())
+        return layers.summarise_layers(*tables, by_category=True).select(F.lit(stage).alias("stage"), "*")
+
+    before = checkpoint(figures("before"))
+    refresh(spark, locations, HashingEmbedder(DIMENSIONS), batch_size=LOCAL_BATCH_SIZE, now=now, enforce_checks=False)
+    return before.union(figures("after"))
+
+
+def refresh_sync_smoke_test(spark: SparkSession, data_dir: str, now: datetime = REFRESH_CLOCK) -> DataFrame:
+    """Take an update live: refresh the layers, sync the index, check it, and answer the suite through it.
+
+    Every question's row also tells how many entries the sync changed, and how many the index then holds.
+    """
+    data, embedder = Dataset(spark, data_dir), HashingEmbedder(OFFLINE_DIMENSIONS)
+    locations = Locations.under(scratch_folder(spark, "refresh"))
+    _store_layers(spark, data, locations, "offline_embeddings")
+    serving = searchable_rows(data["offline_embeddings"], OFFLINE_DIMENSIONS, embedder.name).select(*ENTRY_COLUMNS)
+    index = VectorIndex(spark, locations.index)
+    index.load(checkpoint_counted(serving), OFFLINE_DIMENSIONS, Layout(WORD_COUNT_CELLS))
+
+    refresh(spark, locations, embedder, batch_size=LOCAL_BATCH_SIZE, now=now, enforce_checks=False)
+    gold = Table(spark, locations.gold).read()
+    synced = index.sync(gold, embedder.name)
+    status, _ = check_readiness(gold, index.read(), OFFLINE_DIMENSIONS, embedder.name)
+
+    assistant = Assistant(search_index(index, gold), OFFLINE_DIMENSIONS, QuotingAnswerer(), embedder, LOCAL_BATCH_SIZE)
+    counts = {**vars(synced), "indexed": status.first().indexed}
+    return assistant.run_suite(data["suite_questions"]).answers.select(
+        "question_id",
+        "status",
+        F.col("passages.chunk_key").alias("chunk_keys"),
+        "answer",
+        *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
+    )
+
+
 def pending_work(spark: SparkSession, data_dir: str, batch_sizes: tuple[int, ...] = (1, 32)) -> DataFrame:
     """Size the next refresh without running it: documents changed, chunks to embed and model calls."""
     data = Dataset(spark, data_dir)
@@ -111,3 +177,11 @@ def index_readiness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     status, _ = check_readiness(data["chunk_embeddings"], data["index_entries"], DIMENSIONS)
     return status
+
+
+def _store_layers(spark: SparkSession, data: Dataset, locations: Locations, gold: str) -> None:
+    """Land the waiting files, and set the layers up from the tables as their last runs left them."""
+    land_files(data["landing_files"], locations.landing)
+    Table(spark, locations.bronze).overwrite(data.bronze())
+    silver_table(spark, locations.silver).adopt(data.path("chunk_history"))
+    Table(spark, locations.gold).adopt(data.path(gold))

@@ -26,13 +26,15 @@ chunks AS {chunked("latest")}
 SELECT {CHUNK_COLUMNS}, embedding, 'hash-256' AS embedding_model, {REFRESH_CLOCK} AS embedded_at
 FROM {hashed("chunks", "chunk", 256)}"""
 
-REFRESH_INCREMENTAL = f"""
-WITH {LANDED_DOCUMENTS}, {BRONZE},
+# One refresh of the stored Bronze and Silver from the landed files.
+_REFRESH = f"""{LANDED_DOCUMENTS}, {BRONZE},
 ingested AS (SELECT * FROM bronze UNION ALL BY NAME SELECT *, {REFRESH_CLOCK} AS ingested_at FROM landed),
 latest AS {latest_of("ingested")},
 {silver_merge(REFRESH_CLOCK)},
-live AS {live_of("merged")},
-{gold_work()},
+live AS {live_of("merged")}"""
+
+REFRESH_INCREMENTAL = f"""
+WITH {_REFRESH}, {gold_work()},
 tagged AS (
     SELECT record_id, 'bronze' AS tag FROM ingested
     UNION ALL SELECT record_id, if(is_current, 'current', 'past') FROM merged
@@ -46,6 +48,31 @@ SELECT record_id, count(*) FILTER (tag = 'bronze') AS bronze_rows,
        count(*) FILTER (tag IN ('kept', 'embedded')) AS gold_rows, count(*) FILTER (tag = 'embedded') AS embedded_rows
 FROM tagged GROUP BY record_id"""
 
+REFRESH_NAMED_TABLES = f"""
+WITH {_REFRESH}, {gold_work()},
+silver AS (SELECT 'before' AS stage, * FROM chunk_history UNION ALL BY NAME SELECT 'after' AS stage, * FROM merged),
+held (stage, layer, category, record_id, content_hash, written_at) AS (
+    SELECT 'before', 'bronze', category, record_id, content_hash, ingested_at FROM bronze
+    UNION ALL SELECT 'after', 'bronze', category, record_id, content_hash, ingested_at FROM ingested
+    UNION ALL SELECT stage, 'silver', category, record_id, content_hash, processed_at FROM silver
+    UNION ALL SELECT stage, 'silver_current', category, record_id, content_hash, processed_at FROM silver WHERE is_current
+    UNION ALL SELECT 'before', 'gold', category, record_id, content_hash, embedded_at FROM chunk_embeddings
+    UNION ALL SELECT 'after', 'gold', category, record_id, content_hash, embedded_at FROM chunk_embeddings
+              WHERE record_id NOT IN (FROM stale)
+    UNION ALL SELECT 'after', 'gold', category, record_id, content_hash, {REFRESH_CLOCK} FROM to_embed)
+SELECT stage, layer, coalesce(category, '(none)') AS category, count(*) AS total_rows,
+       count(DISTINCT record_id) AS documents, count(DISTINCT (record_id, content_hash)) AS versions,
+       max(written_at) AS last_written_at
+FROM held GROUP BY 1, 2, 3"""
+
+# The offline Gold after one refresh.
+REFRESHED_OFFLINE_GOLD = f"""
+WITH {_REFRESH}, {gold_work("offline_embeddings")}
+SELECT * FROM offline_embeddings WHERE record_id NOT IN (FROM stale)
+UNION ALL BY NAME
+SELECT {CHUNK_COLUMNS}, embedding, 'hash-128' AS embedding_model, {REFRESH_CLOCK} AS embedded_at
+FROM {hashed("to_embed", "chunk", 128)}"""
+
 PENDING_WORK = f"""
 WITH {LATEST}, {silver_merge(MERGE_CLOCK)}, live AS {live_of("merged")}, {gold_work()}
 SELECT batch_size, (SELECT count(*) FROM changed) AS changed_documents, (SELECT count(*) FROM closed) AS rows_to_close,

@@ -1,25 +1,41 @@
 """Exact search, the vector index and reports on retrieval."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyloom.functions.text import fold_label
-from policyloom.jobs.ask import search_gold
+from policyloom.jobs.ask import look_up, search_gold
 from policyloom.jobs.index import ENTRY_COLUMNS, Layout, VectorIndex
 from policyloom.models.embedders import HashingEmbedder
-from policyloom.operators.chunking import explode_chunks
+from policyloom.operators.chunking import DEFAULT_CHUNKING, explode_chunks
 from policyloom.operators.embedding import embed_questions
 from policyloom.operators.history import embeddable, rows_in_force
 from policyloom.operators.skew import spread
-from policyloom.plans.dataset import DIMENSIONS, LOCAL_BATCH_SIZE, QUARTER_START, SERVING_MODEL, Dataset, scratch_table
+from policyloom.operators.worklist import searchable_rows
+from policyloom.plans.dataset import (
+    DIMENSIONS,
+    LOCAL_BATCH_SIZE,
+    OFFLINE_DIMENSIONS,
+    QUARTER_START,
+    SERVING_MODEL,
+    Dataset,
+    scratch_table,
+)
 from policyloom.scratch import checkpoint_counted, scratch_folder
 from policyloom.search import reports
-from policyloom.search.cells import CellIndex
+from policyloom.search.cells import WORD_COUNT_CELLS, CellIndex, CellOptions
 from policyloom.search.compression import compress, search_compressed
 from policyloom.search.exact import embedding_on_the_fly, exact_search
 from policyloom.search.ranking import Ranking, asking_for
+from policyloom.search.retriever import with_details
+
+_LOOKUP_COLUMNS = (
+    "preset string, hit_rank int, chunk_key string, score double, chunk string, source_file string, category string, "
+    "vectors_read bigint"
+)
 
 
 def search_top_k(spark: SparkSession, data_dir: str, num_results: int = 5) -> DataFrame:
@@ -34,7 +50,7 @@ def search_other_metrics(spark: SparkSession, data_dir: str, num_results: int =
     """Retrieve by Euclidean distance and by dot product, for models whose vector length carries meaning."""
     data = Dataset(spark, data_dir)
     questions = asking_for(data["suite_questions"], num_results)
-    corpus = data.searchable().select("chunk_key", "embedding", "source_file")
+    corpus = data.searchable(in_place=True).select("chunk_key", "embedding", "source_file")
 
     def by(metric: str) -> DataFrame:
         return exact_search(questions, corpus, Ranking(DIMENSIONS, metric)).withColumn("metric", F.lit(metric))
@@ -47,19 +63,24 @@ def search_within_category(spark: SparkSession, data_dir: str, num_results: int
     data = Dataset(spark, data_dir)
     area = fold_label("category").alias("area")
     questions = asking_for(data["suite_questions"].select("*", area), num_results)
-    corpus = data.searchable().select("chunk_key", "embedding", "record_id", "source_file", area)
+    corpus = data.searchable(in_place=True).select("chunk_key", "embedding", "record_id", "source_file", area)
     hits = exact_search(questions, corpus, Ranking(DIMENSIONS, scope="area", one_per="record_id"))
     return hits.select("question_id", "hit_rank", "record_id", "chunk_key", "source_file", "score")
 
 
 def passage_search(spark: SparkSession, data_dir: str, num_results: int = 3) -> DataFrame:
-    """Chunk, embed and search the `documents` collection for each passage of `benchmark`, in one scan."""
+    """Chunk, embed and search the `documents` collection for each passage of `benchmark`.
+
+    Only keys and scores leave the scan. The winners' text is cut from their documents afterwards.
+    """
     data = Dataset(spark, data_dir)
-    texts = spread(data["documents"].select("doc_id", "source", "text"), "doc_id")
+    documents = data["documents"].select("doc_id", "source", "text")
     passages = data["benchmark"].selectExpr("item_id AS question_id", "text AS question")
-    chunks = explode_chunks(texts, "text").drop("chunk_length")
+    chunks = explode_chunks(spread(documents.drop("source"), "doc_id"), "text").drop("chunk_length")
     hits = _search_texts(asking_for(passages, num_results), chunks, ("doc_id", "chunk_index"))
-    return hits.selectExpr("question_id AS item_id", "hit_rank", "doc_id", "chunk_index", "score", "chunk", "source")
+    found = with_details(checkpoint_counted(hits), documents, "doc_id")
+    found = found.withColumn("chunk", DEFAULT_CHUNKING.chunk_at(F.col("text"), F.col("chunk_index")))
+    return found.selectExpr("question_id AS item_id", "hit_rank", "doc_id", "chunk_index", "score", "chunk", "source")
 
 
 def search_as_of(
@@ -76,7 +97,7 @@ def search_as_of(
 def retrieval_quality(spark: SparkSession, data_dir: str, num_results: int = 5) -> DataFrame:
     """Measure, per policy area, how often the suite's retrieved chunks come from the area asked about."""
     data = Dataset(spark, data_dir)
-    return reports.retrieval_quality(data["suite_questions"], data.searchable(), DIMENSIONS, num_results)
+    return reports.retrieval_quality(data["suite_questions"], data.searchable(in_place=True), DIMENSIONS, num_results)
 
 
 def related_documents(spark: SparkSession, data_dir: str, num_results: int = 3) -> DataFrame:
@@ -88,9 +109,9 @@ def related_documents(spark: SparkSession, data_dir: str, num_results: int = 3)
 def build_vector_index(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Build a stored index over Gold with a folder per cell, and return each entry's cell and distance from it."""
     gold = Dataset(spark, data_dir)["chunk_embeddings"]
-    layout = Layout(seed, rough=False, shelf_rows=1)
+    layout = Layout(CellOptions(seed=seed, rough=False), shelf_rows=1)
     index = VectorIndex(spark, scratch_folder(spark, "index")).build(gold, DIMENSIONS, layout)
-    return index.entries.read().select("chunk_key", "cell", "distance")
+    return index.read().select("chunk_key", "cell", "distance")
 
 
 def search_vector_index(spark: SparkSession, data_dir: str, num_results: int = 5) -> DataFrame:
@@ -105,10 +126,10 @@ def sync_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     index = stored_index(data["index_entries"])
     values = F.struct(*ENTRY_COLUMNS[1:])
-    before = index.entries.read().select("chunk_key", values.alias("old"), F.col("cell").alias("old_cell"))
+    before = index.read().select("chunk_key", values.alias("old"), F.col("cell").alias("old_cell"))
     index.sync(data["chunk_embeddings"])
     action = F.when(F.col("old").isNull(), "inserted").when(F.col("old") == values, "kept").otherwise("updated")
-    after = index.entries.read().join(before, "chunk_key", "left")
+    after = index.read().join(before, "chunk_key", "left")
     return after.select("chunk_key", action.alias("action"), *ENTRY_COLUMNS[1:], "old_cell", "cell")
 
 
@@ -117,19 +138,39 @@ def index_recall_curve(
 ) -> DataFrame:
     """Measure recall against the share of the index searched, to choose how many cells to probe."""
     data = Dataset(spark, data_dir)
-    index = CellIndex.build(data.searchable().select("chunk_key", "embedding"), DIMENSIONS)
+    corpus = data.searchable(in_place=True).select("chunk_key", "embedding")
+    index = CellIndex.build(corpus, DIMENSIONS, CellOptions(rough=False))
     return index.recall_curve(asking_for(data["suite_questions"], num_results), Ranking(DIMENSIONS), probe_counts)
 
 
 def compressed_index_search(spark: SparkSession, data_dir: str, num_results: int = 5) -> DataFrame:
     """Store Gold's vectors in about a quarter of their size, and answer the suite from that copy alone."""
     data = Dataset(spark, data_dir)
-    codes = compress(data.searchable().select("chunk_key", "embedding"), DIMENSIONS)
+    codes = compress(data.searchable(in_place=True).select("chunk_key", "embedding"), DIMENSIONS)
     stored = scratch_table(spark, "compressed-index").overwrite(codes)
     hits = search_compressed(asking_for(data["suite_questions"], num_results), stored.read(), DIMENSIONS)
     return hits.select("question_id", "hit_rank", "chunk_key", F.col("score").alias("estimated_score"))
 
 
+def lookup_one_question(spark: SparkSession, data_dir: str, num_results: int = 3) -> DataFrame:
+    """Index the offline Gold, then find the sources of each preset question in a call of its own.
+
+    A call reads at most half of the vectors, or 2,000 if that is more, and usually far fewer.
+    """
+    data, embedder = Dataset(spark, data_dir), HashingEmbedder(OFFLINE_DIMENSIONS)
+    layout = Layout(WORD_COUNT_CELLS, shelf_rows=1, with_text=True)
+    rows = searchable_rows(data["offline_embeddings"], OFFLINE_DIMENSIONS, embedder.name)
+    entries = checkpoint_counted(rows.select(*layout.columns))
+    index = VectorIndex(spark, scratch_folder(spark, "index")).load(entries, OFFLINE_DIMENSIONS, layout)
+
+    nothing, budget = spark.createDataFrame([], _LOOKUP_COLUMNS), max(entries.count // 2, 2_000)
+    calls = (
+        look_up(index, embedder, asked.question, num_results, budget).withColumn("preset", F.lit(asked.preset))
+        for asked in data["question_presets"].toLocalIterator()
+    )
+    return reduce(DataFrame.union, (hits.select(*nothing.columns) for hits in calls), nothing.limit(0))
+
+
 def stored_index(entries: DataFrame) -> VectorIndex:
     """A new stored index that holds `entries`."""
     spark = entries.sparkSession

@@ -79,6 +79,7 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
             {"doc_id": 20 - n, "text": text, "source": draw.choice(FILES)} for n, text in enumerate(texts * 2)
         ],
         "benchmark": [{"item_id": number, "text": text} for number, text in enumerate(texts)],
+        "offline_embeddings": _with_copies(draw, _offline(_gold(draw, history))),
     }
 
 
@@ -148,7 +149,9 @@ def _landing_files(draw: random.Random, texts: list) -> list[dict]:
 
     bodies = ["", " \r\n\t", "\u00a0", "[ ]", "{}", "null", "7", '"{}"', "[{}, 1]", "[{}, null]", "[[{}]]", "<html>"]
     bodies += ['{"content": "cut', '{"path": "a"} {"path": "b"}', '{"path": "a"}]', '{"path": "a"}, {"path": "b"}']
-    bodies += [json.dumps({"source_file": 7, "path": True, "category": [1, 2], "content": texts[5]})]
+    # Without spaces, since DuckDB respells nested values so and ingestion keeps them as written.
+    no_strings = {"source_file": 7, "path": True, "category": [1, 2], "content": texts[5]}
+    bodies += [json.dumps(no_strings, separators=(",", ":"))]
     bodies += [json.dumps(document(), indent=2) for _ in range(15)]
     bodies += [json.dumps([document(), *[document()] * 2], ensure_ascii=False) for _ in range(15)]
     draw.shuffle(bodies)
@@ -199,6 +202,16 @@ def _gold(draw: random.Random, history: list[dict]) -> list[dict]:
     return list(rows.values())
 
 
+def _offline(gold: list[dict]) -> list[dict]:
+    """The rows with vectors twice as long, mostly of the offline model."""
+    return [
+        row
+        | {"embedding": row["embedding"] and row["embedding"] * 2}
+        | {"embedding_model": "hash-128" if row["embedding_model"] == "enc-v2" else "crc-128"}
+        for row in gold
+    ]
+
+
 def _index_entries(draw: random.Random, gold: list[dict]) -> list[dict]:
     entries = {}
     for row in gold:

@@ -12,14 +12,17 @@ def read(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
-def is_usable(vector: list | None) -> bool:
-    return bool(vector and len(vector) == 64 and None not in vector and np.isfinite(vector).all() and any(vector))
+def is_usable(vector: list | None, size: int = 64) -> bool:
+    return bool(vector and len(vector) == size and None not in vector and np.isfinite(vector).all() and any(vector))
 
 
 def searchable(data_dir: str, model: str | None = None) -> dict[str, dict]:
-    by_time = sorted(read(data_dir, "chunk_embeddings"), key=lambda row: row["embedded_at"])
-    latest = {row["chunk_key"]: row for row in by_time}
-    usable = {key: row for key, row in latest.items() if is_usable(row["embedding"])}
+    return searchable_among(read(data_dir, "chunk_embeddings"), model, 64)
+
+
+def searchable_among(gold: list[dict], model: str | None, size: int) -> dict[str, dict]:
+    latest = {row["chunk_key"]: row for row in sorted(gold, key=lambda row: row["embedded_at"])}
+    usable = {key: row for key, row in latest.items() if is_usable(row["embedding"], size)}
     return {key: row for key, row in usable.items() if model in (None, row["embedding_model"])}
 
 

@@ -6,10 +6,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from policyloom.plans import asking, embeddings, ingestion, learning, search, streams
+from policyloom.plans import asking, embeddings, ingestion, layers, layers_sql, learning, search, streams
 from policyloom.plans.dataset_sql import BRONZE, LIVE
 from tests import brute_force
-from tests.brute_force import Cosines, is_usable, question_vectors, read, searchable, unit
+from tests.brute_force import Cosines, is_usable, question_vectors, read, searchable, searchable_among, unit
 from tests.compare import run_sql
 
 
@@ -103,6 +103,45 @@ def test_index_search_gives_true_scores_and_high_recall(spark, data_dir):
     assert np.mean(reached) >= 0.95
 
 
+def hashed_questions(data_dir: str, table: str, key: str) -> dict:
+    vectors = {row[key]: brute_force.hashed(row["question"], 128) for row in read(data_dir, table)}
+    return {question: vector for question, vector in vectors.items() if any(vector)}
+
+
+def test_single_lookups_find_nearly_the_best_sources(spark, data_dir):
+    corpus = searchable_among(read(data_dir, "offline_embeddings"), "hash-128", 128)
+    questions = hashed_questions(data_dir, "question_presets", "preset")
+    cosines = Cosines(questions, vectors_of(corpus))
+    found = grouped(search.lookup_one_question(spark, data_dir).collect(), "preset")
+    assert found.keys() == questions.keys()
+    for preset, hits in found.items():
+        assert_ranked(hits, "chunk_key", "score", 3)
+        for hit in hits:
+            assert hit.score == pytest.approx(cosines.of(preset, hit.chunk_key), abs=6e-7)
+            assert hit.score >= cosines.kth_best(preset, hit.hit_rank) - 0.05
+            assert hit.chunk == corpus[hit.chunk_key]["chunk"] and 3 <= hit.vectors_read <= len(corpus)
+
+
+def test_an_update_goes_live_through_the_index(spark, data_dir):
+    before = searchable_among(read(data_dir, "offline_embeddings"), "hash-128", 128)
+    after = searchable_among(run_sql(layers_sql.REFRESHED_OFFLINE_GOLD, data_dir).to_pylist(), "hash-128", 128)
+    copied = ("source_file", "category", "embedding")
+    updated = sum(any(before[key][name] != after[key][name] for name in copied) for key in before.keys() & after)
+    questions = hashed_questions(data_dir, "suite_questions", "question_id")
+    cosines, reached = Cosines(questions, vectors_of(after)), []
+    rows = layers.refresh_sync_smoke_test(spark, data_dir).collect()
+    assert len(rows) == len(read(data_dir, "suite_questions"))
+    for row in rows:
+        assert row[4:] == (len(after.keys() - before), updated, len(before.keys() - after), len(after))
+        assert row.status == ("ok" if row.question_id in questions else "no_hits")
+        if row.status == "ok":
+            assert len(set(row.chunk_keys)) == 5
+            assert row.answer == "{chunk} ({source_file})".format_map(after[row.chunk_keys[0]])
+            fifth_best = cosines.kth_best(row.question_id, 5)
+            reached += [cosines.of(row.question_id, key) >= fifth_best - 1e-6 for key in row.chunk_keys]
+    assert np.mean(reached) >= 0.95
+
+
 def test_index_cells_are_stable_clusters(spark, data_dir):
     corpus = searchable(data_dir)
     rows = search.build_vector_index(spark, data_dir).collect()

@@ -21,6 +21,7 @@ from policyloom.llm import warc
 from policyloom.llm.documents import ranked_id, utf8
 from policyloom.operators.skew import HOT_KEYS, ROWS_PER_LANE, lookup_join
 from policyloom.scratch import checkpoint
+from policyloom.sources.catalog import sql_string
 from policyloom.sources.files import FileStore
 
 _HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -56,7 +57,8 @@ def archive_pages(
     payloads = payloads.withColumn("digest", _address(F.col("payload")))
     measured = payloads.withColumns({"sha1": F.sha1("payload"), "size": F.length("payload")}).drop("payload")
     facts = checkpoint(measured.withColumn("record_id", warc.record_id(F.col("id"), F.col("url"), F.col("digest"))))
-    originals = facts.groupBy("digest").agg(F.min(F.struct(ranked_id("id"), "record_id"))["record_id"].alias("original"))
+    first = F.min(F.struct(ranked_id("id"), "record_id"))
+    originals = facts.groupBy("digest").agg(first["record_id"].alias("original"))
 
     revisit = (F.col("record_id") != F.col("original")) & (F.col("size") >= min_revisit_bytes)
     fields = {
@@ -69,7 +71,8 @@ def archive_pages(
         "WARC-Profile": F.when(revisit, warc.IDENTICAL_PAYLOAD),
         "WARC-Refers-To": F.when(revisit, F.col("original")),
     }
-    header = warc.compose_header(fields, F.format_string(_HTTP_HEADER, "size"), F.when(revisit, 0).otherwise(F.col("size")))
+    stored_bytes = F.when(revisit, 0).otherwise(F.col("size"))
+    header = warc.compose_header(fields, F.format_string(_HTTP_HEADER, "size"), stored_bytes)
     headers = lookup_join(facts, originals, "digest", "inner", ["record_id"])
     _write(
         headers.select(header.alias("header"), F.when(~revisit, F.col("digest")).alias("digest")),
@@ -85,7 +88,8 @@ def read_records(spark: SparkSession, folder: str, hot_uses: int = ROWS_PER_LANE
     more than `hot_uses` times move: they are copied to several tasks. A missing or altered payload raises.
     """
     headers, payloads = spark.read.parquet(f"{folder}/headers"), _payloads(spark, folder)
-    hot = checkpoint(payloads.where(F.col("uses") > hot_uses).orderBy(F.desc("uses"), "digest").select("digest").limit(HOT_KEYS))
+    most_used = payloads.where(F.col("uses") > hot_uses).orderBy(F.desc("uses"), "digest")
+    hot = checkpoint(most_used.select("digest").limit(HOT_KEYS))
     wanted = headers.select(F.struct("*").alias("row"), "digest")
     filled = wanted.where("digest IS NOT NULL")
     joined = filled.join(F.broadcast(hot), "digest", "left_anti").join(payloads, "digest", "left")
@@ -96,7 +100,8 @@ def read_records(spark: SparkSession, folder: str, hot_uses: int = ROWS_PER_LANE
 
     damage = F.concat(F.lit("Missing or altered payload "), F.hex("digest"))
     verified = F.when(_address(F.col("payload")) == F.col("digest"), F.col("payload")).otherwise(F.raise_error(damage))
-    whole = joined.select("row", verified.alias("payload")).union(wanted.where("digest IS NULL").select("row", F.lit(b"")))
+    bare = wanted.where("digest IS NULL").select("row", F.lit(b""))
+    whole = joined.select("row", verified.alias("payload")).union(bare)
     return whole.select("row.*", "payload").drop("digest").withColumn("record", warc.record_bytes())
 
 
@@ -150,11 +155,11 @@ def _write(headers: DataFrame, payloads: DataFrame, folder: str) -> None:
 def _payloads(spark: SparkSession, folder: str) -> DataFrame:
     files = FileStore(spark, folder)
     buckets = int(json.loads(files.read_text(f"{folder}/archive.json"))["buckets"])
-    location = files.qualified(f"{folder}/payloads").replace("\\", "\\\\").replace("'", "\\'")
+    location = sql_string(files.qualified(f"{folder}/payloads"))
     with _passing_table(spark) as table:
         spark.sql(
             f"CREATE TABLE {table} (digest binary, payload binary, uses bigint) USING parquet "
-            f"CLUSTERED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'"
+            f"CLUSTERED BY (digest) INTO {buckets} BUCKETS LOCATION {location}"
         )
         return spark.table(table)
 

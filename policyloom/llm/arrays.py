@@ -4,7 +4,7 @@ Many sequences are held end to end in one array. Their `offsets` have one more e
 sequences: sequence `i` is `values[offsets[i]:offsets[i + 1]]`.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -118,3 +118,15 @@ def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def decoded(texts: pa.Array) -> list[str]:
     """UTF-8 values as strings. Invalid bytes become replacement characters."""
     return [text.decode(errors="replace") for text in texts.to_pylist()]
+
+
+class CharacterMap(dict):
+    """A table for `str.translate` that asks `rule` about each character the first time that it meets it."""
+
+    def __init__(self, rule: Callable[[str], str]):
+        super().__init__()
+        self._rule = rule
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self._rule(chr(code))
+        return self[code]

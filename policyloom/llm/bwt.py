@@ -61,7 +61,10 @@ def collection_transform(
             step = _with_empty_suffixes(step, np.flatnonzero(lengths == start))
             symbols = symbol_of[strings[step.strings, start - 1]] if start else np.full(len(lengths), _START, dtype)
             size += len(symbols)
-            with files.open_input_stream(_file_name(start + 1)) as old, files.open_output_stream(_file_name(start)) as new:
+            with (
+                files.open_input_stream(_file_name(start + 1)) as old,
+                files.open_output_stream(_file_name(start)) as new,
+            ):
                 longer = _extend(_rewrite(old, new, step, symbols, size, block_rows), step, symbols, counts)
             step = longer if start else step
         with files.open_input_stream(_file_name(0)) as final:

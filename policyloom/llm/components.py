@@ -58,7 +58,8 @@ def connect_similar(members: DataFrame, payloads: DataFrame, similar: Similar) -
     then compared with all its blocks.
     """
     totals = F.count("*").alias("members"), F.sum("weight").alias("load")
-    groups = checkpoint_counted(members.groupBy("group").agg(*totals).where("members > 1"), split=F.count_if(F.expr("load > 1")))
+    crowds = members.groupBy("group").agg(*totals).where("members > 1")
+    groups = checkpoint_counted(crowds, split=F.count_if(F.col("load") > 1))
     grouped = checkpoint(lookup_join(members, groups.rows, "group", "inner", ["node"], counted_in="members"))
 
     blocks = F.ceil("load")

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from policyloom.llm import latent
 from policyloom.llm.arrays import offsets_of, packed, small_batches, unpacked
-from policyloom.llm.documents import hashed_share, row_key, utf8, without_rows
+from policyloom.llm.documents import hashed_share, keyed_texts, utf8, without_rows
 from policyloom.llm.latent import PASSAGE_WORDS, STRIDE_WORDS, LatentSpace
 from policyloom.matrices import slices, squared_norms
 from policyloom.scratch import Counted, checkpoint_counted
 
 _PASSAGES = "item_id bigint, words binary, answer binary, words_left int, features binary"
-_LEAKS = "row_key struct<id: bigint, version: bigint>, item_id bigint, word_start bigint, overlap double, answered boolean"
+_LEAKS = "row_key struct<id: long, version: long>, item_id long, word_start long, overlap double, answered boolean"
 
 # Besides the benchmark's words, the latent space knows this many of the corpus's commonest.
 _COMMON_TERMS = 2048
@@ -55,15 +55,22 @@ class LeakRules:
     block_passages: int = 2048
 
 
+DEFAULT_RULES = LeakRules()
+
+
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rules: LeakRules = DEFAULT_RULES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
-    """A row per document and leaked item: `row_key`, `item_id`, and of the best place `word_start`, `overlap`, `answered`.
+    """A row per document and leaked item: `row_key`, `item_id`, `word_start`, `overlap` and `answered`.
 
     `benchmark` has `item_id`, `text` and perhaps `answer`. Words are runs of letters and digits in lower case, so
     punctuation and spacing hide nothing. The corpus is never shuffled.
     """
-    texts = docs.select(row_key(id_col, text_col).alias("row_key"), utf8(text_col).alias("text"))
+    texts = keyed_texts(docs, id_col, text_col).drop("id")
     passages = checkpoint_counted(_item_passages(benchmark, rules))
     if not passages.count:
         return docs.sparkSession.createDataFrame([], _LEAKS)
@@ -83,7 +90,11 @@ def find_leaks(
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rules: LeakRules = DEFAULT_RULES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """For every row: its id, `contaminated`, the sorted `item_ids` that leaked into it and their greatest `overlap`.
 
@@ -93,8 +104,7 @@ def flag_contaminated(
     """
     by_document = find_leaks(docs, benchmark, rules, id_col, text_col).groupBy("row_key")
     leaks = by_document.agg(F.array_sort(F.collect_set("item_id")).alias("items"), F.max("overlap").alias("overlap"))
-    rows = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row_key"))
-    return rows.join(leaks, "row_key", "left").select(
+    return keyed_texts(docs, id_col, text_col).join(leaks, "row_key", "left").select(
         F.col("id").alias(id_col),
         F.col("items").isNotNull().alias("contaminated"),
         F.coalesce("items", F.array()).alias("item_ids"),
@@ -103,14 +113,18 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rules: LeakRules = DEFAULT_RULES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """The whole rows of `docs` that `flag_contaminated` finds clean, repeats included."""
     return without_rows(docs, find_leaks(docs, benchmark, rules, id_col, text_col), id_col, text_col)
 
 
 def common_subsequence(masks: dict[int, int], length: int, words: list[int]) -> int:
-    """The longest common subsequence of `words` and a sequence given as each word's bit mask of places (Hyyrö, 2004)."""
+    """How many words of a sequence are in `words` in order, given each one's bit mask of places (Hyyrö, 2004)."""
     unmatched = everything = (1 << length) - 1
     for mask in filter(None, map(masks.get, words)):
         matched = unmatched & mask
@@ -167,14 +181,16 @@ class _Search:
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of leaks for batches of `row_key` and `text`."""
         rules = self._rules
+        least = min(rules.min_overlap, rules.min_overlap_with_answer)
         for batch in small_batches(batches):
             words, offsets = latent.word_hashes(batch["text"])
             best: dict[tuple[int, int | None], tuple[float, bool, int]] = {}
             for text, start, passage in self._candidates(words, offsets):
                 own_words = words[offsets[text] : offsets[text + 1]]
-                overlap, answered = passage.check(own_words, start, min(rules.min_overlap, rules.min_overlap_with_answer))
+                overlap, answered = passage.check(own_words, start, least)
                 if overlap >= rules.min_overlap or (answered and overlap >= rules.min_overlap_with_answer):
-                    best[text, passage.item_id] = max(best.get((text, passage.item_id), ()), (overlap, answered, -start))
+                    leak = text, passage.item_id
+                    best[leak] = max(best.get(leak, ()), (overlap, answered, -start))
             if best:
                 (texts, items), (overlaps, answers, starts) = zip(*best), zip(*best.values())
                 columns = [batch["row_key"].take(list(texts)), pa.array(items, pa.int64()), -np.array(starts)]

@@ -55,8 +55,8 @@ def with_text_results(
         function = None
         for texts in batches:
             function = function or prepare()
-            parts = [pa.StructArray.from_arrays(function(texts[rows]), names) for rows in byte_slices(texts, slice_bytes)]
-            yield pa.concat_arrays(parts)
+            results = (function(texts[rows]) for rows in byte_slices(texts, slice_bytes))
+            yield pa.concat_arrays([pa.StructArray.from_arrays(columns, names) for columns in results])
 
     result = unused_name(docs, "_result")
     # Spark evaluates a deterministic function a second time when a later filter reads its result.
@@ -70,6 +70,11 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.struct(ranked_id(id_col).alias("id"), F.xxhash64(utf8(text_col)).alias("version"))
 
 
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Each row's `id`, `row_key` and `text` in UTF-8, and none of the caller's columns."""
+    return docs.select(F.col(id_col), row_key(id_col, text_col), utf8(text_col)).toDF("id", "row_key", "text")
+
+
 def without_rows(docs: DataFrame, unwanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """`docs` less the rows whose `row_key` is in the column `row_key` of `unwanted`."""
     keys = checkpoint_counted(unwanted.select("row_key"))

@@ -4,7 +4,8 @@
     folder/directory          each bucket's key prefix and local depth
 
 The directory maps the leading bits of a text's hash key to a bucket. One task owns each bucket. It
-chains the texts that share a key and compares their bytes, so no result rests on a hash being unique.
+chains the texts that share a key and compares their bytes, so keys may collide freely. Documents
+find their entry again by SHA-256, which spares a second shuffle of their text.
 """
 
 import hashlib
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyloom.llm.arrays import small_batches
-from policyloom.llm.documents import kept_once, row_key, utf8
+from policyloom.llm.documents import kept_once, keyed_texts, utf8
 from policyloom.operators.skew import lookup_join
 from policyloom.scratch import checkpoint_counted, scratch_folder
 
@@ -52,7 +53,8 @@ class Directory:
         while unchecked:
             bucket = unchecked.pop()
             prefix, local = buckets[bucket]
-            if local == finest or below[(prefix + 1) << (finest - local)] - below[prefix << (finest - local)] <= capacity:
+            span = 1 << (finest - local)
+            if span == 1 or below[(prefix + 1) * span] - below[prefix * span] <= capacity:
                 continue
             if local == depth:
                 depth, slots = depth + 1, np.repeat(slots, 2)
@@ -99,9 +101,8 @@ def build_index(
     if keep not in ("max", "min"):
         raise ValueError(f"keep must be 'max' or 'min', not {keep!r}")
     spark = docs.sparkSession
-    rows = docs.select(
-        utf8(text_col).alias("text"), F.col(id_col).cast("long").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
-    )
+    singles = docs.select(utf8(text_col), F.col(id_col).cast("long"), F.lit(1).cast("long"))
+    rows = singles.toDF("text", "keep_id", "group_size")
     if earlier is not None:
         rows = rows.union(earlier.entries().select(*rows.columns))
     rows = rows.withColumn("key", F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits))
@@ -138,11 +139,7 @@ def find_copies(
     """
     spark = docs.sparkSession
     index = index or build_index(docs, scratch_folder(spark, "text-index"), id_col=id_col, text_col=text_col)
-    probes = docs.select(
-        F.col(id_col).alias("id"),
-        F.sha2(utf8(text_col), 256).alias("text_sha256"),
-        row_key(id_col, text_col).alias("row_key"),
-    )
+    probes = keyed_texts(docs, id_col, text_col).withColumn("text_sha256", F.sha2("text", 256)).drop("text")
     groups = index.entries().select("text_sha256", "keep_id", "group_size")
     found = lookup_join(probes, groups, "text_sha256", "left", ["id"], counted_in="group_size")
     kept = F.col("id").eqNullSafe(F.col("keep_id")).alias("kept")

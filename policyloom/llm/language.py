@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.llm import kneser_ney
-from policyloom.llm.arrays import code_points, decoded, packed, small_batches, unpacked
+from policyloom.llm.arrays import CharacterMap, code_points, decoded, packed, small_batches, unpacked
 from policyloom.llm.documents import hashed_share, utf8, with_text_results
-from policyloom.llm.lexicon import CharacterMap
 from policyloom.matrices import to_matrix, to_vectors
 from policyloom.scratch import checkpoint
 
@@ -152,7 +151,8 @@ def _smooth(counts: pa.Table, order: int) -> LanguageModels:
     levels = {}
     for language in sorted(counts["lang"].unique().to_pylist()):
         own = counts.filter(pc.equal(counts["lang"], language))
-        levels[language] = kneser_ney.estimate(unpacked(own["gram"], np.uint32).reshape(-1, order), np.asarray(own["n"]))
+        grams = unpacked(own["gram"], np.uint32).reshape(-1, order)
+        levels[language] = kneser_ney.estimate(grams, np.asarray(own["n"]))
     return LanguageModels(order, levels)
 
 
@@ -179,7 +179,8 @@ def _calibrate(trial: LanguageModels, held_out: DataFrame, rejection_rate: float
     excess = np.where(np.isfinite(excess), excess, 0)
     deviation = 1.4826 * np.median(np.abs(excess))
     limit = max(np.quantile(excess, 1 - rejection_rate, method="higher"), _MIN_DEVIATIONS * deviation)
-    return replace(trial, usual_bits=usual, max_excess=float(limit), sharpness=float(min(_SHARPNESS_GRID, key=log_loss)))
+    sharpness = float(min(_SHARPNESS_GRID, key=log_loss))
+    return replace(trial, usual_bits=usual, max_excess=float(limit), sharpness=sharpness)
 
 
 def _posterior(bits: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:

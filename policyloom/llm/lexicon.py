@@ -3,10 +3,12 @@
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import ahocorasick
 
+from policyloom.llm.arrays import CharacterMap
+
 # Lower-case Cyrillic and Greek letters, and the Latin letters that they or their capitals pass for.
 HOMOGLYPHS = {
     **dict(zip("авекмнорстухѕіјһԁԛԝ", "abekmhopctyxsijhdqw")),
@@ -19,17 +21,6 @@ STAND_INS = str.maketrans("013457@$", "oieastas")
 _STAND_IN_RUN = re.compile(r"[0-9@$]+")
 
 
-class CharacterMap(dict):
-    """A table for `str.translate` that asks `rule` about each character the first time that it meets it."""
-
-    def __init__(self, rule: Callable[[str], str]):
-        self._rule = rule
-
-    def __missing__(self, code: int) -> str:
-        self[code] = self._rule(chr(code))
-        return self[code]
-
-
 def _plain_character(character: str) -> str:
     category = unicodedata.category(character)
     if category == "Cf":

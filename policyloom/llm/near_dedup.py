@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.llm.components import connect_similar
-from policyloom.llm.documents import kept_once, row_key, utf8, with_text_results
+from policyloom.llm.documents import kept_once, keyed_texts, with_text_results
 from policyloom.llm.minhash import Resemblance
 from policyloom.operators.skew import lookup_join, sieve, top_per_key
 from policyloom.scratch import checkpoint, checkpoint_counted, store
@@ -18,10 +18,12 @@ from policyloom.scratch import checkpoint, checkpoint_counted, store
 BLOCK_TEXTS = 1024
 BLOCK_BYTES = 2 * 2**20
 
+DEFAULT_RESEMBLANCE = Resemblance()
+
 
 def find_near_copies(
     docs: DataFrame,
-    resemblance: Resemblance = Resemblance(),
+    resemblance: Resemblance = DEFAULT_RESEMBLANCE,
     block_texts: int = BLOCK_TEXTS,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -33,10 +35,11 @@ def find_near_copies(
     row get the same result, and rows that merely tie in id are judged apart. Other columns are ignored, and no
     rows give no rows. `block_texts` shapes the work and never the result.
     """
-    texts = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row_key"), utf8(text_col).alias("text"))
+    texts = keyed_texts(docs, id_col, text_col)
     measured = texts.withColumns({"digest": F.unhex(F.sha2("text", 256)), "size": F.length("text")})
     sketch_columns = "n_shingles bigint, signature binary, bands array<bigint>"
-    sketches = store(with_text_results(measured, "text", sketch_columns, lambda: resemblance.sketch).drop("text"), "sketches")
+    sketched = with_text_results(measured, "text", sketch_columns, lambda: resemblance.sketch)
+    sketches = store(sketched.drop("text"), "sketches")
     distinct = top_per_key(sketches.where("n_shingles > 0"), ["digest"], ["row_key"], 1).drop("_rank")
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
@@ -56,13 +59,14 @@ def find_near_copies(
     firsts = linked.groupBy("label").agg(F.min("id").alias("first"))
     named = lookup_join(linked.drop("id"), firsts, "label", "inner", ["node"])
     by_text = nodes.join(named, "node", "left").select("digest", F.coalesce("first", "id").alias("first"))
-    found = lookup_join(sketches, by_text, "digest", "left", ["id"]).withColumn("component_id", F.coalesce("first", "id"))
+    joined = lookup_join(sketches, by_text, "digest", "left", ["id"])
+    found = joined.withColumn("component_id", F.coalesce("first", "id"))
     kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
     return found.select(F.col("id").alias(id_col), "n_shingles", "component_id", kept, "row_key")
 
 
 def drop_near_copies(
-    docs: DataFrame, resemblance: Resemblance = Resemblance(), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, resemblance: Resemblance = DEFAULT_RESEMBLANCE, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The whole rows of `docs` that `find_near_copies` keeps, once each even if repeated."""
     return kept_once(docs, find_near_copies(docs, resemblance, id_col=id_col, text_col=text_col), id_col, text_col)

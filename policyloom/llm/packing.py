@@ -6,10 +6,10 @@ from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policyloom.llm.documents import TextFunction, row_key, utf8, with_text_results
+from policyloom.llm.documents import TextFunction, keyed_texts, with_text_results
 from policyloom.llm.tokens import Tokenizer
 from policyloom.scratch import checkpoint_counted
 
@@ -87,8 +87,7 @@ def pack_documents(
         count = tokenizer.counter()
         return lambda texts: [pa.array(count(texts))]
 
-    texts = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row_key"), utf8(text_col).alias("text"))
-    counted = with_text_results(texts, "text", "tokens bigint", prepare)
+    counted = with_text_results(keyed_texts(docs, id_col, text_col), "text", "tokens bigint", prepare)
     cut = counted.withColumn("token_start", F.explode(F.sequence(F.lit(0), F.col("tokens") - 1, F.lit(longest))))
     size = F.least(F.col("tokens") - F.col("token_start"), F.lit(longest)).cast("int")
     pieces = checkpoint_counted(cut.select("id", "row_key", "token_start", size.alias("n_tokens")))
@@ -119,15 +118,16 @@ def token_sequences(
         encode = tokenizer.encoder()
         return lambda texts: [encode(texts)]
 
-    # A document's own pieces are the only ones gathered here.
+    def with_tokens(piece: Column) -> Column:
+        return piece.withField("tokens", F.slice("whole", piece.token_start.cast("int") + 1, piece.n_tokens))
+
+    # A document's own pieces are the only ones gathered here, and below a sequence's own.
     plans = placements.groupBy("row_key").agg(F.collect_list(F.struct("*")).alias("pieces"))
-    texts = docs.select(row_key(id_col, text_col).alias("row_key"), utf8(text_col).alias("text"))
-    encoded = with_text_results(texts.dropDuplicates(["row_key"]).join(plans, "row_key"), "text", "all array<int>", prepare)
-    filled = F.transform(
-        "pieces", lambda piece: piece.withField("tokens", F.slice("all", piece.token_start.cast("int") + 1, piece.n_tokens))
-    )
-    sequences = encoded.select(F.inline(filled)).groupBy("sequence_id", "sequence_length")
-    ordered = sequences.agg(F.array_sort(F.collect_list(F.struct("sequence_offset", "n_tokens", "tokens"))).alias("pieces"))
+    texts = keyed_texts(docs, id_col, text_col).dropDuplicates(["row_key"]).join(plans, "row_key")
+    encoded = with_text_results(texts, "text", "whole array<int>", prepare)
+    in_order = F.array_sort(F.collect_list(F.struct("sequence_offset", "n_tokens", "tokens"))).alias("pieces")
+    pieces = encoded.select(F.inline(F.transform("pieces", with_tokens)))
+    ordered = pieces.groupBy("sequence_id", "sequence_length").agg(in_order)
     tokens = F.flatten("pieces.tokens")
     padding = F.array_repeat(F.lit(tokenizer.end_of_text), F.col("sequence_length") - F.size(tokens))
     return ordered.select(

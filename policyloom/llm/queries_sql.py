@@ -32,14 +32,16 @@ FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))"""
 
 NEAR_DUPLICATES = rf"""
 WITH RECURSIVE
-worded AS (SELECT doc_id, regexp_extract_all(translate(text, {_LOWER_CASE}), '[^\x20\x09-\x0D]+') AS words FROM documents),
+worded AS (
+    SELECT doc_id, regexp_extract_all(translate(text, {_LOWER_CASE}), '[^\x20\x09-\x0D]+') AS words FROM documents),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, unnest(list_transform(range(1, greatest(len(words) - 1, 2)),
                                                   lambda n: concat_ws(' ', words[n], words[n + 1], words[n + 2])))
                             AS shingle
     FROM worded WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-shared AS (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
+shared AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
 links AS MATERIALIZED (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * shared.n >= 85 * (x.n + y.n - shared.n)),

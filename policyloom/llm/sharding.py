@@ -134,7 +134,7 @@ def _split(groups: DataFrame, stretches: list[Stretch]) -> list[Stretch]:
     """Sum the groups of the given ascending stretches over narrower ranges of positions."""
     bits = min(max(_LOOK_BITS - len(stretches).bit_length(), 2), _SPLIT_BITS)
     lasts = constant_array([stretch.last for stretch in stretches])
-    shifts = constant_array([max((stretch.last - stretch.first).bit_length() - bits, 0) for stretch in stretches], "int")
+    shifts = constant_array([max((last - first).bit_length() - bits, 0) for first, last, _, _ in stretches], "int")
     position, number = F.col("position"), F.col("stretch")
     inside = groups.withColumn("stretch", count_up_to(position, [stretch.first for stretch in stretches]) - 1)
     parts = inside.where(position <= F.get(lasts, number)).groupBy(

@@ -72,7 +72,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON, text_col
         def score(texts: pa.Array) -> list[pa.Array]:
             log_odds, found = zip(*map(judge, decoded(texts)))
             scores = _sigmoid(np.array(log_odds))
-            return [pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)), pa.array(found, pa.list_(pa.string()))]
+            predicted = (scores >= 0.5).astype(np.int32)
+            return [pa.array(scores), pa.array(predicted), pa.array(found, pa.list_(pa.string()))]
 
         return score
 
@@ -99,7 +100,8 @@ def learn_lexicon(
     known = labels.select(F.col(id_col).alias("id"), (F.col(label_col).cast("int") > 0).alias("toxic")).dropna()
     sample = broadcast_if_small(known.orderBy(F.xxhash64("id"), "id", "toxic").limit(max_examples), max_examples)
     labelled = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text")).join(sample, "id")
-    examples = checkpoint_counted(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")), toxic=F.count_if("toxic"))
+    distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    examples = checkpoint_counted(distinct, toxic=F.count_if("toxic"))
     toxic = examples.totals["toxic"]
     if toxic in (0, examples.count):
         return start
@@ -165,7 +167,8 @@ def _fit(hits: pa.Table, prior: np.ndarray, length_power: float) -> tuple[float,
     labels = np.asarray(hits["toxic"]).astype(float)
     example = np.repeat(np.arange(len(labels)), np.asarray(pc.list_value_length(hits["terms"])))
     term = np.asarray(pc.list_flatten(hits["terms"])).astype(np.int64)
-    value = np.asarray(pc.list_flatten(hits["counts"])) / _length_factor(np.asarray(hits["words"]), length_power)[example]
+    factors = _length_factor(np.asarray(hits["words"]), length_power)
+    value = np.asarray(pc.list_flatten(hits["counts"])) / factors[example]
 
     penalty = np.append(np.where(prior > 0, 0.0, _SPARSITY), 0.0)
     lowest = np.append(np.zeros(len(prior)), -np.inf)

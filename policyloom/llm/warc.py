@@ -13,6 +13,7 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from policyloom.sources.files import FileStore
 
@@ -97,7 +98,7 @@ def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, _FILE_RECORD)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    return files.select("path", "content").mapInArrow(parse, "file string, position long, header binary, payload binary")
+    return files.select("path", "content").mapInArrow(parse, from_arrow_schema(_FILE_RECORD))
 
 
 def _records(stream: BinaryIO, path: str) -> Iterator[tuple[bytes, bytes]]:

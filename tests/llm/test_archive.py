@@ -17,7 +17,8 @@ LOOKALIKE = "é\r\n\r\nWARC/1.1\r\nWARC-Type: revisit\r\nContent-Length: 0\r\n\r
 ROWS = [
     *((n, f"http://example.com/{n}", "<p>hot</p>" if n % 3 else f"<p>{n}</p>") for n in range(30, 0, -1)),
     *[(40, None, None), (41, "", ""), (42, "http://example.com/\r\nWARC-Page-ID: 7", LOOKALIKE), (43, "x", LOOKALIKE)],
-    *[(44, "long", "ü" * 2_000_000), (45, "twice", "twice"), (45, "twice", "twice"), (None, "a", "twice"), (None, "b", "b")],
+    *[(44, "long", "ü" * 2_000_000), (45, "twice", "twice"), (45, "twice", "twice")],
+    *[(None, "a", "twice"), (None, "b", "b")],
 ]
 
 
@@ -40,7 +41,8 @@ def record(kind: str, block: bytes, content_type: str = "application/http") -> b
 def test_pages_are_read_back_from_the_archive_and_from_warc_files(spark, tmp_path, rows, min_revisit_bytes):
     folder, exported = str(tmp_path / "it's an archive"), str(tmp_path / "files")
     archive.archive_pages(documents(spark, rows, PAGES), folder, day(1), min_revisit_bytes)
-    assert spark.read.schema("payload binary").parquet(f"{folder}/payloads").count() == len({html or "" for _, _, html in rows})
+    payloads = spark.read.schema("payload binary").parquet(f"{folder}/payloads")
+    assert payloads.count() == len({html or "" for _, _, html in rows})
     records = archive.read_records(spark, folder)
     assert tuples(archive.list_pages(records)) == listing(rows, min_revisit_bytes)
 
@@ -51,7 +53,8 @@ def test_pages_are_read_back_from_the_archive_and_from_warc_files(spark, tmp_pat
 
 def test_a_record_follows_the_standard(spark, tmp_path):
     archive.archive_pages(frame(spark, [(7, "http://example.com/", "hé")], PAGES), str(tmp_path), day(2))
-    ((whole, name),) = tuples(archive.read_records(spark, str(tmp_path)).select("record", warc.header_field("WARC-Record-ID")))
+    records = archive.read_records(spark, str(tmp_path))
+    ((whole, name),) = tuples(records.select("record", warc.header_field("WARC-Record-ID")))
     block = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: 3\r\n\r\nhé"
     assert whole.decode() == (
         f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: {name}\r\nWARC-Date: 2024-01-02T00:00:00Z\r\n"
@@ -72,7 +75,8 @@ def test_foreign_records_are_rebuilt_byte_for_byte(spark, tmp_path, hot_uses):
     folder = str(tmp_path / "archive")
     archive.archive_records(warc.read_warc_files(spark, str(tmp_path)), folder)
     assert spark.read.parquet(f"{folder}/payloads").count() == 3
-    assert sorted(tuples(archive.read_records(spark, folder, hot_uses), "position", "record")) == list(enumerate(originals))
+    rebuilt = tuples(archive.read_records(spark, folder, hot_uses), "position", "record")
+    assert sorted(rebuilt) == list(enumerate(originals))
 
 
 @pytest.mark.parametrize("content", [record("response", b"whole")[:-7], b"not an archive\r\n\r\n"])

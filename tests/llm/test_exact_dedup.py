@@ -37,7 +37,8 @@ def test_the_directory_doubles_only_to_split_overfull_buckets(loads, capacity):
     def load(prefix: int, depth: int) -> int:
         return sum(size for key, size in enumerate(loads) if key >> (5 - depth) == prefix)
 
-    assert directory.depth == max(depth for _, depth in directory.buckets) and len(directory.slots) == 2**directory.depth
+    assert directory.depth == max(depth for _, depth in directory.buckets)
+    assert len(directory.slots) == 2**directory.depth
     for slot, bucket in enumerate(directory.slots):
         prefix, depth = directory.buckets[bucket]
         assert slot >> (directory.depth - depth) == prefix
@@ -59,7 +60,7 @@ def test_colliding_keys_are_told_apart_by_their_bytes(spark, tmp_path):
 
 def test_an_index_grows_by_a_later_batch(spark, tmp_path):
     first = build_index(documents(spark, ROWS[:20]), str(tmp_path / "first"), bucket_bytes=600)
-    second = build_index(documents(spark, ROWS[20:]), str(tmp_path / "second"), earlier=first, bucket_bytes=600, key_bits=5)
+    second = build_index(documents(spark, ROWS[20:]), str(tmp_path / "second"), first, bucket_bytes=600, key_bits=5)
     assert second.directory().count() > first.directory().count()
     assert tuples(find_copies(documents(spark, ROWS), second), *COLUMNS) == brute_force(ROWS)
 

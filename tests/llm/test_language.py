@@ -49,7 +49,8 @@ def test_unseen_texts_get_their_language_and_a_foreign_one_is_rejected(spark, mo
     rows = [(n, text(1000 + n, 8 + n, lang), lang) for n in range(60) for lang in (*KNOWN, "dd")]
     found = identify_language(documents(spark, rows, LABELLED), models)
     assert list(models.levels) == list(KNOWN)
-    assert set(tuples(found.where("lang != 'dd'"), "lang_pred = lang", "rejected", "score > 0.9")) == {(True, False, True)}
+    familiar = found.where("lang != 'dd'")
+    assert set(tuples(familiar, "lang_pred = lang", "rejected", "score > 0.9")) == {(True, False, True)}
     assert set(tuples(found.where("lang = 'dd'"), "lang_pred != 'und'", "rejected")) == {(True, True)}
 
 
@@ -57,7 +58,8 @@ def test_odd_rows_get_defined_results(spark, models):
     mostly_later = text(1, 2_000, "aa") + " " + text(2, 200_000, "bb")
     rows = [(1, None), (2, ""), (3, "12 + ½ ™"), (None, text(3)), (4, text(3)), (4, text(3)), (5, mostly_later)]
     docs = documents(spark, rows)
-    assert tuples(identify_language(docs, models), "doc_id", "lang_pred", "score > 0", "lang_pred = 'und' AND rejected") == [
+    found = identify_language(docs, models)
+    assert tuples(found, "doc_id", "lang_pred", "score > 0", "lang_pred = 'und' AND rejected") == [
         (1, "und", False, True),
         (2, "und", False, True),
         (3, "und", False, True),
@@ -81,4 +83,5 @@ def test_the_smallest_sample_still_has_every_language(spark):
 
 def test_without_labels_nothing_with_a_letter_is_rejected(spark):
     docs = documents(spark, [(1, "text", None), (2, "42", None)], LABELLED)
-    assert tuples(identify_language(docs, learn_languages(docs)), "lang_pred", "rejected") == [("und", False), ("und", True)]
+    found = identify_language(docs, learn_languages(docs))
+    assert tuples(found, "lang_pred", "rejected") == [("und", False), ("und", True)]

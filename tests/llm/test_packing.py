@@ -27,7 +27,7 @@ def test_counting_by_remembered_words_equals_plain_encoding(tokenizer, plain_tok
     encode, count = tokenizer.encoder(), tokenizer.counter()
 
     @settings(max_examples=400, deadline=None, database=None)
-    @given(st.lists(st.text("the's  \n\t|.1é中\xa0\u2003😀", max_size=30), min_size=1, max_size=4))
+    @given(st.lists(st.text("the's  \n\t|<>.1é中\xa0\u2003😀", max_size=30), min_size=1, max_size=4))
     def compare(texts):
         expected, batch = list(map(plain_tokens, texts)), pa.array(texts, pa.binary())
         assert encode(batch).to_pylist() == expected and count(batch).tolist() == list(map(len, expected))
@@ -57,7 +57,8 @@ def test_each_item_takes_the_tightest_bin_and_each_bin_the_cheapest_length(sizes
 
 
 def test_a_middling_length_is_opened_and_the_last_bin_shrinks():
-    assert best_fit([5000, 3000, 1500, 500, 300], DEFAULT_COSTS) == ([0, 0, 1, 1, 2], [0, 5000, 0, 1500, 0], [8192, 2048, 512])
+    bins, offsets, lengths = best_fit([5000, 3000, 1500, 500, 300], DEFAULT_COSTS)
+    assert (bins, offsets, lengths) == ([0, 0, 1, 1, 2], [0, 5000, 0, 1500, 0], [8192, 2048, 512])
 
 
 def test_sequences_hold_every_token_of_every_row(spark, tokenizer, plain_tokens):
@@ -73,7 +74,8 @@ def test_sequences_hold_every_token_of_every_row(spark, tokenizer, plain_tokens)
     pieces = [(doc_id, at, tokens[at : at + 256]) for doc_id, tokens in whole for at in range(0, len(tokens), 256)]
     assert in_order(found) == in_order(pieces)
     assert all(len(sequences[number][0]) == length for *_, number, length, _ in placed)
-    assert sum(sum(sizes) for _, sizes in sequences.values()) > 0.98 * sum(len(tokens) for tokens, _ in sequences.values())
+    filled = sum(sum(sizes) for _, sizes in sequences.values())
+    assert filled > 0.98 * sum(len(tokens) for tokens, _ in sequences.values())
     assert tuples(pack_documents(docs.repartition(5), tokenizer, COSTS, pool_pieces=150).drop("row_key")) == placed
 
 

@@ -63,7 +63,7 @@ def test_shards_are_contiguous_optimal_and_numbered_without_gaps(spark, tmp_path
     assert list(dict.fromkeys(content for _, _, content, _ in sorted(placed))) == list(groups)
     assert len({(number, content) for number, _, content, _ in placed}) == len(groups)
     counts = Counter(number for number, *_ in placed)
-    assert sorted(row[:2] for row in placed) == [(number, slot) for number in range(7) for slot in range(counts[number])]
+    assert sorted(row[:2] for row in placed) == [(n, slot) for n in range(7) for slot in range(counts[n])]
 
     write_shards(sharded.select("doc_id", "shard", "slot"), str(tmp_path / "shards"))
     assert spark.read.parquet(str(tmp_path / "shards" / "shard=3")).count() == counts[3]
@@ -75,7 +75,7 @@ def test_a_giant_group_gets_its_own_shard_and_the_rest_stay_level(spark):
 
 
 def test_odd_rows_are_all_placed(spark):
-    rows = [(1, None, 5), (4, None, None), (2, "", 0), (3, "x" * 2_000_000, 9), (3, "tie", 1), (3, "tie", 1), (None, "z", 2)]
+    rows = [(1, None, 5), (4, None, None), (2, "", 0), (3, "x" * 2_000_000, 9), *[(3, "tie", 1)] * 2, (None, "z", 2)]
     assert tuples(shard(spark, rows, 24), "doc_id", "shard", "slot", "`dotted.name`") == [
         (1, 0, 0, "extra"),
         (2, 1, 0, "extra"),

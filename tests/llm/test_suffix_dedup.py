@@ -1,3 +1,4 @@
+import math
 import os
 import random
 import re
@@ -12,7 +13,8 @@ from policyloom.llm.suffix_dedup import remove_repeats
 from tests.builders import tuples
 from tests.llm.corpus import documents, edited, in_order, text
 
-collections = st.lists(st.lists(st.sampled_from(b"\0ab\xff"), min_size=1, max_size=9).map(bytes), min_size=1, max_size=8)
+short_strings = st.lists(st.sampled_from(b"\0ab\xff"), min_size=1, max_size=9).map(bytes)
+collections = st.lists(short_strings, min_size=1, max_size=8)
 
 
 def as_matrix(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -22,7 +24,7 @@ def as_matrix(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def assert_transform_is_right(strings: list[bytes], folder, block_rows: int) -> None:
     matrix, lengths = as_matrix(strings)
-    suffixes = sorted((string[at:], -len(string), n, at) for n, string in enumerate(strings) for at in range(len(string) + 1))
+    suffixes = sorted((own[at:], -len(own), n, at) for n, own in enumerate(strings) for at in range(len(own) + 1))
     alphabet = sorted(set(matrix.ravel()))
     symbols = [alphabet.index(strings[n][at - 1]) + 1 if at else 0 for *_, n, at in suffixes]
     shared = [0] + [len(os.path.commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:])]
@@ -54,7 +56,7 @@ def test_equal_windows_and_no_others_share_a_class(tmp_path_factory, strings, wi
 
 
 def brute_force(rows: list[tuple], width: int) -> list[tuple]:
-    ranked = [(doc_id, float("inf") if doc_id is None else doc_id, (content or "").encode()) for doc_id, content in rows]
+    ranked = [(doc_id, math.inf if doc_id is None else doc_id, (content or "").encode()) for doc_id, content in rows]
     first: dict[bytes, float] = {}
     for _, rank, data in sorted(ranked, key=lambda row: row[1]):
         for at in range(len(data) - width + 1):
@@ -85,11 +87,12 @@ def awkward_rows() -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("width", "settings"), [(50, {}), (50, {"bucket_bytes": 20_000, "hot_pieces": 3}), (7, {"hot_pieces": 40}), (130, {})]
+    ("width", "options"),
+    [(50, {}), (50, {"bucket_bytes": 20_000, "hot_pieces": 3}), (7, {"hot_pieces": 40}), (130, {})],
 )
-def test_removed_bytes_match_brute_force(spark, width, settings):
+def test_removed_bytes_match_brute_force(spark, width, options):
     rows = awkward_rows()
-    assert tuples(remove_repeats(documents(spark, rows), width, **settings)) == brute_force(rows, width)
+    assert tuples(remove_repeats(documents(spark, rows), width, **options)) == brute_force(rows, width)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "short"), (2, text(1))]])

@@ -47,7 +47,7 @@ def test_the_automaton_counts_like_a_plain_search(terms, exceptions, words):
 
 def test_scores_follow_weights_length_and_exceptions(spark):
     lexicon = Lexicon({"Jerk": 4, "total fool": 1}, ["jerk chicken"], bias=-3, length_power=0.5)
-    rows = [(1, "j3rk"), (2, "Jerk chicken, total  fool"), (3, "jerk " + "fine " * 399), (4, "jerkin"), (5, "jerk jerk")]
+    rows = list(enumerate(["j3rk", "Jerk chicken, total  fool", "jerk " + "fine " * 399, "jerkin", "jerk jerk"], 1))
     scored = tuples(score_toxicity(documents(spark, rows), lexicon), "doc_id", "ln(score / (1 - score))", "terms")
     assert scored == [
         (1, pytest.approx(1), ["jerk"]),

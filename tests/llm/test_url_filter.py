@@ -80,7 +80,8 @@ def test_many_nested_rules_match_brute_force(spark):
         return host, "".join(draw.choices(["/", "/x", "/xy", "/\n"], k=draw.randint(0, steps)))
 
     rules = [(*address(3, 2), draw.choice(["allow", "block"])) for _ in range(150)]
-    rules += [(None, "/xy/x", "block"), ("b", None, "allow"), ("a", "/x", None), ("a", "/x#a", "block"), ("a?", "", "block")]
+    rules += [(None, "/xy/x", "block"), ("b", None, "allow"), ("a", "/x", None)]
+    rules += [("a", "/x#a", "block"), ("a?", "", "block")]
     pages = [(n, "http://{}{}".format(*address(4, 3)) if n % 3 else "http://a.b/x") for n in range(900)]
     pages += [(None, "http://a/"), (1, "://"), (1, "://"), (2, ""), (3, "http://É.a/" + "x" * 1_000_000)]
     judged = judge_urls(documents(spark, pages, PAGES), frame(spark, rules, RULES), default="review")
@@ -89,4 +90,5 @@ def test_many_nested_rules_match_brute_force(spark):
 
 @pytest.mark.parametrize(("pages", "rules"), [([], [("a", "/", "block")]), ([(1, "http://a/")], [])])
 def test_either_table_may_be_empty(spark, pages, rules):
-    assert tuples(judge_urls(frame(spark, pages, PAGES), frame(spark, rules, RULES))) == brute_force(pages, rules, "allow")
+    judged = judge_urls(frame(spark, pages, PAGES), frame(spark, rules, RULES))
+    assert tuples(judged) == brute_force(pages, rules, "allow")

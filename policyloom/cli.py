@@ -48,7 +48,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest new files, merge the chunk history and embed what changed."""
     locations, embedder = _locations(options), _embedder(options)
     if not options.replace_model and (other := _other_model(Table(spark, locations.gold), embedder)):
-        raise ValueError(f"Gold holds vectors of {other}; give --replace-model to embed them again with {embedder.name}")
+        raise ValueError(f"Gold holds vectors of {other}; give --replace-model to redo them with {embedder.name}")
     refresh(
         spark,
         replace(locations, landing=options.landing or locations.landing),

@@ -63,7 +63,8 @@ def search_index(index: VectorIndex, gold: DataFrame, probes: int | None = None)
     texts = gold.select("chunk_key", "chunk", "embedded_at", F.col("embedding_model").alias("gold_model"))
 
     def with_text(hits: Counted) -> DataFrame:
-        return with_details(hits, texts, latest_by="embedded_at").where("gold_model = embedding_model").drop("gold_model")
+        joined = with_details(hits, texts, latest_by="embedded_at")
+        return joined.where("gold_model = embedding_model").drop("gold_model")
 
     def search(questions: DataFrame) -> DataFrame:
         hits = checkpoint_counted(index.search(questions, probes))
@@ -79,7 +80,11 @@ def search_index(index: VectorIndex, gold: DataFrame, probes: int | None = None)
 
 
 def look_up(
-    index: VectorIndex, embedder: Embedder, question: str, num_results: int = DEFAULT_RESULTS, max_vectors: int | None = None
+    index: VectorIndex,
+    embedder: Embedder,
+    question: str,
+    num_results: int = DEFAULT_RESULTS,
+    max_vectors: int | None = None,
 ) -> DataFrame:
     """The hits for one question, from one scan of the few shelves that it needs and from no other table.
 

@@ -47,8 +47,8 @@ class Upkeep:
         """
         order = [*table.partition_by, *cluster_by]
         while (before := table.file_count) > self.max_small_files:
-            smallest = table.files().where(2 * F.col("bytes") < self.target_bytes).orderBy("bytes").limit(FILES_PER_PASS)
-            small = dict(smallest.collect())
+            smallest = table.files().where(2 * F.col("bytes") < self.target_bytes).orderBy("bytes")
+            small = dict(smallest.limit(FILES_PER_PASS).collect())
             if len(small) <= min(self.max_small_files, FILES_PER_PASS - 1):
                 return
             rows, tasks = table.read(small), max(1, sum(small.values()) // self.target_bytes)

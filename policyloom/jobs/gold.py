@@ -87,7 +87,8 @@ def refresh_gold(
     work = worklist.plan_embedding(live_chunks(history, chunking), _of_documents(gold.read(), only), model)
     chunks, written, reused = work.with_text(history, chunking).select(*CHUNK_COLUMNS), work.chunks.rows, 0
     if reuse_vectors:
-        donors = worklist.with_donors(worklist.with_text_fingerprint(chunks), gold.read(), embedder.name, embedder.dimensions)
+        texts = worklist.with_text_fingerprint(chunks)
+        donors = worklist.with_donors(texts, gold.read(), embedder.name, embedder.dimensions)
         matched = checkpoint_counted(donors, reused=F.count("donor_key"))
         written, reused = matched.rows, matched.totals["reused"]
         chunks = written.where("donor_key IS NULL").select(*CHUNK_COLUMNS)

@@ -123,7 +123,8 @@ class VectorIndex:
         }
         rows = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "centre": to_vectors(centres, np.float64)})
         self._spark.createDataFrame(rows).coalesce(1).write.parquet(f"{self._path}/{notes['centres']}")
-        self.entries.overwrite(_shelved(with_cells(entries.rows, "embedding", centres), notes["cells_per_shelf"]), notes)
+        placed = with_cells(entries.rows, "embedding", centres)
+        self.entries.overwrite(_shelved(placed, notes["cells_per_shelf"]), notes)
         self._centres = centres
         return self
 
@@ -163,7 +164,7 @@ class VectorIndex:
         return self._apply_differences(self.read(), gold, model)
 
     def catch_up(self, gold: Table) -> SyncReport:
-        """`sync` with the stored Gold, reading nothing if it is unchanged, and else only the changed chunks' vectors."""
+        """`sync` with the stored Gold. It reads nothing if Gold is unchanged, and shuffles only changed vectors."""
         if self.mirrors(gold):
             return SyncReport(0, 0, 0)
         held, stored, stamp = self.read(), gold.read(), ["chunk_key", "embedded_at", "embedding_model"]
@@ -192,7 +193,8 @@ class VectorIndex:
         change = placed.withColumn("is_removed", F.lit(False)).unionByName(
             removed.withColumn("is_removed", F.lit(True)), allowMissingColumns=True
         )
-        change = change.withColumns({"change_no": F.lit(self.entries.version), "shelf": F.lit(_PENDING_SHELF).cast("long")})
+        change = change.withColumn("change_no", F.lit(self.entries.version))
+        change = change.withColumn("shelf", F.lit(_PENDING_SHELF).cast("long"))
         pending = [*self._notes["pending"], keys.count]
         if sum(pending) > _MAX_PENDING_SHARE * sizes.sum():
             self._fold(change, sum(pending), notes)

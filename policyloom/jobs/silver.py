@@ -60,9 +60,10 @@ def catch_up(bronze: Table, silver: Table, now: datetime, chunking: Chunking = D
     stamped out of order, all of Bronze is read.
     """
     note, arrivals = f"merged {bronze.path}", Arrivals.of(bronze)
-    merged, reached = Arrivals(**silver.notes[note]) if note in silver.notes else Arrivals(0, 0), {note: asdict(arrivals)}
+    merged = Arrivals(**silver.notes[note]) if note in silver.notes else Arrivals(0, 0)
     if merged == arrivals and silver.exists:
         return _report(silver, Merge(0, 0, 0))
+    reached = {note: asdict(arrivals)}
     report = refresh_silver(bronze.read().where(arrivals.since(merged)), silver, now, chunking, reached)
     if report.changes is None:
         silver.annotate(reached)

@@ -67,7 +67,8 @@ class CategoryModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a table with a row per label."""
-        Table(spark, path).overwrite(self.centroids.rows, {"dimensions": self.dimensions, "labels": self.centroids.count})
+        notes = {"dimensions": self.dimensions, "labels": self.centroids.count}
+        Table(spark, path).overwrite(self.centroids.rows, notes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CategoryModel":

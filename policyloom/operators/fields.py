@@ -107,7 +107,8 @@ def field_columns(schema: Sequence[Field]) -> list[Column]:
         variants = [field.name for field in fields if field.stored_type == "variant"]
         return ~name.isin([field.name for field in fields]) | (name.isin(variants) & ~fits_variant(value))
 
-    return [*(typed(field).alias(field.column) for field in fields), F.map_filter("fields", has_no_place).alias(OTHER_FIELDS)]
+    others = F.map_filter("fields", has_no_place).alias(OTHER_FIELDS)
+    return [*(typed(field).alias(field.column) for field in fields), others]
 
 
 def field_coverage(bronze: DataFrame, schema: Sequence[Field]) -> DataFrame:

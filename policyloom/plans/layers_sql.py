@@ -55,7 +55,8 @@ held (stage, layer, category, record_id, content_hash, written_at) AS (
     SELECT 'before', 'bronze', category, record_id, content_hash, ingested_at FROM bronze
     UNION ALL SELECT 'after', 'bronze', category, record_id, content_hash, ingested_at FROM ingested
     UNION ALL SELECT stage, 'silver', category, record_id, content_hash, processed_at FROM silver
-    UNION ALL SELECT stage, 'silver_current', category, record_id, content_hash, processed_at FROM silver WHERE is_current
+    UNION ALL SELECT stage, 'silver_current', category, record_id, content_hash, processed_at FROM silver
+              WHERE is_current
     UNION ALL SELECT 'before', 'gold', category, record_id, content_hash, embedded_at FROM chunk_embeddings
     UNION ALL SELECT 'after', 'gold', category, record_id, content_hash, embedded_at FROM chunk_embeddings
               WHERE record_id NOT IN (FROM stale)

@@ -17,7 +17,9 @@ class Retriever:
     A question gets the same hits whether it is asked alone or among any number of others.
     """
 
-    def __init__(self, corpus: DataFrame, dimensions: int, key: str = "chunk_key", options: CellOptions = DEFAULT_CELLS):
+    def __init__(
+        self, corpus: DataFrame, dimensions: int, key: str = "chunk_key", options: CellOptions = DEFAULT_CELLS
+    ):
         self._corpus = corpus
         self._key = key
         self._ranking = Ranking(dimensions, keys=(key,))

@@ -85,7 +85,8 @@ class Landing:
 
         listed = reader.load(self.folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
         plain = listed.where(~F.col("_metadata.file_name").contains(":")).select("path", "content")
-        odd = reader.load(self.odd_names, "parquet", "name string").mapInArrow(open_files, "path string, content binary")
+        names = reader.load(self.odd_names, "parquet", "name string")
+        odd = names.mapInArrow(open_files, "path string, content binary")
         body = F.try_validate_utf8(F.col("content").cast("string"))
         return plain.union(odd).select(F.col("path").alias("source_path"), body.alias("body"))
 

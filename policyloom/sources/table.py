@@ -155,7 +155,8 @@ class Table:
             if paths := [path for some in chosen for path in some]:
                 reader = self.spark.read.schema(columns)
                 rows = (reader if paths == [base] else reader.option("basePath", base)).parquet(*paths)
-                scans.append(rows.where(_is_live(parts)).selectExpr(*_conform(rows.columns, schema), f"{_FILE} AS _file"))
+                selected = *_conform(rows.columns, schema), f"{_FILE} AS _file"
+                scans.append(rows.where(_is_live(parts)).selectExpr(*selected))
         if not scans:
             return self.spark.range(0).limit(0).selectExpr(*_conform([], schema), "'' AS _file")
         return reduce(DataFrame.union, scans)

@@ -79,7 +79,8 @@ def test_a_search_for_few_questions_reads_only_their_cells(spark, gold, tmp_path
     question = gold.where("chunk_key = 'k7'").selectExpr("1 AS question_id", "embedding AS query_vector")
     hits = index.search(asking_for(question, 1), probes=2)
     hits.explain("formatted")
-    assert re.search(r"PartitionFilters: .*shelf#\w+ IN \(\d+,\d+\).*\nPushedFilters: .*In\(cell", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*shelf#\w+ IN \(\d+,\d+\).*\nPushedFilters: .*In\(cell", plan)
     assert tuples(hits, "chunk_key", "score") == [("k7", 1.0)]
 
 
@@ -111,7 +112,8 @@ def test_small_changes_are_appended_until_they_are_folded_in(spark, gold, tmp_pa
 def test_a_request_gets_all_its_hits_while_the_index_lags(spark, gold, tmp_path):
     index = VectorIndex(spark, str(tmp_path)).build(gold, 8, Layout(CellOptions(breadth=0.1, least_rows=0)))
     model = F.when(F.col("chunk_key") == "k7", "newer").otherwise("model")
-    left = gold.where("chunk_key IN ('k1', 'k2', 'k3', 'k7')").withColumns({"chunk": F.lit("text"), "embedding_model": model})
+    left = gold.where("chunk_key IN ('k1', 'k2', 'k3', 'k7')")
+    left = left.withColumns({"chunk": F.lit("text"), "embedding_model": model})
     questions = gold.where("chunk_key IN ('k1', 'k7')").selectExpr(
         "chunk_key AS question_id", "embedding AS query_vector", "if(chunk_key = 'k1', 1, 3) AS num_results"
     )

@@ -102,7 +102,7 @@ def test_files_count_once_whatever_their_name(spark, locations):
 
 def test_values_that_are_no_strings_keep_their_spelling(spark, locations):
     spellings = ["1.10", "1.1", "100.0", "1E400", "9" * 5000, '{"b": [1, 2],\n "a": null}', "true"]
-    objects = (f'{{"source_file": {value}, "path": "p", "content": "old", "content": "\\ud800"}}' for value in spellings)
+    objects = (f'{{"source_file": {value}, "path": "p", "content": 0, "content": "\\ud800"}}' for value in spellings)
     land(locations, "1.json", f"[{', '.join(objects)}]")
     ingest(spark, locations)
     stored = tuples(Table(spark, locations.bronze).read(), "source_file", "content")

@@ -15,7 +15,7 @@ HITS = "question_id bigint, hit_rank int, chunk_key string"
 REQUESTS = "question_id bigint, asked_at timestamp"
 
 
-def chunk(record: str, version: str, index: int, start: int, end: int | None = None, word: str = "text", **odd) -> tuple:
+def chunk(record: str, version: str, index: int, start: int, end: int | None = None, word: str = "a", **odd) -> tuple:
     """A history row valid between two days. Its key is the record, version and index run together."""
     row = {"chunk": prose(word), "length": 120, "is_current": end is None} | odd
     period = day(start), end and day(end), row["is_current"]
@@ -35,7 +35,8 @@ def test_whether_a_citation_was_in_force(spark):
     just_after_a_day = day(6) + timedelta(milliseconds=1999)
     asked = [(1, day(1)), (2, day(2)), (3, day(4)), (4, day(5)), (5, just_after_a_day), (6, day(9))]
     hits = [(number, 1, "ax0") for number in (1, 2, 2, 3, 4, 5, 6, 99)] + [(6, 2, "lost")]
-    report = answer_audit.citation_validity(frame(spark, hits, HITS), frame(spark, asked, REQUESTS), frame(spark, history, HISTORY))
+    tables = frame(spark, hits, HITS), frame(spark, asked, REQUESTS), frame(spark, history, HISTORY)
+    report = answer_audit.citation_validity(*tables)
     assert tuples(report) == [
         (1, 1, "ax0", "not_yet", None),
         (2, 1, "ax0", "in_force", None),
@@ -95,7 +96,8 @@ def lagging_layers(spark) -> tuple:
 
 
 def test_where_each_document_lags(spark):
-    index = frame(spark, [(f"{name}x0",) for name in ("edited", "fine", "old", "withdrawn", "gone")], "chunk_key string")
+    indexed = [(f"{name}x0",) for name in ("edited", "fine", "old", "withdrawn", "gone")]
+    index = frame(spark, indexed, "chunk_key string")
     assert tuples(layers.reconcile_layers(*lagging_layers(spark), index)) == [
         ("edited", True, 0, 0, 0, False),
         ("empty", False, 0, 0, 0, True),

@@ -191,7 +191,8 @@ def test_questions_go_through_an_index_and_keep_their_details(formless, monkeypa
 def test_a_question_gets_the_same_hits_alone_and_among_ten_thousand(spark, formless):
     questions, corpus = formless
     few = questions.where("question_id < 40")
-    others = spark.range(1000, 11_000).selectExpr("id", "transform(sequence(1, 16), n -> float(sin(id * n)))", "1", "''")
+    vector = "transform(sequence(1, 16), n -> float(sin(id * n)))"
+    others = spark.range(1000, 11_000).selectExpr("id", vector, "1", "''")
     search = retriever.Retriever(corpus, 16)
     alone = tuples(search(few), *HIT)
     assert alone == tuples(search(few.union(others)).where("question_id < 40"), *HIT)

@@ -16,17 +16,17 @@ from pyspark.sql import functions as F
 
 from policyloom.llm import latent
 from policyloom.llm.arrays import offsets_of, packed, small_batches, unpacked
-from policyloom.llm.documents import hashed_share, keyed_texts, utf8, without_rows
+from policyloom.llm.documents import keyed_texts, utf8, without_rows
 from policyloom.llm.latent import PASSAGE_WORDS, STRIDE_WORDS, LatentSpace
 from policyloom.matrices import slices, squared_norms
-from policyloom.scratch import Counted, checkpoint_counted
+from policyloom.scratch import checkpoint_counted
 
 _PASSAGES = "item_id bigint, words binary, answer binary, words_left int, features binary"
 _LEAKS = "row_key struct<id: long, version: long>, item_id long, word_start long, overlap double, answered boolean"
 
 # Besides the benchmark's words, the latent space knows this many of the corpus's commonest.
 _COMMON_TERMS = 2048
-# Together, the sampled passages of the corpus weigh as much in the fit as this share of `rank` benchmark passages.
+# The whole corpus weighs as much in the fit as this share of `rank` benchmark passages, so it cannot crowd them out.
 _CORPUS_WEIGHT = 1 / 8
 
 
@@ -41,7 +41,7 @@ class LeakRules:
     be told from chance, and match nothing.
 
     A full passage is checked from a cosine of `min_cosine`, a shorter one from proportionally less. The space
-    has `rank` dimensions and is fitted on a block of the benchmark and about `sample_bytes` of the corpus.
+    has `rank` dimensions and is fitted on all passages of the corpus and of the benchmark.
     A benchmark of more than `block_passages` is searched block by block, so what tasks hold stays bounded.
     """
 
@@ -51,8 +51,7 @@ class LeakRules:
     min_words: int = 6
     min_cosine: float = 0.4
     rank: int = 256
-    sample_bytes: int = 2**20
-    block_passages: int = 2048
+    block_passages: int = 1024
 
 
 DEFAULT_RULES = LeakRules()
@@ -74,14 +73,15 @@ def find_leaks(
     passages = checkpoint_counted(_item_passages(benchmark, rules))
     if not passages.count:
         return docs.sparkSession.createDataFrame([], _LEAKS)
-    idf, sample = latent.inverse_frequencies(texts), _sample_passages(texts, rules.sample_bytes)
-    corpus = sample.rows.withColumn("length", F.lit(min(_CORPUS_WEIGHT * rules.rank / max(sample.count, 1), 1) ** 0.5))
+    idf, strides = latent.inverse_frequencies(texts)
     common = np.argsort(idf, kind="stable")[: _COMMON_TERMS + 1]
+    passage_weight = min(_CORPUS_WEIGHT * rules.rank / max(strides / 2, 1), 1)
 
     def search_block(block: DataFrame) -> DataFrame:
         wanted = block.toArrow()
-        terms = np.union1d(unpacked(wanted["features"], np.int32), common)
-        space = latent.fit_latent_space(corpus.union(block.select("features", F.lit(1.0))), terms, idf, rules.rank)
+        svd = latent.RandomisedSvd(np.union1d(_features(wanted), common), idf, rules.rank)
+        of_corpus = svd.sketch(texts.select("text"), latent.rows_of_texts)
+        space = svd.solve(passage_weight * of_corpus + svd.sketch(block, lambda batch: [_features(batch)]))
         return texts.mapInArrow(lambda batches: _Search(wanted, space, idf, rules).run(batches), _LEAKS)
 
     blocks = -(-passages.count // rules.block_passages)
@@ -170,7 +170,7 @@ class _Search:
     def __init__(self, wanted: pa.Table, space: LatentSpace, idf: np.ndarray, rules: LeakRules):
         self._space, self._squared_idf, self._rules, self._term_numbers = space, idf**2, rules, space.term_numbers()
         self._passages = [_Passage.of(row, idf) for row in wanted.to_pylist()]
-        features = unpacked(wanted["features"], np.int32).reshape(-1, PASSAGE_WORDS)
+        features = _features(wanted)
         queries = space.project(self._term_numbers[features]) / np.linalg.norm(idf[features], axis=1, keepdims=True)
         # Each query is scaled so that it passes at 1. Dividing by the share of it that the space retains means
         # that a poorly represented passage gets more candidates, not fewer.
@@ -237,12 +237,5 @@ def _item_passages(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     return items.distinct().mapInArrow(cut, _PASSAGES)
 
 
-def _sample_passages(texts: DataFrame, sample_bytes: int) -> Counted:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            rows, _ = latent.feature_rows(*latent.word_hashes(batch["text"]), PASSAGE_WORDS)
-            yield pa.record_batch({"features": packed(rows, np.arange(len(rows) + 1))})
-
-    total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
-    sampled = texts.where(hashed_share(F.col("text"), sample_bytes / total_bytes)).select("text").distinct()
-    return checkpoint_counted(sampled.mapInArrow(cut, "features binary"))
+def _features(passages: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return unpacked(passages["features"], np.int32).reshape(-1, PASSAGE_WORDS)

@@ -1,26 +1,18 @@
-"""Passages as TF-IDF vectors, and a latent space for them by randomised SVD (Halko et al., 2011).
+"""Passages as TF-IDF vectors, and a latent space for them by a randomised SVD in one pass (Halko et al., 2011).
 
 A text is cut into *strides* of words, and a passage is two neighbouring strides, so passages overlap by half.
 Words are hashed into a fixed number of features, which bounds every model here whatever the vocabulary.
 """
 
 import unicodedata
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from policyloom.llm.arrays import (
-    byte_slices,
-    code_points,
-    counting,
-    decoded,
-    hash_spans,
-    offsets_of,
-    true_runs,
-    unpacked,
-)
+from policyloom.llm.arrays import byte_slices, code_points, counting, decoded, hash_spans, offsets_of, true_runs
 from policyloom.matrices import slices, sum_over
 
 STRIDE_WORDS = 24
@@ -28,7 +20,7 @@ PASSAGE_WORDS = 2 * STRIDE_WORDS
 
 # Feature 0 is no word: it pads short rows, and has no weight.
 FEATURES = 2**20
-_OVERSAMPLING = 16
+_OVERSAMPLING = 64
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,20 +64,25 @@ def passage_strides(stride_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return texts, first, first + (strides > 1)[texts]
 
 
-def inverse_frequencies(texts: DataFrame) -> np.ndarray:
-    """Each feature's inverse document frequency over all strides of all the texts in the column `text`."""
+def rows_of_texts(batch: pa.RecordBatch, width: int = PASSAGE_WORDS) -> Iterator[np.ndarray]:
+    """The `feature_rows` of the batch's column `text`, a slice at a time."""
+    for some in byte_slices(batch["text"]):
+        yield feature_rows(*word_hashes(batch["text"][some]), width)[0]
+
+
+def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """Each feature's inverse document frequency over all strides of the column `text`, and their number."""
 
     def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
         counts = total.reshape(-1)
-        for rows in byte_slices(batch["text"]):
-            strides, _ = feature_rows(*word_hashes(batch["text"][rows]), STRIDE_WORDS)
+        for strides in rows_of_texts(batch, STRIDE_WORDS):
             np.add.at(counts, strides[strides > 0], 1.0)
             counts[0] += len(strides)
 
     counts = sum_over(texts.select("text"), (FEATURES // 1024, 1024), add).ravel()
     weights = np.log((counts[0] + 2) / (counts + 1)).astype(np.float32)
     weights[0] = 0
-    return weights
+    return weights, int(counts[0])
 
 
 @dataclass(frozen=True)
@@ -109,36 +106,44 @@ class LatentSpace:
         return sums
 
 
-def fit_latent_space(passages: DataFrame, terms: np.ndarray, idf: np.ndarray, rank: int) -> LatentSpace:
-    """The leading right singular vectors of the TF-IDF matrix of `passages`, restricted to `terms`.
+@dataclass(frozen=True)
+class RandomisedSvd:
+    """Finds the `rank` leading right singular vectors of a matrix `A` of unit TF-IDF rows, restricted to `terms`.
 
-    `passages` has packed rows of `features`, and the `length` to which each is scaled. The matrix `A` stays on
-    the executors. One pass sums `A'A` times a random matrix, whose columns then span the leading directions;
-    a second sums the small Gram matrix of `A` in that basis, whose eigenvectors order them.
+    `A` is never formed. Executors sum `A'A` times a fixed random matrix, a *sketch* whose size does not depend on the
+    number of passages. Sketches of several tables add up, with any weights.
     """
 
-    def space_of(basis: np.ndarray) -> LatentSpace:
-        return LatentSpace(terms, (idf[terms, None] * basis).astype(np.float32))
-
-    def scaled(batch: pa.RecordBatch, space: LatentSpace) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rows = unpacked(batch["features"], np.int32).reshape(-1, PASSAGE_WORDS)
-        scale = (np.asarray(batch["length"]) / np.linalg.norm(idf[rows], axis=1))[:, None]
-        numbers = space.term_numbers()[rows]
-        return numbers, scale, scale * space.project(numbers)
-
-    width = min(rank + _OVERSAMPLING, len(terms))
-
-    def add_sketch(batch: pa.RecordBatch, total: np.ndarray) -> None:
-        numbers, scale, sketch = scaled(batch, space_of(np.random.default_rng(0).standard_normal(total.shape)))
-        for own, weights, row in zip(numbers, scale * idf[terms[numbers]], sketch):
-            total[own] += weights[:, None] * row
-
-    basis = np.linalg.qr(sum_over(passages, (len(terms), width), add_sketch)).Q
-    sketched = space_of(basis)
-
-    def add_gram(batch: pa.RecordBatch, total: np.ndarray) -> None:
-        _, _, reduced = scaled(batch, sketched)
-        total += reduced.T @ reduced
-
-    _, directions = np.linalg.eigh(sum_over(passages, (width, width), add_gram))
-    return space_of(basis @ directions[:, ::-1][:, :rank])
+    terms: np.ndarray
+    idf: np.ndarray
+    rank: int
+
+    def sketch(self, rows: DataFrame, passages_in: Callable[[pa.RecordBatch], Iterable[np.ndarray]]) -> np.ndarray:
+        """The sketch of all the rows of features that `passages_in` finds in the batches of `rows`."""
+
+        def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
+            probe = self._space(self._random_matrix())
+            term_numbers, partial = probe.term_numbers(), np.zeros(total.shape, np.float32)
+            for features in (passages[some] for passages in passages_in(batch) for some in slices(len(passages), 128)):
+                numbers = term_numbers[features]
+                is_used = np.bincount(numbers.ravel()) > 0
+                holds = np.zeros((is_used.sum(), len(numbers)), np.float32)
+                holds[np.cumsum(is_used)[numbers] - 1, np.arange(len(numbers))[:, None]] = 1
+                squared_lengths = np.square(self.idf[features]).sum(axis=1, keepdims=True)
+                partial[np.flatnonzero(is_used)] += holds @ (probe.project(numbers) / squared_lengths)
+            total += self.idf[self.terms, None] * partial
+
+        return sum_over(rows, (len(self.terms), self.rank + _OVERSAMPLING), add)
+
+    def solve(self, sketch: np.ndarray) -> LatentSpace:
+        """The leading directions of the Nyström approximation of `A'A` that `sketch` determines."""
+        values, vectors = np.linalg.eigh(self._random_matrix().T @ sketch)
+        significant = values > 1e-6 * values[-1]
+        factor = sketch @ vectors[:, significant] / np.sqrt(values[significant])
+        return self._space(np.linalg.svd(factor, full_matrices=False).U[:, : self.rank])
+
+    def _random_matrix(self) -> np.ndarray:
+        return np.random.default_rng(0).standard_normal((len(self.terms), self.rank + _OVERSAMPLING), np.float32)
+
+    def _space(self, basis: np.ndarray) -> LatentSpace:
+        return LatentSpace(self.terms, (self.idf[self.terms, None] * basis).astype(np.float32))

@@ -28,11 +28,12 @@ def test_the_common_subsequence_equals_dynamic_programming(first, second):
 
 def test_the_randomised_space_keeps_nearly_as_much_as_an_exact_svd(spark):
     topics = [edited(text(seed % 6, 40), seed, 6) for seed in range(90)]
-    idf = latent.inverse_frequencies(frame(spark, [(topic.encode(),) for topic in topics], "text binary"))
+    texts = frame(spark, [(topic.encode(),) for topic in topics], "text binary").repartition(3)
+    idf, _ = latent.inverse_frequencies(texts)
     rows, _ = latent.feature_rows(*latent.word_hashes(pa.array(topics, pa.binary())), latent.PASSAGE_WORDS)
     terms = np.unique(rows)
-    passages = frame(spark, [(row.tobytes(), 1.0) for row in rows], "features binary, length double").repartition(3)
-    space = latent.fit_latent_space(passages, terms, idf, rank=6)
+    svd = latent.RandomisedSvd(terms, idf, rank=6)
+    space = svd.solve(svd.sketch(texts, latent.rows_of_texts))
 
     matrix = np.array([np.isin(terms, row) * idf[terms] for row in rows])
     norms = np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -20,6 +20,13 @@ _SEED_SHARE = 1 / 16
 # Turns the payloads of n members into an n-by-n matrix that says which are linked.
 Similar = Callable[[list[bytes]], np.ndarray]
 
+# Gives each of some nodes a `remoteness`, such that two of them need no link if theirs add up to more than 1.
+Remoteness = Callable[[DataFrame], DataFrame]
+
+# A member may be far, with a remoteness over a half, and inner, in the largest component of its group.
+# Two members that have either trait in common need not be compared.
+_FAR, _INNER = 1, 2
+
 
 def connected_components(links: DataFrame, task_links: int = TASK_LINKS, _step: int = 0) -> DataFrame:
     """`node` and `label` for both ends of all `links` (`a`, `b`). Connected nodes, and no others, share a label.
@@ -47,15 +54,15 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) ->
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-def connect_similar(members: DataFrame, payloads: DataFrame, similar: Similar) -> DataFrame:
+def connect_similar(members: DataFrame, payloads: DataFrame, similar: Similar, remoteness: Remoteness) -> DataFrame:
     """The components (`node`, `label`) formed by all pairs that share a group and are `similar`.
 
     `members` has `group`, `node` and `weight`, the share of a task's block that the node's `payload` fills.
     No pair is ever listed and none is missed. A task compares one or two blocks and returns a spanning forest.
 
     A large group is dealt into blocks that all share a few seed members, so a group of near copies is connected in
-    one pass, at a cost in proportion to its size. Only members left outside their group's largest component are
-    then compared with all its blocks.
+    one pass, at a cost in proportion to its size. If it stays in several parts, blocks meet blocks, but only where
+    that can still add a link: not within the largest part, and not where `remoteness` rules one out.
     """
     totals = F.count("*").alias("members"), F.sum("weight").alias("load")
     crowds = members.groupBy("group").agg(*totals).where("members > 1")
@@ -70,13 +77,15 @@ def connect_similar(members: DataFrame, payloads: DataFrame, similar: Similar) -
         return labels
 
     split = checkpoint(relabel(grouped.where("load > 1").withColumn("label", F.col("node")), "label", labels, "group"))
-    parts = split.groupBy("group", "members", "label").agg(F.sum("weight").alias("load"))
-    largest = F.max(F.struct("load", "label")).alias("largest")
-    summary = parts.groupBy("group", "members").agg(largest, F.count("*").alias("parts"))
-    unsettled = checkpoint_counted(summary.where("parts > 1"))
-    if not unsettled.count:
+    if split.groupBy("group").agg((F.min("label") < F.max("label")).alias("apart")).where("apart").isEmpty():
         return labels
-    rest = lookup_join(split.drop("members"), unsettled.rows, "group", "inner", ["node"], counted_in="members")
+    reachable = remoteness(split.select("node").distinct()).where("remoteness <= 1")
+    hopeful = checkpoint(split.join(reachable, "node").withColumn("is_far", F.col("remoteness") > 0.5))
+    near, far = (F.sum(F.col("weight") * (F.col("is_far") == is_far).cast("int")) for is_far in (False, True))
+    parts = hopeful.groupBy("group", "members", "label").agg(near.alias("near"), far.alias("far"))
+    largest = F.max(F.struct(F.col("near") + F.col("far"), "label", "near", "far")).alias("core")
+    loads = parts.groupBy("group", "members").agg(largest, F.sum("near").alias("near"), F.sum("far").alias("far"))
+    rest = lookup_join(hopeful.drop("members"), checkpoint(loads), "group", "inner", ["node"], counted_in="members")
     more = _forests(rest.withColumn("tiles", _remaining_tiles()), payloads, similar)
     return connected_components(more.union(labels))
 
@@ -86,13 +95,20 @@ def _dealt(hands: Column, purpose: str) -> Column:
 
 
 def _remaining_tiles() -> Column:
-    """The pairs of blocks in which a member takes part. Those of the largest component need not meet one another."""
-    inner_blocks = F.ceil("largest.load")
-    outer_blocks = F.greatest(F.ceil(F.col("load") - F.col("largest.load")), F.lit(1))
-    blocks, is_inner = outer_blocks + inner_blocks, F.col("label") == F.col("largest.label")
-    own = F.when(is_inner, outer_blocks + _dealt(inner_blocks, "inner")).otherwise(_dealt(outer_blocks, "outer"))
-    partners = F.array_remove(F.sequence(F.lit(0), F.when(is_inner, outer_blocks).otherwise(blocks) - 1), own)
-    return F.transform(partners, lambda partner: F.least(own, partner) * blocks + F.greatest(own, partner))
+    """The pairs of blocks in which a member takes part. A block's number ends in its members' two traits."""
+    loads = {0: "near - core.near", _FAR: "far - core.far", _INNER: "core.near", _INNER | _FAR: "core.far"}
+    blocks = {traits: F.ceil(F.expr(load) - 1e-6) for traits, load in loads.items()}
+    is_inner = F.col("label") == F.col("core.label")
+    own_traits = _FAR * F.col("is_far").cast("int") + _INNER * is_inner.cast("int")
+    own = 4 * _dealt(F.array(*blocks.values())[own_traits], "rest") + own_traits
+    partners = [
+        F.when((own_traits.bitwiseAND(traits) == 0) & (count > 0), F.sequence(F.lit(traits), 4 * count - 1, F.lit(4)))
+        for traits, count in blocks.items()
+    ]
+    return F.transform(
+        F.flatten(F.array_compact(F.array(*partners))),
+        lambda partner: F.shiftleft(F.least(own, partner), 32) + F.greatest(own, partner),
+    )
 
 
 def _forests(members: DataFrame, payloads: DataFrame, similar: Similar) -> DataFrame:

@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from policyloom.llm.arrays import GOLDEN, flat_bytes, hash_spans, mix, packed, run_offsets, true_runs
 from policyloom.matrices import slices, to_vectors
@@ -43,9 +44,8 @@ class Resemblance:
         """Each text's number of distinct shingles, its packed signature and the keys of its bands."""
         multipliers = mix(np.arange(1, self.hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
         sizes, minima = np.zeros(len(texts), np.int64), np.full((len(texts), self.hashes), 2**32 - 1, np.uint32)
-        for row, shingles in enumerate(self._shingle_hashes(texts)):
-            shingles = np.sort(shingles)
-            shingles = shingles[run_offsets(shingles)[:-1]].astype(np.uint32) | 1
+        for row, hashes in enumerate(self._shingle_hashes(texts)):
+            shingles = hashes.astype(np.uint32) | 1
             sizes[row] = len(shingles)
             for some in slices(len(shingles), 512):
                 np.minimum(minima[row], (shingles[some, None] * multipliers).min(axis=0), out=minima[row])
@@ -99,6 +99,18 @@ class Resemblance:
         words = text.lower().split()
         return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words))))))
 
+    def hashed_shingles(self, texts: pa.Array) -> list[pa.Array]:
+        """One column: the 64-bit hashes of each text's distinct shingles."""
+        return [pa.array([hashes.view(np.int64) for hashes in self._shingle_hashes(texts)], pa.list_(pa.int64()))]
+
+    def remoteness(self, shingles: Column, private: Column) -> Column:
+        """How much of a pair's allowance for differences a text uses up by its `private` shingles, which no other has.
+
+        A pair differs in at least the private shingles of both, and has at most the others of either in common.
+        """
+        allowance = (shingles - private) * (1 - self.threshold) / self.threshold
+        return private / (allowance + 1e-6)
+
     def _shingle_hashes(self, texts: pa.Array) -> list[np.ndarray]:
         data, offsets = flat_bytes(texts)
         lowered = data | (data - np.uint8(ord("A")) < 26).view(np.uint8) << 5
@@ -112,4 +124,5 @@ class Resemblance:
             hashes = hashes * GOLDEN + words[skip : skip + len(hashes)]
         hashes, lengths = mix(hashes), np.diff(word_offsets)
         firsts, counts = word_offsets[:-1] + gap * np.arange(len(texts)), np.maximum(lengths - gap, lengths > 0)
-        return [hashes[first : first + count] for first, count in zip(firsts, counts)]
+        in_order = (np.sort(hashes[first : first + count]) for first, count in zip(firsts, counts))
+        return [own[run_offsets(own)[:-1]] for own in in_order]

@@ -3,6 +3,9 @@
 1. Every text gets a b-bit MinHash signature and band keys. Identical texts go on as one.
 2. Texts that share a band are compared by signature. The likely pairs form clusters.
 3. The texts of each cluster are compared by their full sets of shingles. The true links form components.
+
+Boilerplate can put very many texts in one band or cluster without making them near copies. Counting the shingles
+that each has to itself then shows, in linear time, which of them cannot be linked and need not be compared.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +15,7 @@ from policyloom.llm.components import connect_similar
 from policyloom.llm.documents import kept_once, keyed_texts, with_text_results
 from policyloom.llm.minhash import Resemblance
 from policyloom.operators.skew import lookup_join, sieve, top_per_key
-from policyloom.scratch import checkpoint, checkpoint_counted, store
+from policyloom.scratch import Counted, checkpoint, checkpoint_counted, store
 
 # A block, of which a task compares two at most, holds about this many texts or bytes of text.
 BLOCK_TEXTS = 1024
@@ -43,17 +46,26 @@ def find_near_copies(
     distinct = top_per_key(sketches.where("n_shingles > 0"), ["digest"], ["row_key"], 1).drop("_rank")
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
+    def texts_of(chosen: Counted) -> DataFrame:
+        wanted = sieve(texts.drop("id"), chosen, "row_key").dropDuplicates(["row_key"])
+        return wanted.join(chosen.rows, "row_key").select("node", F.col("text").alias("payload"))
+
+    def remoteness(among: DataFrame) -> DataFrame:
+        chosen = checkpoint_counted(nodes.join(among, "node").select("node", "row_key", "n_shingles"))
+        counted = chosen.rows.join(_private_shingles(texts_of(chosen), resemblance), "node", "left")
+        used_up = resemblance.remoteness(F.col("n_shingles"), F.zeroifnull("private"))
+        return counted.select("node", used_up.alias("remoteness"))
+
     in_bands = nodes.select(F.explode("bands").alias("group"), "node", F.lit(1 / block_texts).alias("weight"))
-    clusters = connect_similar(in_bands, nodes.select("node", F.col("signature").alias("payload")), resemblance.likely)
+    signatures = nodes.select("node", F.col("signature").alias("payload"))
+    clusters = connect_similar(in_bands, signatures, resemblance.likely, remoteness)
 
     weight = F.least(F.greatest(F.col("size") / BLOCK_BYTES, F.lit(1 / block_texts)), F.lit(0.5)).alias("weight")
     suspects = checkpoint_counted(
         nodes.join(clusters, "node").select(F.col("label").alias("group"), "node", weight, "row_key", "id")
     )
-    wanted = sieve(texts.drop("id"), suspects, "row_key").dropDuplicates(["row_key"])
-    payloads = wanted.join(suspects.rows, "row_key").select("node", F.col("text").alias("payload"))
-    members = suspects.rows.select("group", "node", "weight")
-    components = connect_similar(members, store(payloads, "suspects"), resemblance.confirmed)
+    in_clusters = suspects.rows.select("group", "node", "weight")
+    components = connect_similar(in_clusters, store(texts_of(suspects), "suspects"), resemblance.confirmed, remoteness)
 
     linked = checkpoint(components.join(suspects.rows, "node").select("node", "label", "id"))
     firsts = linked.groupBy("label").agg(F.min("id").alias("first"))
@@ -70,3 +82,11 @@ def drop_near_copies(
 ) -> DataFrame:
     """The whole rows of `docs` that `find_near_copies` keeps, once each even if repeated."""
     return kept_once(docs, find_near_copies(docs, resemblance, id_col=id_col, text_col=text_col), id_col, text_col)
+
+
+def _private_shingles(payloads: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """For each `node` that has any, its number of `private` shingles, which none of the other texts has."""
+    hashed = with_text_results(payloads, "payload", "shingles array<bigint>", lambda: resemblance.hashed_shingles)
+    holders = hashed.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    alone = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
+    return alone.groupBy("node").agg(F.count("*").alias("private"))

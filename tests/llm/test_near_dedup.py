@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from policyloom.llm import components
 from policyloom.llm.components import connect_similar, connected_components
 from policyloom.llm.minhash import Resemblance
 from policyloom.llm.near_dedup import drop_near_copies, find_near_copies
@@ -80,8 +81,12 @@ def test_large_groups_lose_no_pair(spark):
         numbers = np.array([payload[0] for payload in payloads])
         return abs(numbers - numbers[:, None]) <= 1
 
+    def odd_ones_far(nodes):
+        return nodes.selectExpr("node", "node % 2 AS remoteness")
+
     payloads = frame(spark, [(value, bytes([value])) for value in values], "node long, payload binary")
-    labels = connect_similar(frame(spark, members, "group long, node long, weight double"), payloads, adjacent)
+    grouped = frame(spark, members, "group long, node long, weight double")
+    labels = connect_similar(grouped, payloads, adjacent, odd_ones_far)
     assert labelled_groups(labels) == groups_of((n, n + 1) for n in values if n + 1 in values and n < 99)
 
 
@@ -109,6 +114,22 @@ def test_near_copies_match_brute_force(spark, size, percent, block_texts):
     assert tuples(found, *COLUMNS) == brute_force(rows, size, percent)
 
 
+def test_crowds_that_are_no_copies_of_one_another_take_linear_work(spark, monkeypatch):
+    """Each edit is a near copy of the original alone, and the other texts share only boilerplate."""
+    original, tiles, forests = text(1, 200), [], components._forests
+    contents = [*(f"{original} {edited(text(0, 30), seed, 30)}" for seed in range(60)), original]
+    contents += [f"{text(2, 150)} {edited(text(0, 40), seed, 40)}" for seed in range(60, 160)]
+
+    def counting_tiles(members, *others):
+        tiles.append(members.selectExpr("avg(size(tiles))").first()[0])
+        return forests(members, *others)
+
+    monkeypatch.setattr(components, "_forests", counting_tiles)
+    rows = list(enumerate(contents))
+    assert tuples(find_near_copies(documents(spark, rows), block_texts=4), *COLUMNS) == brute_force(rows, 5, 80)
+    assert len(tiles) > 2 and max(tiles) < 2
+
+
 def test_no_rows_give_no_rows(spark):
     docs = documents(spark, [])
     kept = drop_near_copies(docs)

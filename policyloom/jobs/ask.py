@@ -101,7 +101,9 @@ def search_one_at_a_time(index: VectorIndex) -> Search:
     """A search for `Assistant.answer_one` that reads only a few shelves of an index built `with_text`."""
 
     def search(questions: DataFrame) -> DataFrame:
-        (asked,) = questions.take(2) or [Row(question_id=0, query_vector=[], num_results=1)]
+        asked, *others = questions.take(2) or [Row(question_id=0, query_vector=[], num_results=1)]
+        if others:
+            raise ValueError("This search takes one question; use search_index for a table of them")
         hits, _ = index.cells().look_up(np.array(asked.query_vector), asked.num_results, Ranking(index.dimensions))
         return hits.withColumn("question_id", F.lit(asked.question_id))
 

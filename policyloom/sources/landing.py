@@ -4,6 +4,7 @@ import logging
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -59,6 +60,7 @@ class Landing:
     Files count whatever their name, except for hidden ones that end in `.tmp`, `.draft` or `.crc` and those in
     hidden subfolders. The names that Spark would pass over are listed as a table in the folder `odd_names`, and
     tasks open those files themselves. A stream over that table sees each name once, like any other file.
+    A file that is taken away before it is read is skipped, so that it cannot block the stream.
     """
 
     spark: SparkSession
@@ -80,10 +82,11 @@ class Landing:
         def open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for name in (name for batch in batches for name in batch["name"].to_pylist()):
                 system, root = task_file_system(location)
-                with system.open_input_stream(f"{root}/{name}", compression=None) as file:
+                with suppress(FileNotFoundError), system.open_input_stream(f"{root}/{name}", compression=None) as file:
                     yield pa.record_batch({"path": [f"{location}/{name}"], "content": [file.read()]})
 
-        listed = reader.load(self.folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+        reader = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        listed = reader.load(self.folder, "binaryFile", _BINARY_FILE_SCHEMA)
         plain = listed.where(~F.col("_metadata.file_name").contains(":")).select("path", "content")
         names = reader.load(self.odd_names, "parquet", "name string")
         odd = names.mapInArrow(open_files, "path string, content binary")

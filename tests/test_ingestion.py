@@ -75,10 +75,12 @@ def test_fields_never_take_over_other_columns(spark, locations):
     assert tuples(Table(spark, locations.bronze).read(), *columns) == [("text", 64, "1", "2", "3", "4", "5")]
 
 
-def test_an_unrelated_first_file_blocks_nothing_once_a_document_lands(spark, locations):
-    land(locations, "note.json", {"note": 1})
+def test_unrelated_first_files_block_nothing_once_a_document_lands(spark, locations):
+    _, *taken_back = (land(locations, name, {"note": 1}) for name in ("stays.json", "goes.json", "_goes.json"))
     with pytest.raises(MissingColumnsError):
         ingest(spark, locations)
+    for file in taken_back:
+        file.unlink()
     land(locations, "good.json", document("a", "text"))
     assert ingest(spark, locations).total_rows == 2
 

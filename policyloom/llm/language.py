@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from policyloom.llm import kneser_ney
 from policyloom.llm.arrays import CharacterMap, code_points, decoded, packed, small_batches, unpacked
 from policyloom.llm.documents import hashed_share, utf8, with_text_results
-from policyloom.matrices import to_matrix, to_vectors
+from policyloom.matrices import slices, to_matrix, to_vectors
 from policyloom.scratch import checkpoint
 
 UNDETERMINED = "und"
@@ -44,10 +44,14 @@ class LanguageModels:
 
     def cross_entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Bits per character of each text (rows) under each language (columns), and the texts' lengths."""
-        distinct, gram, offsets = _grams(texts, self.order)
-        surprise = -np.log2(kneser_ney.probabilities(list(self.levels.values()), distinct))
-        totals = np.array([np.add.reduceat(bits[gram], offsets[:-1]) for bits in surprise]).reshape(-1, len(texts))
-        return (totals / np.diff(offsets)).T, np.diff(offsets)
+        totals, lengths = np.zeros((len(texts), len(self.levels))), np.zeros(len(texts), np.int64)
+        for distinct, gram, offsets in _grams(texts, self.order):
+            surprise = -np.log2(kneser_ney.probabilities(list(self.levels.values()), distinct))
+            present = np.flatnonzero(np.diff(offsets))
+            for total, bits in zip(totals.T, surprise):
+                total[present] += np.add.reduceat(bits[gram], offsets[present])
+            lengths += np.diff(offsets)
+        return totals / lengths[:, None], lengths
 
     def excess(self, bits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How far each text's best cross-entropy lies above what is usual, with allowance for short texts."""
@@ -118,19 +122,25 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     return labelled.where(chosen).distinct()
 
 
-def _grams(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams of the texts' lower-cased words, which of them ends at each character, and offsets."""
+def _grams(texts: list[str], order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The n-grams of the texts' lower-cased words, a stretch at a time so that a long text takes little memory.
+
+    Each stretch has its distinct n-grams, which of them ends at each character, and each text's offset in that.
+    """
     lead = " " * (order - 1)
     spelt = (unicodedata.normalize("NFC", text).lower().translate(_LETTERS) for text in texts)
     codes, offsets = code_points([f"{lead}{' '.join(text.split())} " for text in spelt])
     windows = sliding_window_view(codes, order)
     within_a_text = np.ones(len(windows), bool)
     within_a_text[offsets[1:-1, None] - np.arange(1, order)] = False
-    encoded = pa.array(kneser_ney.gram_hashes(windows)[within_a_text]).dictionary_encode()
-    gram = np.asarray(encoded.indices).astype(np.intp)
-    example = np.empty(len(encoded.dictionary), np.intp)
-    example[gram] = np.flatnonzero(within_a_text)
-    return windows[example], gram, offsets - (order - 1) * np.arange(len(offsets))
+    offsets -= (order - 1) * np.arange(len(offsets))
+    for stretch in slices(len(windows), _SLICE_BYTES):
+        encoded = pa.array(kneser_ney.gram_hashes(windows[stretch])[within_a_text[stretch]]).dictionary_encode()
+        gram = np.asarray(encoded.indices).astype(np.intp)
+        example = np.empty(len(encoded.dictionary), np.intp)
+        example[gram] = np.flatnonzero(within_a_text[stretch])
+        yield windows[stretch][example], gram, offsets.clip(0, len(gram))
+        offsets -= len(gram)
 
 
 def _count_grams(sample: DataFrame, order: int) -> pa.Table:
@@ -138,10 +148,10 @@ def _count_grams(sample: DataFrame, order: int) -> pa.Table:
         for batch in small_batches(batches, 4 * _SLICE_BYTES):
             groups = pa.table(batch).group_by(["lang", "held_out"], use_threads=False).aggregate([("text", "list")])
             for lang, held_out, texts in zip(groups["lang"], groups["held_out"], groups["text_list"]):
-                distinct, gram, _ = _grams(decoded(texts.values), order)
-                labels = [pa.repeat(label, len(distinct)) for label in (lang, held_out)]
-                columns = [*labels, packed(distinct, np.arange(len(distinct) + 1)), np.bincount(gram)]
-                yield pa.record_batch(columns, ["lang", "held_out", "gram", "n"])
+                for distinct, gram, _ in _grams(decoded(texts.values), order):
+                    labels = [pa.repeat(label, len(distinct)) for label in (lang, held_out)]
+                    columns = [*labels, packed(distinct, np.arange(len(distinct) + 1)), np.bincount(gram)]
+                    yield pa.record_batch(columns, ["lang", "held_out", "gram", "n"])
 
     partial = sample.mapInArrow(count, "lang string, held_out boolean, gram binary, n bigint")
     return partial.groupBy("lang", "held_out", "gram").agg(F.sum("n").alias("n")).toArrow()

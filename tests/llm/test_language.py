@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from policyloom.llm import kneser_ney
+from policyloom.llm import kneser_ney, language
 from policyloom.llm.language import identify_language, learn_languages
 from tests.builders import tuples
 from tests.llm.corpus import documents, text
@@ -54,6 +54,14 @@ def test_unseen_texts_get_their_language_and_a_foreign_one_is_rejected(spark, mo
     assert set(tuples(found.where("lang = 'dd'"), "lang_pred != 'und'", "rejected")) == {(True, True)}
 
 
+def test_cutting_texts_into_stretches_changes_no_cross_entropy(models, monkeypatch):
+    texts = [text(n, n * n, KNOWN[n % 3]) for n in range(1, 9)]
+    whole, lengths = models.cross_entropies(texts)
+    monkeypatch.setattr(language, "_SLICE_BYTES", 37)
+    assert models.cross_entropies(texts)[0] == pytest.approx(whole)
+    assert lengths.tolist() == [len(each) + 1 for each in texts]
+
+
 def test_odd_rows_get_defined_results(spark, models):
     mostly_later = text(1, 2_000, "aa") + " " + text(2, 200_000, "bb")
     rows = [(1, None), (2, ""), (3, "12 + ½ ™"), (None, text(3)), (4, text(3)), (4, text(3)), (5, mostly_later)]

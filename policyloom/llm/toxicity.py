@@ -30,7 +30,7 @@ _MIN_G_STATISTIC = 8
 _LENGTH_POWERS = (0.125, 0.25, 0.5, 1.0)
 _FIT_STEPS = 400
 # Pulls each weight toward zero, so that a word that merely accompanies real terms earns none.
-_SPARSITY = 0.25
+_SPARSITY = 0.05
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from pyarrow.fs import FileSystem, SubTreeFileSystem
 from policyloom.llm.arrays import counting, offsets_of
 from policyloom.sources.files import task_file_system
 
-BLOCK_ROWS = 2**17
+BLOCK_ROWS = 2**19
 
 # Stands before the whole of a string, and sorts before every other symbol.
 _START = 0
@@ -87,9 +87,9 @@ def window_classes(transform: Transform, windows: np.ndarray, width: int) -> np.
         free, row = free + counts, row + len(symbols)
 
     run_of = np.cumsum(opens_run, dtype=next_suffix.dtype)
-    classes, rows = np.empty((len(windows), windows.max()), np.int64), transform.string_rows
+    classes, rows = np.empty((len(windows), windows.max()), np.int64, order="F"), transform.string_rows
     for column in classes.T:
-        column[:], rows = run_of[rows], next_suffix[rows]
+        column[:], rows = run_of.take(rows), next_suffix.take(rows)
     classes[np.arange(windows.max()) >= windows[:, None]] = -1
     return classes
 
@@ -166,8 +166,7 @@ def _extend(blocks: Iterator[np.ndarray], step: _Insertions, symbols: np.ndarray
         is_asking[at] = True
         place[np.argsort(symbol, kind="stable")] = np.flatnonzero(is_asking.take(by_symbol))
         has_previous, has_next = place > edges.take(symbol), place + 1 < edges[1:].take(symbol)
-        previous = np.where(has_previous, by_symbol[place - 1], at)
-        following = by_symbol[place + has_next]
+        previous, following = by_symbol.take(place - has_previous), by_symbol.take(place + has_next)
         least = np.minimum.reduceat(shared, np.stack([previous, at, following], axis=1).ravel() + 1) + 1
 
         uncounted = edges[:-1] + (counts > 0)

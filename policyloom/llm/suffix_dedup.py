@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from policyloom.llm import bwt
@@ -73,14 +73,19 @@ def remove_repeats(
     job = replace(job, hot=_hot_anchors(texts, job, hot_pieces))
 
     grouped = texts.withColumn("group", F.pmod(F.xxhash64("id", "text"), F.lit(buckets)).cast("int"))
+    tasks = min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    def with_texts(parcels: DataFrame):
-        return grouped.toDF(*grouped.columns).groupBy("group").cogroup(parcels.groupBy("bucket"))
+    def by(number: str, rows: DataFrame) -> GroupedData:
+        # Hashing would give some tasks several times their share of the buckets.
+        return rows.repartitionById(tasks, number).groupBy(number)
+
+    def with_texts(parcels: DataFrame) -> PandasCogroupedOps:
+        return by("group", grouped.toDF(*grouped.columns)).cogroup(by("bucket", parcels))
 
     anchors = grouped.mapInArrow(lambda batches: pack(job.anchors(batches)), PARCELS)
-    shared = anchors.groupBy("bucket").applyInArrow(lambda parcels: packed_table(_shared_anchors(parcels)), PARCELS)
+    shared = by("bucket", anchors).applyInArrow(lambda parcels: packed_table(_shared_anchors(parcels)), PARCELS)
     pieces = with_texts(shared).applyInArrow(lambda group, parcels: packed_table(job.pieces(group, parcels)), PARCELS)
-    repeats = pieces.groupBy("bucket").applyInArrow(lambda parcels: packed_table(job.repeats(parcels)), PARCELS)
+    repeats = by("bucket", pieces).applyInArrow(lambda parcels: packed_table(job.repeats(parcels)), PARCELS)
     cut = with_texts(repeats).applyInArrow(lambda group, parcels: job.cut(group, parcels), _RESULT)
     return cut.withColumnRenamed("id", id_col)
 

@@ -29,7 +29,7 @@ def get_session(
 def configure(spark: SparkSession) -> SparkSession:
     """Fill in the settings that the library relies on, unless the session's owner has chosen them."""
     defaults = {
-        # JSON allows an object to repeat a name; Spark would otherwise call such a file malformed.
+        # JSON allows an object to repeat a name; Spark would otherwise call such a reply malformed.
         "spark.sql.variant.allowDuplicateKeys": "true",
         # Spark would otherwise start a task per file just to look up its size.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),

@@ -52,6 +52,13 @@ def small_batches(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTE
     for batch in batches:
         for rows in byte_slices(batch["text"], max_bytes):
             yield batch[rows]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses Python workers, which would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -7,13 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from policyloom.llm.arrays import SLICE_BYTES, byte_slices
+from policyloom.llm.arrays import SLICE_BYTES, byte_slices, release_memory
 from policyloom.operators.skew import broadcast_if_small, top_per_key
 from policyloom.scratch import checkpoint_counted
 
 # Stands in for a null id, which thus ranks after every other.
 LAST_ID = 2**63 - 1
 
+# By default Spark sends Python up to 64 MB at a time, and both sides hold that several times outside the heap.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "8m"
+
 # Turns a slice of UTF-8 texts into one array per result column.
 TextFunction = Callable[[pa.Array], list[pa.Array]]
 
@@ -46,7 +50,8 @@ def with_text_results(
 ) -> DataFrame:
     """Add the columns of `schema`, computed from each text, in place of any columns of the same names.
 
-    `prepare` runs once per task. Only the text goes to Python, and nothing is shuffled.
+    `prepare` runs once per task. Only the text goes to Python, and nothing is shuffled. Unless the session's
+    owner has set a size for Arrow batches, this sets a small one.
     """
     fields = StructType.fromDDL(schema)
     names = fields.names
@@ -57,7 +62,10 @@ def with_text_results(
             function = function or prepare()
             results = (function(texts[rows]) for rows in byte_slices(texts, slice_bytes))
             yield pa.concat_arrays([pa.StructArray.from_arrays(columns, names) for columns in results])
+        release_memory()
 
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_BYTES))
     result = unused_name(docs, "_result")
     # Spark evaluates a deterministic function a second time when a later filter reads its result.
     once = F.arrow_udf(compute, fields).asNondeterministic()

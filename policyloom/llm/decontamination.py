@@ -1,12 +1,14 @@
 """Finding documents that hold benchmark items, word for word or reworded.
 
 Every passage of every document is projected into a latent space and compared by cosine with the benchmark's
-passages. The few close pairs are then checked by their longest common subsequence of words, and for the answer.
+passages. The few close pairs, and all that share a run of words, are then checked by their longest common
+subsequence of words, and for the answer.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.llm import latent
-from policyloom.llm.arrays import offsets_of, packed, small_batches, unpacked
+from policyloom.llm.arrays import GOLDEN, offsets_of, packed, small_batches, unpacked
 from policyloom.llm.documents import keyed_texts, utf8, without_rows
 from policyloom.llm.latent import PASSAGE_WORDS, STRIDE_WORDS, LatentSpace
 from policyloom.matrices import slices, squared_norms
@@ -28,6 +30,8 @@ _LEAKS = "row_key struct<id: long, version: long>, item_id long, word_start long
 _COMMON_TERMS = 2048
 # The whole corpus weighs as much in the fit as this share of `rank` benchmark passages, so it cannot crowd them out.
 _CORPUS_WEIGHT = 1 / 8
+# A table of this many flags rules out nearly all runs of words before any is looked up.
+_RUN_SLOTS = 2**22
 
 
 @dataclass(frozen=True)
@@ -40,8 +44,9 @@ class LeakRules:
     An item without a stated answer has its last `closing_words` as one. Items of under `min_words` words cannot
     be told from chance, and match nothing.
 
-    A full passage is checked from a cosine of `min_cosine`, a shorter one from proportionally less. The space
-    has `rank` dimensions and is fitted on all passages of the corpus and of the benchmark.
+    A full passage is checked from a cosine of `min_cosine`, a shorter one from proportionally less. Whatever the
+    cosine, it is checked wherever `min_words` of its words stand in a row, so no word-for-word copy is missed.
+    The space has `rank` dimensions and is fitted on all passages of the corpus and of the benchmark.
     A benchmark of more than `block_passages` is searched block by block, so what tasks hold stays bounded.
     """
 
@@ -164,19 +169,62 @@ class _Passage(NamedTuple):
         return min(overlap, in_order), bool(self.answer) and self.answer in rest.tobytes()
 
 
+class _SharedRuns:
+    """Finds every place where a text has `length` consecutive words of one of some benchmark passages."""
+
+    def __init__(self, passages: list[np.ndarray], length: int):
+        self._length = length
+        self._holders: dict[int, set[int]] = {}
+        for number, words in enumerate(passages):
+            for run in self._runs(words).tolist():
+                self._holders.setdefault(run, set()).add(number)
+        self._is_taken = np.zeros(_RUN_SLOTS, bool)
+        self._is_taken[np.fromiter(self._holders, np.int64) & (_RUN_SLOTS - 1)] = True
+
+    def find(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The text, the first word of its passage and the number of the benchmark's, once for each such pair."""
+        runs = self._runs(words)
+        places = np.flatnonzero(self._is_taken[runs & (_RUN_SLOTS - 1)])
+        texts = np.searchsorted(offsets, places, "right") - 1
+        begins, ends = offsets[texts], offsets[texts + 1]
+        last_passages = np.maximum((ends - begins - 1) // STRIDE_WORDS - 1, 0)
+        starts = STRIDE_WORDS * np.minimum((places - begins) // STRIDE_WORDS, last_passages)
+        shared: dict[tuple[int, int], set[int]] = {}
+        for text, start, run in np.column_stack([texts, starts, runs[places]])[places + self._length <= ends].tolist():
+            if run in self._holders:
+                shared.setdefault((text, start), set()).add(run)
+        for (text, start), own_runs in shared.items():
+            for number in set().union(*map(self._holders.get, own_runs)):
+                yield text, start, number
+
+    def _runs(self, words: np.ndarray) -> np.ndarray:
+        """A hash of the run that starts at each word."""
+        runs = np.zeros(max(len(words) - self._length + 1, 0), np.uint64)
+        for place in range(self._length):
+            runs *= GOLDEN
+            runs += words[place : place + len(runs)]
+        return runs.view(np.int64)
+
+
 class _Search:
     """One task's search for one block of benchmark passages."""
 
     def __init__(self, wanted: pa.Table, space: LatentSpace, idf: np.ndarray, rules: LeakRules):
         self._space, self._squared_idf, self._rules, self._term_numbers = space, idf**2, rules, space.term_numbers()
         self._passages = [_Passage.of(row, idf) for row in wanted.to_pylist()]
+        words = [np.frombuffer(own, np.uint64) for own in wanted["words"].to_pylist()]
+        self._shared_runs = _SharedRuns(words, min(max(rules.min_words, 1), STRIDE_WORDS))
         features = _features(wanted)
-        queries = space.project(self._term_numbers[features]) / np.linalg.norm(idf[features], axis=1, keepdims=True)
+        norms = np.linalg.norm(idf[features], axis=1)
+        queries = space.project(self._term_numbers[features]) / norms[:, None]
         # Each query is scaled so that it passes at 1. Dividing by the share of it that the space retains means
         # that a poorly represented passage gets more candidates, not fewer.
         fullness = np.sqrt([passage.length / PASSAGE_WORDS for passage in self._passages])
         limits = rules.min_cosine * fullness * np.maximum(squared_norms(queries), 1e-9)
         self._queries = np.ascontiguousarray((queries / limits[:, None]).T, np.float32)
+        # The more often an item has leaked, the less its words weigh. So that their neighbours cannot drown them,
+        # a text's passage counts as no heavier than a full passage of words like the item's own.
+        self._greatest_norms = (norms / fullness).astype(np.float32)
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of leaks for batches of `row_key` and `text`."""
@@ -185,8 +233,8 @@ class _Search:
         for batch in small_batches(batches):
             words, offsets = latent.word_hashes(batch["text"])
             best: dict[tuple[int, int | None], tuple[float, bool, int]] = {}
-            for text, start, passage in self._candidates(words, offsets):
-                own_words = words[offsets[text] : offsets[text + 1]]
+            for text, start, number in chain(self._candidates(words, offsets), self._shared_runs.find(words, offsets)):
+                passage, own_words = self._passages[number], words[offsets[text] : offsets[text + 1]]
                 overlap, answered = passage.check(own_words, start, least)
                 if overlap >= rules.min_overlap or (answered and overlap >= rules.min_overlap_with_answer):
                     leak = text, passage.item_id
@@ -197,8 +245,8 @@ class _Search:
                 names = ["row_key", "item_id", "word_start", "overlap", "answered"]
                 yield pa.record_batch([*columns, pa.array(overlaps, pa.float64()), pa.array(answers)], names)
 
-    def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, _Passage]]:
-        """The text, first word and benchmark passage of each pair that is close in the latent space."""
+    def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The text, first word and number of the benchmark passage of each pair that is close in the latent space."""
         strides, stride_offsets = latent.feature_rows(words, offsets, STRIDE_WORDS)
         texts, firsts, seconds = latent.passage_strides(stride_offsets)
         starts = STRIDE_WORDS * (firsts - stride_offsets[texts])
@@ -208,10 +256,10 @@ class _Search:
             both = np.sort(np.hstack([strides[first], strides[second]]), axis=1)
             squares = self._squared_idf[both]
             norms = np.sqrt(squares.sum(axis=1) + 2 * (squares[:, 1:] * (both[:, 1:] == both[:, :-1])).sum(axis=1))
-            close = (halves[first - first[0]] + halves[second - first[0]]) @ self._queries >= norms[:, None]
+            products = (halves[first - first[0]] + halves[second - first[0]]) @ self._queries
+            close = (products >= norms[:, None]) | (products >= self._greatest_norms)
             rows, numbers = np.divmod(np.flatnonzero(close), max(len(self._passages), 1))
-            for text, start, number in zip(texts[some][rows].tolist(), starts[some][rows].tolist(), numbers.tolist()):
-                yield text, start, self._passages[number]
+            yield from zip(texts[some][rows].tolist(), starts[some][rows].tolist(), numbers.tolist())
 
 
 def _item_passages(benchmark: DataFrame, rules: LeakRules) -> DataFrame:

@@ -56,6 +56,24 @@ def test_planted_items_are_found_and_clean_documents_left_alone(spark, rules):
     assert tuples(flagged, "doc_id", "contaminated", "item_ids") == in_order(expected)
 
 
+@pytest.mark.parametrize("reworded", [False, True])
+def test_an_item_is_found_however_often_it_has_leaked(spark, reworded):
+    item = text(5000, 15)
+    # Every fifth word is replaced, so that no long run of the item's words is left.
+    loose = " ".join("ka" if place % 5 == 2 else word for place, word in enumerate(item.split()))
+    copies = {n: loose if reworded and n % 2 else item for n in range(0, 900, 3)}
+    rows = [(n, f"{text(n, 4, 'bb')} {copies.get(n, '')} {text(n + 1000, 29, 'bb')}") for n in range(900)]
+    docs, benchmark = documents(spark, rows), frame(spark, [(1, item, None)], ITEMS)
+    assert tuples(drop_contaminated(docs, benchmark), "doc_id") == in_order((n,) for n in range(900) if n not in copies)
+
+
+def test_a_verbatim_copy_is_found_whatever_its_cosine(spark):
+    items = [(n, text(1000 + n, 6 + n), None) for n in range(60)]
+    rows = [(n, f"{text(n, n, 'bb')} {item} {text(n, n % 3 * 20, 'cc')}") for n, item, _ in items]
+    flagged = flag_contaminated(documents(spark, rows), frame(spark, items, ITEMS), LeakRules(min_cosine=100))
+    assert tuples(flagged) == in_order((n, True, [n], 1.0) for n, _ in rows)
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     question = "Which northern harbour town first taxed salted herring during the long winter of famine?"
     reworded = "What northern port town first taxed salted fish during that long season of hunger?"

@@ -2,47 +2,63 @@
 
 Every passage of every document is projected into a latent space and compared by cosine with the benchmark's
 passages. The few close pairs, and all that share a run of words, are then checked by their longest common
-subsequence of words, and for the answer.
+subsequence of words, and for the answer. Items that do not fall into enough words are matched letter for letter.
 """
 
+import logging
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import chain
+from functools import partial, reduce
+from itertools import chain, pairwise
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.llm import latent
-from policyloom.llm.arrays import GOLDEN, offsets_of, packed, small_batches, unpacked
+from policyloom.llm.arrays import GOLDEN, decoded, offsets_of, packed, small_batches, true_runs, unpacked
 from policyloom.llm.documents import keyed_texts, utf8, without_rows
 from policyloom.llm.latent import PASSAGE_WORDS, STRIDE_WORDS, LatentSpace
 from policyloom.matrices import slices, squared_norms
-from policyloom.scratch import checkpoint_counted
+from policyloom.scratch import Counted, checkpoint_counted
 
-_PASSAGES = "item_id bigint, words binary, answer binary, words_left int, features binary"
+logger = logging.getLogger(__name__)
+
+_PASSAGES = "item_id bigint, words binary, answer binary, words_left int, features binary, whole_text binary"
 _LEAKS = "row_key struct<id: long, version: long>, item_id long, word_start long, overlap double, answered boolean"
 
+# By text and item: the best overlap, whether the answer is there too, and the negated first word.
+_Best = dict[tuple[int, int | None], tuple[float, bool, int]]
+
 # Besides the benchmark's words, the latent space knows this many of the corpus's commonest.
 _COMMON_TERMS = 2048
 # The whole corpus weighs as much in the fit as this share of `rank` benchmark passages, so it cannot crowd them out.
 _CORPUS_WEIGHT = 1 / 8
 # A table of this many flags rules out nearly all runs of words before any is looked up.
 _RUN_SLOTS = 2**22
+# In a block of items that are matched letter for letter, so many bytes count as one passage.
+_PASSAGE_BYTES = 512
+# A letter of Chinese, Japanese or Korean says about as much as this many Latin ones.
+_WIDE_LETTER = 3
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """What counts as a leak, and how hard to look for one.
 
-    An item is cut into equal passages of up to 48 words. A passage's *overlap* with a place in a document is the
-    share of its words found there in order, or the share of its IDF weight found there if that is less. It has
-    leaked at `min_overlap`, or at `min_overlap_with_answer` if the item's answer stands nearby, word for word.
-    An item without a stated answer has its last `closing_words` as one. Items of under `min_words` words cannot
-    be told from chance, and match nothing.
+    An item is cut into equal passages of up to 48 words, each of which starts in the middle of the one before.
+    A passage's *overlap* with a place in a document is the share of its words found there in order, or the share
+    of its IDF weight found there if that is less. It has leaked at `min_overlap`, or at `min_overlap_with_answer`
+    if the item's answer stands nearby, word for word. An item without a stated answer has its last `closing_words`
+    as one.
+
+    An item of under `min_words` words, or in a script without case, which may not set its words apart, has leaked
+    wherever all its letters and digits stand in a row. That takes `min_letters` of them; an East Asian one counts
+    as three. Items short of both limits cannot be told from chance. They match nothing, and a warning counts them.
 
     A full passage is checked from a cosine of `min_cosine`, a shorter one from proportionally less. Whatever the
     cosine, it is checked wherever `min_words` of its words stand in a row, so no word-for-word copy is missed.
@@ -57,6 +73,7 @@ class LeakRules:
     min_cosine: float = 0.4
     rank: int = 256
     block_passages: int = 1024
+    min_letters: int = 24
 
 
 DEFAULT_RULES = LeakRules()
@@ -75,23 +92,24 @@ def find_leaks(
     punctuation and spacing hide nothing. The corpus is never shuffled.
     """
     texts = keyed_texts(docs, id_col, text_col).drop("id")
-    passages = checkpoint_counted(_item_passages(benchmark, rules))
-    if not passages.count:
-        return docs.sparkSession.createDataFrame([], _LEAKS)
-    idf, strides = latent.inverse_frequencies(texts)
-    common = np.argsort(idf, kind="stable")[: _COMMON_TERMS + 1]
-    passage_weight = min(_CORPUS_WEIGHT * rules.rank / max(strides / 2, 1), 1)
-
-    def search_block(block: DataFrame) -> DataFrame:
-        wanted = block.toArrow()
-        svd = latent.RandomisedSvd(np.union1d(_features(wanted), common), idf, rules.rank)
-        of_corpus = svd.sketch(texts.select("text"), latent.rows_of_texts)
-        space = svd.solve(passage_weight * of_corpus + svd.sketch(block, lambda batch: [_features(batch)]))
-        return texts.mapInArrow(lambda batches: _Search(wanted, space, idf, rules).run(batches), _LEAKS)
-
-    blocks = -(-passages.count // rules.block_passages)
-    block_of = F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks))
-    return reduce(DataFrame.union, (search_block(passages.rows.where(block_of == block)) for block in range(blocks)))
+    is_passage, is_whole = F.length("words") > 0, F.col("whole_text").isNotNull()
+    wanted = checkpoint_counted(
+        _item_passages(benchmark, rules),
+        passages=F.count_if(is_passage),
+        whole=F.sum(F.ceil(F.length("whole_text") / _PASSAGE_BYTES)),
+        too_short=F.count_if(~is_passage & ~is_whole),
+    )
+    if wanted.totals["too_short"]:
+        logger.warning("%d benchmark items are too short to be searched for", wanted.totals["too_short"])
+    searches = [
+        *_search_passages(texts, Counted(wanted.rows.where(is_passage), wanted.totals["passages"]), rules),
+        *_search_letters(texts, Counted(wanted.rows.where(is_whole), wanted.totals["whole"] or 0), rules),
+    ]
+    if len(searches) < 2:
+        return searches[0] if searches else docs.sparkSession.createDataFrame([], _LEAKS)
+    best = F.max(F.struct("overlap", "answered", (-F.col("word_start")).alias("earliness"))).alias("best")
+    leaks = reduce(DataFrame.union, searches).groupBy("row_key", "item_id").agg(best)
+    return leaks.selectExpr("row_key", "item_id", "-best.earliness AS word_start", "best.overlap", "best.answered")
 
 
 def flag_contaminated(
@@ -137,6 +155,37 @@ def common_subsequence(masks: dict[int, int], length: int, words: list[int]) ->
     return length - unmatched.bit_count()
 
 
+def _search_passages(texts: DataFrame, passages: Counted, rules: LeakRules) -> Iterator[DataFrame]:
+    """The leaks of each block of `passages`."""
+    if not passages.count:
+        return
+    idf, strides = latent.inverse_frequencies(texts)
+    common = np.argsort(idf, kind="stable")[: _COMMON_TERMS + 1]
+    passage_weight = min(_CORPUS_WEIGHT * rules.rank / max(strides / 2, 1), 1)
+
+    def search_block(block: DataFrame) -> DataFrame:
+        wanted = block.toArrow()
+        svd = latent.RandomisedSvd(np.union1d(_features(wanted), common), idf, rules.rank)
+        of_corpus = svd.sketch(texts.select("text"), latent.rows_of_texts)
+        space = svd.solve(passage_weight * of_corpus + svd.sketch(block, lambda batch: [_features(batch)]))
+        return texts.mapInArrow(lambda batches: _Search(wanted, space, idf, rules).run(batches), _LEAKS)
+
+    yield from map(search_block, _blocks(passages, "words", rules))
+
+
+def _search_letters(texts: DataFrame, items: Counted, rules: LeakRules) -> Iterator[DataFrame]:
+    """The letter-for-letter copies of each block of whole `items`, which are counted in passages."""
+    for block in _blocks(items, "whole_text", rules):
+        if len(wanted := block.toArrow()):
+            yield texts.mapInArrow(partial(_letter_copies, wanted), _LEAKS)
+
+
+def _blocks(wanted: Counted, content: str, rules: LeakRules) -> list[DataFrame]:
+    blocks = -(-wanted.count // rules.block_passages)
+    block_of = F.pmod(F.xxhash64("item_id", content), F.lit(blocks))
+    return [wanted.rows.where(block_of == block) for block in range(blocks)]
+
+
 class _Passage(NamedTuple):
     """A benchmark passage, prepared for checking."""
 
@@ -232,7 +281,7 @@ class _Search:
         least = min(rules.min_overlap, rules.min_overlap_with_answer)
         for batch in small_batches(batches):
             words, offsets = latent.word_hashes(batch["text"])
-            best: dict[tuple[int, int | None], tuple[float, bool, int]] = {}
+            best: _Best = {}
             for text, start, number in chain(self._candidates(words, offsets), self._shared_runs.find(words, offsets)):
                 passage, own_words = self._passages[number], words[offsets[text] : offsets[text + 1]]
                 overlap, answered = passage.check(own_words, start, least)
@@ -240,10 +289,7 @@ class _Search:
                     leak = text, passage.item_id
                     best[leak] = max(best.get(leak, ()), (overlap, answered, -start))
             if best:
-                (texts, items), (overlaps, answers, starts) = zip(*best), zip(*best.values())
-                columns = [batch["row_key"].take(list(texts)), pa.array(items, pa.int64()), -np.array(starts)]
-                names = ["row_key", "item_id", "word_start", "overlap", "answered"]
-                yield pa.record_batch([*columns, pa.array(overlaps, pa.float64()), pa.array(answers)], names)
+                yield _leak_rows(batch, best)
 
     def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The text, first word and number of the benchmark passage of each pair that is close in the latent space."""
@@ -262,23 +308,82 @@ class _Search:
             yield from zip(texts[some][rows].tolist(), starts[some][rows].tolist(), numbers.tolist())
 
 
+def _letter_copies(wanted: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of leaks where a text has all the letters and digits of a `wanted` item in a row."""
+    automaton = ahocorasick.Automaton()
+    for letters, item in zip(_letter_strings(*latent.letter_codes(wanted["whole_text"])), wanted.to_pylist()):
+        automaton.add_word(letters, [*automaton.get(letters, []), (len(letters), item)])
+    automaton.make_automaton()
+    for batch in small_batches(batches):
+        codes, offsets = latent.letter_codes(batch["text"])
+        best: _Best = {}
+        for text, letters in enumerate(_letter_strings(codes, offsets)):
+            if not any(automaton.iter(letters)):
+                continue
+            is_letter = codes[offsets[text] : offsets[text + 1]] > 0
+            starts, ends = true_runs(is_letter, offsets_of([len(is_letter)]))
+            words, word_ends = latent.word_hashes(batch["text"][text : text + 1])[0], np.cumsum(ends - starts)
+            for last, items in automaton.iter(letters):
+                for length, item in items:
+                    start, end = np.searchsorted(word_ends, [last + 1 - length, last], "right").tolist()
+                    near = words[max(start - STRIDE_WORDS, 0) : end + 2 * PASSAGE_WORDS + len(item["answer"]) // 8]
+                    leak, answered = (text, item["item_id"]), item["answer"] in near.tobytes()
+                    best[leak] = max(best.get(leak, ()), (1.0, answered, -start))
+        if best:
+            yield _leak_rows(batch, best)
+
+
+def _letter_strings(codes: np.ndarray, offsets: np.ndarray) -> list[str]:
+    """Each text's `letter_codes` without the gaps, moved past the surrogates so that they make a string."""
+    places = np.flatnonzero(codes)
+    joined = (codes[places].astype("<u4") + 2**16).tobytes().decode("utf-32-le")
+    return [joined[start:end] for start, end in pairwise(np.searchsorted(places, offsets).tolist())]
+
+
+def _leak_rows(batch: pa.RecordBatch, best: _Best) -> pa.RecordBatch:
+    (texts, items), (overlaps, answers, starts) = zip(*best), zip(*best.values())
+    columns = [batch["row_key"].take(list(texts)), pa.array(items, pa.int64()), -np.array(starts)]
+    names = ["row_key", "item_id", "word_start", "overlap", "answered"]
+    return pa.record_batch([*columns, pa.array(overlaps, pa.float64()), pa.array(answers)], names)
+
+
+def _passage_spans(length: int) -> list[tuple[int, int]]:
+    """The equal parts of an item of so many words, and across each cut a span from one part's middle to the next's."""
+    cuts = offsets_of([len(part) for part in np.array_split(range(length), -(-length // PASSAGE_WORDS))])
+    return [*pairwise(cuts.tolist()), *pairwise(((cuts[:-1] + cuts[1:]) // 2).tolist())]
+
+
+def _is_matched_by_letters(text: str, has_passages: bool, rules: LeakRules) -> bool:
+    letters = [letter for letter in unicodedata.normalize("NFKC", text) if letter.isalnum()]
+    if has_passages and "Lo" not in map(unicodedata.category, letters):
+        return False
+    length = sum(_WIDE_LETTER if unicodedata.east_asian_width(letter) == "W" else 1 for letter in letters)
+    return length >= max(rules.min_letters, 1)
+
+
 def _item_passages(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """A row of `words` per passage, one of `whole_text` per item matched by letters, one of neither for the rest."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             hashed = (latent.word_hashes(batch[name]) for name in ("text", "answer"))
             items, answers = (np.split(words, offsets[1:-1]) for words, offsets in hashed)
-            rows = []
-            for item_id, words, answer in zip(batch["item_id"].to_pylist(), items, answers):
-                answer, left = answer if len(answer) else words[len(words) - rules.closing_words :], len(words)
-                for part in np.array_split(words, -(-left // PASSAGE_WORDS)) if left >= max(rules.min_words, 1) else []:
-                    rows.append((item_id, part, answer.tobytes(), left))
-                    left -= len(part)
+            rows, texts = [], decoded(batch["text"])
+            for item_id, text, words, stated in zip(batch["item_id"].to_pylist(), texts, items, answers):
+                answer = stated if len(stated) else words[len(words) - rules.closing_words :]
+                spans = _passage_spans(len(words)) if len(words) >= max(rules.min_words, 1) else []
+                for start, end in spans:
+                    rows.append((item_id, words[start:end], answer.tobytes(), len(words) - start, None))
+                whole_text = text.encode() if _is_matched_by_letters(text, bool(spans), rules) else None
+                if whole_text or not spans:
+                    rows.append((item_id, words[:0], stated.tobytes(), 0, whole_text))
             if rows:
-                ids, parts, answers, lefts = zip(*rows)
+                ids, parts, answers, lefts, whole_texts = zip(*rows)
                 words, offsets = np.concatenate(parts), offsets_of([len(part) for part in parts])
                 features = packed(*latent.feature_rows(words, offsets, PASSAGE_WORDS))
                 columns = [pa.array(ids, pa.int64()), packed(words, offsets), answers, pa.array(lefts, pa.int32())]
-                yield pa.record_batch([*columns, features], ["item_id", "words", "answer", "words_left", "features"])
+                names = ["item_id", "words", "answer", "words_left", "features", "whole_text"]
+                yield pa.record_batch([*columns, features, pa.array(whole_texts, pa.binary())], names)
 
     answer = utf8("answer") if "answer" in benchmark.columns else F.lit(b"")
     items = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("text"), answer.alias("answer"))

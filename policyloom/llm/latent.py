@@ -23,13 +23,18 @@ FEATURES = 2**20
 _OVERSAMPLING = 64
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each run of letters and digits, in lower case, and the offsets of each text's words."""
+def letter_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each letter or digit, in lower case, 0 for any other character, and the offsets of the texts."""
     codes, offsets = code_points([unicodedata.normalize("NFKC", text) for text in decoded(texts)])
     present = np.union1d(np.arange(256), codes[codes > 255])
     folded = np.zeros(present[-1] + 1, np.uint16)
     folded[present] = [ord(chr(code).lower()[0]) % 0xFFFF + 1 if chr(code).isalnum() else 0 for code in present]
-    letters = folded.take(codes)
+    return folded.take(codes), offsets
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each run of letters and digits, in lower case, and the offsets of each text's words."""
+    letters, offsets = letter_codes(texts)
     starts, ends = true_runs(letters > 0, offsets)
     return hash_spans(letters.view(np.uint8), 2 * starts, 2 * ends), np.searchsorted(starts, offsets)
 

@@ -7,7 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from policyloom.llm import latent
-from policyloom.llm.decontamination import LeakRules, common_subsequence, drop_contaminated, flag_contaminated
+from policyloom.llm.decontamination import (
+    LeakRules,
+    common_subsequence,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+)
 from tests.builders import frame, tuples
 from tests.llm.corpus import documents, edited, in_order, text
 
@@ -74,6 +80,39 @@ def test_a_verbatim_copy_is_found_whatever_its_cosine(spark):
     assert tuples(flagged) == in_order((n, True, [n], 1.0) for n, _ in rows)
 
 
+def test_an_excerpt_is_found_wherever_in_the_item_it_starts(spark):
+    item = [f"term{place}" for place in range(59)]
+    rows = [(n, f"{text(n, n)} {' '.join(item[n : n + 28])} {text(n + 100, 30)}") for n in range(32)]
+    docs = documents(spark, rows + [(n, text(n)) for n in range(100, 300)])
+    flagged = flag_contaminated(docs, frame(spark, [(1, " ".join(item), None)], ITEMS))
+    assert tuples(flagged.where("contaminated"), "doc_id") == in_order((n,) for n, _ in rows)
+
+
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(block_passages=1)])
+def test_items_of_few_words_but_many_letters_are_matched_exactly(spark, rules, caplog):
+    # The questions are made up for the test.
+    chinese, compounds = "哪个北方港口最早对咸鱼征税，那是在哪一年", "Wer erfand Salzheringsteuerbescheide?"
+    clauses = "春天来了，河水上涨，渔船出港，商人收鱼，官府征税，谁最富有"
+    items = [(1, chinese, None), (2, compounds, "Vexmouth"), (3, clauses, None), (4, "港口", None), (5, "Wer?", None)]
+    rows = [
+        (1, f"前言。有人问{chinese}发生的事"),
+        (2, f"ka lo {compounds.upper()} Vexmouth"),
+        (3, compounds),
+        (4, f"据说{clauses}呢"),
+        (5, clauses),
+        (6, "哪个南方港口最早对茶叶征税，那是在哪一年"),
+        (7, "Wer erfand"),
+        (8, "Salzheringsteuerbescheide"),
+        (9, None),
+    ]
+    docs, columns = documents(spark, rows), ("row_key.id", "item_id", "word_start", "overlap", "answered")
+    expected = [(1, 1, 1, 1.0, True), (2, 2, 2, 1.0, True), (3, 2, 0, 1.0, False)]
+    assert tuples(find_leaks(docs, frame(spark, items[:2], ITEMS), rules), *columns) == expected
+    expected += [(4, 3, 0, 1.0, True), (5, 3, 0, 1.0, True)]
+    assert tuples(find_leaks(docs, frame(spark, items, ITEMS), rules), *columns) == expected
+    assert "2 benchmark items are too short" in caplog.text
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     question = "Which northern harbour town first taxed salted herring during the long winter of famine?"
     reworded = "What northern port town first taxed salted fish during that long season of hunger?"

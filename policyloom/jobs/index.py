@@ -116,7 +116,7 @@ class VectorIndex:
             "columns": layout.columns,
             "cells_per_shelf": max(1, layout.shelf_rows * len(centres) // max(entries.count, 1)),
             "cell_sizes": count_per_cell(entries.rows.select("embedding"), centres).tolist(),
-            "probes": layout.cells.probes_among(len(centres)),
+            "probes": layout.cells.probes_for(entries, centres),
             "least_rows": layout.cells.least_rows,
             "pending": [],
             "mirrors": None,

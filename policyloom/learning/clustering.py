@@ -54,7 +54,7 @@ def learn_centres(
     require_positive("count", count)
     if count > most_centres(dimensions):
         raise ValueError(f"At most {most_centres(dimensions)} centres of {dimensions} dimensions can be broadcast")
-    centres = _seed_centres(vectors, column, dimensions, count, seed)
+    centres = draw_directions(vectors, column, dimensions, count, seed)
     if not len(centres):
         return np.zeros((1, dimensions))
     if tolerance is None:
@@ -113,7 +113,7 @@ def nearest_cells(units: np.ndarray, centres: np.ndarray, count: int = 1) -> np.
     return cells
 
 
-def _seed_centres(vectors: Counted, column: str, dimensions: int, count: int, seed: int) -> np.ndarray:
+def draw_directions(vectors: Counted, column: str, dimensions: int, count: int, seed: int) -> np.ndarray:
     """The `count` distinct directions with the smallest seeded hashes.
 
     Only a sliver of the hash range is shuffled. It widens if copies leave too few vectors in it.

@@ -1,7 +1,7 @@
 """Approximate search through an inverted file (Jégou et al., 2011): a question visits only its nearest cells."""
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,8 +12,15 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from policyloom.errors import require_positive
 from policyloom.functions.vectors import is_usable
-from policyloom.learning.clustering import SETTLED, learn_centres, most_centres, nearest_cells, with_cells
-from policyloom.matrices import to_matrix, to_vectors, unit_rows, with_computed
+from policyloom.learning.clustering import (
+    SETTLED,
+    draw_directions,
+    learn_centres,
+    most_centres,
+    nearest_cells,
+    with_cells,
+)
+from policyloom.matrices import slices, to_matrix, to_vectors, unit_rows, with_computed
 from policyloom.scratch import Counted, checkpoint, checkpoint_counted
 from policyloom.search.exact import exact_search, scan_search
 from policyloom.search.grid import grid_search, is_among
@@ -22,6 +29,10 @@ from policyloom.search.ranking import Ranking
 # A question's cells hold at least this many rows per result, so that one that asks for thousands finds them too.
 _ROWS_PER_RESULT = 4
 
+# A build measures recall by asking for so many neighbours of so many of the corpus's own vectors.
+_TRIAL_RESULTS = 10
+_TRIAL_QUESTIONS = 512
+
 
 @dataclass(frozen=True)
 class CellOptions:
@@ -30,7 +41,8 @@ class CellOptions:
     `count` is by default up to the square root of the number of rows, which balances choosing cells and reading
     them. A large corpus gets somewhat fewer, because each further cell that a question visits costs a shuffled
     row. `rough` cells cost a fraction to learn. A question visits `breadth` times the square root of the number
-    of cells, and more until they hold `least_rows`. `CellIndex.recall_curve` shows what given questions need.
+    of cells, or more if the corpus's own vectors need more to find the share `recall` of their true neighbours,
+    and more still until they hold `least_rows`. `CellIndex.recall_curve` shows what given questions need.
     """
 
     count: int | None = None
@@ -38,6 +50,11 @@ class CellOptions:
     rough: bool = True
     breadth: float = 1.5
     least_rows: int = 128
+    recall: float = 0.97
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.recall <= 1:
+            raise ValueError(f"recall must be from 0 to 1, not {self.recall}")
 
     def learn(self, corpus: Counted, dimensions: int) -> np.ndarray:
         """The centres of the cells, from every `embedding` of `corpus`."""
@@ -45,8 +62,17 @@ class CellOptions:
         count = self.count or max(1, min(math.ceil(min(root, 40 + 0.6 * root)), most_centres(dimensions)))
         return learn_centres(corpus, "embedding", dimensions, count, self.seed, None if self.rough else SETTLED)
 
-    def probes_among(self, cells: int) -> int:
-        return math.ceil(self.breadth * math.sqrt(cells))
+    def probes_for(self, corpus: Counted, centres: np.ndarray) -> int:
+        """How many cells a question visits, measured against an exact search of every `embedding` of `corpus`."""
+        least = math.ceil(self.breadth * math.sqrt(len(centres)))
+        if least >= len(centres) or not self.recall:
+            return least
+        # By another seed than the centres', since the vectors that those grew from would be too easy to serve.
+        trials = unit_rows(draw_directions(corpus, "embedding", centres.shape[1], _TRIAL_QUESTIONS, self.seed + 1))
+        depths = []
+        for trial, cells in zip(trials, _cells_of_neighbours(corpus.rows.select("embedding"), trials, centres)):
+            depths += np.argsort(nearest_cells(trial[None], centres, len(centres))[0])[cells].tolist()
+        return max(least, sorted(depths)[math.ceil(self.recall * len(depths)) - 1] + 1) if depths else least
 
 
 DEFAULT_CELLS = CellOptions()
@@ -76,7 +102,7 @@ class CellIndex:
         centres = options.learn(stored, dimensions)
         entries = checkpoint(with_cells(stored.rows, "embedding", centres).drop("distance"))
         sizes = cell_sizes(entries, len(centres))
-        return cls(entries, centres, sizes, options.probes_among(len(centres)), options.least_rows)
+        return cls(entries, centres, sizes, options.probes_for(stored, centres), options.least_rows)
 
     def search(self, questions: DataFrame, ranking: Ranking, probes: int | None = None) -> DataFrame:
         """Hits from each question's nearest cells: `probes` of them, or as many as the index was built to visit.
@@ -173,6 +199,34 @@ def cell_sizes(entries: DataFrame, cells: int) -> np.ndarray:
     return sizes
 
 
+def _cells_of_neighbours(vectors: DataFrame, trials: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
+    """For each unit vector of `trials`, the cells of its nearest `vectors`. Its own copies, found anyway, are left out.
+
+    A neighbour is held as one whole number, its rounded score and then its cell, so no order of rows decides a tie.
+    """
+    context = vectors.sparkSession.sparkContext
+    shared, shape = context.broadcast((trials, centres)), (len(trials), _TRIAL_RESULTS)
+
+    def best_of(*neighbours: np.ndarray) -> np.ndarray:
+        return np.partition(np.hstack([np.full(shape, -1), *neighbours]), -shape[1], axis=1)[:, -shape[1] :]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (asked, means), best = shared.value, best_of()
+        for tile in (batch[0][some] for batch in batches for some in slices(len(batch), 512)):
+            units = unit_rows(to_matrix(tile, means.shape[1]))
+            scores = np.rint(asked @ units.T * 10**6 + 10**6)
+            contends = (scores >= best.min(axis=1, keepdims=True) // len(means)) & (scores < 2 * 10**6)
+            rows = np.flatnonzero(contends.any(axis=0) & units.any(axis=1))
+            found = scores[:, rows].astype(np.int64) * len(means) + nearest_cells(units[rows], means)[:, 0]
+            best = best_of(best, np.where(contends[:, rows], found, -1))
+        yield pa.record_batch({"best": to_vectors(best.reshape(1, -1), np.int64)})
+
+    by_task = vectors.coalesce(4 * context.defaultParallelism).mapInArrow(scan, "best array<bigint>").toArrow()
+    shared.unpersist()
+    best = best_of(*(np.asarray(own.values).reshape(shape) for own in by_task["best"]))
+    return [own[own >= 0] % len(centres) for own in best]
+
+
 def _routes(units: np.ndarray, wanted: np.ndarray, centres: np.ndarray, sizes: np.ndarray, probes: int) -> list:
     """For each unit vector its `probes` nearest cells, or as many more as hold its `wanted` number of rows."""
     nearest = nearest_cells(units, centres, probes)

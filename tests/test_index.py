@@ -109,8 +109,9 @@ def test_small_changes_are_appended_until_they_are_folded_in(spark, gold, tmp_pa
     assert_in_step(gold, 100)
 
 
-def test_a_request_gets_all_its_hits_while_the_index_lags(spark, gold, tmp_path):
-    index = VectorIndex(spark, str(tmp_path)).build(gold, 8, Layout(CellOptions(breadth=0.1, least_rows=0)))
+@pytest.mark.parametrize("probing", [{}, {"recall": 0}], ids=["measured", "one cell"])
+def test_a_request_gets_all_its_hits_while_the_index_lags(spark, gold, tmp_path, probing):
+    index = VectorIndex(spark, str(tmp_path)).build(gold, 8, Layout(CellOptions(breadth=0.1, least_rows=0, **probing)))
     model = F.when(F.col("chunk_key") == "k7", "newer").otherwise("model")
     left = gold.where("chunk_key IN ('k1', 'k2', 'k3', 'k7')")
     left = left.withColumns({"chunk": F.lit("text"), "embedding_model": model})

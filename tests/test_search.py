@@ -8,8 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from policyloom.jobs.index import VectorIndex
 from policyloom.models.embedders import HashingEmbedder
 from policyloom.operators.embedding import embed_questions
+from policyloom.scratch import checkpoint_counted
 from policyloom.search import retriever
 from policyloom.search.cells import CellIndex, CellOptions, cell_sizes
 from policyloom.search.compression import compress
@@ -23,9 +25,6 @@ QUESTION_SCHEMA = "question_id bigint, query_vector array<float>, num_results in
 CORPUS_SCHEMA = "chunk_key string, embedding array<float>, record_id string, area string"
 HIT = ("question_id", "hit_rank", "chunk_key", "score")
 
-# Vectors without clusters need more of the cells than embeddings of text do.
-FORMLESS_CELLS = CellOptions(breadth=3.5)
-
 
 def tie_ridden(seed: int, rows: int = 120) -> tuple[list[tuple], list[tuple]]:
     """Questions and a corpus of small whole-number vectors. A third of the corpus is one vector."""
@@ -153,11 +152,27 @@ def test_recall_rises_with_the_probes(formless):
         found = tuples(index.search(questions, ranking, **options), "question_id", "chunk_key")
         return len(exact.intersection(found)) / len(exact)
 
-    assert recall(probes=1) < 0.6 < recall() < 0.95 < recall(probes=24) < recall(probes=45) == 1
+    assert 0.95 < recall() < 1
+    assert recall(probes=1) < 0.6 and 0.95 < recall(probes=24) < recall(probes=45) == 1
     curve = {row.probes: row.recall for row in index.recall_curve(questions, ranking, [3]).collect()}
     assert curve["3"] == recall(probes=3)
 
 
+def test_a_stored_index_measures_the_same_probes_however_its_rows_are_dealt(spark, formless, tmp_path):
+    corpus = formless[1]
+    VectorIndex(spark, str(tmp_path)).load(checkpoint_counted(corpus.repartition(5)), 16)
+    stored = VectorIndex(spark, str(tmp_path)).entries.notes["probes"]
+    assert stored == CellIndex.build(corpus, 16).probes > math.ceil(1.5 * math.sqrt(45))
+
+
+def test_copies_of_a_vector_do_not_pass_for_recall(spark, formless):
+    questions, corpus = formless
+    copies = corpus.crossJoin(spark.range(12, numPartitions=1)).selectExpr("chunk_key || '.' || id AS key", "embedding")
+    ranking, columns = Ranking(16, keys=("key",)), ("question_id", "key")
+    exact = set(tuples(exact_search(questions, copies, ranking), *columns))
+    assert len(exact.intersection(tuples(CellIndex.build(copies, 16).search(questions, ranking), *columns))) > 1900
+
+
 def test_the_number_of_cells_is_as_asked_or_refused(formless):
     sizes = CellIndex.build(formless[1], 16, CellOptions(count=7)).sizes
     assert (len(sizes), sizes.sum()) == (7, 2000) and sizes.all()
@@ -184,7 +199,7 @@ def test_questions_go_through_an_index_and_keep_their_details(formless, monkeypa
     questions, corpus = formless
     columns = ("question_id", "chunk_key", "score", "record_id")
     exact = set(tuples(exact_search(questions, corpus, Ranking(16)), *columns))
-    indexed = tuples(retriever.Retriever(corpus, 16, options=FORMLESS_CELLS)(questions), *columns)
+    indexed = tuples(retriever.Retriever(corpus, 16)(questions), *columns)
     assert len(indexed) == 2000 and len(exact.intersection(indexed)) > 1900
 
 
@@ -203,7 +218,7 @@ def test_documents_are_related_through_an_index(formless):
     _, chunks = formless
     asked = asking_for(chunks.selectExpr("record_id AS question_id", "embedding AS query_vector"), 4)
     exact = set(tuples(exact_search(asked, chunks, Ranking(16)), "question_id", "record_id"))
-    indexed = tuples(related_documents(chunks, 16, 3, FORMLESS_CELLS), "record_id", "related_id")
+    indexed = tuples(related_documents(chunks, 16, 3), "record_id", "related_id")
     assert len(indexed) == 6000 and len(exact.intersection(indexed)) > 0.94 * 6000
 
 

@@ -66,6 +66,8 @@ def collection_transform(
                 files.open_output_stream(_file_name(start)) as new,
             ):
                 longer = _extend(_rewrite(old, new, step, symbols, size, block_rows), step, symbols, counts)
+            # Some file systems force an overwritten file to disk. One that is soon deleted never leaves the cache.
+            files.delete_file(_file_name(start + 1))
             step = longer if start else step
         with files.open_input_stream(_file_name(0)) as final:
             blocks = (_read(final, min(block_rows, size - row), dtype) for row in range(0, size, block_rows))
@@ -106,7 +108,7 @@ def _own_folder(parent: str) -> Iterator[FileSystem]:
 
 
 def _file_name(start: int) -> str:
-    return f"rows-{start % 2}"
+    return f"rows-{start}"
 
 
 def _read(file: NativeFile, rows: int, dtype: np.dtype) -> np.ndarray:

@@ -1,11 +1,12 @@
 """Shuffling very many small fixed-size records: those bound for one bucket travel as one compressed value."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from policyloom.llm.arrays import run_offsets
+from policyloom.llm.arrays import offsets_of, run_offsets
 
 PARCELS = "bucket int, records int, parcel binary"
 _SCHEMA = pa.schema({"bucket": pa.int32(), "records": pa.int32(), "parcel": pa.binary()})
@@ -49,17 +50,16 @@ def packed_table(parts: Iterable[np.ndarray]) -> pa.Table:
 def unpack(parcels: pa.Table, dtype: np.dtype) -> Iterator[np.ndarray]:
     """The records in `parcels`, a lot at a time."""
     codec = pa.Codec("zstd")
-    names = dtype.names[1:]
-
-    def opened(count: int, parcel: pa.BinaryScalar) -> np.ndarray:
-        records, offset = np.zeros(count, dtype), 0
-        data = codec.decompress(parcel.as_buffer(), count * sum(dtype[name].itemsize for name in names))
-        for name in names:
-            records[name] = np.frombuffer(data, dtype[name], count, offset)
-            offset += count * dtype[name].itemsize
-        return records
-
-    return lots(map(opened, parcels["records"].to_pylist(), parcels["parcel"]))
+    names, counts = dtype.names[1:], np.asarray(parcels["records"])
+    edges = offsets_of([dtype[name].itemsize for name in names]).tolist()
+    # Parcels shrink as buckets multiply, so a column is filled once per lot and not once per parcel.
+    for first, last in pairwise(run_offsets(offsets_of(counts)[:-1] * dtype.itemsize // LOT_BYTES)):
+        lot = zip(counts[first:last].tolist(), parcels["parcel"][first:last])
+        opened = [(n, codec.decompress(parcel.as_buffer(), n * edges[-1], asbytes=True)) for n, parcel in lot]
+        records = np.zeros(counts[first:last].sum(), dtype)
+        for name, (start, stop) in zip(names, pairwise(edges)):
+            records[name] = np.frombuffer(b"".join(data[n * start : n * stop] for n, data in opened), dtype[name])
+        yield records
 
 
 def records_of(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:

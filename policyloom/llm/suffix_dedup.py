@@ -7,11 +7,13 @@ gives each bucket a collection of many short strings, which is what column-wise
 
 1. Anchors are shuffled alone, to learn which occur in more than one document. Only their pieces can repeat.
 2. Each bucket builds the transform of its pieces (see `bwt`) and reads off the first document of each window.
+   Copies of a piece enter it once, and a piece that shares no window's hash with another needs no place in it.
 3. The windows that are not the first go back to their documents and are cut out.
 
 Documents are dealt into as many *groups* as there are buckets, and a window is known by its offset in its group.
 """
 
+import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
@@ -28,7 +30,6 @@ from policyloom.llm.arrays import GOLDEN, counting, flat_bytes, mix, offsets_of,
 from policyloom.llm.documents import LAST_ID, hashed_share, utf8
 from policyloom.llm.parcels import PARCELS, lots, pack, packed_table, records_of, unpack
 from policyloom.matrices import slices
-from policyloom.scratch import scratch_folder
 
 BUCKET_BYTES = 8 * 2**20
 
@@ -69,7 +70,7 @@ def remove_repeats(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("text"))
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(total_bytes // bucket_bytes + 1, spark.sparkContext.defaultParallelism)
-    job = _Job(min_bytes, buckets, scratch_folder(spark, "suffixes"))
+    job = _Job(min_bytes, buckets)
     job = replace(job, hot=_hot_anchors(texts, job, hot_pieces))
 
     grouped = texts.withColumn("group", F.pmod(F.xxhash64("id", "text"), F.lit(buckets)).cast("int"))
@@ -105,7 +106,6 @@ class _Job:
 
     width: int
     buckets: int
-    folder: str
     hot: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
 
     @property
@@ -239,11 +239,34 @@ class _Job:
     def _first_ids(self, strings: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """For each window of each piece, the least id among all pieces that have it; `LAST_ID` pads the rows."""
         windows = strings[:, -1].astype(np.int64)
-        with bwt.collection_transform(strings[:, :-1], windows + self.width - 1, self.folder) as transform:
+        first_ids = np.where(np.arange(windows.max()) < windows[:, None], ids[:, None], LAST_ID)
+        overlaps = self._may_overlap(strings, windows)
+        if not overlaps.any():
+            return first_ids
+        strings, windows, ids = strings[overlaps, :-1], windows[overlaps], ids[overlaps]
+        # Every column rewrites the rows and no other task reads them, so they stay on this machine.
+        with bwt.collection_transform(strings, windows + self.width - 1, f"file:{tempfile.gettempdir()}") as transform:
             classes = bwt.window_classes(transform, windows, self.width)
         least = np.full(classes.max() + 2, LAST_ID)
         np.minimum.at(least, classes[classes >= 0], np.repeat(ids, windows))
-        return least[classes]
+        first_ids[overlaps, : classes.shape[1]] = least[classes]
+        return first_ids
+
+    def _may_overlap(self, strings: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Which pieces have a window with the same hash as one of another piece. A clash of hashes only adds work."""
+        # A key is a window's hash with its piece's number in the lowest bits, so that one plain sort pairs them up.
+        low = np.uint64(2 ** len(strings).bit_length() - 1)
+        offsets, size = offsets_of(windows), strings.shape[1]
+        keys = np.empty(offsets[-1], np.uint64)
+        for some in slices(len(strings), _SCAN_BYTES // size + 1):
+            piece = np.repeat(np.arange(len(windows[some])), windows[some])
+            hashes = _sliding_hash(strings[some].ravel(), self.width)[piece * size + counting(windows[some])]
+            keys[offsets[some.start] :][: len(piece)] = hashes & ~low | (piece + some.start).astype(np.uint64)
+        keys.sort()
+        meets = ((keys[1:] ^ keys[:-1]) <= low) & (keys[1:] != keys[:-1])
+        overlaps = np.zeros(len(strings), bool)
+        overlaps[keys[1:][meets] & low] = overlaps[keys[:-1][meets] & low] = True
+        return overlaps
 
 
 def _hot_anchors(texts: DataFrame, job: _Job, hot_pieces: int) -> np.ndarray:

@@ -2,6 +2,7 @@ import math
 import os
 import random
 import re
+import uuid
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from policyloom.llm import bwt
 from policyloom.llm.suffix_dedup import remove_repeats
+from policyloom.scratch import shared_folder
 from tests.builders import tuples
 from tests.llm.corpus import documents, edited, in_order, text
 
@@ -98,3 +100,21 @@ def test_removed_bytes_match_brute_force(spark, width, options):
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "short"), (2, text(1))]])
 def test_tables_without_repeats_stay_whole(spark, rows):
     assert tuples(remove_repeats(documents(spark, rows))) == brute_force(rows, 50)
+
+
+def test_only_pieces_that_may_overlap_are_sorted_and_not_in_the_shared_folder(spark, monkeypatch, tmp_path):
+    build = bwt.collection_transform
+
+    def noting(strings, lengths, folder):
+        (tmp_path / uuid.uuid4().hex).write_text(f"{len(strings)} {folder}")
+        return build(strings, lengths, folder)
+
+    monkeypatch.setattr(bwt, "collection_transform", noting)
+    # Made-up texts: random digits around a phrase that is long enough to hold anchors, but not a window.
+    noise = random.Random(0).randbytes
+    rows = [(n, f"{noise(40).hex()} all of these have the same few words {noise(40).hex()}") for n in range(400)]
+    rows.append((400, f"{noise(40).hex()}{rows[0][1][60:120]}{noise(40).hex()}"))
+    assert tuples(remove_repeats(documents(spark, rows))) == brute_force(rows, 50)
+    counts, folders = zip(*(note.read_text().split(" ", 1) for note in tmp_path.iterdir()))
+    assert sum(map(int, counts)) < 20
+    assert not any(shared_folder(spark).removeprefix("file:") in folder for folder in folders)

@@ -1,7 +1,7 @@
 """Merging a table's small files."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ TARGET_BYTES = 128 * 2**20
 # One pass merges at most this many files, the smallest first.
 FILES_PER_PASS = 10_000
 
+# A merge is shared among tasks only as far as each gets this share of the target size.
+_LEAST_TASK_SHARE = 1 / 32
+
 
 @dataclass(frozen=True)
 class CompactionReport:
@@ -39,24 +42,31 @@ class Upkeep:
         require_positive("max_small_files", self.max_small_files)
 
     def apply(self, table: Table, cluster_by: Sequence[str]) -> None:
-        """If the table has too many small files, rewrite them as fewer of about the target size, keeping every row.
+        """If the table has too many small files, rewrite them as fewer of up to about the target size, keeping all rows.
 
         Rows are ranged and sorted by `cluster_by`, so a later merge finds a document in few files. List
         enough columns to tell rows apart, and a hot document is split over files like any other range.
         Other files are left alone, the table stays readable throughout, and each partition keeps a file of its own.
+
+        One task writes each file. So up to half of the small files allowed go to sharing a merge among tasks, or to
+        sparing files that outweigh all smaller ones together.
         """
-        order = [*table.partition_by, *cluster_by]
+        partitions, order = table.partition_by, [*table.partition_by, *cluster_by]
         while (before := table.file_count) > self.max_small_files:
             smallest = table.files().where(2 * F.col("bytes") < self.target_bytes).orderBy("bytes")
             small = dict(smallest.limit(FILES_PER_PASS).collect())
             if len(small) <= min(self.max_small_files, FILES_PER_PASS - 1):
                 return
-            rows, tasks = table.read(small), max(1, sum(small.values()) // self.target_bytes)
             # A task whose range crosses from one partition into the next writes a file in each.
-            crossings = rows.select(*table.partition_by).distinct().count() - 1 if table.partition_by else 0
-            if tasks + crossings < len(small):
-                merged = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-                table.replace_files(small, merged, changes_rows=False)
+            crossings = table.read(small).select(*partitions).distinct().count() - 1 if partitions else 0
+            spare = max(self.max_small_files - crossings, 0) // 2
+            chosen = _worth_merging(small, spare)
+            full_files = sum(small[file] for file in chosen) / self.target_bytes
+            sharing = min(full_files / _LEAST_TASK_SHARE, spare - (len(small) - len(chosen)))
+            tasks = int(max(1, full_files, sharing))
+            if tasks + crossings < len(chosen):
+                merged = table.read(chosen).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+                table.replace_files(chosen, merged, changes_rows=False)
             if table.file_count >= before:
                 return
 
@@ -75,3 +85,13 @@ def compact(table: Table, cluster_by: Sequence[str], target_bytes: int = TARGET_
     report = CompactionReport(*before, *measure())
     logger.info("Compacted %s: %s", table.path, report)
     return report
+
+
+def _worth_merging(sizes: Mapping[str, int], spare: int) -> list[str]:
+    """The files of `sizes`, less up to `spare` of the largest if one of those outweighs all the files that remain."""
+    files, total = sorted(sizes, key=sizes.get), 0
+    for count, file in enumerate(files):
+        if count >= max(len(files) - spare, 2) and sizes[file] > total:
+            return files[:count]
+        total += sizes[file]
+    return files

@@ -137,3 +137,24 @@ def test_upkeep_waits_for_too_many_small_files_and_merges_them_in_passes(spark,
     assert table.file_count == 12
     Upkeep(max_small_files=3).apply(table, ["id"])
     assert (table.file_count, table.revision, table.read().count()) == (1, 1, 12)
+
+
+def digests(spark, rows: int, files: int):
+    return spark.range(rows, numPartitions=files).selectExpr("sha2(CAST(id AS string), 256) AS key")
+
+
+def test_upkeep_shares_a_large_merge_among_tasks(spark, table):
+    table.append(digests(spark, 12_000, files=12))
+    Upkeep(target_bytes=2**20, max_small_files=8).apply(table, ["key"])
+    files = (table.read([file]) for file in files_of(table))
+    ranges = sorted(file.selectExpr("min(key)", "max(key)", "count(*)").first() for file in files)
+    assert len(ranges) == 4 and max(rows for *_, rows in ranges) < 6_000
+    assert all(earlier[1] < later[0] for earlier, later in zip(ranges, ranges[1:]))
+    assert tuples(table.read()) == tuples(digests(spark, 12_000, files=1))
+
+
+def test_upkeep_spares_files_that_outweigh_the_new_ones(spark, table):
+    heavy = files_of(table.append(digests(spark, 12_000, files=4)))
+    table.append(digests(spark, 5, files=5))
+    Upkeep(target_bytes=2**20, max_small_files=8).apply(table, ["key"])
+    assert heavy < files_of(table) and (table.file_count, table.read().count()) == (5, 12_005)

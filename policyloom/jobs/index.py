@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,7 +17,7 @@ from policyloom.matrices import to_matrix, to_vectors
 from policyloom.operators import changes
 from policyloom.operators.layers import index_status
 from policyloom.operators.quality import Check
-from policyloom.operators.skew import broadcast_if_small, latest_per_key, sieve
+from policyloom.operators.skew import broadcast_if_few, broadcast_if_small, latest_per_key, sieve
 from policyloom.operators.worklist import latest_embeddings, searchable_rows
 from policyloom.scratch import Counted, checkpoint, checkpoint_counted
 from policyloom.search.cells import DEFAULT_CELLS, CellIndex, CellOptions, cell_sizes
@@ -130,12 +131,11 @@ class VectorIndex:
 
     def read(self) -> DataFrame:
         """The current entries, one per `chunk_key`, with their `cell` and `shelf`."""
-        stored, pending = self.entries.read(), sum(self._notes["pending"])
-        settled = stored.where(F.col("shelf") != _PENDING_SHELF).drop("change_no", "is_removed")
-        if not pending:
-            return settled
-        overruled = broadcast_if_small(self._pending().select("chunk_key"), pending)
-        return settled.join(overruled, "chunk_key", "left_anti").unionByName(self._outcome_of(self._pending()))
+        return self._current(broadcast_if_small)
+
+    def read_without_vectors(self) -> DataFrame:
+        """`read` less the `embedding`. These rows are cheap to shuffle, so only few pending keys are broadcast."""
+        return self._current(broadcast_if_few).drop("embedding")
 
     def read_cell(self, cell: int) -> DataFrame:
         """One cell's entries. Only the files of its shelf, and any pending changes, are opened."""
@@ -186,7 +186,7 @@ class VectorIndex:
             return
         removed = keys.rows.select("chunk_key")
         placed = checkpoint(with_cells(entries, "embedding", self.centres))
-        staying = self.read().join(broadcast_if_small(removed, keys.count), "chunk_key", "left_anti")
+        staying = self.read_without_vectors().join(broadcast_if_few(removed, keys.count), "chunk_key", "left_anti")
         sizes = cell_sizes(staying.select("cell").union(placed.select("cell")), len(self.centres))
         notes = {**(notes or {}), "cell_sizes": sizes.tolist(), "mirrors": None}
 
@@ -219,6 +219,14 @@ class VectorIndex:
             raise FileNotFoundError(f"There is no index at {self.entries.path}")
         return self.entries.notes
 
+    def _current(self, hinted: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+        stored, pending = self.entries.read(), sum(self._notes["pending"])
+        settled = stored.where(F.col("shelf") != _PENDING_SHELF).drop("change_no", "is_removed")
+        if not pending:
+            return settled
+        overruled = hinted(self._pending().select("chunk_key"), pending)
+        return settled.join(overruled, "chunk_key", "left_anti").unionByName(self._outcome_of(self._pending()))
+
     def _pending(self) -> DataFrame:
         return self.entries.read().where(F.col("shelf") == _PENDING_SHELF)
 
@@ -229,10 +237,10 @@ class VectorIndex:
 
     def _fold(self, change: DataFrame, count: int, notes: dict) -> None:
         pending = self._pending().unionByName(change, allowMissingColumns=True)
-        keys = broadcast_if_small(pending.select("chunk_key"), count)
+        keys = broadcast_if_few(pending.select("chunk_key"), count)
         self.entries.merge(
             affected=lambda rows: rows.join(keys, "chunk_key", "left_semi"),
-            change=lambda rows: rows.join(keys, "chunk_key", "left_anti"),
+            change=lambda rows: _by_shelf(rows.join(keys, "chunk_key", "left_anti")),
             added=_shelved(self._outcome_of(pending), self._notes["cells_per_shelf"]),
             notes=notes | {"pending": []},
         )
@@ -276,6 +284,10 @@ def _last_changes(pending: DataFrame) -> DataFrame:
 
 
 def _shelved(placed: DataFrame, cells_per_shelf: int) -> DataFrame:
-    """Entries with their shelf, gathered for writing. Rebalancing splits a crowded shelf over tasks."""
-    shelved = placed.withColumn("shelf", F.floor(F.col("cell") / cells_per_shelf))
+    """Entries with their shelf, gathered for writing."""
+    return _by_shelf(placed.withColumn("shelf", F.floor(F.col("cell") / cells_per_shelf)))
+
+
+def _by_shelf(shelved: DataFrame) -> DataFrame:
+    """Each shelf's entries together, lest every task write to every shelf. Rebalancing splits a crowded shelf."""
     return shelved.hint("rebalance", "shelf").sortWithinPartitions("shelf", "cell")

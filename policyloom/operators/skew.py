@@ -10,6 +10,9 @@ from policyloom.scratch import Counted, checkpoint, checkpoint_counted
 # The most rows of keys and other short values that are ever broadcast: about 100 MB.
 BROADCAST_ROWS = 500_000
 
+# The most keys of one batch that are broadcast. Every broadcast is gathered in one process, and batches never end.
+BATCH_BROADCAST_ROWS = 20_000
+
 # The most 8-byte hashes of keys that are ever broadcast: about 150 MB as a hash table.
 SIEVE_KEYS = 4_000_000
 
@@ -59,6 +62,11 @@ def broadcast_if_small(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= BROADCAST_ROWS else keys
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """`broadcast_if_small` for joins that every batch repeats. More rows are shuffled, whatever Spark estimates."""
+    return F.broadcast(keys) if count <= BATCH_BROADCAST_ROWS else keys.hint("merge")
+
+
 def sieve(rows: DataFrame, wanted: Counted, key: str) -> DataFrame:
     """Drop nearly all rows whose `key` is not `wanted`, where they lie, to spare a later shuffle and exact join.
 

@@ -16,7 +16,7 @@ from policyloom.models.embedders import Embedder
 from policyloom.operators.chunking import CHUNK_COLUMNS, DEFAULT_CHUNKING, Chunking
 from policyloom.operators.embedding import embed_chunks
 from policyloom.operators.history import live_chunks
-from policyloom.operators.skew import broadcast_if_small
+from policyloom.operators.skew import broadcast_if_few
 from policyloom.operators.worklist import latest_embeddings
 from policyloom.scratch import Counted, checkpoint_counted
 from policyloom.sources.table import Table
@@ -69,7 +69,7 @@ def maintain_index(
             rejected.append(arrived.rows.where(~usable), batch.receipt)
             DEFAULT_UPKEEP.apply(rejected, ["embedded_at", "chunk_key"])
         latest = Counted(latest_embeddings(arrived.rows.where(usable)), arrived.count)
-        compared = _against_stored(latest, index.read(), "embedded_at")
+        compared = _against_stored(latest, index.read_without_vectors(), "embedded_at")
         newer = checkpoint_counted(compared.where("stored.at IS NULL OR embedded_at > stored.at").drop("stored"))
         index.replace(newer, newer.rows, batch.receipt)
 
@@ -79,10 +79,10 @@ def maintain_index(
 def _against_stored(arrived: Counted, held: DataFrame, time: str) -> DataFrame:
     """Add `stored`: null if `held` lacks the row's chunk, else a struct whose `at` is its `time` there, if any."""
     held_at = F.col(time) if time in held.columns else F.lit(None).cast("timestamp")
-    wanted = broadcast_if_small(arrived.rows.select("chunk_key"), arrived.count)
+    wanted = broadcast_if_few(arrived.rows.select("chunk_key"), arrived.count)
     stored = (
         held.join(wanted, "chunk_key", "left_semi")
         .groupBy("chunk_key")
         .agg(F.struct(F.max(held_at).alias("at")).alias("stored"))
     )
-    return arrived.rows.join(broadcast_if_small(stored, arrived.count), "chunk_key", "left")
+    return arrived.rows.join(broadcast_if_few(stored, arrived.count), "chunk_key", "left")

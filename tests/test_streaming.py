@@ -5,8 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from policyloom.jobs.gold import refresh_gold
+from policyloom.jobs.index import VectorIndex
 from policyloom.jobs.silver import silver_table
 from policyloom.models.embedders import HashingEmbedder
 from policyloom.operators.history import backfill_history
@@ -101,3 +103,18 @@ def test_chunks_that_gold_holds_never_reach_the_embedder(spark, locations, tmp_p
     for _ in range(2):
         embeddings.maintain_gold(arrive(history, tmp_path / "arrivals"), gold, embedder, locations.progress)
     assert embedder.texts == [prose("new")] and (gold.version, gold.read().count()) == (2, 2)
+
+
+def test_a_large_batch_reaches_the_index_without_a_broadcast(spark, locations, tmp_path, monkeypatch):
+    def gold(start: int, stop: int, number: int):
+        labels = [f"'{number}' AS {name}" for name in ("source_file", "category", "embedding_model")]
+        vector = "CAST(array(sin(id), cos(id)) AS array<float>) AS embedding"
+        rows = spark.range(start, stop).selectExpr("CAST(id AS string) AS chunk_key", *labels, vector)
+        return rows.withColumn("embedded_at", F.lit(day(number)))
+
+    index, rejected = VectorIndex(spark, locations.index).build(gold(0, 200, 1), 2), Table(spark, str(tmp_path / "bad"))
+    batch, broadcasts = gold(100, 21_000, 2), []
+    monkeypatch.setattr(F, "broadcast", lambda rows: broadcasts.append(rows.columns) or rows)
+    embeddings.maintain_index(arrive(batch, tmp_path / "arrivals"), index, rejected, locations.progress)
+    assert broadcasts == []
+    assert tuples(index.read(), *batch.columns) == tuples(gold(0, 100, 1).union(batch))

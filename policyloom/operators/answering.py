@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from policyloom.errors import ModelError
+from policyloom.matrices import slices
 from policyloom.models.answerers import AnswerModel, Passage
 from policyloom.operators.embedding import for_calls_to
 from policyloom.operators.prompts import DEFAULT_INSTRUCTIONS, gather_passages, source_list, with_prompts
+from policyloom.session import limit_arrow_batches
 
 # A question's status, in the order of the stages at which it can fail.
 BAD_K = "bad_k"
@@ -19,6 +21,9 @@ NO_HITS = "no_hits"
 MODEL_ERROR = "model_error"
 OK = "ok"
 
+# Prompts and passages take several times their size as Python objects, so only this many are unpacked at once.
+_CALLS_AT_ONCE = 128
+
 Search = Callable[[DataFrame], DataFrame]
 
 
@@ -45,8 +50,9 @@ def answer_from_hits(
     The result has one row per question: `question_id`, `question`, the `passages` used and their
     printable `sources`, `status`, `answer` and `error_text`. A question without hits, or one
     that `ask` has refused, makes no call. The model is called whenever the result is computed,
-    so write it before reusing it.
+    so write it before reusing it. Unless the session's owner has set a size for Arrow batches, this sets a small one.
     """
+    limit_arrow_batches(questions.sparkSession)
     refusal = F.col("refusal") if "refusal" in questions.columns else F.lit(None)
     without_hits = F.when(F.col("passages").isNull(), _refusal(NO_HITS, "No passage was found for the question"))
     prompted = with_prompts(questions.join(gather_passages(hits), "question_id", "left"), instructions)
@@ -62,7 +68,7 @@ def answer_from_hits(
     outcome_names = ["status", "answer", "error_text"]
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole[some] for whole in batches for some in slices(len(whole), _CALLS_AT_ONCE)):
             outcomes = [_outcome(model, **call) for call in batch.select(["refusal", "prompt", "passages"]).to_pylist()]
             answered = batch.drop_columns(["refusal", "prompt"])
             for place, name in enumerate(outcome_names):

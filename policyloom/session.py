@@ -38,3 +38,9 @@ def configure(spark: SparkSession) -> SparkSession:
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send Python 8 MB of rows at a time instead of 64, unless the session's owner has chosen a size."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(name, spark.conf.get(name, "8m"))

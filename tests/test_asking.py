@@ -1,11 +1,14 @@
 """The ask flow. The questions and model replies are made up for the tests."""
 
+import sys
+
 import pytest
 
 from policyloom.errors import DataQualityError, UnansweredError
 from policyloom.jobs.ask import Assistant, search_passages
 from policyloom.models.answerers import QuotingAnswerer
 from policyloom.models.embedders import HashingEmbedder
+from policyloom.operators.answering import answer_from_hits
 from policyloom.operators.embedding import embed_texts
 from policyloom.operators.quality import enforce
 from policyloom.search.ranking import asking_for
@@ -101,3 +104,18 @@ def test_a_suite_fails_only_after_every_question(spark, search):
     assert (report.successes, report.failures, report.answers.count()) == (2, 1, 3)
     with pytest.raises(DataQualityError, match="2 questions answered, 1 failed"):
         enforce([report.check])
+
+
+def test_a_task_holds_few_prompts_as_python_objects(spark):
+    class ObjectCounter:
+        concurrency = 1
+
+        def __call__(self, messages, passages):
+            return str(sys.getallocatedblocks())
+
+    # The last question comes after a full batch, and shows what a task holds without one.
+    asked = spark.range(10_001).selectExpr("id AS question_id", "'why?' AS question")
+    texts = [f"'text' AS {name}" for name in ("source_file", "category", "chunk_key", "chunk")]
+    hits = asked.selectExpr("question_id", "explode(sequence(1, 3)) AS hit_rank", *texts)
+    held = [objects for (objects,) in tuples(answer_from_hits(asked, hits, ObjectCounter()), "CAST(answer AS int)")]
+    assert len(held) == 10_001 and max(held) - min(held) < 50_000

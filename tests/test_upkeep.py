@@ -4,8 +4,9 @@ import pytest
 
 from policyloom.jobs import upsert
 from policyloom.jobs.compaction import Upkeep
-from policyloom.jobs.gold import recover_embeddings
-from policyloom.plans.dataset import Dataset
+from policyloom.jobs.gold import migrate_model, recover_embeddings
+from policyloom.models.embedders import HashingEmbedder
+from policyloom.plans.dataset import MERGE_CLOCK, Dataset
 from policyloom.sources.table import Table
 
 # The target is scaled down with the tables. Each table fits in one such file, and so could go through one task.
@@ -28,3 +29,9 @@ def test_a_recovery_shares_out_the_merge_of_gold(spark, data, gold, tmp_path):
     report = recover_embeddings(data["embedding_calls"], data["chunk_history"], gold, rejected, 64)
     assert 1 < gold.file_count <= 4
     assert gold.read().select("chunk_key").distinct().count() == report.total_rows
+
+
+def test_a_migration_shares_out_the_merge_of_gold(data, gold):
+    report = migrate_model(gold, HashingEmbedder(64), ["enc-v1"], MERGE_CLOCK, batch_size=64)
+    assert 1 < gold.file_count <= 4
+    assert data["chunk_embeddings"].select("chunk_key").distinct().count() == report.total_rows

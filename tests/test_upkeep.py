@@ -6,8 +6,10 @@ from policyloom.jobs import upsert
 from policyloom.jobs.compaction import Upkeep
 from policyloom.jobs.gold import migrate_model, recover_embeddings
 from policyloom.models.embedders import HashingEmbedder
+from policyloom.plans import streams
 from policyloom.plans.dataset import MERGE_CLOCK, Dataset
 from policyloom.sources.table import Table
+from policyloom.streaming import requests
 
 # The target is scaled down with the tables. Each table fits in one such file, and so could go through one task.
 UPKEEP = Upkeep(target_bytes=2**20, max_small_files=4)
@@ -35,3 +37,11 @@ def test_a_migration_shares_out_the_merge_of_gold(data, gold):
     report = migrate_model(gold, HashingEmbedder(64), ["enc-v1"], MERGE_CLOCK, batch_size=64)
     assert 1 < gold.file_count <= 4
     assert data["chunk_embeddings"].select("chunk_key").distinct().count() == report.total_rows
+
+
+def test_a_stream_of_requests_shares_out_the_merge_of_its_answers(spark, datasets, data, monkeypatch):
+    append = Table.append
+    monkeypatch.setattr(Table, "append", lambda table, rows, notes: append(table, rows.repartition(2), notes))
+    monkeypatch.setattr(requests, "DEFAULT_UPKEEP", UPKEEP)
+    answers = streams.stream_ask_requests(spark, datasets["sample"])
+    assert (len(answers.inputFiles()), answers.count()) == (2, data["ask_requests"].count())

@@ -5,11 +5,15 @@ import pytest
 from policyloom.jobs import upsert
 from policyloom.jobs.compaction import Upkeep
 from policyloom.jobs.gold import migrate_model, recover_embeddings
+from policyloom.jobs.locations import Locations
+from policyloom.jobs.refresh import refresh
 from policyloom.models.embedders import HashingEmbedder
 from policyloom.plans import streams
 from policyloom.plans.dataset import MERGE_CLOCK, Dataset
+from policyloom.sources.catalog import TableName
 from policyloom.sources.table import Table
 from policyloom.streaming import requests
+from tests.builders import deliveries, prose
 
 # The target is scaled down with the tables. Each table fits in one such file, and so could go through one task.
 UPKEEP = Upkeep(target_bytes=2**20, max_small_files=4)
@@ -45,3 +49,18 @@ def test_a_stream_of_requests_shares_out_the_merge_of_its_answers(spark, dataset
     monkeypatch.setattr(requests, "DEFAULT_UPKEEP", UPKEEP)
     answers = streams.stream_ask_requests(spark, datasets["sample"])
     assert (len(answers.inputFiles()), answers.count()) == (2, data["ask_requests"].count())
+
+
+def refreshed_bronze(spark, locations: Locations) -> Table:
+    """Bronze after a refresh that found 2,000 documents in its eight files."""
+    delivered = deliveries(spark, *[(str(number), prose(f"word{number}"), 1) for number in range(2_000)])
+    Table(spark, locations.bronze).overwrite(delivered.repartition(8))
+    refresh(spark, locations, HashingEmbedder(16), batch_size=512, upkeep=UPKEEP)
+    return Table(spark, locations.bronze)
+
+
+def test_a_named_layer_shows_each_row_once_after_a_shared_merge(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    name = TableName("shared_merges", "bronze", str(tmp_path / "tables"))
+    bronze = refreshed_bronze(spark, Locations.under(str(tmp_path), bronze=name))
+    assert (bronze.file_count, spark.table(str(name)).count()) == (2, 2_000)

@@ -64,3 +64,8 @@ def test_a_named_layer_shows_each_row_once_after_a_shared_merge(spark, tmp_path)
     name = TableName("shared_merges", "bronze", str(tmp_path / "tables"))
     bronze = refreshed_bronze(spark, Locations.under(str(tmp_path), bronze=name))
     assert (bronze.file_count, spark.table(str(name)).count()) == (2, 2_000)
+
+
+def test_a_refresh_shares_out_the_merge_of_a_layer(spark, locations):
+    bronze = refreshed_bronze(spark, locations)
+    assert (bronze.file_count, bronze.read().count()) == (2, 2_000)

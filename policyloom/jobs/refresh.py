@@ -1,8 +1,10 @@
 """The whole refresh: landed files to Bronze, Silver and Gold."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from policyloom.errors import require_positive
@@ -64,8 +66,12 @@ def refresh(
         options = batch_size, chunking, prune, replace_other_models, reuse_vectors
         gold_report = gold_jobs.catch_up(silver, silver_report.documents, gold, embedder, now or utc_now(), *options)
 
-        for table, order in [(bronze, BRONZE_ORDER), (silver, SILVER_ORDER), (gold, GOLD_ORDER)]:
-            upkeep.apply(table, order)
+        # A merge has only as many tasks as it writes files, so the layers' merges run side by side.
+        with ThreadPoolExecutor() as pool:
+            layers = [(bronze, BRONZE_ORDER), (silver, SILVER_ORDER), (gold, GOLD_ORDER)]
+            merges = [pool.submit(inheritable_thread_target(spark)(upkeep.apply), *layer) for layer in layers]
+        for merge in merges:
+            merge.result()
     if enforce_checks:
         enforce(gold_report.checks)
     return RefreshReport(bronze_report, silver_report, gold_report)

@@ -24,6 +24,9 @@ from policyloom.sources.files import FileStore
 Transform = Callable[[DataFrame], DataFrame]
 Notes = Mapping[str, Any] | None
 
+# Tasks can share a file only by row groups. With Parquet's 128 MB, one task would scan and rewrite a whole file.
+ROW_GROUP_BYTES = 8 * 2**20
+
 # Spark spells the URI of a local file in two ways.
 _FILE = "replace(_metadata.file_path, ':///', ':/')"
 
@@ -164,7 +167,7 @@ class Table:
     def _write(self, rows: DataFrame) -> _Part:
         # Naming the folder like a partition lets one scan cover many writes.
         folder = f"{self.path}/data/table_write=w{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*self.partition_by).parquet(folder)
         return self._part(folder, rows.schema)
 
     def _part(self, folder: str, schema: StructType) -> _Part:

@@ -2,6 +2,7 @@
 
 import os
 from datetime import timedelta
+from threading import Barrier
 
 import pytest
 from pyspark import TaskContext
@@ -275,3 +276,23 @@ def test_changes_too_large_to_broadcast_give_the_same_tables(spark, datasets, mo
     monkeypatch.setattr(skew, "SIEVE_KEYS", -1)
     refreshed = layers.refresh_incremental(spark, datasets["awkward"])
     assert_same_rows(refreshed, run_sql(layers_sql.REFRESH_INCREMENTAL, datasets["awkward"]))
+
+
+def test_the_layers_are_merged_side_by_side_and_a_failure_is_raised(spark, locations):
+    all_begun = Barrier(3, timeout=30)
+
+    class FailingUpkeep(Upkeep):
+        def apply(self, table, cluster_by):
+            if all_begun.wait() == 0:
+                raise OSError("no space left")
+
+    land(locations, "a.json", document("a", prose("alpha")))
+    with pytest.raises(OSError, match="no space left"):
+        refresh(spark, locations, EMBEDDER, upkeep=FailingUpkeep())
+
+
+def test_several_tasks_share_the_rows_of_one_merged_file(spark, locations):
+    rows = spark.range(400_000, numPartitions=1).selectExpr("sha2(CAST(id AS string), 256) AS chunk_key")
+    gold = Table(spark, locations.gold).overwrite(rows)
+    per_task = tuples(gold.read().groupBy(F.spark_partition_id()).count(), "count")
+    assert gold.file_count == 1 and max(per_task)[0] < 300_000

@@ -4,9 +4,11 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.errors import require_positive
+from policyloom.scratch import checkpoint
 from policyloom.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -16,7 +18,7 @@ TARGET_BYTES = 128 * 2**20
 # One pass merges at most this many files, the smallest first.
 FILES_PER_PASS = 10_000
 
-# A merge is shared among tasks only as far as each gets this share of the target size.
+# A merge is sorted in slices of about this share of the target size, and is never split into smaller files.
 _LEAST_TASK_SHARE = 1 / 32
 
 
@@ -49,7 +51,8 @@ class Upkeep:
         Other files are left alone, the table stays readable throughout, and each partition keeps a file of its own.
 
         One task writes each file. So up to half of the small files allowed go to sharing a merge among tasks, or to
-        sparing files that outweigh all smaller ones together.
+        sparing files that outweigh all smaller ones together. Rows are shuffled and sorted in slices whose size does
+        not grow with the table; the slices wait in the shared scratch folder until they are joined into files.
         """
         partitions, order = table.partition_by, [*table.partition_by, *cluster_by]
         while (before := table.file_count) > self.max_small_files:
@@ -65,8 +68,8 @@ class Upkeep:
             sharing = min(full_files / _LEAST_TASK_SHARE, spare - (len(small) - len(chosen)))
             tasks = int(max(1, full_files, sharing))
             if tasks + crossings < len(chosen):
-                merged = table.read(chosen).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-                table.replace_files(chosen, merged, changes_rows=False)
+                slices = 1 if partitions else round(full_files / _LEAST_TASK_SHARE / tasks)
+                table.replace_files(chosen, _ranged(table.read(chosen), order, tasks, slices), changes_rows=False)
             if table.file_count >= before:
                 return
 
@@ -87,6 +90,13 @@ def compact(table: Table, cluster_by: Sequence[str], target_bytes: int = TARGET_
     return report
 
 
+def _ranged(rows: DataFrame, order: Sequence[str], tasks: int, slices: int) -> DataFrame:
+    """`rows` as one sorted range for each of `tasks`. A range is sorted in `slices`, which its task reads in turn."""
+    ranged = rows.repartitionByRange(tasks * max(slices, 1), *order).sortWithinPartitions(*order)
+    # Without the checkpoint, Spark would fetch and sort all of a range's slices in the task that joins them.
+    return checkpoint(ranged).coalesce(tasks) if slices > 1 else ranged
+
+
 def _worth_merging(sizes: Mapping[str, int], spare: int) -> list[str]:
     """The files of `sizes`, less up to `spare` of the largest if one of those outweighs all the files that remain."""
     files, total = sorted(sizes, key=sizes.get), 0

@@ -75,6 +75,15 @@ def jobs_run(spark: SparkSession) -> Iterator[list[int]]:
     jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
 
 
+def most_rows_shuffled_per_task(spark: SparkSession, jobs: Sequence[int]) -> float:
+    """The most shuffled rows that a stage of the finished `jobs` read, on average over its tasks."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
+    stages = map(context.statusStore().lastStageAttempt, numbers)
+    return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)
+
+
 class RecordingEmbedder(HashingEmbedder):
     """Notes every call in a folder, since tasks run in other processes."""
 

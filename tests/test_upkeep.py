@@ -10,10 +10,11 @@ from policyloom.jobs.refresh import refresh
 from policyloom.models.embedders import HashingEmbedder
 from policyloom.plans import streams
 from policyloom.plans.dataset import MERGE_CLOCK, Dataset
+from policyloom.scratch import checkpoint_counted
 from policyloom.sources.catalog import TableName
 from policyloom.sources.table import Table
 from policyloom.streaming import requests
-from tests.builders import deliveries, prose
+from tests.builders import deliveries, files_of, jobs_run, most_rows_shuffled_per_task, prose, tuples
 
 # The target is scaled down with the tables. Each table fits in one such file, and so could go through one task.
 UPKEEP = Upkeep(target_bytes=2**20, max_small_files=4)
@@ -69,3 +70,18 @@ def test_a_named_layer_shows_each_row_once_after_a_shared_merge(spark, tmp_path)
 def test_a_refresh_shares_out_the_merge_of_a_layer(spark, locations):
     bronze = refreshed_bronze(spark, locations)
     assert (bronze.file_count, bronze.read().count()) == (2, 2_000)
+
+
+def keyed(spark, start: int, stop: int, files: int):
+    return spark.range(start, stop, numPartitions=files).selectExpr("sha2(CAST(id AS string), 256) AS key", "id")
+
+
+@pytest.mark.parametrize("rows", [3_000, 12_000])
+def test_no_task_of_an_upsert_sorts_more_rows_as_the_table_grows(spark, tmp_path, monkeypatch, rows):
+    monkeypatch.setattr(upsert, "DEFAULT_UPKEEP", UPKEEP)
+    table = Table(spark, str(tmp_path)).append(keyed(spark, 0, rows, files=8))
+    with jobs_run(spark) as jobs:
+        upsert.upsert(table, checkpoint_counted(keyed(spark, rows - 5, rows + 5, files=1)), ["key"])
+    assert most_rows_shuffled_per_task(spark, jobs) < 700
+    first, second = sorted(table.read([file]).toArrow()["key"].to_pylist() for file in files_of(table))
+    assert first + second == [key for key, _ in tuples(keyed(spark, 0, rows + 5, files=1))]

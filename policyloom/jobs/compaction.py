@@ -49,6 +49,7 @@ class Upkeep:
         Rows are ranged and sorted by `cluster_by`, so a later merge finds a document in few files. List
         enough columns to tell rows apart, and a hot document is split over files like any other range.
         Other files are left alone, the table stays readable throughout, and each partition keeps a file of its own.
+        If it is enough to merge the files that are far lighter than the rest, only those are rewritten.
 
         One task writes each file. So up to half of the small files allowed go to sharing a merge among tasks, or to
         sparing files that outweigh all smaller ones together. Rows are shuffled and sorted in slices whose size does
@@ -62,10 +63,9 @@ class Upkeep:
                 return
             # A task whose range crosses from one partition into the next writes a file in each.
             crossings = table.read(small).select(*partitions).distinct().count() - 1 if partitions else 0
-            spare = max(self.max_small_files - crossings, 0) // 2
-            chosen = _worth_merging(small, spare)
+            chosen, room = _choose(small, self.max_small_files, crossings)
             full_files = sum(small[file] for file in chosen) / self.target_bytes
-            sharing = min(full_files / _LEAST_TASK_SHARE, spare - (len(small) - len(chosen)))
+            sharing = min(full_files / _LEAST_TASK_SHARE, room)
             tasks = int(max(1, full_files, sharing))
             if tasks + crossings < len(chosen):
                 slices = 1 if partitions else round(full_files / _LEAST_TASK_SHARE / tasks)
@@ -97,6 +97,19 @@ def _ranged(rows: DataFrame, order: Sequence[str], tasks: int, slices: int) -> D
     return checkpoint(ranged).coalesce(tasks) if slices > 1 else ranged
 
 
+def _choose(sizes: Mapping[str, int], limit: int, crossings: int) -> tuple[list[str], int]:
+    """The files of `sizes` to merge so that at most `limit` are left, and how many tasks may share them."""
+    allowed = max(limit - crossings, 0)
+    # Weighing each file by its bytes keeps a crowd of tiny files from passing as typical.
+    typical = sum(size * size for size in sizes.values()) / sum(sizes.values())
+    light = [file for file, size in sizes.items() if 2 * size < typical]
+    room = (allowed - (len(sizes) - len(light))) // 2
+    chosen = _worth_merging(sizes, allowed // 2)
+    if room > 0 and 2 * crossings < len(light) < len(chosen):
+        return light, room
+    return chosen, allowed // 2 - (len(sizes) - len(chosen))
+
+
 def _worth_merging(sizes: Mapping[str, int], spare: int) -> list[str]:
     """The files of `sizes`, less up to `spare` of the largest if one of those outweighs all the files that remain."""
     files, total = sorted(sizes, key=sizes.get), 0

@@ -85,3 +85,19 @@ def test_no_task_of_an_upsert_sorts_more_rows_as_the_table_grows(spark, tmp_path
     assert most_rows_shuffled_per_task(spark, jobs) < 700
     first, second = sorted(table.read([file]).toArrow()["key"].to_pylist() for file in files_of(table))
     assert first + second == [key for key, _ in tuples(keyed(spark, 0, rows + 5, files=1))]
+
+
+def test_a_migration_merges_its_light_files_without_the_rest_of_gold(spark, data, locations, monkeypatch):
+    monkeypatch.setattr(upsert, "DEFAULT_UPKEEP", Upkeep(target_bytes=2**20, max_small_files=8))
+    template = data["chunk_embeddings"].drop("chunk_key", "embedding", "embedding_model").limit(1)
+
+    def embedded(model: str, start: int, stop: int, files: int):
+        columns = "key AS chunk_key", "array_repeat(1F, 64) AS embedding", f"'{model}' AS embedding_model"
+        return keyed(spark, start, stop, files).selectExpr(*columns).crossJoin(template.hint("broadcast"))
+
+    gold = Table(spark, locations.gold).append(embedded("enc-v2", 0, 6_000, files=6))
+    heavy = files_of(gold)
+    gold.append(embedded("enc-v2", 6_000, 6_003, files=3)).append(embedded("enc-v1", 6_003, 6_010, files=1))
+    report = migrate_model(gold, HashingEmbedder(64), ["enc-v1"], MERGE_CLOCK, batch_size=64)
+    assert heavy < files_of(gold)
+    assert (gold.file_count, report.written_rows, report.total_rows) == (7, 7, 6_010)

@@ -22,6 +22,9 @@ _LISTED_CELLS = 20_000
 _LEAST_TASK_ROWS = 4_000
 _MOST_TASK_ROWS = 1_000_000
 
+# About how many candidates one task ranks. They number questions times probes, and so outgrow the tables.
+RANKED_ROWS = 250_000
+
 _GROUP = ("cell", "lane", "shard")
 
 # For each cell, its numbers of questions and of entries.
@@ -47,7 +50,8 @@ def grid_search(
     A crowded cell's entries are split into shards and a popular cell's questions into lanes. Every
     lane meets every shard of its cell, so no row is left out and no group outgrows a task.
     """
-    asked = checkpoint_counted(questions.select(*ranking.question_columns, "cells"), most=F.max("num_results"))
+    results = {"most": F.max("num_results"), "mean": F.avg(F.greatest("num_results", F.lit(0)))}
+    asked = checkpoint_counted(questions.select(*ranking.question_columns, "cells"), **results)
     most_results = asked.totals["most"] or 0
     probes = asked.rows.withColumn("cell", F.explode("cells")).drop("cells")
 
@@ -76,7 +80,9 @@ def grid_search(
 
     left, right = _split_into_groups(probes, entries, ranking, loads, group_rows)
     candidates = left.groupBy(*_GROUP).cogroup(right.groupBy(*_GROUP)).applyInArrow(meet, schema)
-    return rank_candidates(candidates, ranking, most_results)
+    mean = asked.totals["mean"]
+    expected = sum(probing * min(held, mean * ceil(held / group_rows)) for probing, held in loads.values())
+    return rank_candidates(candidates, ranking, most_results, ceil(expected / RANKED_ROWS))
 
 
 def _count_by_cell(rows: DataFrame) -> dict[int, int]:

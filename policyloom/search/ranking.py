@@ -188,20 +188,23 @@ def candidate_schema(questions: DataFrame, carried: DataFrame) -> StructType:
     return StructType([*asked, StructField("merit", DoubleType()), *carried.schema])
 
 
-def rank_candidates(candidates: DataFrame, ranking: Ranking, most_results: int) -> DataFrame:
+def rank_candidates(candidates: DataFrame, ranking: Ranking, most_results: int, tasks: int = 0) -> DataFrame:
     """Merge all tasks' shortlists into hits. No question asks for more than `most_results`.
 
     Questions that ask for more than Spark cuts down before a shuffle are merged apart, so as not to slow the others.
+    If the merge needs more `tasks` than there are cores it gets that many, whatever the session's shuffle partitions.
     """
     if most_results <= GROUP_LIMIT:
-        return _merge(candidates, ranking, most_results)
+        return _merge(candidates, ranking, most_results, tasks)
     is_modest = F.col("num_results") <= GROUP_LIMIT
     stored = checkpoint_counted(candidates, modest=F.max(F.when(is_modest, F.col("num_results"))))
-    modest = _merge(stored.rows.where(is_modest), ranking, stored.totals["modest"] or 0)
-    return modest.union(_merge(stored.rows.where(~is_modest), ranking, most_results))
+    modest = _merge(stored.rows.where(is_modest), ranking, stored.totals["modest"] or 0, tasks)
+    return modest.union(_merge(stored.rows.where(~is_modest), ranking, most_results, tasks))
 
 
-def _merge(candidates: DataFrame, ranking: Ranking, most_results: int) -> DataFrame:
+def _merge(candidates: DataFrame, ranking: Ranking, most_results: int, tasks: int) -> DataFrame:
+    if tasks > candidates.sparkSession.sparkContext.defaultParallelism:
+        candidates = candidates.repartition(tasks, "question_id")
     order = [F.desc("merit"), *[F.asc_nulls_last(key) for key in ranking.keys]]
     if ranking.one_per:
         candidates = top_per_key(candidates, ["question_id", ranking.one_per], order, 1).drop("_rank")

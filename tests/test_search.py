@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from policyloom.jobs.index import VectorIndex
 from policyloom.models.embedders import HashingEmbedder
 from policyloom.operators.embedding import embed_questions
 from policyloom.scratch import checkpoint_counted
-from policyloom.search import retriever
+from policyloom.search import grid, retriever
 from policyloom.search.cells import CellIndex, CellOptions, cell_sizes
 from policyloom.search.compression import compress
 from policyloom.search.exact import embedding_on_the_fly, exact_search
@@ -104,6 +105,21 @@ def test_broadcast_and_shuffled_search_both_equal_brute_force(spark, ranking):
     assert tuples(grid_search(probing, placed, ranking, cell_sizes(placed, 20), group_rows=4), *HIT) == expected
 
 
+@pytest.mark.parametrize("probes", [5, 20])
+def test_no_task_ranks_more_candidates_as_the_probes_grow(spark, monkeypatch, probes):
+    monkeypatch.setattr(grid, "RANKED_ROWS", 2_000, raising=False)
+    questions = 200 * spark.sparkContext.defaultParallelism
+    vector, ranking = "array(float(sin(id)), float(cos(id)))", Ranking(2)
+    asked = spark.range(questions).selectExpr("id AS question_id", f"{vector} AS query_vector", "3 AS num_results")
+    columns = "string(id) AS chunk_key", f"{vector} AS embedding", f"int(id % {probes}) AS cell"
+    placed = spark.range(100).selectExpr(*columns)
+    probing = asked.withColumn("cells", F.expr(f"sequence(0, {probes - 1})"))
+    hits = grid_search(probing, placed, ranking, cell_sizes(placed, probes))
+    found = tuples(hits.withColumn("task", F.spark_partition_id()), *HIT, "task")
+    assert max(Counter(task for *_, task in found).values()) * probes < 4_000
+    assert sorted(hit[:-1] for hit in found) == sorted(tuples(exact_search(asked, placed, ranking), *HIT))
+
+
 def test_texts_are_searched_alike_and_embedded_once_with_and_without_broadcast(spark, tmp_path):
     embedder = RecordingEmbedder(tmp_path, 32)
     texts = frame(spark, [(f"k{n}", f"word{n % 5} word{n % 3}") for n in range(30)], "chunk_key string, chunk string")

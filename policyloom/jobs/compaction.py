@@ -55,7 +55,7 @@ class Upkeep:
         sparing files that outweigh all smaller ones together. Rows are shuffled and sorted in slices whose size does
         not grow with the table; the slices wait in the shared scratch folder until they are joined into files.
         """
-        partitions, order = table.partition_by, [*table.partition_by, *cluster_by]
+        partitions, order, in_slices = table.partition_by, [*table.partition_by, *cluster_by], True
         while (before := table.file_count) > self.max_small_files:
             smallest = table.files().where(2 * F.col("bytes") < self.target_bytes).orderBy("bytes")
             small = dict(smallest.limit(FILES_PER_PASS).collect())
@@ -68,8 +68,15 @@ class Upkeep:
             sharing = min(full_files / _LEAST_TASK_SHARE, room)
             tasks = int(max(1, full_files, sharing))
             if tasks + crossings < len(chosen):
-                slices = 1 if partitions else round(full_files / _LEAST_TASK_SHARE / tasks)
-                table.replace_files(chosen, _ranged(table.read(chosen), order, tasks, slices), changes_rows=False)
+                slices = round(full_files / _LEAST_TASK_SHARE / tasks) if in_slices else 1
+                merged = _ranged(table.read(chosen), order, tasks, slices)
+                # Spark would sort a partitioned write by its folders alone, which need not keep the order within them.
+                merged = merged.sortWithinPartitions(*order) if partitions else merged
+                table.replace_files(chosen, merged, changes_rows=False)
+                # On stores that tell where blocks lie, Spark joins slices by machine, so tasks cross more partitions.
+                if slices > 1 and table.file_count > before - len(chosen) + tasks + crossings:
+                    in_slices = False
+                    continue
             if table.file_count >= before:
                 return
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from policyloom.jobs import upsert
+from policyloom.jobs import compaction, upsert
 from policyloom.jobs.compaction import Upkeep
 from policyloom.jobs.gold import migrate_model, recover_embeddings
 from policyloom.jobs.locations import Locations
@@ -101,3 +101,27 @@ def test_a_migration_merges_its_light_files_without_the_rest_of_gold(spark, data
     report = migrate_model(gold, HashingEmbedder(64), ["enc-v1"], MERGE_CLOCK, batch_size=64)
     assert heavy < files_of(gold)
     assert (gold.file_count, report.written_rows, report.total_rows) == (7, 7, 6_010)
+
+
+def history_like(spark, rows: int):
+    return keyed(spark, 0, rows, files=6).selectExpr("*", "id % 3 = 0 AS is_current")
+
+
+@pytest.mark.parametrize("rows", [4_000, 12_000])
+def test_a_named_partitioned_layer_is_shuffled_in_slices_that_do_not_grow(spark, tmp_path, rows):
+    name = TableName("sliced_merges", f"silver_{rows}", str(tmp_path))
+    table = Table(spark, name, ["is_current"]).append(history_like(spark, rows))
+    with jobs_run(spark) as jobs:
+        Upkeep(target_bytes=2**20, max_small_files=8).apply(table, ["key"])
+    assert most_rows_shuffled_per_task(spark, jobs) < 700
+    keys = [table.read([file]).toArrow()["key"].to_pylist() for file in files_of(table)]
+    assert len(keys) <= 4 and all(own == sorted(own) for own in keys)
+    assert tuples(spark.table(str(name))) == tuples(history_like(spark, rows))
+
+
+def test_small_files_stay_few_when_slices_are_joined_out_of_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "checkpoint", lambda slices: slices.repartition(12))
+    rows = keyed(spark, 0, 12_000, files=4).selectExpr("*", "id % 4 AS shelf")
+    table = Table(spark, str(tmp_path), ["shelf"]).append(rows)
+    Upkeep(target_bytes=2**20, max_small_files=10).apply(table, ["key"])
+    assert table.file_count <= 10 and tuples(table.read()) == tuples(rows)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,10 +111,12 @@ def _choose(sizes: Mapping[str, int], limit: int, crossings: int) -> tuple[list[
     # Weighing each file by its bytes keeps a crowd of tiny files from passing as typical.
     typical = sum(size * size for size in sizes.values()) / sum(sizes.values())
     light = [file for file, size in sizes.items() if 2 * size < typical]
-    room = (allowed - (len(sizes) - len(light))) // 2
+    free = allowed - (len(sizes) - len(light))
     chosen = _worth_merging(sizes, allowed // 2)
-    if room > 0 and 2 * crossings < len(light) < len(chosen):
-        return light, room
+    if free > 1 and 2 * crossings < len(light) < len(chosen):
+        # Half of the free places are left for later writes, unless a task would then write more than a typical file.
+        needed = ceil(sum(sizes[file] for file in light) / typical)
+        return light, min(max(free // 2, needed), free)
     return chosen, allowed // 2 - (len(sizes) - len(chosen))
 
 

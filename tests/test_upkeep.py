@@ -125,3 +125,25 @@ def test_small_files_stay_few_when_slices_are_joined_out_of_order(spark, tmp_pat
     table = Table(spark, str(tmp_path), ["shelf"]).append(rows)
     Upkeep(target_bytes=2**20, max_small_files=10).apply(table, ["key"])
     assert table.file_count <= 10 and tuples(table.read()) == tuples(rows)
+
+
+def test_a_refresh_merges_new_deliveries_without_rewriting_older_bronze(spark, locations):
+    def delivered(numbers: range, files: int):
+        return deliveries(spark, *[(str(number), prose(f"word{number}"), 1) for number in numbers]).repartition(files)
+
+    bronze = Table(spark, locations.bronze).overwrite(delivered(range(1_400), files=3))
+    older = files_of(bronze)
+    bronze.append(delivered(range(1_400, 2_000), files=12))
+    refresh(spark, locations, HashingEmbedder(16), batch_size=512, upkeep=Upkeep(2**20, max_small_files=8))
+    bronze = Table(spark, locations.bronze)
+    assert older < files_of(bronze)
+    assert (bronze.file_count, bronze.read().count()) == (6, 2_000)
+
+
+def test_light_files_are_not_left_to_one_task_when_few_places_are_free(spark, tmp_path):
+    table = Table(spark, str(tmp_path)).append(keyed(spark, 0, 5_000, files=5))
+    heavy = files_of(table)
+    table.append(keyed(spark, 5_000, 7_400, files=12))
+    Upkeep(target_bytes=2**20, max_small_files=8).apply(table, ["key"])
+    assert heavy < files_of(table) and table.file_count == 8
+    assert tuples(table.read()) == tuples(keyed(spark, 0, 7_400, files=1))
